@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 def date_from_key(key: str) -> Column:
     """The date that a `yyyyMMdd` number spells; null unless it has eight digits and the day exists.
 
-    The digits are checked by arithmetic, which spares formatting and parsing a string for every line.
+    The digits are taken apart by arithmetic, which spares formatting and parsing a string for every line.
     """
-    year, month, day = f"int({key} div 10000)", f"int({key} div 100 % 100)", f"int({key} % 100)"
-    return F.expr(f"""
-        CASE WHEN {key} >= 10000101 AND {key} <= 99991231 AND {month} >= 1 AND {month} <= 12 AND {day} >= 1 THEN
-            CASE WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
-                THEN make_date({year}, {month}, {day})
-            END
-        END""")
+    midnight = f"try_make_timestamp_ntz({key} div 10000, {key} div 100 % 100, {key} % 100, 0, 0, 0)"
+    return F.expr(f"if({key} >= 10000101 AND {key} <= 99991231, date({midnight}), NULL)")
 
 
 def lenient_timestamp(value: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import total
 from starmart.operators.clean import number_channels, unified_fact
-from starmart.operators.versions import LINE_KEYS, current_versions, version
+from starmart.operators.versions import LINE_KEYS, VERSION, current_versions
 from starmart.sources.schemas import DELIVERY_COLUMNS
 from starmart.sources.versioned import Commit, VersionedTable
 
@@ -56,7 +56,7 @@ def load_summary(fact: VersionedTable) -> DataFrame:
 
 def current_lines_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that `merge_load` keeps. Revisions mostly follow their lines closely, so files are cut by arrival."""
-    return VersionedTable(spark, path, keys=LINE_KEYS, cluster_by=["LoadedAt"])
+    return VersionedTable(spark, path, keys=LINE_KEYS, cluster_by="date(LoadedAt)")
 
 
 def newer_versions(lines: VersionedTable, deliveries: DataFrame, stored_columns: tuple[str, ...] = ()) -> DataFrame:
@@ -70,8 +70,8 @@ def newer_versions(lines: VersionedTable, deliveries: DataFrame, stored_columns:
         "SalesTerritoryKey",
         *(f"coalesce({measure}, 0) AS {measure}" for measure in CURRENT_MEASURES),
     )
-    matched = lines.match(current_versions(offered), [*DELIVERY_COLUMNS, *stored_columns])
-    return matched.where(f"stored IS NULL OR {version()} > {version('stored.')}")
+    matched = lines.match(current_versions(offered), [*VERSION, *stored_columns])
+    return matched.where(F.isnull("stored") | (F.struct(*VERSION) > F.struct(*(f"stored.{name}" for name in VERSION))))
 
 
 def merge_load(lines: VersionedTable, load: str, deliveries: DataFrame) -> Commit | None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.operators.tables import on_all_cores
 from starmart.sources.scratch import checkpointed
 
 _TEXTS = {"name": "concat_ws(' ', ProductName, ModelName)", "text": "coalesce(ProductDescription, '')"}
@@ -27,7 +28,7 @@ def suggest_categories(products: DataFrame, smoothing: float = 0.5) -> DataFrame
     The model is just counts of features by category, so a product is left out of its own prediction
     by subtracting its own counts. That gives a held-out prediction for every product from one fit.
     """
-    featured = checkpointed(_features(products))
+    featured = checkpointed(_features(on_all_cores(products)))
     occurrences = featured.selectExpr("ProdutoKey", "known", "size(features) AS length", "explode(features) AS feature")
     counts = checkpointed(occurrences.groupBy("feature", F.expr("known AS category")).count())
     vocabulary = counts.selectExpr("count(DISTINCT feature)").first()[0]

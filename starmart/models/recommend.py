@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import running_totals
-from starmart.operators.pairs import shared_baskets
+from starmart.operators.pairs import Baskets
 from starmart.operators.tables import stack
 from starmart.reports.buyers import consumer_lines
-from starmart.sources.scratch import checkpointed
+from starmart.sources.scratch import checkpointed, checkpointed_all
 
 # How much a product's companions weigh against its plain popularity.
 COMPANION_WEIGHT = 0.3
@@ -56,12 +56,10 @@ def recommend(
 
 def _links(lines: DataFrame, min_shared_orders: int, min_confidence: float) -> DataFrame:
     """From a product `bought` to a companion `ProdutoKey`, with the link's shrunk `confidence`."""
-    contents = checkpointed(lines.selectExpr("NumeroPedido AS basket", "ProdutoKey AS item").distinct())
-    both_ways = checkpointed(shared_baskets(contents, min_shared_orders)).selectExpr(
-        "stack(2, a, b, b, a) AS (item, ProdutoKey)", "shared"
-    )
+    orders = Baskets(lines.selectExpr("NumeroPedido AS basket", "ProdutoKey AS item"))
+    pairs, counts = checkpointed_all(orders.pairs(min_shared_orders), orders.item_counts())
     return (
-        lookup(both_ways, contents.groupBy("item").count(), "item")
+        lookup(pairs.selectExpr("stack(2, a, b, b, a) AS (item, ProdutoKey)", "shared"), counts, "item")
         .where(f"shared >= {min_confidence} * count")
         .selectExpr(
             "item AS bought", "ProdutoKey", f"CAST(shared / (count + {SHRINKAGE_ORDERS}) AS decimal(8, 7)) AS confidence"

@@ -1,11 +1,12 @@
 """Exact counts of the baskets that two items share, without pairing up everything in a huge basket.
 
-Two techniques keep a huge basket from costing its size squared, or from landing in one task:
+A basket of ordinary size is one bounded array, so pairing it costs a bounded amount for each line.
+Two techniques keep a big basket from costing its size squared, or from landing in one task:
 
 * Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A pair that shares n baskets also shares one
   that is not among the n - 1 largest of either item. So each item holds back its n - 1 largest big
   baskets from pairing, and only the pairs found elsewhere are looked up in them.
-* Tiling. The items of a big basket are dealt into tiles, and each two tiles meet in a group of their own.
+* Tiling. What is left of a big basket is dealt into tiles, and each two tiles meet in a group of their own.
 """
 
 from __future__ import annotations
@@ -16,77 +17,105 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import Dimension, lookup, lookup_all
+from starmart.operators.tables import stack
 from starmart.sources.scratch import checkpointed
 
-# A basket with more items than this is big. It is also the size of a tile, and has no effect on results.
-TILE_ITEMS = 64
 
+class Baskets:
+    """The distinct items of each basket, from `lines` with a non-null `basket` and `item`.
 
-def shared_baskets(
-    contents: DataFrame, min_shared: int, by: Sequence[str] = (), tile_items: int = TILE_ITEMS
-) -> DataFrame:
-    """The pairs `a < b` that share at least `min_shared` baskets of a group, with their number as `shared`.
-
-    `contents` has one row for each `basket` and `item`, without nulls. It is read more than once, so
-    checkpoint it first.
-    """
-    sizes = contents.groupBy(*by, "basket").agg(F.expr("count(*) AS size"))
-    sized = lookup(contents, checkpointed(sizes.where(f"size > {tile_items}")), *by, "basket")
-    in_big = sized.where("size IS NOT NULL")
-    largest_first = f"PARTITION BY {', '.join([*by, 'item'])} ORDER BY size DESC, basket DESC"
-    held = checkpointed(in_big.selectExpr("*", f"row_number() OVER ({largest_first}) AS n").where(f"n < {min_shared}"))
-    paired = sized.where("size IS NULL").unionByName(in_big.join(held, [*by, "basket", "item"], "left_anti"))
-    counts = _pair_counts(paired, by, tile_items)
-    return _with_held_baskets(counts, held, in_big, min_shared, by).where(f"shared >= {min_shared}")
-
-
-def _pair_counts(contents: DataFrame, by: Sequence[str], tile_items: int) -> DataFrame:
-    """Count each pair's baskets. No group holds more than two tiles of one basket."""
-
-    def tile(item: str) -> str:
-        return f"pmod(hash({item}), tiles)"
-
-    meetings = (
-        contents.selectExpr("*", f"int(coalesce(ceil(size / {tile_items}), 1)) AS tiles")
-        .selectExpr("*", f"{tile('item')} AS own", "explode(sequence(0, tiles - 1)) AS other")
-        .groupBy(*by, "basket", "tiles", F.expr("least(own, other) AS low"), F.expr("greatest(own, other) AS high"))
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
-    )
-    return (
-        meetings.selectExpr(*by, "tiles", "low = high AS one_tile", "items", "posexplode(items) AS (place, a)")
-        .selectExpr(*by, "tiles", "one_tile", "a", "explode(slice(items, place + 2, size(items))) AS b")
-        .where(f"one_tile OR {tile('a')} != {tile('b')}")
-        .groupBy(*by, "a", "b")
-        .agg(F.expr("count(*) AS shared"))
-    )
-
-
-def _with_held_baskets(
-    counts: DataFrame, held: DataFrame, in_big: DataFrame, min_shared: int, by: Sequence[str]
-) -> DataFrame:
-    """Add to each pair's count the shared baskets that one of its items held back.
-
-    The item whose hold reaches further down has held back all of those, so only its baskets are searched.
+    Baskets and counts are kept apart by the `by` columns. A basket with more than `tile_items` lines
+    is big; that number also sizes the tiles, and has no effect on any result.
     """
-    holds = held.groupBy(*by, "item").agg(
-        F.expr("collect_list(basket) AS baskets"),
-        F.expr(f"min(struct(size, basket)) FILTER (WHERE n = {min_shared - 1}) AS reach"),
-    )
-    sides = [
-        Dimension(holds.selectExpr(*by, f"item AS {side}", f"struct(baskets, reach) AS hold_{side}"), [*by, side])
-        for side in "ab"
-    ]
-    pairs = lookup_all(counts, sides)
-    both_hold = "hold_a IS NOT NULL AND hold_b IS NOT NULL"
-    a_further = "hold_a.reach IS NULL OR hold_a.reach <= hold_b.reach"
-    searches = pairs.where(both_hold).selectExpr(
-        *counts.columns,
-        f"if({a_further}, b, a) AS item",
-        f"explode(if({a_further}, hold_a.baskets, hold_b.baskets)) AS basket",
-    )
-    completed = (
-        searches.join(in_big, [*by, "basket", "item"], "left")
-        .groupBy(*by, "a", "b")
-        .agg(F.expr("max(shared) + count(size) AS shared"))
-    )
-    return pairs.where(f"NOT ({both_hold})").select(*counts.columns).unionByName(completed)
+
+    def __init__(self, lines: DataFrame, by: Sequence[str] = (), tile_items: int = 512):
+        self.by = list(by)
+        self.tile_items = tile_items
+        basket = [*by, "basket"]
+        oversized = checkpointed(lines.groupBy(*basket).count().where(f"count > {tile_items}"))
+        self._big = None
+        if not oversized.isEmpty():
+            marked = lookup(lines, oversized, *basket)
+            contents = checkpointed(marked.where("count IS NOT NULL").select(*basket, "item").distinct())
+            sizes = checkpointed(contents.groupBy(*basket).agg(F.expr("count(*) AS size")))
+            self._big = lookup(contents, sizes, *basket)
+            lines = marked.where("count IS NULL")
+        self._small = checkpointed(
+            lines.groupBy(*basket).agg(F.expr("sort_array(collect_set(item)) AS items")).drop("basket")
+        )
+
+    def basket_counts(self) -> DataFrame:
+        """The `count` of baskets."""
+        baskets = [self._small]
+        if self._big is not None:
+            baskets.append(self._big.select(*self.by, "basket").distinct())
+        return stack(baskets).groupBy(*self.by).count()
+
+    def item_counts(self) -> DataFrame:
+        """For each `item`, the `count` of baskets that hold it."""
+        items = [self._small.selectExpr(*self.by, "explode(items) AS item")]
+        if self._big is not None:
+            items.append(self._big)
+        return stack(items).groupBy(*self.by, "item").count()
+
+    def pairs(self, min_shared: int) -> DataFrame:
+        """The items `a < b` that share at least `min_shared` baskets, with that number as `shared`."""
+        found = self._pairs_in(self._small)
+        if self._big is None:
+            counts = self._count(found)
+        else:
+            largest_first = f"PARTITION BY {', '.join([*self.by, 'item'])} ORDER BY size DESC, basket DESC"
+            ranked = self._big.selectExpr("*", f"row_number() OVER ({largest_first}) AS n")
+            held = checkpointed(ranked.where(f"n < {min_shared}"))
+            not_held = self._big.join(held, [*self.by, "basket", "item"], "left_anti")
+            counts = self._add_held(self._count(stack([found, self._pairs_in_tiles(not_held)])), held, min_shared)
+        return counts.where(f"shared >= {min_shared}")
+
+    def _count(self, pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*self.by, "a", "b").agg(F.expr("count(*) AS shared"))
+
+    @staticmethod
+    def _pairs_in(groups: DataFrame) -> DataFrame:
+        firsts = groups.selectExpr("*", "posexplode(items) AS (place, a)")
+        return firsts.selectExpr("*", "explode(slice(items, place + 2, size(items))) AS b")
+
+    def _pairs_in_tiles(self, contents: DataFrame) -> DataFrame:
+        """The pairs in big baskets. No group holds more than two tiles."""
+        tile = "pmod(hash({}), tiles)".format
+        meetings = (
+            contents.selectExpr("*", f"int(ceil(size / {self.tile_items})) AS tiles")
+            .selectExpr("*", f"{tile('item')} AS own", "explode(sequence(0, tiles - 1)) AS other")
+            .selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
+            .groupBy(*self.by, "basket", "tiles", "low", "high")
+            .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        )
+        return self._pairs_in(meetings).where(f"low = high OR {tile('a')} != {tile('b')}")
+
+    def _add_held(self, counts: DataFrame, held: DataFrame, min_shared: int) -> DataFrame:
+        """Add to each pair's count the shared baskets that one of its items held back.
+
+        The item whose hold reaches further down has held back all of those, so only its baskets are searched.
+        """
+        by = self.by
+        holds = held.groupBy(*by, "item").agg(
+            F.expr("collect_list(basket) AS baskets"),
+            F.expr(f"min(struct(size, basket)) FILTER (WHERE n = {min_shared - 1}) AS reach"),
+        )
+        sides = [
+            Dimension(holds.selectExpr(*by, f"item AS {side}", f"struct(baskets, reach) AS hold_{side}"), [*by, side])
+            for side in "ab"
+        ]
+        pairs = lookup_all(counts, sides)
+        both_hold = "hold_a IS NOT NULL AND hold_b IS NOT NULL"
+        a_further = "hold_a.reach IS NULL OR hold_a.reach <= hold_b.reach"
+        searches = pairs.where(both_hold).selectExpr(
+            *counts.columns,
+            f"if({a_further}, b, a) AS item",
+            f"explode(if({a_further}, hold_a.baskets, hold_b.baskets)) AS basket",
+        )
+        completed = (
+            lookup(searches, self._big, *by, "basket", "item")
+            .groupBy(*by, "a", "b")
+            .agg(F.expr("max(shared) + count(size) AS shared"))
+        )
+        return pairs.where(f"NOT ({both_hold})").select(*counts.columns).unionByName(completed)

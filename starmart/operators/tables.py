@@ -30,6 +30,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return stack(tables[:middle]).unionByName(stack(tables[middle:]), allowMissingColumns=True)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table that has too few partitions for the cluster, ahead of work that is heavy for each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def with_blank_rows(rows: DataFrame, **keys: Iterable) -> DataFrame:
     """Add an otherwise null row for each combination of key values, so that grouping reports on it regardless."""
     kinds = dict(rows.dtypes)

@@ -6,15 +6,14 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from starmart.channels import INTERNET, RESELLER
+from starmart.channels import CHANNEL_NAMES, INTERNET, RESELLER
 from starmart.functions.labels import AbcLimits
-from starmart.functions.money import total
 from starmart.operators import clean, extract, marts, star
 from starmart.operators.tables import literal_table
-from starmart.quality.missing import CleaningWatch
-from starmart.session import side_by_side
+from starmart.quality.missing import log_nulls, missing_counts, report_filled_measures
+from starmart.session import all_at_once, side_by_side
 from starmart.sources.catalog import Database
 from starmart.sources.layer import ParquetLayer, TableReport
 from starmart.sources.schemas import Source
@@ -61,15 +60,21 @@ def build_raw(
     return reports
 
 
+def store_cleaned(
+    cleaned: DataFrame, table: str, trusted: ParquetLayer, figures: Mapping[str, str] | None = None
+) -> TableReport:
+    """Store a trusted table, and log the nulls that are left in it. They are among the report's figures too."""
+    missing = missing_counts(cleaned)
+    report = trusted.write(cleaned, table, {**missing, **(figures or {})})
+    log_nulls(table, report.rows, {column: report.figures[column] for column in missing})
+    return report
+
+
 def store_unified_fact(internet: DataFrame, reseller: DataFrame, trusted: ParquetLayer) -> TableReport:
     """Number, clean and store both channels, which must be whole Parquet tables. The lines are not shuffled."""
-    watch, per_channel = CleaningWatch(star.FACT), Observation()
-    numbered = clean.number_channels(internet, reseller, whole_files=True)
-    fact = watch.after(clean.unified_fact(watch.before(numbered)))
-    counts = (total(f"int(Canal = '{channel.name}')").cast("bigint").alias(channel.name) for channel in (INTERNET, RESELLER))
-    report = trusted.write(fact.observe(per_channel, *counts), star.FACT)
-    watch.report()
-    log.info("Unified %d lines: %s", report.rows, per_channel.get)
+    fact = clean.unified_fact(clean.number_channels(internet, reseller, whole_files=True))
+    report = store_cleaned(fact, star.FACT, trusted, {name: f"count_if(Canal = '{name}')" for name in CHANNEL_NAMES})
+    log.info("Unified %d lines: %s", report.rows, ", ".join(f"{report.figures[name]} {name}" for name in CHANNEL_NAMES))
     return report
 
 
@@ -81,23 +86,23 @@ def build_trusted(
     """Store the unified fact and the cleaned dimensions. Nothing is written unless every raw table is there."""
     tables = raw.read_all([INTERNET.raw_table, RESELLER.raw_table, *cleaners])
 
-    def store(table: str) -> TableReport:
-        if table == star.FACT:
-            return store_unified_fact(tables[INTERNET.raw_table], tables[RESELLER.raw_table], trusted)
-        watch = CleaningWatch(table)
-        report = trusted.write(watch.after(cleaners[table](tables[table])), table)
-        watch.report()
-        return report
+    def store_dimension(table: str) -> TableReport:
+        return store_cleaned(cleaners[table](tables[table]), table, trusted)
 
-    return side_by_side(raw.spark, store, [star.FACT, *cleaners])
+    *reports, _ = all_at_once(
+        raw.spark,
+        partial(store_unified_fact, tables[INTERNET.raw_table], tables[RESELLER.raw_table], trusted),
+        *(partial(store_dimension, table) for table in cleaners),
+        partial(report_filled_measures, RESELLER.raw_table, tables[RESELLER.raw_table]),
+    )
+    return reports
 
 
 def publish_fact(trusted_fact: DataFrame, database: Database) -> TableReport:
     """Publish the star's fact, partitioned by year, and log its control totals."""
-    totals = Observation()
-    fact = star.sales_fact(trusted_fact).observe(totals, total("Receita").alias("revenue"), total("Lucro").alias("profit"))
-    report = database.publish(fact, star.FACT, partition_by=["Ano"])
-    log.info("%s holds %d lines with revenue %s and profit %s", star.FACT, report.rows, *totals.get.values())
+    totals = {"revenue": "coalesce(sum(Receita), 0)", "profit": "coalesce(sum(Lucro), 0)"}
+    report = database.publish(star.sales_fact(trusted_fact), star.FACT, partition_by=["Ano"], figures=totals)
+    log.info("%s holds %d lines with revenue %s and profit %s", star.FACT, report.rows, *report.figures.values())
     return report
 
 

@@ -7,9 +7,9 @@ To build a warehouse that stays, use `starmart.plans.refresh`.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.channels import CHANNELS, INTERNET, RESELLER, Channel
 from starmart.operators import clean, extract, marts, star
@@ -18,9 +18,9 @@ from starmart.plans import layers
 from starmart.plans.database import dashboard_totals, load_dashboard_sales
 from starmart.plans.refresh import STAGES, Warehouse, refresh
 from starmart.quality.inventory import inventory
-from starmart.quality.missing import CleaningWatch
+from starmart.quality.missing import report_filled_measures, report_nulls
 from starmart.reports.abc import log_class_shares
-from starmart.session import side_by_side
+from starmart.session import all_at_once, side_by_side
 from starmart.sources.catalog import SparkDatabase, TableExists, published
 from starmart.sources.jdbc import JdbcDatabase
 from starmart.sources.layer import ParquetLayer
@@ -102,10 +102,9 @@ def raw_reseller(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _cleaned(spark: SparkSession, source_dir: str, channel: Channel) -> DataFrame:
     raw = SourceViews.of(spark, source_dir).source.read(channel.source_table)
-    watch = CleaningWatch(channel.raw_table)
-    watch.after(clean.clean_lines(watch.before(raw.withColumn("Canal", F.lit(channel.name))))).count()
-    watch.report()
-    return clean.clean_sales(raw, channel)
+    cleaned, table = clean.clean_sales(raw, channel), channel.raw_table
+    all_at_once(spark, partial(report_filled_measures, table, raw), partial(report_nulls, table, cleaned))
+    return cleaned
 
 
 def clean_internet_sales(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ class Warehouse:
             "outcome": "ok" if all(outcome.status == "ok" for outcome in outcomes) else "failed",
             "stages": [asdict(outcome) for outcome in outcomes],
         }
-        self.runs.create_text(f"{attempt:08d}.json", json.dumps(run))
+        self.runs.create_text(f"{attempt:08d}.json", json.dumps(run, default=str))
 
 
 def refresh(

@@ -1,11 +1,11 @@
-"""Missing values: as report tables, and as counters that ride along with a write."""
+"""Missing values: as report tables, and as lines in a job's log."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.channels import CHANNEL_NAMES
@@ -15,14 +15,14 @@ from starmart.sources.schemas import MEASURES
 
 log = logging.getLogger(__name__)
 
-# How many of a raw order line's measures are missing.
-MISSING_MEASURES = " + ".join(f"int({measure} IS NULL)" for measure in MEASURES)
+ANY_MEASURE_MISSING = " OR ".join(f"{measure} IS NULL" for measure in MEASURES)
+_MEASURES_MISSING = " + ".join(f"int({measure} IS NULL)" for measure in MEASURES)
 
 
-def _missing_counts(table: DataFrame) -> dict[str, str]:
-    """For each column, the aggregate that counts its nulls and NaNs."""
+def missing_counts(table: DataFrame) -> dict[str, str]:
+    """For each column, the SQL aggregate that counts its nulls and NaNs."""
     return {
-        name: f"count_if(`{name}` IS NULL" + (f" OR isnan(`{name}`))" if kind in ("double", "float") else ")")
+        name: f"count(*) - count({f'nanvl(`{name}`, NULL)' if kind in ('double', 'float') else f'`{name}`'})"
         for name, kind in table.dtypes
     }
 
@@ -31,7 +31,7 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A row for each column with missing values, from one scan of each table."""
 
     def profile(name: str, table: DataFrame) -> DataFrame:
-        counts = _missing_counts(table)
+        counts = missing_counts(table)
         by_column = F.map_from_arrays(F.lit(list(counts)), F.expr(f"array({', '.join(counts.values())})"))
         return table.select(F.lit(name), by_column, F.count("*")).toDF("table_name", "by_column", "row_count")
 
@@ -47,7 +47,7 @@ def imputed_cells(raw_lines: DataFrame) -> DataFrame:
     """For each channel and measure, the cells that cleaning fills with 0 and the revenue on their lines."""
     gaps = ", ".join(f"{measure} IS NULL" for measure in MEASURES)
     patterns = (
-        raw_lines.where(" OR ".join(f"{measure} IS NULL" for measure in MEASURES))
+        raw_lines.where(ANY_MEASURE_MISSING)
         .groupBy("Canal", F.expr(f"array({gaps}) AS gaps"))
         .agg(F.expr("count(*) AS lines"), F.expr("sum(SalesAmount) AS revenue"))
     )
@@ -70,35 +70,27 @@ def imputed_cells(raw_lines: DataFrame) -> DataFrame:
     )
 
 
-class CleaningWatch:
-    """Counts what cleaning fills and what it leaves missing, during the first action on the cleaned table."""
-
-    def __init__(self, table: str):
-        self.table = table
-        self._before: Observation | None = None
-        self._after = Observation()
-
-    def before(self, raw_lines: DataFrame) -> DataFrame:
-        """Pass order lines that carry their `Canal` through this on their way into cleaning."""
-        self._before = Observation()
-        cells = (f"coalesce(sum(if(Canal = '{name}', {MISSING_MEASURES}, 0)), 0) AS {name}" for name in CHANNEL_NAMES)
-        return raw_lines.observe(self._before, *map(F.expr, cells))
-
-    def after(self, cleaned: DataFrame) -> DataFrame:
-        """Pass the cleaned table through this."""
-        counts = (f"{count} AS `{name}`" for name, count in _missing_counts(cleaned).items())
-        return cleaned.observe(self._after, F.expr("count(*) AS _rows"), *map(F.expr, counts))
-
-    def report(self) -> None:
-        """Log the counts. Call it once the action has run."""
-        missing = dict(self._after.get)
-        rows = missing.pop("_rows")
-        filled = self._before.get if self._before and rows else {}
-        for channel, cells in filled.items():
-            if cells:
-                log.warning("%s: filled %d missing %s measures with 0", self.table, cells, channel)
-        found = ", ".join(f"{name} {count} ({count / rows:.1%})" for name, count in missing.items() if count)
-        if found:
-            log.warning("%s: nulls left in %s", self.table, found)
-        else:
-            log.info("%s: no nulls left", self.table)
+def log_nulls(table: str, rows: int, missing: Mapping[str, int]) -> None:
+    """Log the columns that have missing values, from the results of `missing_counts`."""
+    found = ", ".join(f"{name} {count} ({count / rows:.1%})" for name, count in missing.items() if count)
+    if found:
+        log.warning("%s: nulls left in %s", table, found)
+    else:
+        log.info("%s: no nulls left", table)
+
+
+def report_nulls(table: str, rows: DataFrame) -> dict[str, int]:
+    """Count and log the missing values of a table that is not being written anyway."""
+    counts = missing_counts(rows)
+    row_count, *values = rows.selectExpr("count(*)", *counts.values()).first()
+    missing = dict(zip(counts, values))
+    log_nulls(table, row_count, missing)
+    return missing
+
+
+def report_filled_measures(table: str, raw_lines: DataFrame) -> int:
+    """Count the measure cells that cleaning fills with 0, and warn if there are any."""
+    cells = raw_lines.where(ANY_MEASURE_MISSING).selectExpr(f"coalesce(sum({_MEASURES_MISSING}), 0)").first()[0]
+    if cells:
+        log.warning("%s: filled %d missing measures with 0", table, cells)
+    return cells

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starmart.functions.dates import date_from_key
 from starmart.operators.joins import lookup
-from starmart.quality.missing import MISSING_MEASURES
-from starmart.session import side_by_side
+from starmart.quality.missing import ANY_MEASURE_MISSING
+from starmart.session import all_at_once
 from starmart.sources.layer import ParquetLayer
 from starmart.sources.scratch import checkpointed
 
@@ -24,7 +24,7 @@ RULES = {
     "bad_date": "_day IS NULL",
     "no_product": "ProductKey IS NULL",
     "unlisted_product": "_unlisted",
-    "null_measure": f"{MISSING_MEASURES} > 0",
+    "null_measure": ANY_MEASURE_MISSING,
 }
 
 
@@ -44,12 +44,11 @@ def with_reasons(raw_lines: DataFrame, catalogue: DataFrame) -> DataFrame:
 def quarantine(raw_lines: DataFrame, catalogue: DataFrame, layer: ParquetLayer) -> dict[str, int]:
     """Write each line, whole, to either `ACCEPTED` or `QUARANTINED`. Returns the number of lines for each reason."""
     lines = with_reasons(raw_lines, catalogue)
-    counter = Observation()
-    counts = (F.expr(f"count_if(find_in_set('{reason}', reasons) > 0) AS {reason}") for reason in RULES)
-    tables = {
-        ACCEPTED: lines.where("reasons = ''").drop("reasons"),
-        QUARANTINED: lines.where("reasons != ''").observe(counter, *counts),
-    }
-    side_by_side(layer.spark, lambda name: layer.write(tables[name], name), tables)
-    log.warning("Quarantined lines by reason: %s", counter.get)
-    return counter.get
+    counts = {reason: f"count_if(find_in_set('{reason}', reasons) > 0)" for reason in RULES}
+    _, rejected = all_at_once(
+        layer.spark,
+        partial(layer.write, lines.where("reasons = ''").drop("reasons"), ACCEPTED),
+        partial(layer.write, lines.where("reasons != ''"), QUARANTINED, counts),
+    )
+    log.warning("Quarantined %d lines; by reason: %s", rejected.rows, rejected.figures)
+    return dict(rejected.figures)

@@ -7,31 +7,24 @@ from pyspark.sql import functions as F
 
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import Dimension, lookup, lookup_all
-from starmart.operators.pairs import shared_baskets
-from starmart.sources.scratch import checkpointed
+from starmart.operators.pairs import Baskets
+from starmart.sources.scratch import checkpointed_all
 
 
-def _order_contents(sales: DataFrame) -> DataFrame:
-    """The distinct products of each order. The channel is part of an order's name."""
-    lines = sales.where("ProdutoKey IS NOT NULL")
-    return checkpointed(
-        lines.selectExpr("Canal", "concat(CanalKey, ':', NumeroPedido) AS basket", "ProdutoKey AS item").distinct()
-    )
-
-
-def _with_order_counts(pairs: DataFrame, contents: DataFrame, by: list[str]) -> DataFrame:
-    """Add `orders_a` and `orders_b`: the orders that hold each product of a pair."""
-    orders = checkpointed(contents.groupBy(*by, "item").count())
-    sides = [Dimension(orders.toDF(*by, side, f"orders_{side}"), [*by, side]) for side in "ab"]
-    return lookup_all(checkpointed(pairs), sides)
+def _pairs_with_counts(orders: Baskets, min_orders: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs with `orders_a` and `orders_b`, the orders that hold each product, and those counts for all products."""
+    pairs, counts = checkpointed_all(orders.pairs(min_orders), orders.item_counts())
+    sides = [Dimension(counts.toDF(*orders.by, side, f"orders_{side}"), [*orders.by, side]) for side in "ab"]
+    return lookup_all(pairs, sides), counts
 
 
 def basket_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least `min_orders` orders of a channel, with confidence and lift."""
-    contents = _order_contents(sales)
-    pairs = _with_order_counts(shared_baskets(contents, min_orders, ["Canal"]), contents, ["Canal"])
-    channels = contents.groupBy("Canal").agg(F.expr("count(DISTINCT basket) AS channel_orders"))
-    return pairs.join(F.broadcast(channels), "Canal").selectExpr(
+    lines = sales.where("ProdutoKey IS NOT NULL").selectExpr("Canal", "NumeroPedido AS basket", "ProdutoKey AS item")
+    orders = Baskets(lines, by=["Canal"])
+    pairs, _ = _pairs_with_counts(orders, min_orders)
+    one_row_per_channel = F.broadcast(orders.basket_counts())
+    return pairs.join(one_row_per_channel, "Canal").selectExpr(
         "Canal",
         "a AS product_a",
         "b AS product_b",
@@ -40,21 +33,21 @@ def basket_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
         "orders_b",
         "shared / orders_a AS confidence_ab",
         "shared / orders_b AS confidence_ba",
-        "double(shared) * channel_orders / (double(orders_a) * orders_b) AS lift",
+        "double(shared) * count / (double(orders_a) * orders_b) AS lift",
     )
 
 
 def product_groups(sales: DataFrame, min_orders: int = 3, min_share_pct: int = 10) -> DataFrame:
     """Families of products, each named by its lowest key. A product without links is a family of one.
 
-    Two products are linked if they share at least `min_orders` orders, and these are at least
-    `min_share_pct` percent of the orders of each. A family is all that a chain of links reaches.
+    Two products are linked if they share at least `min_orders` orders of either channel, and these are
+    at least `min_share_pct` percent of the orders of each. A family is all that a chain of links reaches.
     """
-    contents = _order_contents(sales).drop("Canal")
-    pairs = _with_order_counts(shared_baskets(contents, min_orders), contents, [])
+    lines = sales.where("ProdutoKey IS NOT NULL")
+    orders = Baskets(lines.selectExpr("concat(NumeroPedido, ':', CanalKey) AS basket", "ProdutoKey AS item"))
+    pairs, sold = _pairs_with_counts(orders, min_orders)
     members = connected_components(pairs.where(f"shared * 100 >= greatest(orders_a, orders_b) * {min_share_pct}"))
     families = members.groupBy("component").agg(F.expr("min(node) AS group_key"), F.expr("count(*) AS group_size"))
-    sold = contents.selectExpr("item AS node").distinct()
-    return sold.join(lookup(members, families, "component"), "node", "left").selectExpr(
-        "node AS ProdutoKey", "coalesce(group_key, node) AS group_key", "coalesce(group_size, 1) AS group_size"
+    return sold.join(lookup(members, families, "component"), F.expr("item = node"), "left").selectExpr(
+        "item AS ProdutoKey", "coalesce(group_key, item) AS group_key", "coalesce(group_size, 1) AS group_size"
     )

@@ -24,7 +24,9 @@ def top_products(sales: DataFrame, products: DataFrame, count: int = 10) -> Data
         .selectExpr("*", f"row_number() OVER ({_BEST_FIRST}) AS revenue_rank")
         .withColumn("whole", revenue.agg(F.sum("Receita")).scalar())
     )
-    named = _with_names(best, products, F.broadcast(best.select("ProdutoKey")))
+    # Only the few best keys are broadcast, so the catalogue is filtered where it lies.
+    names = products.join(F.broadcast(best.select("ProdutoKey")), "ProdutoKey", "left_semi")
+    named = best.join(names, "ProdutoKey", "left")
     return named.select(
         "revenue_rank",
         "ProdutoKey",
@@ -35,10 +37,6 @@ def top_products(sales: DataFrame, products: DataFrame, count: int = 10) -> Data
     ).orderBy("revenue_rank")
 
 
-def _with_names(best: DataFrame, products: DataFrame, keys: DataFrame) -> DataFrame:
-    return best.join(products.join(keys, "ProdutoKey", "left_semi"), "ProdutoKey", "left")
-
-
 def top_products_by_territory(sales: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The products with the most revenue in each territory and year, with their share of it.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,11 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit `job(item)` for all items at once, so that small tables use the cores that large ones leave idle.
+def all_at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark jobs together, so that small ones use the cores that large ones leave idle.
 
-    Results come back in the order of `items`. If a job fails, the others finish before its error is raised.
+    Results come back in the order of `jobs`. If one fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=12) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """`job(item)` for each item, `all_at_once`."""
+    return all_at_once(spark, *(partial(job, item) for item in items))

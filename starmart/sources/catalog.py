@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import iso_day
-from starmart.sources.layer import MissingTable, ParquetLayer, TableReport, counted
+from starmart.sources.layer import MissingTable, ParquetLayer, TableReport, measured_write
 from starmart.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,12 @@ class Database(Protocol):
     """Where SQL users find published tables."""
 
     def publish(
-        self, rows: DataFrame, table: str, if_exists: str = "replace", partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        table: str,
+        if_exists: str = "replace",
+        partition_by: Sequence[str] = (),
+        figures: Mapping[str, str] | None = None,
     ) -> TableReport:
         """Store `rows`, with dates as text. `if_exists` is `replace`, `append` or `fail`."""
 
@@ -70,18 +75,23 @@ class SparkDatabase:
         return f"`{self.name}`.`{table}`"
 
     def publish(
-        self, rows: DataFrame, table: str, if_exists: str = "replace", partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        table: str,
+        if_exists: str = "replace",
+        partition_by: Sequence[str] = (),
+        figures: Mapping[str, str] | None = None,
     ) -> TableReport:
         """Store `rows`, with dates as text. `if_exists` is `replace`, `append` or `fail`."""
         mode = save_mode(if_exists)
         if if_exists != "replace" and self._register(table) and if_exists == "fail":
             raise TableExists(f"{self.full_name(table)} already exists")
-        rows, counter = counted(export_types(rows))
-        writer = rows.write.format("parquet").mode(mode).options(path=self._files.path(table))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by).options(partitionOverwriteMode="static")
-        writer.saveAsTable(self.full_name(table))
-        report = TableReport(table, counter.get["rows"], len(rows.columns))
+        options = {"path": self._files.path(table), "partitionOverwriteMode": "static"}
+
+        def save(exported: DataFrame) -> None:
+            exported.write.saveAsTable(self.full_name(table), "parquet", mode, list(partition_by) or None, **options)
+
+        report = measured_write(export_types(rows), table, save, figures)
         log.info("Published %s: %d rows, %d columns", self.full_name(table), report.rows, report.columns)
         return report
 

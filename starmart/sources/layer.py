@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableReport:
-    """What became of one table: its size if it was written, else the error."""
+    """What became of one table: its size and any requested `figures` if it was written, else the error."""
 
     table: str
     rows: int | None = None
     columns: int | None = None
+    figures: Mapping[str, object] = field(default_factory=dict)
     error: str | None = None
 
     @property
@@ -33,10 +34,15 @@ class MissingTable(LookupError):
     """A table was never stored, or its last write did not complete."""
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """`rows` with a counter that the next action fills in under `rows`, which spares a second scan."""
-    counter = Observation()
-    return rows.observe(counter, F.expr("count(*) AS rows")), counter
+def measured_write(
+    rows: DataFrame, table: str, write: Callable[[DataFrame], None], figures: Mapping[str, str] | None = None
+) -> TableReport:
+    """Call `write` on `rows`, and take the row count and the named SQL aggregates on the way, without a second scan."""
+    observation = Observation()
+    aggregates = (F.expr(f"{aggregate} AS `{name}`") for name, aggregate in (figures or {}).items())
+    write(rows.observe(observation, F.expr("count(*) AS _rows"), *aggregates))
+    observed = dict(observation.get)
+    return TableReport(table, observed.pop("_rows"), len(rows.columns), observed)
 
 
 class ParquetLayer:
@@ -67,10 +73,8 @@ class ParquetLayer:
     def read_all(self, tables: Sequence[str]) -> dict[str, DataFrame]:
         return dict(zip(tables, side_by_side(self.spark, self.read, tables)))
 
-    def write(self, rows: DataFrame, table: str) -> TableReport:
-        """Store `rows` in place of any earlier table of that name."""
-        rows, counter = counted(rows)
-        rows.write.mode("overwrite").parquet(self.path(table))
-        report = TableReport(table, counter.get["rows"], len(rows.columns))
+    def write(self, rows: DataFrame, table: str, figures: Mapping[str, str] | None = None) -> TableReport:
+        """Store `rows` in place of any earlier table of that name. See `measured_write` for `figures`."""
+        report = measured_write(rows, table, lambda df: df.write.parquet(self.path(table), "overwrite"), figures)
         log.info("Stored %s: %d rows, %d columns", self.path(table), report.rows, report.columns)
         return report

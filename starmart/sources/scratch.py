@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import side_by_side
 from starmart.sources.folder import Folder
 
 SETTING = "spark.checkpoint.dir"
@@ -38,3 +39,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once onto shared storage, so that later steps and retried tasks all see the same rows."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpointed_all(*tables: DataFrame) -> list[DataFrame]:
+    """`checkpointed` for several independent tables at once."""
+    spark = tables[0].sparkSession
+    shared_folder(spark)
+    return side_by_side(spark, checkpointed, tables)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import broadcast_if_small
 from starmart.sources.folder import Folder
-from starmart.sources.layer import MissingTable, counted
+from starmart.sources.layer import MissingTable, measured_write
 from starmart.sources.schemas import ddl
 from starmart.sources.scratch import checkpointed
 
@@ -40,15 +40,15 @@ class VersionedTable:
     readers and can simply be run again. Each load has a name, and `has_load` tells whether it is in.
     There must be one writer at a time. Nothing is ever deleted; `obsolete_files` says what may go.
 
-    `keys` identify a row for `match` and `upsert`; nulls match each other. Rows are grouped into files
-    by ranges of `cluster_by`. Choose columns that keep changed rows together, as only the files that
-    hold a changed row are rewritten.
+    `keys` identify a row for `match` and `upsert`; nulls match each other. Only the files that hold a
+    changed row are rewritten, so `cluster_by` should be a SQL expression that keeps changes together.
+    Rows with equal values of it share files; Spark splits a value that has too many rows for one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), cluster_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), cluster_by: str | None = None):
         self.spark = spark
         self.keys = list(keys)
-        self.cluster_by = list(cluster_by)
+        self.cluster_by = cluster_by
         self._data = Folder(spark, f"{path}/data")
         self._commits = Folder(spark, f"{path}/commits")
 
@@ -133,10 +133,10 @@ class VersionedTable:
         if before and before.schema != schema:
             raise ValueError(f"The load {load!r} has the columns {schema}, but the table has {before.schema}")
         folder = uuid.uuid4().hex
-        rows, counter = counted(rows.repartitionByRange(*self.cluster_by) if self.cluster_by else rows)
-        rows.write.parquet(f"{self._data.path}/{folder}")
-        rewritten = self._scan(replaced, schema).count() if replaced else 0
-        inserted = counter.get["rows"] - rewritten
+        if self.cluster_by:
+            rows = rows.withColumn("_cluster", F.expr(self.cluster_by)).hint("rebalance", "_cluster").drop("_cluster")
+        written = measured_write(rows, folder, lambda df: df.write.parquet(f"{self._data.path}/{folder}")).rows
+        inserted = written - (self._scan(replaced, schema).count() if replaced else 0)
         kept = sorted(set(before.files) - set(replaced)) if before else []
         files = kept + [f"{folder}/{name}" for name in self._data.names(folder)]
         commit = Commit(load, inserted, updated, inserted + (before.rows if before else 0), schema, files)

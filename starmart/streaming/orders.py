@@ -31,7 +31,7 @@ def keep_order_totals(feed: DataFrame, folder: str, every: str | None = None) ->
     """
     spark = feed.sparkSession
     lines = current_lines_table(spark, f"{folder}/lines")
-    orders = VersionedTable(spark, f"{folder}/orders", keys=_ORDER_KEYS, cluster_by=["last_loaded_at"])
+    orders = VersionedTable(spark, f"{folder}/orders", keys=_ORDER_KEYS, cluster_by="date(last_loaded_at)")
 
     def update(batch: DataFrame, load: str) -> None:
         newer = newer_versions(lines, batch, CURRENT_MEASURES)
