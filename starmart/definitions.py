@@ -12,10 +12,11 @@ from pathlib import Path
 PACKAGE = Path(__file__).parent
 
 
+def with_common_tables(query: str) -> str:
+    """A complete statement for a query that may use the tables of `common_tables.sql`."""
+    return f"{(PACKAGE / 'common_tables.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+
+
 def definitions(root: Path = PACKAGE) -> dict[str, str]:
-    """The complete statement for each `.sql` file in a `sql` folder under `root`, by query name."""
-    shared = (PACKAGE / "common_tables.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(root.glob("*/sql/*.sql"))
-    }
+    """The complete statement for each `.sql` file of the packages under `root`, by name."""
+    return {path.stem: with_common_tables(path.read_text(encoding="utf-8")) for path in sorted(root.glob("*/sql/*.sql"))}

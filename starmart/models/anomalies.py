@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY_TOTAL
@@ -10,42 +12,43 @@ from starmart.operators.joins import lookup
 from starmart.operators.versions import LINE_KEYS
 from starmart.sources.scratch import checkpointed
 
-# What is compared, as logarithms of sizes, so that returns and credits are judged like sales. A
-# signal is null where a part is missing or zero, as with free goods.
+
+class Signal(NamedTuple):
+    """A logarithm to compare lines by, and the least spread that it is assumed to have."""
+
+    value: str
+    min_spread: float
+
+
+# Signs are ignored, so returns and credits are judged like sales. A signal is null where a part is
+# missing or zero, as with free goods. Most lines of a category may be for one unit, but a few units
+# are no error, so quantity is given room for anything short of tenfold.
 SIGNALS = {
-    "amount": "ln(abs(SalesAmount)) - ln(abs(expected_amount))",
-    "margin": "ln(abs(SalesAmount)) - ln(abs(TotalProductCost))",
-    "price": "ln(UnitPrice) - ln(PrecoLista)",
-    "quantity": "ln(abs(double(OrderQuantity)))",
+    "amount": Signal("ln(abs(SalesAmount)) - ln(abs(expected_amount))", 0.15),
+    "margin": Signal("ln(abs(SalesAmount)) - ln(abs(TotalProductCost))", 0.15),
+    "price": Signal("ln(UnitPrice) - ln(PrecoLista)", 0.15),
+    "quantity": Signal("ln(abs(double(OrderQuantity)))", 0.45),
 }
+# The interquartile range of a normal distribution, in standard deviations.
+_NORMAL_IQR = 1.349
 
 
-def unusual_lines(
-    raw_lines: DataFrame, products: DataFrame, threshold: float = 5, min_spread: float = 0.15, min_lines: int = 30
-) -> DataFrame:
-    """The lines with a signal at least `threshold` robust standard deviations from normal, with `reasons` and `score`.
+def unusual_lines(raw_lines: DataFrame, products: DataFrame, threshold: float = 5, min_lines: int = 30) -> DataFrame:
+    """The lines with a signal `threshold` or more robust standard deviations from normal, with `reasons` and `score`.
 
     Normal is the median of the line's channel and category, and the deviation comes from their
-    interquartile range, so the errors themselves do not shift it. It is taken as at least `min_spread`,
-    about 15%, and is not learned from fewer than `min_lines` lines. Revenue on no units is always flagged.
+    interquartile range, so the errors themselves shift neither. Nothing is learned from fewer than
+    `min_lines` lines. Revenue on no units is always flagged.
     """
     catalogue = products.selectExpr("ProdutoKey AS ProductKey", "Categoria", "PrecoLista")
     expected = f"CAST(UnitPrice * nullif(OrderQuantity, 0) - DiscountAmount AS {MONEY_TOTAL}) AS expected_amount"
     lines = (
         lookup(raw_lines, catalogue, "ProductKey")
-        .selectExpr("*", expected, "xxhash64(Canal, Categoria) AS peers")
-        .withColumns({name: F.expr(signal) for name, signal in SIGNALS.items()})
-    )
-    # With two decimals a signal has a few thousand possible values, which bounds the exact percentiles' memory.
-    quartiles = (
-        f"if(count({name}) >= {min_lines}, percentile(rint({name} * 100) / 100, array(0.25, 0.5, 0.75)), NULL) AS usual_{name}"
-        for name in SIGNALS
+        .selectExpr("*", expected, "concat_ws('/', Canal, Categoria) AS peers")
+        .withColumns({name: F.expr(signal.value) for name, signal in SIGNALS.items()})
     )
-    norms = checkpointed(lines.groupBy("peers").agg(*map(F.expr, quartiles)))
-    scores = {
-        name: F.expr(f"abs({name} - usual_{name}[1]) / greatest((usual_{name}[2] - usual_{name}[0]) / 1.349, {min_spread})")
-        for name in SIGNALS
-    }
+    norms = checkpointed(lines.groupBy("peers").agg(*(_quartiles(name, min_lines) for name in SIGNALS)))
+    scores = {name: _deviations(name, signal.min_spread) for name, signal in SIGNALS.items()}
     scores["no_units"] = F.expr(f"if(OrderQuantity = 0 AND SalesAmount != 0, double({threshold}), NULL)")
     reasons = ", ".join(f"if({name} >= {threshold}, '{name}', NULL)" for name in scores)
     scored = lookup(lines, norms, "peers").withColumns(scores)
@@ -61,3 +64,14 @@ def unusual_lines(
         f"concat_ws(',', {reasons}) AS reasons",
         f"greatest({', '.join(scores)}) AS score",
     ).where(f"score >= {threshold}")
+
+
+def _quartiles(signal: str, min_lines: int) -> Column:
+    # With two decimals a signal has a few thousand possible values, which bounds the exact percentiles' memory.
+    quartiles = f"percentile(rint({signal} * 100) / 100, array(0.25, 0.5, 0.75))"
+    return F.expr(f"if(count({signal}) >= {min_lines}, {quartiles}, NULL) AS usual_{signal}")
+
+
+def _deviations(signal: str, min_spread: float) -> Column:
+    low, median, high = (f"usual_{signal}[{n}]" for n in range(3))
+    return F.expr(f"abs({signal} - {median}) / greatest(({high} - {low}) / {_NORMAL_IQR}, {min_spread})")

@@ -24,6 +24,10 @@ ATTRIBUTES = {
     "buyer type": "buyer_type",
     "buyer country": "buyer_country",
 }
+# A part accounts for a segment if it has at least this share of the segment's unexplained revenue.
+ACCOUNTED_SHARE = 0.8
+
+_PARENTS = "transform(segment, term -> array_remove(segment, term))"
 
 
 def revenue_insights(
@@ -40,26 +44,18 @@ def revenue_insights(
 
     Every segment of one or two `ATTRIBUTES` is searched. A segment's `unexplained` revenue is what it
     earned beyond growing like the wider segment that it is `compared_with`: the whole business, or
-    whichever of its two parents predicts it better. So a finding is not repeated for each of its parts.
+    whichever of its two parents predicts it better. So a broad movement is not repeated for its parts.
+    Nor is a narrow one repeated for its parents: a segment gives way to a part that accounts for it.
     """
-    lines = _described(sales.where(dated_within(first_year - 1, last_year)), products, customers, resellers, territories)
-    segments = checkpointed(_segment_years(lines, first_year, last_year))
-    parents = segments.where("previous_revenue > 0").selectExpr(
-        "Ano", "segment AS parent", "double(revenue) / double(previous_revenue) AS parent_growth"
-    )
-    gap = "(double(revenue) - double(previous_revenue) * parent_growth)"
-    findings = (
-        segments.selectExpr("*", "explode(transform(segment, term -> array_remove(segment, term))) AS parent")
-        .join(parents, ["Ano", "parent"])
-        .groupBy(*segments.columns)
-        .agg(F.expr(f"min(struct(abs({gap}) AS size, parent, parent_growth, {gap} AS gap)) AS best"))
-        .where("best.size >= 0.01")
-        .selectExpr("*", "row_number() OVER (PARTITION BY Ano ORDER BY best.size DESC, size(segment), segment) AS place")
-        .where(f"place <= {count}")
-    )
-    return findings.select(
+    lines = sales.where(dated_within(first_year - 1, last_year))
+    described = _described(lines, products, customers, resellers, territories)
+    departures = checkpointed(_departures(checkpointed(_segment_years(described, first_year, last_year))))
+    parts = departures.selectExpr("Ano AS part_year", f"explode({_PARENTS}) AS part_of", "best.gap AS part_gap")
+    accounts_for = F.expr(f"part_year = Ano AND part_of = segment AND part_gap / best.gap >= {ACCOUNTED_SHARE}")
+    place = "row_number() OVER (PARTITION BY Ano ORDER BY best.size DESC, size(segment), segment)"
+    findings = departures.join(parts, accounts_for, "left_anti").select(
         "Ano",
-        F.expr("place AS finding_rank"),
+        F.expr(f"{place} AS finding_rank"),
         F.expr("array_join(segment, ' and ') AS segment"),
         F.expr("coalesce(get(best.parent, 0), 'all sales') AS compared_with"),
         "previous_revenue",
@@ -68,10 +64,30 @@ def revenue_insights(
         percentage("revenue - previous_revenue", "previous_revenue").alias("growth_pct"),
         F.expr("100 * (best.parent_growth - 1) AS expected_growth_pct"),
         F.expr("best.gap AS unexplained"),
-    ).withColumn(
-        "finding",
-        F.expr("""format_string('In %d, %s earned %s %s than if it had moved with %s.', Ano, segment,
-                  format_number(abs(unexplained), 0), if(unexplained > 0, 'more', 'less'), compared_with)"""),
+    )
+    sentence = F.format_string(
+        "In %d, %s earned %s %s than if it had moved with %s.",
+        "Ano",
+        "segment",
+        F.expr("format_number(abs(unexplained), 0)"),
+        F.expr("if(unexplained > 0, 'more', 'less')"),
+        "compared_with",
+    )
+    return findings.where(f"finding_rank <= {count}").withColumn("finding", sentence)
+
+
+def _departures(segments: DataFrame) -> DataFrame:
+    """The segments that no parent predicts to the cent, each with its `best` parent and the gap that remains."""
+    parents = segments.where("previous_revenue > 0").selectExpr(
+        "Ano", "segment AS parent", "double(revenue) / double(previous_revenue) AS parent_growth"
+    )
+    gap = "(double(revenue) - double(previous_revenue) * parent_growth)"
+    return (
+        segments.selectExpr("*", f"explode({_PARENTS}) AS parent")
+        .join(parents, ["Ano", "parent"])
+        .groupBy(*segments.columns)
+        .agg(F.expr(f"min(struct(abs({gap}) AS size, parent, parent_growth, {gap} AS gap)) AS best"))
+        .where("best.size >= 0.01")
     )
 
 

@@ -34,9 +34,9 @@ def segment_customers(sales: DataFrame, accounts: DataFrame, count: int = 4, see
     )
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
     complete = customers.where(is_complete)
-    rows, *spreads = complete.selectExpr("count(*)", *(f"struct(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
-    if not rows:
-        return customers.selectExpr("*", "int(NULL) AS segment")
+    spreads = complete.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
+    if not any(deviation for _, deviation in spreads):
+        return customers.selectExpr("*", f"if({is_complete}, 0, NULL) AS segment")
 
     scaled = [f"({name} - {mean!r}D) / {deviation or 1.0!r}D" for name, (mean, deviation) in zip(FEATURES, spreads)]
     points = complete.select(array_to_vector(F.expr(f"array({', '.join(scaled)})")).alias("features"))

@@ -84,7 +84,8 @@ class Warehouse:
         """A row for each stage of each refresh so far. Attempts are numbered from 1."""
         stages = "array<struct<stage string, status string, seconds double, error string>>"
         runs = self.spark.read.schema(f"attempt int, ended_at timestamp, outcome string, stages {stages}")
-        return runs.json(self.runs.path).selectExpr("attempt", "ended_at", "outcome", "inline(stages)")
+        recorded = [self.runs.path] if self.runs.names() else []
+        return runs.json(recorded).selectExpr("attempt", "ended_at", "outcome", "inline(stages)")
 
     def record(self, outcomes: list[StageOutcome]) -> None:
         """Add a refresh to the history."""

@@ -92,6 +92,9 @@ class SparkDatabase:
             exported.write.saveAsTable(self.full_name(table), "parquet", mode, list(partition_by) or None, **options)
 
         report = measured_write(export_types(rows), table, save, figures)
+        if rows.sparkSession is not self.spark:
+            # A stream writes from a session of its own, and this one would go on listing the old files.
+            self.spark.catalog.refreshTable(self.full_name(table))
         log.info("Published %s: %d rows, %d columns", self.full_name(table), report.rows, report.columns)
         return report
 

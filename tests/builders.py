@@ -41,10 +41,12 @@ def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def deliver(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
-    """Add one file to a source table."""
+    """Add one file to a source table. It appears whole, so a running stream never sees half of it."""
     target = Path(folder, f"src_{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), target / f"part-{len(list(target.iterdir()))}.parquet")
+    name = f"part-{len(list(target.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_sources(folder: Path | str, files: int = 1, **tables: list[Mapping]) -> str:

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from starmart.definitions import with_common_tables
 from starmart.sources.schemas import SOURCE_TABLES
 
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
@@ -24,6 +25,12 @@ def connect(source_dir: str):
     return connection
 
 
+def select(source_dir: str, query: str) -> list[tuple]:
+    """The rows of a query that may use the common tables of the SQL definitions."""
+    with connect(source_dir) as connection:
+        return connection.sql(with_common_tables(query)).fetchall()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
