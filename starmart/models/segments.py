@@ -34,10 +34,12 @@ def segment_customers(sales: DataFrame, accounts: DataFrame, count: int = 4, see
     )
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
     complete = customers.where(is_complete)
-    spreads = complete.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
-    if not any(deviation for _, deviation in spreads):
+    # MLlib fails when it is asked for more centres than there are different points.
+    count = complete.select(*FEATURES).distinct().limit(count).count()
+    if count < 2:
         return customers.selectExpr("*", f"if({is_complete}, 0, NULL) AS segment")
 
+    spreads = complete.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
     scaled = [f"({name} - {mean!r}D) / {deviation or 1.0!r}D" for name, (mean, deviation) in zip(FEATURES, spreads)]
     points = complete.select(array_to_vector(F.expr(f"array({', '.join(scaled)})")).alias("features"))
     model = KMeans(k=count, seed=seed, maxIter=100, tol=0.003).fit(points)
@@ -46,7 +48,8 @@ def segment_customers(sales: DataFrame, accounts: DataFrame, count: int = 4, see
         for centre in sorted(centre.tolist() for centre in model.clusterCenters())
     )
     measured = customers.selectExpr("*", f"if({is_complete}, array({distances}), NULL) AS distances")
-    return measured.selectExpr(*customers.columns, "int(array_position(distances, array_min(distances))) - 1 AS segment")
+    nearest = "int(array_position(distances, array_min(distances))) - 1"
+    return measured.selectExpr(*customers.columns, f"{nearest} AS segment")
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

@@ -13,13 +13,16 @@ from starmart.functions.labels import AbcLimits
 from starmart.operators import clean, extract, marts, star
 from starmart.operators.tables import literal_table
 from starmart.quality.missing import log_nulls, missing_counts, report_filled_measures
+from starmart.reports.abc import log_class_shares
 from starmart.session import all_at_once, side_by_side
 from starmart.sources.catalog import Database
-from starmart.sources.layer import ParquetLayer, TableReport
+from starmart.sources.layer import ParquetLayer, TableReport, rows_per_core
 from starmart.sources.schemas import Source
+from starmart.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
+RAW_FACTS = (INTERNET.raw_table, RESELLER.raw_table)
 RAW_TABLES = tuple(extract.EXTRACTS)
 TRUSTED_TABLES = (star.FACT, *clean.DIMENSION_CLEANERS)
 REFINED_TABLES = (*star.DIMENSIONS, star.CHANNEL_DIMENSION, star.FACT, marts.ABC_MART, marts.SEASONALITY_MART)
@@ -43,7 +46,8 @@ def build_raw(
 
     def land(table: str) -> TableReport:
         try:
-            return raw.write(extracts[table](source), table)
+            rows = extracts[table](source)
+            return raw.write(rows, table, rows_per_file=rows_per_core(rows) if table in RAW_FACTS else None)
         except Exception as error:
             log.error("Could not extract %s: %s", table, describe(error))
             return TableReport(table, error=describe(error))
@@ -84,7 +88,7 @@ def build_trusted(
     cleaners: Mapping[str, Callable[[DataFrame], DataFrame]] = clean.DIMENSION_CLEANERS,
 ) -> list[TableReport]:
     """Store the unified fact and the cleaned dimensions. Nothing is written unless every raw table is there."""
-    tables = raw.read_all([INTERNET.raw_table, RESELLER.raw_table, *cleaners])
+    tables = raw.read_all([*RAW_FACTS, *cleaners])
 
     def store_dimension(table: str) -> TableReport:
         return store_cleaned(cleaners[table](tables[table]), table, trusted)
@@ -107,20 +111,28 @@ def publish_fact(trusted_fact: DataFrame, database: Database) -> TableReport:
 
 
 def build_refined(trusted: ParquetLayer, database: Database, limits: AbcLimits = AbcLimits()) -> list[TableReport]:
-    """Publish the dimensions, then the fact, then the marts, so that no table is ahead of those it points to."""
+    """Publish the dimensions, then the fact, then the marts, so that no table is ahead of those it points to.
+
+    The marts are worked out while the star is being written, and only their publishing waits for it.
+    """
     spark = trusted.spark
     tables = trusted.read_all([star.FACT, *(layout.trusted_table for layout in star.DIMENSIONS.values())])
+    dimensions = {name: layout.build(tables[layout.trusted_table]) for name, layout in star.DIMENSIONS.items()}
+    dimensions[star.CHANNEL_DIMENSION] = star.channel_dimension(spark)
+    sales = star.sales_fact(tables[star.FACT])
 
-    def publish_all(builders: Mapping[str, Callable[[], DataFrame]]) -> list[TableReport]:
-        return side_by_side(spark, lambda table: database.publish(builders[table](), table), builders)
+    def publish_all(group: Mapping[str, DataFrame]) -> list[TableReport]:
+        return side_by_side(spark, lambda table: database.publish(group[table], table), group)
 
-    dimensions = {name: partial(layout.build, tables[layout.trusted_table]) for name, layout in star.DIMENSIONS.items()}
-    reports = publish_all({**dimensions, star.CHANNEL_DIMENSION: partial(star.channel_dimension, spark)})
-    reports.append(publish_fact(tables[star.FACT], database))
-    sales = star.sales_fact(tables[star.FACT])
-    return reports + publish_all(
-        {
-            marts.ABC_MART: partial(marts.abc_curve, sales, dimensions["dim_produto"](), limits),
-            marts.SEASONALITY_MART: partial(marts.seasonality, sales),
-        }
+    star_reports, curve, quarters = all_at_once(
+        spark,
+        lambda: [*publish_all(dimensions), publish_fact(tables[star.FACT], database)],
+        lambda: checkpointed(marts.abc_curve(sales, dimensions["dim_produto"], limits)),
+        lambda: checkpointed(marts.seasonality(sales)),
+    )
+    mart_reports, _ = all_at_once(
+        spark,
+        partial(publish_all, {marts.ABC_MART: curve, marts.SEASONALITY_MART: quarters}),
+        partial(log_class_shares, curve),
     )
+    return star_reports + mart_reports

@@ -30,7 +30,7 @@ from starmart.views import SourceViews
 
 log = logging.getLogger(__name__)
 
-_REVENUE_TOTALS = dict.fromkeys([INTERNET.raw_table, RESELLER.raw_table, star.FACT, marts.ABC_MART], ("revenue",))
+_REVENUE_TOTALS = dict.fromkeys([*layers.RAW_FACTS, star.FACT, marts.ABC_MART], ("revenue",))
 
 
 def _built_up_to(spark: SparkSession, source_dir: str, layer: str) -> dict[str, DataFrame]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,6 +15,9 @@ from starmart.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
+# With fewer rows than this, a file costs more to open and schedule than it gains in parallelism.
+MIN_ROWS_PER_FILE = 50_000
+
 
 @dataclass(frozen=True)
 class TableReport:
@@ -45,6 +49,18 @@ def measured_write(
     return TableReport(table, observed.pop("_rows"), len(rows.columns), observed)
 
 
+def rows_per_core(rows: DataFrame) -> int | None:
+    """The rows for each file that would let every core read a stored copy of `rows`.
+
+    A copy has no more files than its original, so a table that comes in a few large ones would keep
+    most cores idle in every later stage. None if there are files enough, or the rows come from elsewhere.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(rows.inputFiles()) < cores:
+        return max(math.ceil(rows.count() / cores), MIN_ROWS_PER_FILE)
+    return None
+
+
 class ParquetLayer:
     """A folder with one Parquet table in each subfolder.
 
@@ -73,8 +89,15 @@ class ParquetLayer:
     def read_all(self, tables: Sequence[str]) -> dict[str, DataFrame]:
         return dict(zip(tables, side_by_side(self.spark, self.read, tables)))
 
-    def write(self, rows: DataFrame, table: str, figures: Mapping[str, str] | None = None) -> TableReport:
+    def write(
+        self, rows: DataFrame, table: str, figures: Mapping[str, str] | None = None, rows_per_file: int | None = None
+    ) -> TableReport:
         """Store `rows` in place of any earlier table of that name. See `measured_write` for `figures`."""
-        report = measured_write(rows, table, lambda df: df.write.parquet(self.path(table), "overwrite"), figures)
+        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+
+        def save(measured: DataFrame) -> None:
+            measured.write.options(**options).parquet(self.path(table), mode="overwrite")
+
+        report = measured_write(rows, table, save, figures)
         log.info("Stored %s: %d rows, %d columns", self.path(table), report.rows, report.columns)
         return report

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from starmart.sources.folder import Folder
 
 SETTING = "spark.checkpoint.dir"
 
+_CHOOSING = threading.Lock()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -19,14 +22,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one; it gets a temporary folder."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SETTING, None) or in_use
-    if not folder:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="starmart-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+    with _CHOOSING:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(SETTING, None) or in_use
+        if not folder:
+            if not runs_in_one_process(spark):
+                raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="starmart-")
+        if not in_use:
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -43,6 +47,4 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def checkpointed_all(*tables: DataFrame) -> list[DataFrame]:
     """`checkpointed` for several independent tables at once."""
-    spark = tables[0].sparkSession
-    shared_folder(spark)
-    return side_by_side(spark, checkpointed, tables)
+    return side_by_side(tables[0].sparkSession, checkpointed, tables)

@@ -10,13 +10,14 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
 
 from starmart.sources import scratch
 from starmart.sources.catalog import SparkDatabase, TableExists, export_types
 from starmart.sources.folder import Folder
 from starmart.sources.jdbc import JdbcDatabase
-from starmart.sources.layer import MissingTable, ParquetLayer
+from starmart.sources.layer import MissingTable, ParquetLayer, rows_per_core
 from starmart.sources.parquet import ParquetSource
 from starmart.sources.schemas import MissingColumns, conform
 
@@ -47,6 +48,16 @@ def test_a_layer_replaces_a_table_and_reports_on_it(spark, tmp_path):
     assert (layer.tables(), layer.read("numbers").count()) == (["numbers"], 4)
 
 
+def test_a_table_from_few_files_is_cut_for_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.sources.layer.MIN_ROWS_PER_FILE", 10)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    layer = ParquetLayer(spark, str(tmp_path))
+    layer.write(spark.range(0, 100, 1, 1), "whole")
+    layer.write(layer.read("whole"), "cut", rows_per_file=rows_per_core(layer.read("whole")))
+    assert (len(layer.read("cut").inputFiles()), layer.read("cut").count()) == (4, 100)
+    assert rows_per_core(layer.read("cut")) is rows_per_core(spark.range(100)) is None
+
+
 def test_a_write_that_fails_half_way_leaves_no_table(spark, tmp_path):
     layer = ParquetLayer(spark, str(tmp_path))
     with pytest.raises((PySparkException, Py4JJavaError)):
