@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse, see what it holds, or run one query."""
+"""Build a sales warehouse, keep it current, and report on it."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.channels import CHANNELS
+from starmart.functions.labels import AbcLimits
+from starmart.incremental import facts
+from starmart.incremental.seasonality import QuarterlyMart
 from starmart.operators.extract import REPORTING_YEARS
 from starmart.operators.marts import ABC_MART
 from starmart.plans.refresh import STAGES, RefreshFailed, Warehouse, refresh
@@ -19,13 +23,20 @@ from starmart.quality.inventory import inventory
 from starmart.reports.abc import class_summary
 from starmart.reports.headline import channel_summary, sales_kpis
 from starmart.session import build_session
-from starmart.sources.jdbc import JdbcDatabase, JdbcSource
+from starmart.sources.catalog import SparkDatabase
+from starmart.sources.jdbc import DatabaseError, JdbcDatabase, JdbcSource
 from starmart.sources.layer import MissingTable
 from starmart.sources.parquet import ParquetSource
+from starmart.sources.versioned import VersionedTable
+from starmart.streaming import lines, orders, revenue
+from starmart.streaming.feed import sales_feed
+from starmart.views import SourceViews
 
 log = logging.getLogger(__name__)
 
 QUERY_PACKAGES = ("plans", "quality", "reports", "incremental", "streaming", "sketches", "models")
+LOADS = ("append", "merge", "seasonality")
+STREAMS = ("clean-sales", "distinct-lines", "order-totals", "daily-revenue", "abc-curve", "target-progress")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -46,14 +57,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (RefreshFailed, MissingTable, ValueError) as failure:
+    except (RefreshFailed, MissingTable, DatabaseError, ValueError) as failure:
         log.error("%s", failure)
         return 1
     return 0
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _session(options: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
 
 
 def _connect(spark: SparkSession, settings_file: str) -> JdbcDatabase:
@@ -63,21 +74,23 @@ def _connect(spark: SparkSession, settings_file: str) -> JdbcDatabase:
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    spark = _session()
+    spark = _session(options)
     database = _connect(spark, options.publish_jdbc) if options.publish_jdbc else options.database
     return Warehouse.at(spark, options.warehouse, database)
 
 
 def _refresh(options: argparse.Namespace) -> None:
+    """Rebuild all layers, or one."""
     warehouse, source = _warehouse(options), None
     if options.source:
         source = ParquetSource(warehouse.spark, options.source)
     elif options.source_jdbc:
         source = JdbcSource(_connect(warehouse.spark, options.source_jdbc))
-    refresh(warehouse, source, options.stage, tuple(options.years))
+    refresh(warehouse, source, options.stage, tuple(options.years), AbcLimits(*options.abc_limits))
 
 
 def _status(options: argparse.Namespace) -> None:
+    """Show past refreshes, the published tables and the headline figures."""
     warehouse = _warehouse(options)
     warehouse.history().orderBy("attempt", ascending=False).show(truncate=False)
     tables, sales = warehouse.tables("refined"), warehouse.sales()
@@ -86,47 +99,118 @@ def _status(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
+    """Run one query."""
     queries = named_queries()
     if options.name not in queries:
         raise ValueError(f"Unknown query {options.name!r}; `starmart list` names them all")
-    result = queries[options.name](_session(), options.source)
+    if options.warehouse and not _reads_warehouse(queries[options.name]):
+        raise ValueError(f"{options.name} reads the source tables; give --source")
+    result = queries[options.name](_session(options), options.warehouse or options.source)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _reads_warehouse(query: Callable) -> bool:
+    return "folder" in inspect.signature(query).parameters
+
+
 def _list(_options: argparse.Namespace) -> None:
-    for name, function in named_queries().items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+    """Name the queries. Those with a star also run on a refreshed warehouse."""
+    for name, query in named_queries().items():
+        print(f"{name}{'*' if _reads_warehouse(query) else ''}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _load(options: argparse.Namespace) -> None:
+    """Add one delivery of order lines to a stored table. A delivery that is already in is skipped."""
+    spark = _session(options)
+    delivery = SourceViews(ParquetSource(spark, options.source))
+    match options.job:
+        case "append":
+            channels = (delivery.raw(channel.raw_table) for channel in CHANNELS)
+            facts.append_load(VersionedTable(spark, options.table), options.name, *channels, whole_files=True)
+        case "merge":
+            facts.merge_load(facts.current_lines_table(spark, options.table), options.name, delivery.deliveries)
+        case "seasonality":
+            QuarterlyMart(spark, options.table).apply(options.name, delivery.sales)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Keep a table current as files of order lines arrive."""
+    spark, folder, every = _session(options), options.folder, options.every
+    source = ParquetSource(spark, options.source)
+    feed = sales_feed(source, options.files_per_batch)
+    match options.job:
+        case "clean-sales":
+            job = lines.keep_clean_sales(feed, folder, every)
+        case "distinct-lines":
+            job = lines.keep_distinct_lines(feed, folder, every)
+        case "order-totals":
+            job = orders.keep_order_totals(feed, folder, every)
+        case "daily-revenue":
+            job = revenue.keep_daily_revenue(feed, SourceViews(source).territories, folder, every)
+        case "abc-curve":
+            database = SparkDatabase(spark, options.database, f"{folder}/published")
+            job = revenue.keep_abc_curve(feed, database, folder, every)
+        case "target-progress":
+            job = revenue.keep_target_progress(feed, source.read("sales_target"), folder, every)
+    job.query.awaitTermination()
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
-    jdbc_file = "a JSON file with the url and other JDBC options of"
-    warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--warehouse", required=True, help="the folder that holds the layers")
-    warehouse.add_argument("--database", default="starmart", help="the catalog database that the star is published to")
-    warehouse.add_argument("--publish-jdbc", metavar="FILE", help=f"{jdbc_file} a database to publish to instead")
-
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True)
+    source_help, jdbc_help = "the folder of source tables", "a JSON file with the url and other JDBC options of"
+
+    def add_command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    def add_warehouse_options(to: argparse.ArgumentParser) -> None:
+        to.add_argument("--warehouse", required=True, help="the folder that holds the layers")
+        to.add_argument("--database", default="starmart", help="the catalog database that the star is published to")
+        to.add_argument("--publish-jdbc", metavar="FILE", help=f"{jdbc_help} a database to publish to instead")
 
-    command = commands.add_parser("refresh", parents=[warehouse], help="rebuild all layers, or one")
+    command = add_command("refresh", _refresh)
+    add_warehouse_options(command)
     sources = command.add_mutually_exclusive_group()
-    sources.add_argument("--source", help="the folder of source tables")
-    sources.add_argument("--source-jdbc", metavar="FILE", help=f"{jdbc_file} the source database")
+    sources.add_argument("--source", help=source_help)
+    sources.add_argument("--source-jdbc", metavar="FILE", help=f"{jdbc_help} the source database")
     command.add_argument("--stage", choices=STAGES, help="run only this stage, from the stored layer before it")
     command.add_argument("--years", nargs=2, type=int, default=REPORTING_YEARS, metavar=("FIRST", "LAST"))
-    command.set_defaults(run=_refresh)
+    command.add_argument("--abc-limits", nargs=2, type=float, default=AbcLimits(), metavar=("A", "B"))
 
-    command = commands.add_parser("status", parents=[warehouse], help="show past refreshes, tables and headline figures")
-    command.set_defaults(run=_status)
+    add_warehouse_options(add_command("status", _status))
+    add_command("list", _list)
 
-    command = commands.add_parser("query", help="run one query over a folder of source tables")
+    command = add_command("query", _query)
     command.add_argument("name")
-    command.add_argument("--source", required=True, help="the folder of source tables")
+    inputs = command.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--source", help=source_help)
+    inputs.add_argument("--warehouse", help="the folder of a refreshed warehouse")
     command.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
-    command.set_defaults(run=_query)
 
-    commands.add_parser("list", help="name the queries").set_defaults(run=_list)
+    command = add_command("load", _load)
+    command.add_argument("job", choices=LOADS)
+    command.add_argument("--source", required=True, help="a folder whose two sales tables hold just this delivery")
+    command.add_argument("--table", required=True, help="the folder of the stored table")
+    command.add_argument("--name", required=True, help="a name that no other delivery has")
+
+    command = add_command("stream", _stream)
+    command.add_argument("job", choices=STREAMS)
+    command.add_argument("--source", required=True, help=source_help)
+    command.add_argument("--folder", required=True, help="the folder for the job's checkpoint and tables")
+    command.add_argument("--every", help="an interval such as '5 minutes'; without it the job catches up and stops")
+    command.add_argument("--files-per-batch", type=int, help="the most files of each channel in one batch")
+    command.add_argument("--database", default="starmart", help="the catalog database that abc-curve publishes to")
     return parser

@@ -115,5 +115,6 @@ star_tables(table_name, row_count, column_count) AS (
     UNION ALL SELECT 'dim_canal', 2, 5
     UNION ALL SELECT 'fato_vendas', count(*), 26 FROM lines
     UNION ALL SELECT 'analytics_curva_abc', count(DISTINCT ProductKey), 9 FROM lines
-    UNION ALL SELECT 'analytics_sazonalidade', count(DISTINCT (Ano, Trimestre, Canal)), 9 FROM lines WHERE Ano IS NOT NULL
+    UNION ALL SELECT 'analytics_sazonalidade', count(DISTINCT (Ano, Trimestre, Canal)), 9
+        FROM lines WHERE Ano IS NOT NULL
 )

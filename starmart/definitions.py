@@ -19,4 +19,5 @@ def with_common_tables(query: str) -> str:
 
 def definitions(root: Path = PACKAGE) -> dict[str, str]:
     """The complete statement for each `.sql` file of the packages under `root`, by name."""
-    return {path.stem: with_common_tables(path.read_text(encoding="utf-8")) for path in sorted(root.glob("*/sql/*.sql"))}
+    paths = sorted(root.glob("*/sql/*.sql"))
+    return {path.stem: with_common_tables(path.read_text(encoding="utf-8")) for path in paths}

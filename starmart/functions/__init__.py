@@ -1,5 +1,7 @@
 """Column expressions.
 
 Each function takes column names or SQL expressions as text and returns a `Column` made of Spark's
-built-in functions alone, so it stays inside whole-stage code generation.
+built-in functions alone, so it stays inside whole-stage code generation. The library writes its
+expressions as SQL throughout: that is one call into the JVM for each, where a chain of `Column`
+methods makes several for every step. The text always comes from code, never from the data.
 """

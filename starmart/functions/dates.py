@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 def date_from_key(key: str) -> Column:
     """The date that a `yyyyMMdd` number spells; null unless it has eight digits and the day exists.
 
-    The digits are taken apart by arithmetic, which spares formatting and parsing a string for every line.
+    The digits are checked by arithmetic. That is several times faster than Spark's lenient parsers,
+    which matters because nearly every job does it for every line.
     """
-    midnight = f"try_make_timestamp_ntz({key} div 10000, {key} div 100 % 100, {key} % 100, 0, 0, 0)"
-    return F.expr(f"if({key} >= 10000101 AND {key} <= 99991231, date({midnight}), NULL)")
+    year, month_day, day = f"({key} div 10000)", f"({key} % 10000)", f"({key} % 100)"
+    exists = f"""
+        {key} >= 10000101 AND {key} <= 99991231
+        AND {month_day} >= 101 AND {month_day} <= 1231 AND {day} >= 1 AND {day} <= 31
+        AND {month_day} NOT IN (230, 231, 431, 631, 931, 1131)
+        AND ({month_day} != 229 OR {year} % if({year} % 100 = 0, 400, 4) = 0)"""
+    return F.expr(f"make_date(int(if({exists}, {year}, NULL)), int({month_day} div 100), int({day}))")
 
 
 def lenient_timestamp(value: str) -> Column:
@@ -45,13 +51,16 @@ def q4_flag(quarter: str) -> Column:
     return F.expr(f"if({quarter} = 4, 1, 0)")
 
 
-def dated_within(first_year: int = 1000, last_year: int = 9999) -> Column:
-    """Whether a line of the sales fact is dated in these years, both included.
+def dated_in(*years: int) -> Column:
+    """Whether a line of the sales fact is dated in one of these years.
 
     The test on `Ano` prunes partitions of the published fact. The one on `TempoKey` reaches the
     Parquet scan when the year is derived on the fly.
     """
-    return F.expr(
-        f"Ano >= {first_year} AND Ano <= {last_year}"
-        f" AND TempoKey > {first_year * 10000} AND TempoKey < {(last_year + 1) * 10000}"
-    )
+    listed = ", ".join(map(str, years))
+    return F.expr(f"Ano IN ({listed}) AND TempoKey > {min(years) * 10000} AND TempoKey < {(max(years) + 1) * 10000}")
+
+
+def dated_within(first_year: int, last_year: int) -> Column:
+    """`dated_in` these two years or any between them."""
+    return dated_in(*range(first_year, last_year + 1))

@@ -11,10 +11,13 @@ from starmart.functions.money import total
 from starmart.operators.clean import number_channels, unified_fact
 from starmart.operators.versions import LINE_KEYS, VERSION, current_versions
 from starmart.sources.schemas import DELIVERY_COLUMNS
+from starmart.sources.scratch import checkpointed
 from starmart.sources.versioned import Commit, VersionedTable
 
 log = logging.getLogger(__name__)
 
+# What the table of current lines keeps of each line, besides its identity and version.
+CURRENT_KEYS = ("OrderDateKey", "ProductKey", "ClienteKey", "SalesTerritoryKey")
 CURRENT_MEASURES = ("OrderQuantity", "SalesAmount", "TotalProductCost")
 
 
@@ -23,15 +26,14 @@ def load_years(deliveries: DataFrame) -> list[int]:
     return sorted(row[0] for row in deliveries.select(F.year("LoadedAt")).distinct().collect())
 
 
-def loaded_in(year: int) -> Column:
-    """Whether a row arrived in the year, as a range that a Parquet scan can skip files by."""
-    return F.expr(f"LoadedAt >= TIMESTAMP_NTZ'{year:04d}-01-01' AND LoadedAt < TIMESTAMP_NTZ'{year + 1:04d}-01-01'")
-
-
-def append_load(fact: VersionedTable, load: str, internet: DataFrame, reseller: DataFrame) -> Commit | None:
+def append_load(
+    fact: VersionedTable, load: str, internet: DataFrame, reseller: DataFrame, whole_files: bool = False
+) -> Commit | None:
     """Clean one load of raw lines and add it to the unified fact, going on from its last `VendaKey`.
 
-    Each row names its `load`. Earlier loads are neither read nor changed. Returns None if the load was already in.
+    Each row names its `load`. Earlier loads are neither read nor changed. A load that comes as
+    `whole_files`, not filtered from larger ones, is numbered without being copied first. Returns None
+    if the load was already in.
     """
     if fact.has_load(load):
         log.info("Load %s is already in the fact; skipped", load)
@@ -39,7 +41,8 @@ def append_load(fact: VersionedTable, load: str, internet: DataFrame, reseller:
     latest = fact.latest()
     first_key = latest.rows + 1 if latest else 1
     raw = (lines.drop(*DELIVERY_COLUMNS) for lines in (internet, reseller))
-    return fact.append(unified_fact(number_channels(*raw, first_key)).withColumn("load", F.lit(load)), load)
+    numbered = number_channels(*raw, first_key, whole_files)
+    return fact.append(unified_fact(numbered).withColumn("load", F.lit(load)), load)
 
 
 def load_summary(fact: VersionedTable) -> DataFrame:
@@ -55,31 +58,25 @@ def load_summary(fact: VersionedTable) -> DataFrame:
 
 
 def current_lines_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that `merge_load` keeps. Revisions mostly follow their lines closely, so files are cut by arrival."""
-    return VersionedTable(spark, path, keys=LINE_KEYS, cluster_by="date(LoadedAt)")
-
-
-def newer_versions(lines: VersionedTable, deliveries: DataFrame, stored_columns: tuple[str, ...] = ()) -> DataFrame:
-    """The rows of a load that are new or beat the stored version of their line, which they carry as `stored`."""
-    offered = deliveries.selectExpr(
-        *LINE_KEYS,
-        *DELIVERY_COLUMNS,
-        "OrderDateKey",
-        "ProductKey",
-        "ClienteKey",
-        "SalesTerritoryKey",
-        *(f"coalesce({measure}, 0) AS {measure}" for measure in CURRENT_MEASURES),
-    )
-    matched = lines.match(current_versions(offered), [*VERSION, *stored_columns])
-    return matched.where(F.isnull("stored") | (F.struct(*VERSION) > F.struct(*(f"stored.{name}" for name in VERSION))))
+    """A table with one row for each line. Revisions mostly follow their lines closely, so it is cut by arrival."""
+    return VersionedTable(spark, path, keys=LINE_KEYS, partition_by="year(LoadedAt) * 100 + month(LoadedAt)")
+
+
+def beats_stored() -> Column:
+    """Whether a row from `VersionedTable.match` is a new line, or a later version than the stored one."""
+    return F.isnull("stored") | (F.struct(*VERSION) > F.struct(*(f"stored.{name}" for name in VERSION)))
 
 
 def merge_load(lines: VersionedTable, load: str, deliveries: DataFrame) -> Commit | None:
-    """Merge one load into the table of current lines. The order of loads does not matter.
+    """Merge one load into a `current_lines_table`. The order of loads does not matter.
 
     Returns the numbers of lines inserted and updated, or None if the load was already in.
     """
     if lines.has_load(load):
         log.info("Load %s is already merged; skipped", load)
         return None
-    return lines.upsert(newer_versions(lines, deliveries), load)
+    measures = (f"coalesce({measure}, 0) AS {measure}" for measure in CURRENT_MEASURES)
+    offered = current_versions(deliveries.selectExpr(*LINE_KEYS, *VERSION, *CURRENT_KEYS, *measures))
+    if lines.latest() is None:
+        return lines.append(offered, load)
+    return lines.upsert(lines.match(checkpointed(offered), VERSION).where(beats_stored()), load)

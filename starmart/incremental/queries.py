@@ -18,10 +18,9 @@ def fact_upsert(spark: SparkSession, source_dir: str, yearly_from: int = 2014) -
     """The current version of every line: the backlog as a first load, then one merge for each year of arrivals."""
     deliveries = SourceViews.of(spark, source_dir).deliveries
     lines = facts.current_lines_table(spark, scratch_folder(spark))
-    in_backlog = f"LoadedAt < TIMESTAMP_NTZ'{yearly_from}-01-01'"
-    facts.merge_load(lines, "backlog", deliveries.where(in_backlog))
-    for year in facts.load_years(deliveries.where(f"NOT {in_backlog}")):
-        facts.merge_load(lines, str(year), deliveries.where(facts.loaded_in(year)))
+    facts.merge_load(lines, "backlog", deliveries.where(f"year(LoadedAt) < {yearly_from}"))
+    for year in facts.load_years(deliveries.where(f"year(LoadedAt) >= {yearly_from}")):
+        facts.merge_load(lines, str(year), deliveries.where(f"year(LoadedAt) = {year}"))
     return lines.read()
 
 
@@ -38,3 +37,8 @@ def incremental_seasonality(spark: SparkSession, source_dir: str, update_from: d
 def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late and revised lines changed each month's revenue after it had closed."""
     return restatement.month_close_restatement(SourceViews.of(spark, source_dir).deliveries)
+
+
+def arrival_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each channel's lines and revenue is in the warehouse a given number of days after the order."""
+    return restatement.arrival_completeness(SourceViews.of(spark, source_dir).deliveries)

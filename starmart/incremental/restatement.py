@@ -1,13 +1,16 @@
-"""How late and revised lines change months that had already closed."""
+"""How late lines arrive, and how they and revisions change months that had already closed."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key
-from starmart.functions.money import as_total, total
-from starmart.operators.versions import LINE_KEYS, current_versions
+from starmart.functions.money import as_total, percentage, total
+from starmart.operators.tables import stack
+from starmart.operators.versions import LINE_KEYS, VERSION, current_versions, mark_repeated
 
 
 def month_close_restatement(deliveries: DataFrame) -> DataFrame:
@@ -17,10 +20,10 @@ def month_close_restatement(deliveries: DataFrame) -> DataFrame:
     closes at once. Closes fall between months, so only a line's best version of each arrival month
     matters; that bounds what even the most resent line brings to the window.
     """
-    rows = deliveries.select(
+    rows = mark_repeated(deliveries).select(
         *LINE_KEYS,
-        "RevisionNumber",
-        "LoadedAt",
+        *VERSION,
+        "repeated",
         "SalesAmount",
         F.trunc(date_from_key("OrderDateKey"), "month").alias("month"),
         F.expr("trunc(date(LoadedAt), 'month') AS arrived"),
@@ -29,10 +32,11 @@ def month_close_restatement(deliveries: DataFrame) -> DataFrame:
         f"PARTITION BY {', '.join(LINE_KEYS)} ORDER BY RevisionNumber DESC, arrived DESC"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
-    versions = (
-        current_versions(rows, within=["arrived"])
-        .selectExpr("*", f"min(arrived) OVER ({better}) AS beaten")
-        .selectExpr("*", "arrived <= month AND (beaten IS NULL OR beaten > month) AS closed", "beaten IS NULL AS final")
+    contested = current_versions(rows.where("repeated"), within=["arrived"]).selectExpr(
+        "*", f"min(arrived) OVER ({better}) AS beaten"
+    )
+    versions = stack([contested, rows.where("NOT repeated")]).selectExpr(
+        "*", "arrived <= month AND (beaten IS NULL OR beaten > month) AS closed", "beaten IS NULL AS final"
     )
     return (
         versions.where("month IS NOT NULL AND (closed OR final)")
@@ -45,3 +49,26 @@ def month_close_restatement(deliveries: DataFrame) -> DataFrame:
         )
         .withColumn("restated_revenue", as_total("final_revenue - closed_revenue"))
     )
+
+
+def arrival_completeness(deliveries: DataFrame, waits: Sequence[int] = (0, 1, 3, 7, 14, 30, 60, 90, 180)) -> DataFrame:
+    """How much of a channel's rows and revenue has arrived after each of the `waits`, in days since the order.
+
+    It tells how long to keep a period open before reporting on it. Undated rows are left out.
+    """
+    delays = (
+        deliveries.groupBy("Canal", F.datediff(F.expr("date(LoadedAt)"), date_from_key("OrderDateKey")).alias("delay"))
+        .agg(F.expr("count(*) AS lines"), total("SalesAmount").alias("revenue"))
+        .where("delay IS NOT NULL")
+    )
+    lines, revenue = (f"sum(if(delay <= waited_days, {figure}, 0))" for figure in ("lines", "revenue"))
+    return (
+        delays.withColumn("waited_days", F.explode(F.lit(sorted(set(waits)))))
+        .groupBy("Canal", "waited_days")
+        .agg(
+            F.expr(f"{lines} AS arrived_lines"),
+            as_total(revenue).alias("arrived_revenue"),
+            percentage(lines, "sum(lines)").alias("lines_pct"),
+            percentage(revenue, "sum(revenue)").alias("revenue_pct"),
+        )
+    )

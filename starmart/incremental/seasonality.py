@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import as_total
 from starmart.operators.marts import QUARTER_KEYS, quarterly_figures
+from starmart.sources.scratch import checkpointed
 from starmart.sources.versioned import Commit, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ class QuarterlyMart:
         if self.table.has_load(load):
             log.info("Load %s is already in the mart; skipped", load)
             return None
-        matched = self.table.match(quarterly_figures(sales), [*_SUMS, "QtdPedidos", *_MEANS])
+        matched = self.table.match(checkpointed(quarterly_figures(sales)), [*_SUMS, "QtdPedidos", *_MEANS])
         lines = "(QtdPedidos + coalesce(stored.QtdPedidos, 0))"
         merged = {
             **{name: as_total(f"{name} + coalesce(stored.{name}, 0)") for name in _SUMS},

@@ -20,12 +20,14 @@ class Signal(NamedTuple):
     min_spread: float
 
 
+_EXPECTED_AMOUNT = "double(UnitPrice) * nullif(OrderQuantity, 0) - double(DiscountAmount)"
+
 # Signs are ignored, so returns and credits are judged like sales. A signal is null where a part is
 # missing or zero, as with free goods. Most lines of a category may be for one unit, but a few units
 # are no error, so quantity is given room for anything short of tenfold.
 SIGNALS = {
-    "amount": Signal("ln(abs(SalesAmount)) - ln(abs(expected_amount))", 0.15),
-    "margin": Signal("ln(abs(SalesAmount)) - ln(abs(TotalProductCost))", 0.15),
+    "amount": Signal(f"ln(abs(double(SalesAmount))) - ln(abs({_EXPECTED_AMOUNT}))", 0.15),
+    "margin": Signal("ln(abs(double(SalesAmount))) - ln(abs(double(TotalProductCost)))", 0.15),
     "price": Signal("ln(UnitPrice) - ln(PrecoLista)", 0.15),
     "quantity": Signal("ln(abs(double(OrderQuantity)))", 0.45),
 }
@@ -41,10 +43,9 @@ def unusual_lines(raw_lines: DataFrame, products: DataFrame, threshold: float =
     `min_lines` lines. Revenue on no units is always flagged.
     """
     catalogue = products.selectExpr("ProdutoKey AS ProductKey", "Categoria", "PrecoLista")
-    expected = f"CAST(UnitPrice * nullif(OrderQuantity, 0) - DiscountAmount AS {MONEY_TOTAL}) AS expected_amount"
     lines = (
         lookup(raw_lines, catalogue, "ProductKey")
-        .selectExpr("*", expected, "concat_ws('/', Canal, Categoria) AS peers")
+        .selectExpr("*", "concat_ws('/', Canal, Categoria) AS peers")
         .withColumns({name: F.expr(signal.value) for name, signal in SIGNALS.items()})
     )
     norms = checkpointed(lines.groupBy("peers").agg(*(_quartiles(name, min_lines) for name in SIGNALS)))
@@ -60,7 +61,7 @@ def unusual_lines(raw_lines: DataFrame, products: DataFrame, threshold: float =
         "UnitPrice",
         "TotalProductCost",
         "SalesAmount",
-        "expected_amount",
+        f"CAST({_EXPECTED_AMOUNT} AS {MONEY_TOTAL}) AS expected_amount",
         f"concat_ws(',', {reasons}) AS reasons",
         f"greatest({', '.join(scores)}) AS score",
     ).where(f"score >= {threshold}")

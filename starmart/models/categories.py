@@ -10,6 +10,7 @@ from starmart.operators.tables import on_all_cores
 from starmart.sources.scratch import checkpointed
 
 _TEXTS = {"name": "concat_ws(' ', ProductName, ModelName)", "text": "coalesce(ProductDescription, '')"}
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 _ATTRIBUTES = {
     "line": "lower(trim(ProductLine))",
     "colour": "lower(trim(Color))",
@@ -46,10 +47,11 @@ def suggest_categories(products: DataFrame, smoothing: float = 0.5) -> DataFrame
     )
     volumes = learned.groupBy("category").agg(F.expr("sum(count) AS volume"))
     score = f"double(evidence) - length * ln(volume - {own} * length + {smoothing * vocabulary})"
+    best = f"min_by(category, struct(-({score}), category))"
     return (
         lookup(evidence, volumes, "category")
         .groupBy("ProdutoKey", F.expr("known AS known_category_key"))
-        .agg(F.expr(f"min_by(category, struct(-({score}), category)) FILTER (WHERE peers > 0) AS predicted_category_key"))
+        .agg(F.expr(f"{best} FILTER (WHERE peers > 0) AS predicted_category_key"))
     )
 
 
@@ -63,7 +65,7 @@ def held_out_accuracy(suggestions: DataFrame) -> Row:
 def _features(products: DataFrame) -> DataFrame:
     """Each product's distinct words, from the whole of its texts, and its attribute values."""
     words = (
-        rf"transform(regexp_extract_all(lower({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0), word -> concat('{field}:', word))"
+        f"transform(regexp_extract_all(lower({text}), r'{_WORD}', 0), word -> concat('{field}:', word))"
         for field, text in _TEXTS.items()
     )
     values = ", ".join(f"concat('{field}=', {value})" for field, value in _ATTRIBUTES.items())

@@ -2,29 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.channels import INTERNET
 from starmart.functions.dates import dated_within
 from starmart.functions.money import total
 from starmart.operators.joins import lookup
-from starmart.operators.tables import stack
-
-# One step of the fit, from the quarters' `factors` to better ones: first the summed level of the
-# buyers in each span, then each quarter's revenue over the levels of the spans that cover it.
-_FIT_STEP = """
-    aggregate(
-        spans,
-        array_repeat(0D, size(quarters)),
-        (levels, span) -> aggregate(
-            slice(factors, span.start, span.length),
-            0D,
-            (exposure, factor) -> exposure + factor,
-            exposure -> zip_with(levels, span.covers, (level, covers) -> level + int(covers) * span.revenue / exposure)
-        ),
-        levels -> zip_with(quarters, levels, (quarter, level) -> double(quarter.revenue) / level)
-    )"""
 
 
 def seasonal_factors(sales: DataFrame, first_year: int, last_year: int, steps: int = 20) -> DataFrame:
@@ -32,48 +16,59 @@ def seasonal_factors(sales: DataFrame, first_year: int, last_year: int, steps: i
 
     A buyer is present from their first quarter to their last, and spends their own level times the
     quarter's factor. Levels and factors are fitted in turn. Buyers with the same span enter the fit
-    only through their summed revenue, so it runs on one row for each span, however many buyers there are.
+    only through their summed revenue, so all steps run on one array of quarters and one of spans,
+    however many buyers there are.
     """
     lines = (
         sales.where(dated_within(first_year, last_year))
         .where("Receita > 0 AND ClienteKey IS NOT NULL")
         .selectExpr("Canal", "ClienteKey", "Ano * 4 + Trimestre - 1 AS period", "Receita")
     )
-    quarters = lines.groupBy("Canal", "period").agg(total("Receita").alias("revenue"))
+    quarters = (
+        lines.groupBy("Canal", "period")
+        .agg(total("Receita").alias("revenue"))
+        .groupBy("Canal")
+        .agg(F.expr("sort_array(collect_list(struct(period AS since, period AS until, revenue))) AS quarters"))
+    )
     spans = (
         lines.groupBy("Canal", "ClienteKey")
         .agg(F.expr("min(period) AS since"), F.expr("max(period) AS until"), total("Receita").alias("revenue"))
         .groupBy("Canal", "since", "until")
         .agg(total("revenue").alias("revenue"), F.expr("count(*) AS buyers"))
-    )
-    channels = (
-        stack([quarters, spans])
         .groupBy("Canal")
-        .agg(
-            F.expr("sort_array(collect_list(struct(period, revenue)) FILTER (WHERE buyers IS NULL)) AS quarters"),
-            F.expr("sort_array(collect_list(struct(since, until, revenue, buyers)) FILTER (WHERE buyers > 0)) AS spans"),
-        )
-    )
-    placed = channels.withColumn(
-        "spans",
-        F.expr("""transform(spans, span -> struct(
-            double(span.revenue) AS revenue,
-            span.buyers AS buyers,
-            int(array_position(quarters.period, span.since)) AS start,
-            size(filter(quarters.period, period -> period >= span.since AND period <= span.until)) AS length,
-            transform(quarters.period, period -> period >= span.since AND period <= span.until) AS covers))"""),
+        .agg(F.expr("sort_array(collect_list(struct(since, until, revenue, buyers))) AS spans"))
     )
-    fit = f"aggregate(array_repeat(0, {steps}), array_repeat(1D, size(quarters)), (factors, step) -> {_FIT_STEP})"
-    return placed.selectExpr("*", f"posexplode({fit}) AS (n, factor)").selectExpr(
+
+    def take_turn(fitted: Column, turn: Column) -> Column:
+        levels, factors = _fit_side("spans", "quarters", fitted), _fit_side("quarters", "spans", fitted)
+        return F.when(turn % 2 == 1, levels).otherwise(factors)
+
+    fit = F.aggregate(F.expr(f"sequence(1, {2 * steps})"), F.expr("array_repeat(1D, size(quarters))"), take_turn)
+    fitted = quarters.join(spans, "Canal").select("*", F.posexplode(fit).alias("n", "factor"))
+    return fitted.selectExpr("*", "quarters[n] AS own").select(
         "Canal",
-        "int(quarters[n].period div 4) AS Ano",
-        "quarters[n].period % 4 + 1 AS Trimestre",
-        "quarters[n].revenue AS revenue",
-        "aggregate(spans, 0L, (present, span) -> present + if(span.covers[n], span.buyers, 0)) AS buyer_count",
-        "factor / avg(factor) OVER (PARTITION BY Canal) AS demand_factor",
+        F.expr("int(own.since div 4) AS Ano"),
+        F.expr("own.since % 4 + 1 AS Trimestre"),
+        "own.revenue",
+        _sum_overlapping(F.col("own"), "spans", F.col("spans.buyers")).cast("bigint").alias("buyer_count"),
+        F.expr("factor / avg(factor) OVER (PARTITION BY Canal) AS demand_factor"),
     )
 
 
+def _fit_side(side: str, others: str, their_values: Column) -> Column:
+    """For each quarter or span of `side`, the value that explains its revenue given those of the other side."""
+    return F.transform(side, lambda own: own.revenue / _sum_overlapping(own, others, their_values))
+
+
+def _sum_overlapping(own: Column, others: str, their_values: Column) -> Column:
+    """The sum of the values of those `others` that share a quarter with `own`."""
+
+    def share(other: Column, value: Column) -> Column:
+        return F.when((other.since <= own.until) & (own.since <= other.until), value).otherwise(0)
+
+    return F.aggregate(F.zip_with(others, their_values, share), F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def price_elasticity(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each subcategory, the least-squares line of log quantity on log price paid, over consumer lines.
 

@@ -7,11 +7,10 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.channels import INTERNET, RESELLER
 from starmart.functions.dates import dated_within
 from starmart.functions.money import as_total, percentage, total
 from starmart.operators.joins import Dimension, lookup_all
-from starmart.operators.tables import stack
+from starmart.operators.star import buyer_dimension
 from starmart.sources.scratch import checkpointed
 
 # The attributes that a segment may fix, by the names that findings call them.
@@ -94,13 +93,7 @@ def _departures(segments: DataFrame) -> DataFrame:
 def _described(
     sales: DataFrame, products: DataFrame, customers: DataFrame, resellers: DataFrame, territories: DataFrame
 ) -> DataFrame:
-    buyers = stack(
-        table.selectExpr(f"{channel.key}L AS CanalKey", f"{key} AS ClienteKey", f"{kind} AS buyer_type", "Pais AS buyer_country")
-        for channel, table, key, kind in [
-            (INTERNET, customers, "ClienteKey", "FaixaRenda"),
-            (RESELLER, resellers, "RevendedorKey", "TipoNegocio"),
-        ]
-    )
+    buyers = buyer_dimension(customers, resellers).drop("buyer_city")
     regions = territories.selectExpr("TerritorioKey", "GrupoTerritorio", "concat_ws(', ', Regiao, Pais) AS region")
     dimensions = [
         Dimension(products.select("ProdutoKey", "Categoria", "Subcategoria"), ["ProdutoKey"]),
@@ -111,9 +104,10 @@ def _described(
 
 
 def _segment_years(lines: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """Each segment's revenue in each year and the one before. A segment is a list of terms; the empty one is everything.
+    """Each segment's revenue in each year and the one before.
 
-    The lines are summed once by all attributes, and only those sums are repeated for their segments.
+    A segment is a list of terms; the empty one is everything. The lines are summed once by all
+    attributes, and only those sums are repeated for their segments.
     """
     terms = [f"concat('{name} ', coalesce({column}, '(unknown)'))" for name, column in ATTRIBUTES.items()]
     choices = (choice for size in range(3) for choice in itertools.combinations(range(len(terms)), size))
@@ -128,5 +122,8 @@ def _segment_years(lines: DataFrame, first_year: int, last_year: int) -> DataFra
         .selectExpr("segment", "amount", "posexplode(array(Ano, Ano + 1)) AS (age, Ano)")
         .where(f"Ano >= {first_year} AND Ano <= {last_year}")
         .groupBy("Ano", "segment")
-        .agg(total("amount", where="age = 1").alias("previous_revenue"), total("amount", where="age = 0").alias("revenue"))
+        .agg(
+            total("amount", where="age = 1").alias("previous_revenue"),
+            total("amount", where="age = 0").alias("revenue"),
+        )
     )

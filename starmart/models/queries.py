@@ -1,4 +1,8 @@
-"""The models, each fitted to a folder of source tables. Predictions are for the last reporting year, which is held out."""
+"""The models. Predictions are for the last reporting year, which is held out.
+
+A `folder` is a refreshed warehouse or a folder of source tables. A `source_dir` must be the latter,
+because the query reads something that a refresh does not keep.
+"""
 
 from __future__ import annotations
 
@@ -6,27 +10,26 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.dates import dated_within
 from starmart.models import anomalies, categories, demand, forecast, insights, recommend, retention, segments
-from starmart.operators import extract
+from starmart.operators.extract import REPORTING_YEARS
 from starmart.sources.scratch import checkpointed
-from starmart.views import SourceViews
+from starmart.views import SourceViews, views_at
 
 log = logging.getLogger(__name__)
 
-FIRST_YEAR, LAST_YEAR = extract.REPORTING_YEARS
+FIRST_YEAR, LAST_YEAR = REPORTING_YEARS
 
 
-def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly revenue forecasts for each channel and territory. Logs their error next to that of repeating last year."""
-    months = checkpointed(forecast.forecast_revenue(SourceViews.of(spark, source_dir).sales, FIRST_YEAR, LAST_YEAR))
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue forecasts by channel and territory. Logs their error next to that of repeating last year."""
+    months = checkpointed(forecast.forecast_revenue(views_at(spark, folder).sales, FIRST_YEAR, LAST_YEAR))
     log.info("Absolute error: forecast %.2f, repeating last year %.2f", *forecast.forecast_errors(months))
     return months
 
 
-def seasonal_factor_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+def seasonal_factor_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly demand in each channel, apart from the growth of the buyer base."""
-    return demand.seasonal_factors(SourceViews.of(spark, source_dir).sales, FIRST_YEAR, LAST_YEAR)
+    return demand.seasonal_factors(views_at(spark, folder).sales, FIRST_YEAR, LAST_YEAR)
 
 
 def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,44 +38,44 @@ def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.price_elasticity(views.sales, views.source.read("product"))
 
 
-def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """One of four learned segments for every consumer. Logs each segment's size and mean features."""
-    views = SourceViews.of(spark, source_dir)
-    segmented = segments.segment_customers(views.sales, views.source.read("customer"))
+    views = views_at(spark, folder)
+    segmented = segments.segment_customers(views.sales, views.raw("dim_customer"))
     for profile in sorted(segments.segment_profiles(segmented).collect()):
         log.info("Segment profile: %s", profile.asDict())
     return segmented.select("ClienteKey", "revenue", "segment")
 
 
-def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each earlier consumer's probability of buying again. Logs how well that predicted what happened."""
-    predictions = retention.predict_repeat_purchase(SourceViews.of(spark, source_dir).sales, LAST_YEAR)
+    predictions = retention.predict_repeat_purchase(views_at(spark, folder).sales, LAST_YEAR)
     log.info("Repeat purchases in %d: %s", LAST_YEAR, retention.prediction_quality(predictions).asDict())
     return predictions
 
 
-def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten products for each consumer that they have not bought yet."""
-    return recommend.recommend(SourceViews.of(spark, source_dir).sales.where(dated_within(last_year=LAST_YEAR - 1)))
+    return recommend.recommend(views_at(spark, folder).sales.where(f"Ano < {LAST_YEAR}"))
 
 
-def product_category_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_category_model(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested category for every product. Logs the accuracy on the products whose category is known."""
-    products = extract.products(SourceViews.of(spark, source_dir).source)
+    products = views_at(spark, folder).raw("dim_product")
     suggestions = checkpointed(categories.suggest_categories(products))
     log.info("Held-out category suggestions: %s", categories.held_out_accuracy(suggestions).asDict())
     return suggestions
 
 
-def unusual_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def unusual_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines whose amount, margin, price or quantity is far from normal."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return anomalies.unusual_lines(views.raw_lines, views.products)
 
 
-def revenue_insights(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_insights(spark: SparkSession, folder: str) -> DataFrame:
     """For each year, the ten findings that best explain its change in revenue."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return insights.revenue_insights(
         views.sales, views.products, views.customers, views.resellers, views.territories, FIRST_YEAR + 1, LAST_YEAR
     )

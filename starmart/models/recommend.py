@@ -10,6 +10,7 @@ from starmart.operators.ordered import running_totals
 from starmart.operators.pairs import Baskets
 from starmart.operators.tables import stack
 from starmart.reports.buyers import consumer_lines
+from starmart.session import shuffle_partitions
 from starmart.sources.scratch import checkpointed, checkpointed_all
 
 # How much a product's companions weigh against its plain popularity.
@@ -62,12 +63,17 @@ def _links(lines: DataFrame, min_shared_orders: int, min_confidence: float) -> D
         lookup(pairs.selectExpr("stack(2, a, b, b, a) AS (item, ProdutoKey)", "shared"), counts, "item")
         .where(f"shared >= {min_confidence} * count")
         .selectExpr(
-            "item AS bought", "ProdutoKey", f"CAST(shared / (count + {SHRINKAGE_ORDERS}) AS decimal(8, 7)) AS confidence"
+            "item AS bought",
+            "ProdutoKey",
+            f"CAST(shared / (count + {SHRINKAGE_ORDERS}) AS decimal(8, 7)) AS confidence",
         )
     )
 
 
 def _positions(consumers: DataFrame, page: int = 1000) -> DataFrame:
     """The positions 1 to `depth` for each consumer. A deep list is cut into pages that spread over the tasks."""
-    pages = consumers.selectExpr("*", f"explode(sequence(1L, depth, {page})) AS top").repartition("ClienteKey", "top")
+    tasks = shuffle_partitions(consumers.sparkSession)
+    pages = consumers.selectExpr("*", f"explode(sequence(1L, depth, {page})) AS top")
+    # The number of tasks is given, or Spark would size them by the few rows that they start from.
+    pages = pages.repartition(tasks, "ClienteKey", "top")
     return pages.selectExpr("ClienteKey", f"explode(sequence(top, least(top + {page - 1}, depth))) AS position")

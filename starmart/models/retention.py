@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.reports.buyers import consumer_lines
@@ -42,22 +42,24 @@ def predict_repeat_purchase(sales: DataFrame, year: int) -> DataFrame:
         .where("past_orders > 0")
     )
     probability = _fit(consumers.where(f"year(as_of) = {year - 1}"))
-    return consumers.where(f"year(as_of) = {year}").selectExpr(
-        "ClienteKey", "past_orders", f"{probability} AS repeat_probability", "bought_again"
+    return consumers.where(f"year(as_of) = {year}").select(
+        "ClienteKey", "past_orders", probability.alias("repeat_probability"), "bought_again"
     )
 
 
-def _fit(examples: DataFrame) -> str:
-    """SQL for the fitted probability. Without examples of both outcomes it is their smoothed rate."""
+def _fit(examples: DataFrame) -> Column:
+    """The fitted probability. Without examples of both outcomes it is their smoothed rate."""
     rows, repeats = examples.selectExpr("count(*)", "count_if(bought_again)").first()
     if repeats in (0, rows):
-        return f"{(repeats + 1) / (rows + 2)!r}D"
-    features = array_to_vector(F.expr(f"array({', '.join(FEATURES)})"))
+        return F.lit((repeats + 1) / (rows + 2))
+    features = [F.expr(feature) for feature in FEATURES]
+    labelled = examples.select(array_to_vector(F.array(features)), F.expr("double(bought_again)"))
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4)
-    model = regression.fit(examples.select(features.alias("features"), F.expr("double(bought_again) AS label")))
+    model = regression.fit(labelled.toDF("features", "label"))
     # Six decimals drop the noise that the order of floating-point sums leaves in the weights.
-    terms = (f"{weight:.6f}D * {feature}" for weight, feature in zip(model.coefficients, FEATURES))
-    return f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))"
+    intercept, *weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(weight * feature for weight, feature in zip(weights, features))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def prediction_quality(predictions: DataFrame) -> Row:

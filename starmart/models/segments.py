@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import as_total, total
+from starmart.operators.tables import stack
 from starmart.reports.buyers import consumer_lines
 from starmart.sources.scratch import checkpointed
 
@@ -39,17 +41,16 @@ def segment_customers(sales: DataFrame, accounts: DataFrame, count: int = 4, see
     if count < 2:
         return customers.selectExpr("*", f"if({is_complete}, 0, NULL) AS segment")
 
-    spreads = complete.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
-    scaled = [f"({name} - {mean!r}D) / {deviation or 1.0!r}D" for name, (mean, deviation) in zip(FEATURES, spreads)]
-    points = complete.select(array_to_vector(F.expr(f"array({', '.join(scaled)})")).alias("features"))
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=0.003).fit(points)
-    distances = ", ".join(
-        " + ".join(f"pow({value} - {at!r}D, 2)" for value, at in zip(scaled, centre))
-        for centre in sorted(centre.tolist() for centre in model.clusterCenters())
-    )
-    measured = customers.selectExpr("*", f"if({is_complete}, array({distances}), NULL) AS distances")
-    nearest = "int(array_position(distances, array_min(distances))) - 1"
-    return measured.selectExpr(*customers.columns, f"{nearest} AS segment")
+    steps = [
+        VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
+        StandardScaler(withMean=True, inputCol="unscaled", outputCol="features"),
+        KMeans(k=count, seed=seed, maxIter=100, tol=0.003),
+    ]
+    model = Pipeline(stages=steps).fit(complete)
+    centres = [centre.tolist() for centre in model.stages[-1].clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    segmented = model.transform(complete).select(*customers.columns, numbers[F.col("prediction")].alias("segment"))
+    return stack([segmented, customers.where(f"NOT ({is_complete})")])
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

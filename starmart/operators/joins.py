@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import side_by_side
+from starmart.session import shuffle_partitions, side_by_side
 
 # A key on at least this share of the rows is spread over all tasks. At most 1 / HOT_SHARE keys qualify.
 HOT_SHARE = 0.002
@@ -74,7 +74,7 @@ def salted_lookups(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFram
     """
     if not dimensions:
         return rows
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     hashes = [f"xxhash64({', '.join(f'`{key}`' for key in keys)})" for _, keys in dimensions]
     hashed = rows.selectExpr(*(f"{key_hash} AS key_{n}" for n, key_hash in enumerate(hashes)))
     frequent = hashed.freqItems(hashed.columns, HOT_SHARE).first()

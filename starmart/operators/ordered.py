@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import Dimension, salted_lookups
 from starmart.operators.tables import stack
-from starmart.sources.scratch import checkpointed
+from starmart.sources.scratch import checkpointed, checkpointed_all
 
 # The offsets of this many files or partitions take some 200 MB. With more, they are joined by shuffle.
 MAX_BROADCAST_BLOCKS = 1_000_000
@@ -85,18 +85,18 @@ def stack_numbered(tables: Sequence[DataFrame], name: str, first: int = 1, whole
         place = ["_metadata.file_path AS _block", "_metadata.row_index AS _place"]
     else:
         place = ["spark_partition_id() AS _block", f"monotonically_increasing_id() & {2**33 - 1} AS _place"]
-    rows = stack(table.selectExpr("*", f"{n} AS _table", *place) for n, table in enumerate(tables))
+    tables = [table.selectExpr("*", f"{n} AS _table", *place) for n, table in enumerate(tables)]
     if whole_files:
-        block_count = len(rows.inputFiles())
+        block_count = sum(len(table.inputFiles()) for table in tables)
     else:
-        rows = checkpointed(rows)
-        block_count = rows.rdd.getNumPartitions()
+        tables = checkpointed_all(*tables)
+        block_count = sum(table.rdd.getNumPartitions() for table in tables)
 
     block = ["_table", "_block"]
-    sizes = rows.groupBy(*block).count()
+    sizes = stack(tables).groupBy(*block).count()
     offsets = sizes.selectExpr(*block, "sum(count) OVER (ORDER BY _table, _block) - count AS _before")
     if block_count <= MAX_BROADCAST_BLOCKS:
-        rows = rows.join(F.broadcast(offsets), block, "left")
+        rows = stack(table.join(F.broadcast(offsets), block, "left") for table in tables)
     else:
-        rows = salted_lookups(rows, [Dimension(offsets, block)])
+        rows = salted_lookups(stack(tables), [Dimension(offsets, block)])
     return rows.selectExpr(f"{first}L + _before + _place AS {name}", "* EXCEPT (_table, _block, _place, _before)")

@@ -94,28 +94,27 @@ class Baskets:
     def _add_held(self, counts: DataFrame, held: DataFrame, min_shared: int) -> DataFrame:
         """Add to each pair's count the shared baskets that one of its items held back.
 
-        The item whose hold reaches further down has held back all of those, so only its baskets are searched.
+        The item whose hold reaches further down has held back all of those, so only its baskets are
+        searched, and only if finding them all would bring the pair up to `min_shared`.
         """
         by = self.by
         holds = held.groupBy(*by, "item").agg(
             F.expr("collect_list(basket) AS baskets"),
             F.expr(f"min(struct(size, basket)) FILTER (WHERE n = {min_shared - 1}) AS reach"),
         )
-        sides = [
-            Dimension(holds.selectExpr(*by, f"item AS {side}", f"struct(baskets, reach) AS hold_{side}"), [*by, side])
-            for side in "ab"
-        ]
-        pairs = lookup_all(counts, sides)
+        holds = checkpointed(holds.selectExpr(*by, "item", "struct(baskets, reach)"))
+        sides = [Dimension(holds.toDF(*by, side, f"hold_{side}"), [*by, side]) for side in "ab"]
         both_hold = "hold_a IS NOT NULL AND hold_b IS NOT NULL"
         a_further = "hold_a.reach IS NULL OR hold_a.reach <= hold_b.reach"
-        searches = pairs.where(both_hold).selectExpr(
+        pairs = lookup_all(counts, sides).selectExpr(
             *counts.columns,
             f"if({a_further}, b, a) AS item",
-            f"explode(if({a_further}, hold_a.baskets, hold_b.baskets)) AS basket",
+            f"if({both_hold}, if({a_further}, hold_a.baskets, hold_b.baskets), array()) AS baskets",
         )
-        completed = (
-            lookup(searches, self._big, *by, "basket", "item")
+        hopeful = checkpointed(pairs.where(f"shared + size(baskets) >= {min_shared}"))
+        searches = hopeful.selectExpr(*counts.columns, "item", "explode_outer(baskets) AS basket")
+        return (
+            lookup(searches, self._big, *by, "item", "basket")
             .groupBy(*by, "a", "b")
             .agg(F.expr("max(shared) + count(size) AS shared"))
         )
-        return pairs.where(f"NOT ({both_hold})").select(*counts.columns).unionByName(completed)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.channels import CHANNELS
+from starmart.channels import CHANNELS, INTERNET, RESELLER
 from starmart.operators.tables import literal_table
 
 FACT = "fato_vendas"
@@ -157,3 +157,19 @@ def sales_fact(trusted: DataFrame) -> DataFrame:
     """
     surrogate = ["VendaKey"] if "VendaKey" in trusted.columns else []
     return trusted.selectExpr(*surrogate, *(f"{value} AS {name}" for name, value in FACT_COLUMNS.items()))
+
+
+def buyer_dimension(customers: DataFrame, resellers: DataFrame) -> DataFrame:
+    """Consumers and resellers in one table, keyed like the fact by `CanalKey` and `ClienteKey` together.
+
+    `buyer_type` is a consumer's income band or a reseller's business type.
+    """
+    consumers = customers.selectExpr(f"{INTERNET.key}L", "ClienteKey", "FaixaRenda", "Cidade", "Pais")
+    trade = resellers.selectExpr(f"{RESELLER.key}L", "RevendedorKey", "TipoNegocio", "Cidade", "Pais")
+    return consumers.union(trade).toDF("CanalKey", "ClienteKey", "buyer_type", "buyer_city", "buyer_country")
+
+
+def with_dates(published_fact: DataFrame) -> DataFrame:
+    """The published fact as the reports take it: in its own column order, with dates instead of their text."""
+    columns = (f"date({name}) AS {name}" if name.startswith("Data") else name for name in FACT_COLUMNS)
+    return published_fact.selectExpr("VendaKey", *columns)

@@ -100,21 +100,19 @@ def raw_reseller(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract.resellers(SourceViews.of(spark, source_dir).source)
 
 
-def _cleaned(spark: SparkSession, source_dir: str, channel: Channel) -> DataFrame:
-    raw = SourceViews.of(spark, source_dir).source.read(channel.source_table)
-    cleaned, table = clean.clean_sales(raw, channel), channel.raw_table
-    all_at_once(spark, partial(report_filled_measures, table, raw), partial(report_nulls, table, cleaned))
-    return cleaned
-
-
 def clean_internet_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Consumer lines with measures filled, and profit, margin, ticket and calendar parts added. Logs the nulls left."""
-    return _cleaned(spark, source_dir, INTERNET)
+    """Consumer lines with measures filled, and profit, margin, ticket and periods added. Logs the nulls left."""
+    cleaned = clean.clean_sales(SourceViews.of(spark, source_dir).raw(INTERNET.raw_table), INTERNET)
+    report_nulls(INTERNET.raw_table, cleaned)
+    return cleaned
 
 
 def clean_reseller_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reseller lines cleaned like consumer lines. Logs the measures filled and the nulls left."""
-    return _cleaned(spark, source_dir, RESELLER)
+    raw = SourceViews.of(spark, source_dir).raw(RESELLER.raw_table)
+    cleaned, table = clean.clean_sales(raw, RESELLER), RESELLER.raw_table
+    all_at_once(spark, partial(report_filled_measures, table, raw), partial(report_nulls, table, cleaned))
+    return cleaned
 
 
 def clean_product(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
@@ -68,7 +69,7 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse that lasts as long as the application."""
-        return cls.at(spark, scratch_folder(spark), SparkDatabase.temporary(spark))
+        return cls.at(spark, scratch_folder(spark), f"starmart_{uuid.uuid4().hex}")
 
     def tables(self, layer: str) -> dict[str, DataFrame]:
         """The stored tables of a layer, by name."""
@@ -76,9 +77,8 @@ class Warehouse:
         return dict(zip(LAYER_TABLES[layer], side_by_side(self.spark, store.read, LAYER_TABLES[layer])))
 
     def sales(self) -> DataFrame:
-        """The published fact as the reports take it: with dates instead of their text."""
-        columns = (f"date({name}) AS {name}" if name.startswith("Data") else name for name in star.FACT_COLUMNS)
-        return self.refined.read(star.FACT).selectExpr("VendaKey", *columns)
+        """The published fact as the reports take it."""
+        return star.with_dates(self.refined.read(star.FACT))
 
     def history(self) -> DataFrame:
         """A row for each stage of each refresh so far. Attempts are numbered from 1."""

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from starmart.channels import CHANNEL_NAMES, INTERNET, RESELLER, TOTAL
 from starmart.functions.money import as_total, total
 from starmart.operators.tables import also_under_total, stack, with_blank_rows
-from starmart.operators.versions import LINE_KEYS
+from starmart.operators.versions import LINE_KEYS, mark_repeated
 
 FOREIGN_KEYS = ("ProdutoKey", "TerritorioKey", "ClienteKey", "TempoKey")
 
+# What all lines of an order should agree on.
+ORDER_ATTRIBUTES = {"buyer": "ClienteKey", "territory": "TerritorioKey", "date": "DataPedido"}
+
 
 def channel_reconciliation(raw_lines: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows and revenue of the sources next to those of the trusted fact, per channel and in total.
@@ -56,13 +59,11 @@ def star_integrity(
     The fact is scanned once and reduced to its distinct key values before any join, so a hot key
     reaches the join as one row. A buyer is only looked for in the dimension of the line's channel.
     """
-    probes = ", ".join(
-        f"'{key}', {'Canal' if key == 'ClienteKey' else repr(key)}, {key}" for key in FOREIGN_KEYS
-    )
     used = (
-        sales.selectExpr("Canal", "Receita", f"stack({len(FOREIGN_KEYS)}, {probes}) AS (key_name, target, value)")
-        .groupBy("Canal", "key_name", "target", "value")
+        sales.unpivot(["Canal", "Receita"], list(FOREIGN_KEYS), "key_name", "value")
+        .groupBy("Canal", "key_name", "value")
         .agg(F.expr("count(*) AS lines"), F.expr("sum(Receita) AS revenue"))
+        .selectExpr("*", "if(key_name = 'ClienteKey', Canal, key_name) AS target")
     )
     listed = stack(
         table.selectExpr(f"'{target}' AS target", f"{key} AS value", "true AS listed")
@@ -88,9 +89,25 @@ def star_integrity(
     )
 
 
+def order_conflicts(sales: DataFrame) -> DataFrame:
+    """The orders whose lines disagree on `ORDER_ATTRIBUTES`. A missing value disagrees with nothing.
+
+    Such an order counts once for each of its buyers, territories or periods, so order counts by these
+    add up to more than the total.
+    """
+    disagreements = ", ".join(f"if(min({key}) != max({key}), '{name}', NULL)" for name, key in ORDER_ATTRIBUTES.items())
+    orders = sales.groupBy("Canal", "NumeroPedido").agg(
+        F.expr(f"concat_ws(',', {disagreements}) AS conflicts"),
+        F.expr("count(*) AS line_count"),
+        total("Receita").alias("revenue"),
+    )
+    return orders.where("conflicts != ''")
+
+
 def repeated_lines(deliveries: DataFrame) -> DataFrame:
     """The order lines that arrived more than once, and by how much loading every row overstates their revenue."""
-    revisions = deliveries.groupBy(*LINE_KEYS, "RevisionNumber").agg(
+    candidates = mark_repeated(deliveries).where("repeated")
+    revisions = candidates.groupBy(*LINE_KEYS, "RevisionNumber").agg(
         F.expr("count(*) AS row_count"),
         F.expr("sum(SalesAmount) AS loaded"),
         F.expr("max_by(SalesAmount, LoadedAt) AS latest"),

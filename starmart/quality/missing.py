@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.channels import CHANNEL_NAMES
-from starmart.functions.money import MONEY_TOTAL
+from starmart.functions.money import total
 from starmart.operators.tables import stack, with_blank_rows
 from starmart.sources.schemas import MEASURES
 
@@ -45,27 +45,18 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def imputed_cells(raw_lines: DataFrame) -> DataFrame:
     """For each channel and measure, the cells that cleaning fills with 0 and the revenue on their lines."""
-    gaps = ", ".join(f"{measure} IS NULL" for measure in MEASURES)
-    patterns = (
-        raw_lines.where(ANY_MEASURE_MISSING)
-        .groupBy("Canal", F.expr(f"array({gaps}) AS gaps"))
-        .agg(F.expr("count(*) AS lines"), F.expr("sum(SalesAmount) AS revenue"))
-    )
-    figures = ", ".join(
-        f"""struct('{measure}' AS measure_name,
-                   coalesce(sum(lines) FILTER (WHERE gaps[{n}]), 0) AS filled_cells,
-                   CAST(coalesce(sum(revenue) FILTER (WHERE gaps[{n}]), 0) AS {MONEY_TOTAL}) AS affected_revenue)"""
-        for n, measure in enumerate(MEASURES)
+    gaps = raw_lines.where(ANY_MEASURE_MISSING).selectExpr(
+        "Canal", "SalesAmount AS revenue", *(f"{measure} IS NULL AS {measure}" for measure in MEASURES)
     )
+    cells = gaps.unpivot(["Canal", "revenue"], list(MEASURES), "measure_name", "is_filled")
     return (
-        with_blank_rows(patterns, Canal=CHANNEL_NAMES)
-        .groupBy("Canal")
-        .agg(F.expr(f"array({figures}) AS measures"), F.expr("coalesce(sum(lines), 0) AS channel_filled_rows"))
-        .selectExpr(
-            "Canal",
-            "inline(measures)",
-            "aggregate(measures.filled_cells, 0L, (so_far, cells) -> so_far + cells) AS channel_filled_cells",
-            "channel_filled_rows",
+        with_blank_rows(cells, Canal=CHANNEL_NAMES, measure_name=MEASURES)
+        .groupBy("Canal", "measure_name")
+        .agg(
+            F.expr("count_if(is_filled) AS filled_cells"),
+            total("revenue", where="is_filled").alias("affected_revenue"),
+            F.expr("sum(count_if(is_filled)) OVER (PARTITION BY Canal) AS channel_filled_cells"),
+            F.expr("count(is_filled) AS channel_filled_rows"),
         )
     )
 

@@ -1,4 +1,8 @@
-"""The quality checks, each run over a folder of source tables."""
+"""The quality checks.
+
+A `folder` is a refreshed warehouse or a folder of source tables. A `source_dir` must be the latter,
+because the query reads something that a refresh does not keep.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,7 @@ from starmart.sources.layer import ParquetLayer
 from starmart.sources.parquet import ParquetSource
 from starmart.sources.schemas import EXTRACTED_TABLES
 from starmart.sources.scratch import scratch_folder
-from starmart.views import SourceViews
+from starmart.views import SourceViews, views_at
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,14 +27,14 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return missing.null_profile({f"src_{name}": table for name, table in zip(EXTRACTED_TABLES, tables)})
 
 
-def imputed_cell_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def imputed_cell_count(spark: SparkSession, folder: str) -> DataFrame:
     """The measure cells that cleaning fills with 0, and the revenue on their lines."""
-    return missing.imputed_cells(SourceViews.of(spark, source_dir).raw_lines)
+    return missing.imputed_cells(views_at(spark, folder).raw_lines)
 
 
-def dimension_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def dimension_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The size and spread of each dimension of the star."""
-    dimensions = side_by_side(spark, SourceViews.of(spark, source_dir).dimension, star.DIMENSIONS)
+    dimensions = side_by_side(spark, views_at(spark, folder).dimension, star.DIMENSIONS)
     return inventory.dimension_profile(
         {**dict(zip(star.DIMENSIONS, dimensions)), star.CHANNEL_DIMENSION: star.channel_dimension(spark)}
     )
@@ -42,9 +46,9 @@ def channel_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.channel_reconciliation(SourceViews.of(spark, source_dir).raw_lines, fact)
 
 
-def star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each key of the sales fact finds its row in the dimensions."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return integrity.star_integrity(
         views.sales, views.products, views.territories, views.customers, views.resellers, views.calendar
     )
@@ -73,3 +77,8 @@ def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_line_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines that arrived more than once, and the revenue that this overstates."""
     return integrity.repeated_lines(SourceViews.of(spark, source_dir).deliveries)
+
+
+def order_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose lines name different buyers, territories or dates."""
+    return integrity.order_conflicts(views_at(spark, folder).sales)

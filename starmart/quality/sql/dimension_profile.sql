@@ -1,4 +1,5 @@
-SELECT 'dim_tempo' AS table_name, count(*) AS row_count, min(CalendarYear) AS first_year, max(CalendarYear) AS last_year,
+SELECT 'dim_tempo' AS table_name, count(*) AS row_count,
+    min(CalendarYear) AS first_year, max(CalendarYear) AS last_year,
     NULL::BIGINT AS category_count, NULL::BIGINT AS country_count
 FROM calendar
 UNION ALL SELECT 'dim_produto', count(*), NULL, NULL, count(DISTINCT Categoria), NULL FROM products

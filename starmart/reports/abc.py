@@ -39,8 +39,8 @@ def class_shares(curve: DataFrame) -> DataFrame:
 
 
 def log_class_shares(curve: DataFrame) -> None:
-    for row in sorted(class_shares(curve).collect()):
-        log.info("Class %s: %d products, revenue %.2f (%s%%)", row.Classe_ABC, row.Produtos, row.Receita, row.Pct_Receita)
+    for row in sorted(class_shares(curve).drop("product_share_pct").collect()):
+        log.info("Class %s: %d products, revenue %.2f (%s%%)", *row)
 
 
 def buyer_curve(sales: DataFrame, limits: AbcLimits = AbcLimits()) -> DataFrame:

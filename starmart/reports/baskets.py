@@ -12,7 +12,7 @@ from starmart.sources.scratch import checkpointed_all
 
 
 def _pairs_with_counts(orders: Baskets, min_orders: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs with `orders_a` and `orders_b`, the orders that hold each product, and those counts for all products."""
+    """The pairs with each product's orders as `orders_a` and `orders_b`, and those counts for all products."""
     pairs, counts = checkpointed_all(orders.pairs(min_orders), orders.item_counts())
     sides = [Dimension(counts.toDF(*orders.by, side, f"orders_{side}"), [*orders.by, side]) for side in "ab"]
     return lookup_all(pairs, sides), counts

@@ -21,30 +21,30 @@ def consumer_lines(sales: DataFrame) -> DataFrame:
 
 
 def income_band_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customers, buyers, orders, revenue and profit for each country and income band."""
+    """Customers, buyers, orders, revenue and profit for each country and income band.
+
+    Money is summed by consumer before the join. Orders cannot be: the lines of one order may name
+    several consumers, and it must count once in each of their segments.
+    """
     segment = ["Pais", "FaixaRenda"]
-    accounts = customers.selectExpr("ClienteKey", *segment, "true AS listed")
-    lines = consumer_lines(sales).select("ClienteKey", "NumeroPedido", "Receita", "Lucro")
-    placed = lookup(lines, accounts, "ClienteKey").where("listed").groupBy(*segment)
-    figures = [
-        accounts.groupBy(*segment).agg(F.expr("count(*) AS customers")),
-        placed.agg(F.expr("count(DISTINCT NumeroPedido) AS orders")),
-        placed.agg(
-            F.expr("count(DISTINCT ClienteKey) AS buyers"),
-            total("Receita").alias("revenue"),
-            total("Lucro").alias("profit"),
-        ),
-    ]
+    accounts, lines = customers.select("ClienteKey", *segment), consumer_lines(sales)
+    spend = lines.groupBy("ClienteKey").agg(total("Receita").alias("revenue"), total("Lucro").alias("profit"))
+    orders = (
+        lookup(lines.select("ClienteKey", "NumeroPedido"), accounts.selectExpr("*", "true AS listed"), "ClienteKey")
+        .where("listed")
+        .groupBy(*segment)
+        .agg(F.expr("count(DISTINCT NumeroPedido) AS orders"))
+    )
     return (
-        stack(figures)
+        stack([accounts.join(spend, "ClienteKey", "left"), orders])
         .groupBy(*segment)
         .agg(
-            F.expr("sum(customers) AS customer_count"),
-            F.expr("coalesce(sum(buyers), 0) AS buyer_count"),
+            F.expr("count(ClienteKey) AS customer_count"),
+            F.expr("count(revenue) AS buyer_count"),
             F.expr("coalesce(sum(orders), 0) AS order_count"),
             total("revenue").alias("revenue"),
             total("profit").alias("profit"),
-            ratio("sum(revenue)", "sum(buyers)").alias("revenue_per_buyer"),
+            ratio("sum(revenue)", "count(revenue)").alias("revenue_per_buyer"),
         )
     )
 
@@ -119,10 +119,9 @@ def rfm_scores(sales: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
         )
     )
     merits = {"recency_score": "-recency_days", "frequency_score": "order_count", "monetary_score": "revenue"}
-    values = consumers.selectExpr(f"posexplode(array({', '.join(merits.values())})) AS (merit, value)")
-    cuts = quantile_cuts(values.groupBy("merit", "value").count(), levels, ["merit"]).collect()
-    scores = (
-        " + ".join(["1", *(f"int({merit} > {cut.value:f})" for cut in cuts if cut.merit == n)]) + f" AS {score}"
-        for n, (score, merit) in enumerate(merits.items())
-    )
-    return consumers.selectExpr("*", *scores)
+    values = consumers.selectExpr(*merits.values()).toDF(*merits).unpivot([], list(merits), "score", "value")
+    cuts = quantile_cuts(values.groupBy("score", "value").count(), levels, ["score"]).collect()
+    scores = dict.fromkeys(merits, F.lit(1))
+    for score, _, cut in cuts:
+        scores[score] += (F.expr(merits[score]) > cut).cast("int")
+    return consumers.withColumns(scores)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.channels import INTERNET, RESELLER
 from starmart.functions.money import percentage, total
 from starmart.operators.joins import Dimension, lookup_all
+from starmart.operators.star import buyer_dimension
 from starmart.operators.tables import stack
 
 # The cube's attributes, each with what it adds to `total_mask` when it is totalled over.
@@ -21,13 +21,9 @@ def wide_table(
 
     A buyer is looked up only in the dimension of the line's own channel.
     """
-    buyers = stack(
-        table.selectExpr(f"{channel.key}L AS CanalKey", f"{key} AS ClienteKey", "Cidade", "Pais")
-        for channel, table, key in [(INTERNET, customers, "ClienteKey"), (RESELLER, resellers, "RevendedorKey")]
-    )
     dimensions = [
         Dimension(products.select("ProdutoKey", "NomeProduto", "Categoria"), ["ProdutoKey"]),
-        Dimension(buyers, ["CanalKey", "ClienteKey"]),
+        Dimension(buyer_dimension(customers, resellers).drop("buyer_type"), ["CanalKey", "ClienteKey"]),
         Dimension(territories.select("TerritorioKey", "Regiao"), ["TerritorioKey"]),
     ]
     return lookup_all(sales, dimensions).selectExpr(
@@ -39,8 +35,8 @@ def wide_table(
         "NomeProduto",
         "Categoria",
         "ClienteKey",
-        "Cidade AS buyer_city",
-        "Pais AS buyer_country",
+        "buyer_city",
+        "buyer_country",
         "Regiao",
         "Receita",
         "Lucro",

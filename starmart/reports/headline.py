@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.channels import TOTAL
-from starmart.functions.money import percentage, ratio, total, two_places
+from starmart.functions.money import as_total, percentage, ratio, total, two_places
 from starmart.operators.star import channel_dimension
 from starmart.operators.tables import also_under_total, with_blank_rows
 
@@ -56,6 +56,27 @@ def margin_and_order_ticket(sales: DataFrame) -> DataFrame:
     )
 
 
+def margin_waterfall(sales: DataFrame) -> DataFrame:
+    """The steps from gross sales down to what is left of them, for each channel and year.
+
+    `gross_sales - discount - refunds = revenue`, where refunds are the lines with negative revenue.
+    Less `cost` that is `profit`, and less `tax` and `freight` too it is `contribution`. Undated lines
+    form the null year, so the rows add up to the headline figures.
+    """
+    years = sales.groupBy("Canal", "Ano").agg(
+        total("Receita + Desconto", where="Receita >= 0").alias("gross_sales"),
+        total("Desconto", where="Receita >= 0").alias("discount"),
+        total("-Receita", where="Receita < 0").alias("refunds"),
+        total("Receita").alias("revenue"),
+        total("CustoTotal").alias("cost"),
+        as_total("sum(Receita) - sum(CustoTotal)").alias("profit"),
+        total("Imposto").alias("tax"),
+        total("Frete").alias("freight"),
+    )
+    left = "profit - tax - freight"
+    return years.withColumns({"contribution": as_total(left), "contribution_pct": percentage(left, "gross_sales")})
+
+
 def category_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, revenue, profit and margin for each category. Lines without a listed product form the null category."""
     per_product = sales.groupBy("ProdutoKey").agg(

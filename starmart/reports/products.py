@@ -44,9 +44,9 @@ def top_products_by_territory(sales: DataFrame, products: DataFrame, count: int
     """
     market = ["TerritorioKey", "Ano"]
     revenue = revenue_by(sales.where("Ano IS NOT NULL AND TerritorioKey IS NOT NULL"), by=market)
-    ranked = revenue.selectExpr("*", f"row_number() OVER (PARTITION BY TerritorioKey, Ano {_BEST_FIRST}) AS revenue_rank")
     return (
-        ranked.where(f"revenue_rank <= {count}")
+        revenue.selectExpr("*", f"row_number() OVER (PARTITION BY TerritorioKey, Ano {_BEST_FIRST}) AS revenue_rank")
+        .where(f"revenue_rank <= {count}")
         .join(revenue.groupBy(*market).agg(total("Receita").alias("whole")), market)
         .join(products.select("ProdutoKey", "NomeProduto"), "ProdutoKey", "left")
         .select(

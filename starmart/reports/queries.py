@@ -1,4 +1,8 @@
-"""The reports, each run over a folder of source tables with the warehouse's standard periods."""
+"""The reports, each with the warehouse's standard periods.
+
+A `folder` is a refreshed warehouse or a folder of source tables. A `source_dir` must be the latter,
+because the query reads something that a refresh does not keep.
+"""
 
 from __future__ import annotations
 
@@ -12,92 +16,103 @@ from starmart.operators.clean import clean_sales
 from starmart.operators.extract import REPORTING_YEARS
 from starmart.reports import abc, baskets, buyers, dashboard, headline, operations, products, targets, trends
 from starmart.sources.catalog import published
-from starmart.views import SourceViews
+from starmart.views import SourceViews, views_at
 
 FIRST_YEAR, LAST_YEAR = REPORTING_YEARS
 
 
-def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, revenue, profit, mean margin and mean unit ticket: the figures to check after a load."""
-    return headline.sales_kpis(SourceViews.of(spark, source_dir).sales)
+    return headline.sales_kpis(views_at(spark, folder).sales)
 
 
-def channel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def channel_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, profit and mean margin of each channel."""
-    return headline.channel_summary(SourceViews.of(spark, source_dir).sales)
+    return headline.channel_summary(views_at(spark, folder).sales)
 
 
-def margin_and_order_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
+def margin_and_order_ticket(spark: SparkSession, folder: str) -> DataFrame:
     """Profit over revenue and revenue per order, for each channel and in total."""
-    return headline.margin_and_order_ticket(SourceViews.of(spark, source_dir).sales)
+    return headline.margin_and_order_ticket(views_at(spark, folder).sales)
+
+
+def margin_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each channel's gross sales go each year: discounts, refunds, cost, tax and freight."""
+    return headline.margin_waterfall(views_at(spark, folder).sales)
 
 
-def category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, profit and margin of each product category."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return headline.category_margin(views.sales, views.products)
 
 
-def territory_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def territory_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue of each region, with its share of its group and of the total."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return headline.territory_revenue(views.sales, views.territories)
 
 
-def _product_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.classify(marts.revenue_by(SourceViews.of(spark, source_dir).sales))
+def _product_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.classify(marts.revenue_by(views_at(spark, folder).sales))
 
 
-def abc_class_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def abc_class_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the ABC classification, and summarise each class from the published table."""
-    return abc.class_summary(published(_product_classes(spark, source_dir), marts.ABC_MART))
+    return abc.class_summary(published(_product_classes(spark, folder), marts.ABC_MART))
 
 
-def catalog_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+def catalog_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """How few of the sold products earn each ABC class's share of revenue."""
-    return abc.class_shares(_product_classes(spark, source_dir))
+    return abc.class_shares(_product_classes(spark, folder))
 
 
-def buyer_abc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+def buyer_abc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The ABC class of every consumer and reseller."""
-    return abc.buyer_curve(SourceViews.of(spark, source_dir).sales)
+    return abc.buyer_curve(views_at(spark, folder).sales)
 
 
-def abc_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+def abc_migration(spark: SparkSession, folder: str) -> DataFrame:
     """How products move between ABC classes from one reporting year to the next."""
-    return abc.migration(SourceViews.of(spark, source_dir).sales, FIRST_YEAR + 1, LAST_YEAR)
+    return abc.migration(views_at(spark, folder).sales, FIRST_YEAR + 1, LAST_YEAR)
 
 
-def mom_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def mom_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue and its change on the month before."""
-    return trends.month_over_month(SourceViews.of(spark, source_dir).sales)
+    return trends.month_over_month(views_at(spark, folder).sales)
 
 
-def period_growth(spark: SparkSession, source_dir: str, base_year: int = 2011, end_year: int = 2013) -> DataFrame:
+def period_growth(spark: SparkSession, folder: str, base_year: int = 2011, end_year: int = 2013) -> DataFrame:
     """Revenue growth between two years."""
-    return trends.period_growth(SourceViews.of(spark, source_dir).sales, base_year, end_year)
+    return trends.period_growth(views_at(spark, folder).sales, base_year, end_year)
 
 
-def daily_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def fiscal_quarter_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of each channel by fiscal quarter, with the fiscal year to date and growth on the year before."""
+    views = views_at(spark, folder)
+    return trends.fiscal_quarters(views.sales, views.trusted("dim_date"))
+
+
+def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue on every calendar day, with year to date and a four-week moving mean."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return trends.daily_trend(views.sales, views.calendar)
 
 
-def seasonal_index(spark: SparkSession, source_dir: str) -> DataFrame:
+def seasonal_index(spark: SparkSession, folder: str) -> DataFrame:
     """How strong each quarter is, for each channel and category."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return trends.seasonal_index(views.sales, views.products)
 
 
-def growth_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+def growth_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's change in revenue as price, volume, new and lost products."""
-    return trends.growth_bridge(SourceViews.of(spark, source_dir).sales, FIRST_YEAR + 1, LAST_YEAR)
+    return trends.growth_bridge(views_at(spark, folder).sales, FIRST_YEAR + 1, LAST_YEAR)
 
 
-def revenue_drop_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of months in which a territory fell well below the year before."""
-    return trends.revenue_drops(SourceViews.of(spark, source_dir).sales, FIRST_YEAR + 1, LAST_YEAR)
+    return trends.revenue_drops(views_at(spark, folder).sales, FIRST_YEAR + 1, LAST_YEAR)
 
 
 def target_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,89 +124,90 @@ def target_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
 def rep_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly revenue of each sales rep against their target."""
     source = SourceViews.of(spark, source_dir).source
-    return targets.rep_attainment(clean_sales(source.read(RESELLER.source_table), RESELLER), source.read("sales_target"))
+    lines = clean_sales(source.read(RESELLER.source_table), RESELLER)
+    return targets.rep_attainment(lines, source.read("sales_target"))
 
 
-def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the most revenue."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return products.top_products(views.sales, views.products)
 
 
-def top_products_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products_by_territory(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the most revenue in each territory and year."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return products.top_products_by_territory(views.sales, views.products)
 
 
-def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
     """Current products that never sold, or not since the last reporting year began."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return products.unsold_products(views.sales, views.products, since=date(LAST_YEAR, 1, 1))
 
 
-def product_channel_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_channel_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's catalogue margin against what it earns in each channel."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return products.channel_margins(views.sales, views.products)
 
 
-def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_cost_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's standard cost as dated versions, rebuilt from its sales."""
-    return products.cost_history(SourceViews.of(spark, source_dir).raw_lines)
+    return products.cost_history(views_at(spark, folder).raw_lines)
 
 
-def income_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def income_band_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Reach, orders and revenue of consumers by country and income band."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return buyers.income_band_sales(views.sales, views.customers)
 
 
-def reseller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def reseller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Every reseller's volume and margin against its business type."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return buyers.reseller_scorecard(views.sales, views.resellers)
 
 
-def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's new buyers, followed over time."""
-    return buyers.cohorts(SourceViews.of(spark, source_dir).sales)
+    return buyers.cohorts(views_at(spark, folder).sales)
 
 
-def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and spend scores of every consumer at the end of the last reporting year."""
-    return buyers.rfm_scores(SourceViews.of(spark, source_dir).sales, as_of=date(LAST_YEAR + 1, 1, 1))
+    return buyers.rfm_scores(views_at(spark, folder).sales, as_of=date(LAST_YEAR + 1, 1, 1))
 
 
-def promotion_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def promotion_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The sales and discounts within each promotion's period and quantity limits."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return operations.promotion_coverage(views.sales, views.trusted("dim_promotion"))
 
 
-def shipping_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+def shipping_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     """Days from order to dispatch by channel, territory and year."""
-    return operations.shipping_lead_time(SourceViews.of(spark, source_dir).sales)
+    return operations.shipping_lead_time(views_at(spark, folder).sales)
 
 
-def sales_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star flattened into one table, and read it back."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     wide = dashboard.wide_table(views.sales, views.products, views.customers, views.resellers, views.territories)
     return published(wide, "sales_wide")
 
 
-def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Publish totals for every combination of year, channel, category and territory group, and read them back."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return published(dashboard.sales_cube(views.sales, views.products, views.territories), "sales_cube")
 
 
-def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Products bought together in each channel, with confidence and lift."""
-    return baskets.basket_pairs(SourceViews.of(spark, source_dir).sales)
+    return baskets.basket_pairs(views_at(spark, folder).sales)
 
 
-def product_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Families of products that are linked by being bought together."""
-    return baskets.product_groups(SourceViews.of(spark, source_dir).sales)
+    return baskets.product_groups(views_at(spark, folder).sales)

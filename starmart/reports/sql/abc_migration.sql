@@ -10,7 +10,8 @@ classes AS (
                    WHEN sign(whole) * running * 100 <= abs(whole) * 95 THEN 'B' ELSE 'C' END AS class
     FROM ranked
 )
-SELECT coalesce(t.Ano, f.Ano + 1) AS Ano, coalesce(f.class, 'none') AS from_class, coalesce(t.class, 'none') AS to_class,
+SELECT coalesce(t.Ano, f.Ano + 1) AS Ano,
+    coalesce(f.class, 'none') AS from_class, coalesce(t.class, 'none') AS to_class,
     count(*) AS product_count, coalesce(sum(f.revenue), 0)::DECIMAL(29, 4) AS previous_revenue,
     coalesce(sum(t.revenue), 0)::DECIMAL(29, 4) AS revenue
 FROM classes f FULL JOIN classes t ON t.ProductKey = f.ProductKey AND t.Ano = f.Ano + 1

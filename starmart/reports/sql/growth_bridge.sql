@@ -4,7 +4,8 @@ compared AS (
         sum(SalesAmount) FILTER (l.Ano < y.Ano) AS r0, sum(OrderQuantity) FILTER (l.Ano < y.Ano) AS q0,
         sum(SalesAmount) FILTER (l.Ano = y.Ano) AS r1, sum(OrderQuantity) FILTER (l.Ano = y.Ano) AS q1
     FROM years y
-    LEFT JOIN lines l ON l.Canal = y.Canal AND l.Ano IN (y.Ano - 1, y.Ano) AND ProductKey IS NOT NULL AND OrderQuantity > 0
+    LEFT JOIN lines l ON l.Canal = y.Canal AND l.Ano IN (y.Ano - 1, y.Ano)
+        AND ProductKey IS NOT NULL AND OrderQuantity > 0
     GROUP BY y.Canal, y.Ano, ProductKey
 )
 SELECT Canal, Ano,

@@ -7,7 +7,8 @@ drops AS (
         e.revenue - coalesce(m.revenue, 0) AS lost,
         e.Ano * 12 + e.Mes - row_number() OVER (PARTITION BY e.Canal, e.TerritorioKey ORDER BY e.Ano, e.Mes) AS run
     FROM months e
-    LEFT JOIN months m ON m.Canal = e.Canal AND m.TerritorioKey = e.TerritorioKey AND m.Ano = e.Ano + 1 AND m.Mes = e.Mes
+    LEFT JOIN months m ON m.Canal = e.Canal AND m.TerritorioKey = e.TerritorioKey
+        AND m.Ano = e.Ano + 1 AND m.Mes = e.Mes
     WHERE e.Ano BETWEEN 2010 AND 2013 AND e.revenue > 0 AND coalesce(m.revenue, 0) * 10 <= e.revenue * 7
 )
 SELECT Canal, TerritorioKey, min(first_day) AS first_month, max(first_day) AS last_month, count(*)::INT AS month_count,

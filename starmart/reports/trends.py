@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.channels import CHANNEL_NAMES, TOTAL
-from starmart.functions.dates import dated_within
+from starmart.functions.dates import dated_in, dated_within
 from starmart.functions.money import as_total, percentage, ratio, total
 from starmart.operators.tables import also_under_total, with_blank_rows
 
@@ -27,7 +27,7 @@ def month_over_month(sales: DataFrame) -> DataFrame:
 def period_growth(sales: DataFrame, base_year: int, end_year: int) -> DataFrame:
     """The change in revenue from one year to another, for each channel and in total."""
     years = (
-        sales.where(dated_within(base_year, base_year) | dated_within(end_year, end_year))
+        sales.where(dated_in(base_year, end_year))
         .groupBy("Canal", "Ano")
         .agg(total("Receita").alias("revenue"))
     )
@@ -42,6 +42,31 @@ def period_growth(sales: DataFrame, base_year: int, end_year: int) -> DataFrame:
     )
 
 
+def fiscal_quarters(sales: DataFrame, days: DataFrame) -> DataFrame:
+    """Each channel's lines, revenue and profit by fiscal quarter, with the fiscal year to date and growth.
+
+    `days` is the trusted calendar, which has the fiscal periods that the star leaves out. Lines on other
+    days do not count. Growth is on the same quarter of the fiscal year before.
+    """
+    periods = days.selectExpr("DateKey AS TempoKey", "FiscalYear", "FiscalQuarter").dropna()
+    quarters = (
+        sales.groupBy("Canal", "TempoKey")
+        .agg(F.expr("count(*) AS lines"), total("Receita").alias("revenue"), total("Lucro").alias("profit"))
+        .join(periods, "TempoKey")
+        .groupBy("Canal", "FiscalYear", "FiscalQuarter")
+        .agg(F.expr("sum(lines) AS line_count"), total("revenue").alias("revenue"), total("profit").alias("profit"))
+    )
+    year_so_far = "PARTITION BY Canal, FiscalYear ORDER BY FiscalQuarter"
+    year_before = "PARTITION BY Canal, FiscalQuarter ORDER BY FiscalYear RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    compared = quarters.withColumns(
+        {
+            "year_to_date": as_total(f"sum(revenue) OVER ({year_so_far})"),
+            "previous_revenue": F.expr(f"max(revenue) OVER ({year_before})"),
+        }
+    )
+    return compared.withColumn("growth_pct", percentage("revenue - previous_revenue", "previous_revenue"))
+
+
 def daily_trend(sales: DataFrame, calendar: DataFrame, window_days: int = 28) -> DataFrame:
     """Each channel's revenue on every calendar day, sales or not, with its year to date and a moving mean."""
     days = calendar.select("TempoKey", "Ano", F.explode(F.lit(list(CHANNEL_NAMES))).alias("Canal"))
@@ -50,9 +75,8 @@ def daily_trend(sales: DataFrame, calendar: DataFrame, window_days: int = 28) ->
     year_so_far = "(PARTITION BY Canal, Ano ORDER BY TempoKey)"
     recent = f"(PARTITION BY Canal ORDER BY TempoKey ROWS {window_days - 1} PRECEDING)"
     moving = series.withColumn("moving_mean", ratio(f"sum(revenue) OVER {recent}", f"count(*) OVER {recent}"))
-    return moving.select(
-        "Canal", "TempoKey", "revenue", as_total(f"sum(revenue) OVER {year_so_far}").alias("year_to_date"), "moving_mean"
-    )
+    year_to_date = as_total(f"sum(revenue) OVER {year_so_far}").alias("year_to_date")
+    return moving.select("Canal", "TempoKey", "revenue", year_to_date, "moving_mean")
 
 
 def seasonal_index(sales: DataFrame, products: DataFrame) -> DataFrame:

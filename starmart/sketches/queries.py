@@ -1,4 +1,4 @@
-"""The estimates, each run over a folder of source tables."""
+"""The estimates, each run over a refreshed warehouse or a folder of source tables."""
 
 from __future__ import annotations
 
@@ -7,27 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.sketches import abc, lines
 from starmart.sources.layer import ParquetLayer
 from starmart.sources.scratch import scratch_folder
-from starmart.views import SourceViews
+from starmart.views import views_at
 
 
-def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch for each channel and month, and estimate distinct buyers and orders from the stored ones."""
     layer = ParquetLayer(spark, scratch_folder(spark))
-    layer.write(lines.monthly_summaries(SourceViews.of(spark, source_dir).sales), "monthly_summaries")
+    layer.write(lines.monthly_summaries(views_at(spark, folder).sales), "monthly_summaries")
     return lines.distinct_estimates(layer.read("monthly_summaries"))
 
 
-def approx_margin_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_margin_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of line margins in each channel and category."""
-    views = SourceViews.of(spark, source_dir)
+    views = views_at(spark, folder)
     return lines.margin_quantiles(views.sales, views.products)
 
 
-def approx_frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products on the most lines of each channel, with estimated counts."""
-    return lines.frequent_products(SourceViews.of(spark, source_dir).sales)
+    return lines.frequent_products(views_at(spark, folder).sales)
 
 
-def approx_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """ABC classes for each channel that may be off by one point at the two limits."""
-    return abc.approximate_classes(SourceViews.of(spark, source_dir).sales)
+    return abc.approximate_classes(views_at(spark, folder).sales)

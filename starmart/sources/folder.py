@@ -36,6 +36,11 @@ class Folder:
         entries = (status.getPath().getName() for status in self._file_system.listStatus(self._child(subfolder)))
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob. Unlike `names`, this is quick in a folder of many files."""
+        matches = self._file_system.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
         try:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import broadcast_if_small
@@ -20,6 +20,11 @@ from starmart.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
+# A record is named by its number, padded to this length so that names sort in order, and by its load.
+_DIGITS = 10
+# The two folders above a stored row's file: the write that made it, and the partition.
+_FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -30,25 +35,25 @@ class Commit:
     updated: int
     rows: int
     schema: str
-    files: list[str]
+    folders: list[str]
 
 
 class VersionedTable:
-    """Parquet files under `data/`, and under `commits/` a record of each load that lists the files that count.
+    """Partition folders under `data/`, and under `commits/` a record of each load that names the folders that count.
 
-    A load first writes new files and then its record, so one that stops half-way changes nothing for
+    A load first writes new folders and then its record, so one that stops half-way changes nothing for
     readers and can simply be run again. Each load has a name, and `has_load` tells whether it is in.
-    There must be one writer at a time. Nothing is ever deleted; `obsolete_files` says what may go.
+    There must be one writer at a time. Nothing is ever deleted; `obsolete_folders` says what may go.
 
-    `keys` identify a row for `match` and `upsert`; nulls match each other. Only the files that hold a
-    changed row are rewritten, so `cluster_by` should be a SQL expression that keeps changes together.
-    Rows with equal values of it share files; Spark splits a value that has too many rows for one.
+    `keys` identify a row for `match` and `upsert`; nulls match each other. `partition_by` is a SQL
+    expression with few values, such as the month of arrival. Only the folders that hold a changed row
+    are written again, so it should keep the rows together that are likely to change together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), cluster_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: str | None = None):
         self.spark = spark
         self.keys = list(keys)
-        self.cluster_by = cluster_by
+        self.partition_by = partition_by
         self._data = Folder(spark, f"{path}/data")
         self._commits = Folder(spark, f"{path}/commits")
 
@@ -57,95 +62,104 @@ class VersionedTable:
         return [unquote(name.partition("_")[2].removesuffix(".json")) for name in self._commits.names()]
 
     def has_load(self, load: str) -> bool:
-        return load in self.loads()
+        return self._commits.last(f"{'?' * _DIGITS}_{quote(load, safe='')}.json") is not None
 
     def latest(self) -> Commit | None:
-        names = self._commits.names()
-        return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else None
+        name = self._commits.last("*.json")
+        return Commit(**json.loads(self._commits.read_text(name))) if name else None
 
     def read(self) -> DataFrame:
         """The table as of the latest completed load. Later loads do not change the returned DataFrame."""
         latest = self.latest()
         if latest is None:
             raise MissingTable(f"No load has completed under {self._commits.path}")
-        return self._scan(latest.files, latest.schema)
+        return self._scan(latest.folders, latest.schema)
 
-    def obsolete_files(self) -> list[str]:
-        """The data files that were rewritten or never committed. Ask only while no load is running."""
+    def obsolete_folders(self) -> list[str]:
+        """The folders that were replaced or never committed. Ask only while no load is running."""
         latest = self.latest()
-        current = set(latest.files if latest else ())
-        stored = (f"{folder}/{name}" for folder in self._data.names() for name in self._data.names(folder))
-        return [f"{self._data.path}/{file}" for file in stored if file not in current]
+        current = set(latest.folders if latest else ())
+        stored = (folder for write in self._data.names() for folder in self._folders_of(write))
+        return [f"{self._data.path}/{folder}" for folder in stored if folder not in current]
 
     def append(self, rows: DataFrame, load: str) -> Commit:
         """Add `rows` as a new load."""
-        return self._store(rows, load, self._before(load), replaced=[], updated=0)
+        return self._store(load, self._partitioned(rows))
 
     def match(self, changes: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """Add the struct `stored` to rows that are unique by key: these `columns` of the stored row, or null.
 
-        Only the keys and `columns` of the table are read, and small changes are broadcast to them.
+        Only the keys of `changes` travel to the table, and only the stored rows that they find travel
+        back. That reads `changes` twice, so checkpoint them first.
         """
         latest = self.latest()
         if latest is None:
             kinds = dict(changes.dtypes)
-            fields = ddl({**{name: kinds[name] for name in columns}, "_file": "string"})
+            fields = ddl({**{name: kinds[name] for name in columns}, "_folder": "string"})
             return changes.selectExpr("*", f"CAST(NULL AS struct<{fields}>) AS stored")
-        changes = checkpointed(changes)
-        file = "substring_index(_metadata.file_path, '/', -2) AS _file"
-        stored = self._scan(latest.files, latest.schema).selectExpr(
-            *(f"{key} AS _key_{key}" for key in self.keys), f"struct({', '.join([*columns, file])}) AS stored"
-        )
-        touched = stored.join(broadcast_if_small(changes.select(*self.keys)), self._same_key(), "left_semi")
-        return checkpointed(changes.join(touched, self._same_key(), "left").select(*changes.columns, "stored"))
+        stored = self._scan(latest.folders, latest.schema).selectExpr("*", f"{_FOLDER_OF_ROW} AS _folder")
+        found = self._join(stored, changes.select(*self.keys), "left_semi")
+        found = checkpointed(found.select(*self.keys, F.struct(*columns, "_folder").alias("stored")))
+        return self._join(changes, found, "left").select(*changes.columns, "stored")
 
     def upsert(self, changes: DataFrame, load: str) -> Commit:
         """Insert rows with new keys and replace those with known keys, as a new load.
 
         `changes` are unique by key. They may come from `match`, filtered or combined with what is stored.
         """
-        before = self._before(load)
-        if before is None:
+        latest = self.latest()
+        if latest is None:
             return self.append(changes.drop("stored"), load)
         if "stored" not in changes.columns:
-            changes = self.match(changes)
-        updates = changes.where("stored IS NOT NULL")
-        updates_by_file = dict(updates.groupBy("stored._file").count().collect())
-        rows = changes.drop("stored")
-        if updates_by_file:
-            replaced_keys = broadcast_if_small(updates.selectExpr(*(f"{key} AS _key_{key}" for key in self.keys)))
-            neighbours = self._scan(list(updates_by_file), before.schema)
-            rows = neighbours.join(replaced_keys, self._same_key(), "left_anti").unionByName(rows)
-        return self._store(rows, load, before, list(updates_by_file), sum(updates_by_file.values()))
+            changes = self.match(checkpointed(changes))
+        outdated = checkpointed(changes.where("stored IS NOT NULL").select(*self.keys, "stored._folder"))
+        updates_by_folder = dict(outdated.groupBy("_folder").count().collect())
+        rows = self._partitioned(changes.drop("stored"))
+        if updates_by_folder:
+            neighbours = self._scan(list(updates_by_folder), latest.schema)
+            unchanged = self._join(neighbours, outdated.select(*self.keys), "left_anti")
+            rows = rows.unionByName(self._partitioned(unchanged, is_change=False))
+        return self._store(load, rows, list(updates_by_folder), sum(updates_by_folder.values()))
 
     def record(self, commit: Commit) -> None:
         """Complete a load. This is the single step that readers can see."""
-        name = f"{len(self._commits.names()) + 1:010d}_{quote(commit.load, safe='')}.json"
+        number = int((self._commits.last("*.json") or "0")[:_DIGITS]) + 1
+        name = f"{number:0{_DIGITS}d}_{quote(commit.load, safe='')}.json"
         self._commits.create_text(name, json.dumps(asdict(commit)))
 
-    def _before(self, load: str) -> Commit | None:
+    def _partitioned(self, rows: DataFrame, is_change: bool = True) -> DataFrame:
+        """Mark rows for `_store`. Changes are gathered into files of a good size; stored rows already lie together."""
+        rows = rows.withColumns({"_is_change": F.lit(is_change), "part": F.expr(self.partition_by or "0")})
+        return rows.hint("rebalance", "part") if self.partition_by and is_change else rows
+
+    def _store(self, load: str, rows: DataFrame, replaced: Sequence[str] = (), updated: int = 0) -> Commit:
         if self.has_load(load):
             raise ValueError(f"The load {load!r} is already in the table")
-        return self.latest()
-
-    def _store(self, rows: DataFrame, load: str, before: Commit | None, replaced: list[str], updated: int) -> Commit:
-        schema = ddl(dict(rows.dtypes))
-        if before and before.schema != schema:
+        schema = ddl(dict(rows.drop("_is_change", "part").dtypes))
+        before = self.latest() or Commit(load, inserted=0, updated=0, rows=0, schema=schema, folders=[])
+        if before.schema != schema:
             raise ValueError(f"The load {load!r} has the columns {schema}, but the table has {before.schema}")
-        folder = uuid.uuid4().hex
-        if self.cluster_by:
-            rows = rows.withColumn("_cluster", F.expr(self.cluster_by)).hint("rebalance", "_cluster").drop("_cluster")
-        written = measured_write(rows, folder, lambda df: df.write.parquet(f"{self._data.path}/{folder}")).rows
-        inserted = written - (self._scan(replaced, schema).count() if replaced else 0)
-        kept = sorted(set(before.files) - set(replaced)) if before else []
-        files = kept + [f"{folder}/{name}" for name in self._data.names(folder)]
-        commit = Commit(load, inserted, updated, inserted + (before.rows if before else 0), schema, files)
+        write = uuid.uuid4().hex
+
+        def save(measured: DataFrame) -> None:
+            measured.drop("_is_change").write.parquet(f"{self._data.path}/{write}", partitionBy="part")
+
+        inserted = measured_write(rows, load, save, {"changes": "count_if(_is_change)"}).figures["changes"] - updated
+        folders = [folder for folder in before.folders if folder not in replaced] + self._folders_of(write)
+        commit = Commit(load, inserted, updated, before.rows + inserted, schema, folders)
         self.record(commit)
         log.info("Load %s: %d rows inserted, %d updated, %d in all", load, inserted, updated, commit.rows)
         return commit
 
-    def _scan(self, files: Sequence[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self._data.path}/{file}" for file in files))
+    def _folders_of(self, write: str) -> list[str]:
+        return [f"{write}/{partition}" for partition in self._data.names(write)]
+
+    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self._data.path}/{folder}" for folder in folders))
 
-    def _same_key(self) -> Column:
-        return F.expr(" AND ".join(f"{key} <=> _key_{key}" for key in self.keys))
+    def _join(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        """Join on the keys. Their hash comes first, because Spark sorts fastest by a number that tells rows apart."""
+        theirs = {key: f"_other_{key}" for key in self.keys}
+        same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
+        same_keys = " AND ".join([same_hash, *(f"{own} <=> {their}" for own, their in theirs.items())])
+        return rows.join(broadcast_if_small(other.withColumnsRenamed(theirs)), F.expr(same_keys), how)

@@ -30,7 +30,8 @@ class RunningJob:
 
 def sales_feed(source: ParquetSource, files_per_batch: int | None = None) -> DataFrame:
     """The raw lines of both channels as one stream, with their revisions and arrival times."""
-    return stack_channels(*(source.stream(channel.source_table, DELIVERY_COLUMNS, files_per_batch) for channel in CHANNELS))
+    streams = (source.stream(channel.source_table, DELIVERY_COLUMNS, files_per_batch) for channel in CHANNELS)
+    return stack_channels(*streams)
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

@@ -5,66 +5,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import as_total, total
-from starmart.incremental.facts import CURRENT_MEASURES, current_lines_table, newer_versions
-from starmart.operators.tables import stack
+from starmart.functions.money import MONEY_TOTAL
+from starmart.incremental.facts import beats_stored, current_lines_table
+from starmart.operators.clean import clean_lines
+from starmart.operators.versions import LINE_KEYS, VERSION, current_versions
+from starmart.sources.scratch import checkpointed
 from starmart.sources.versioned import VersionedTable
 from starmart.streaming.feed import RunningJob, once_into, start
 
-_ORDER_KEYS = ("Canal", "SalesOrderNumber")
+ORDER_KEYS = ("Canal", "SalesOrderNumber")
 
-# What one version of a line adds to each figure of its order. `{0}` qualifies the version's columns.
-_COUNTS = {
-    "line_count": "int({0}RevisionNumber IS NOT NULL)",
-    "revised_lines": "int({0}RevisionNumber > 1)",
-    "units": "bigint({0}OrderQuantity)",
+# The figures that are summed from an order's current lines, with the types of their sums.
+FIGURES = {
+    "line_count": "bigint",
+    "revised_lines": "bigint",
+    "units": "bigint",
+    "revenue": MONEY_TOTAL,
+    "profit": MONEY_TOTAL,
 }
-_AMOUNTS = {"revenue": "{0}SalesAmount", "profit": "({0}SalesAmount - {0}TotalProductCost)"}
 
 
 def keep_order_totals(feed: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Keep each order's lines, units, revenue and profit over the current version of each line.
 
-    The current lines are a table of their own. A batch adds to an order only the difference between
-    the versions that it brings and those that they replace, so no order is ever gathered in one place.
-    The orders are stored first: if the job stops in between, the replay still finds the old lines.
+    What each current line adds to its order is a table of its own. A batch adds to an order only the
+    difference between the versions that it brings and those that they replace, so no order is ever
+    gathered in one place. The orders are stored first: if the job stops in between, the replay still
+    finds the old lines.
     """
     spark = feed.sparkSession
     lines = current_lines_table(spark, f"{folder}/lines")
-    orders = VersionedTable(spark, f"{folder}/orders", keys=_ORDER_KEYS, cluster_by="date(last_loaded_at)")
+    last_month = "year(last_loaded_at) * 100 + month(last_loaded_at)"
+    orders = VersionedTable(spark, f"{folder}/orders", keys=ORDER_KEYS, partition_by=last_month)
 
     def update(batch: DataFrame, load: str) -> None:
-        newer = newer_versions(lines, batch, CURRENT_MEASURES)
+        offered = checkpointed(current_versions(batch, last_loaded_at=F.max("LoadedAt")))
+        matched = lines.match(offered, [*VERSION, *FIGURES]).withColumn("is_current", beats_stored())
         if not orders.has_load(load):
-            changes = _order_changes(newer, batch)
-            orders.upsert(_added_to_stored(orders.match(changes, [*_COUNTS, *_AMOUNTS, "last_loaded_at"])), load)
-        lines.upsert(newer, load)
+            orders.upsert(_added_to(orders, _order_changes(matched)), load)
+        lines.upsert(matched.where("is_current").drop("is_current", "last_loaded_at"), load)
 
-    return RunningJob(start(feed.writeStream.foreachBatch(once_into(lines, update)), folder, every), orders.read)
+    writer = _line_figures(feed).writeStream.foreachBatch(once_into(lines, update))
+    return RunningJob(start(writer, folder, every), orders.read)
 
 
-def _order_changes(newer: DataFrame, batch: DataFrame) -> DataFrame:
+def _line_figures(feed: DataFrame) -> DataFrame:
+    """What each arriving row would add to its order as the current version of its line."""
+    return clean_lines(feed).selectExpr(
+        *LINE_KEYS,
+        *VERSION,
+        "1 AS line_count",
+        "int(RevisionNumber > 1) AS revised_lines",
+        "bigint(OrderQuantity) AS units",
+        "SalesAmount AS revenue",
+        "Lucro AS profit",
+    )
+
+
+def _order_changes(matched: DataFrame) -> DataFrame:
     """What a batch changes in each order. Even a row that loses to a stored version moves `last_loaded_at`."""
     differences = (
-        f"{share.format('')} - coalesce({share.format('stored.')}, 0) AS {figure}"
-        for figure, share in {**_COUNTS, **_AMOUNTS}.items()
-    )
-    return (
-        stack([newer.selectExpr(*_ORDER_KEYS, *differences), batch.select(*_ORDER_KEYS, "LoadedAt")])
-        .groupBy(*_ORDER_KEYS)
-        .agg(
-            *(F.expr(f"coalesce(sum({figure}), 0) AS {figure}") for figure in _COUNTS),
-            *(total(figure).alias(figure) for figure in _AMOUNTS),
-            F.expr("max(LoadedAt) AS last_loaded_at"),
-        )
+        F.expr(f"CAST(sum(if(is_current, {name} - coalesce(stored.{name}, 0), 0)) AS {kind}) AS {name}")
+        for name, kind in FIGURES.items()
     )
+    return matched.groupBy(*ORDER_KEYS).agg(*differences, F.expr("max(last_loaded_at) AS last_loaded_at"))
 
 
-def _added_to_stored(changes: DataFrame) -> DataFrame:
-    return changes.withColumns(
-        {
-            **{figure: F.expr(f"{figure} + coalesce(stored.{figure}, 0)") for figure in _COUNTS},
-            **{figure: as_total(f"{figure} + coalesce(stored.{figure}, 0)") for figure in _AMOUNTS},
-            "last_loaded_at": F.expr("greatest(last_loaded_at, stored.last_loaded_at)"),
-        }
-    )
+def _added_to(orders: VersionedTable, changes: DataFrame) -> DataFrame:
+    """The changed orders with their new totals."""
+    if orders.latest() is None:
+        return changes
+    totals = {name: F.expr(f"CAST({name} + coalesce(stored.{name}, 0) AS {kind})") for name, kind in FIGURES.items()}
+    totals["last_loaded_at"] = F.expr("greatest(last_loaded_at, stored.last_loaded_at)")
+    return orders.match(checkpointed(changes), list(totals)).withColumns(totals)

@@ -30,7 +30,7 @@ def keep_daily_revenue(
 
     Spark's state holds the totals, and each batch stores only those that it changed.
     """
-    table = VersionedTable(feed.sparkSession, f"{folder}/daily", keys=_DAY_KEYS, cluster_by="year(order_day)")
+    table = VersionedTable(feed.sparkSession, f"{folder}/daily", keys=_DAY_KEYS, partition_by="year(order_day)")
     groups = territories.selectExpr("TerritorioKey AS SalesTerritoryKey", "GrupoTerritorio")
     totals = (
         clean_lines(feed)
@@ -74,7 +74,7 @@ def keep_target_progress(feed: DataFrame, plan: DataFrame, folder: str, every: s
     arrival time, and each batch works out again the months that it touches, and no others.
     """
     spark = feed.sparkSession
-    ledger = VersionedTable(spark, f"{folder}/ledger", cluster_by="Ano * 12 + Mes")
+    ledger = VersionedTable(spark, f"{folder}/ledger", partition_by="Ano * 100 + Mes")
     progress = VersionedTable(spark, f"{folder}/progress", keys=_MONTH_KEYS)
     targets = usable_targets(plan).groupBy(*_MONTH_KEYS).agg(as_total("sum(TargetAmount)").alias("target_revenue"))
 

@@ -1,54 +1,43 @@
-"""The star schema as views straight over the source tables."""
+"""The warehouse's tables as the reports read them: derived from the source tables, or as a refresh stored them."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.channels import CHANNELS
 from starmart.operators import clean, extract, star
+from starmart.sources.layer import ParquetLayer
 from starmart.sources.parquet import ParquetSource
 from starmart.sources.schemas import DELIVERY_COLUMNS, Source
 
 
-class SourceViews:
-    """The tables that a refresh would publish, derived lazily and stored nowhere.
+class Views(ABC):
+    """The tables of all three layers."""
 
-    A report on these views needs no refresh, and reads only the source columns that it uses. They
-    differ from the published tables in that dates stay dates and the fact has no `VendaKey`.
-    """
-
-    def __init__(self, source: Source):
-        self.source = source
-
-    @classmethod
-    def of(cls, spark: SparkSession, source_dir: str) -> SourceViews:
-        """Views over a folder of Parquet tables that have their declared schemas."""
-        return cls(ParquetSource(spark, source_dir, verify=False))
+    @abstractmethod
+    def raw(self, table: str) -> DataFrame:
+        """An extract, by its name in the raw layer."""
 
+    @abstractmethod
     def trusted(self, table: str) -> DataFrame:
         """A cleaned dimension, by its name in the trusted layer."""
-        return clean.DIMENSION_CLEANERS[table](extract.EXTRACTS[table](self.source))
 
+    @abstractmethod
     def dimension(self, table: str) -> DataFrame:
         """A dimension of the star, by its published name."""
-        layout = star.DIMENSIONS[table]
-        return layout.build(self.trusted(layout.trusted_table))
+
+    @property
+    @abstractmethod
+    def sales(self) -> DataFrame:
+        """The fact of the star."""
 
     @cached_property
     def raw_lines(self) -> DataFrame:
         """The order lines of both channels before cleaning."""
-        return clean.stack_channels(*(self.source.read(channel.source_table) for channel in CHANNELS))
-
-    @cached_property
-    def deliveries(self) -> DataFrame:
-        """`raw_lines`, each with its revision and the time it arrived."""
-        return clean.stack_channels(*(self.source.read(channel.source_table, DELIVERY_COLUMNS) for channel in CHANNELS))
-
-    @cached_property
-    def sales(self) -> DataFrame:
-        return star.sales_fact(clean.clean_lines(self.raw_lines))
+        return clean.stack_channels(*(self.raw(channel.raw_table) for channel in CHANNELS))
 
     @cached_property
     def products(self) -> DataFrame:
@@ -69,3 +58,67 @@ class SourceViews:
     @cached_property
     def calendar(self) -> DataFrame:
         return self.dimension("dim_tempo")
+
+
+class SourceViews(Views):
+    """The tables that a refresh would store, derived lazily and stored nowhere.
+
+    A report on these views needs no refresh, and reads only the source columns that it uses. They
+    differ from the published tables in that dates stay dates and the fact has no `VendaKey`.
+    """
+
+    def __init__(self, source: Source):
+        self.source = source
+
+    @classmethod
+    def of(cls, spark: SparkSession, source_dir: str) -> SourceViews:
+        """Views over a folder of Parquet tables that have their declared schemas."""
+        return cls(ParquetSource(spark, source_dir, verify=False))
+
+    def raw(self, table: str) -> DataFrame:
+        return extract.EXTRACTS[table](self.source)
+
+    def trusted(self, table: str) -> DataFrame:
+        return clean.DIMENSION_CLEANERS[table](self.raw(table))
+
+    def dimension(self, table: str) -> DataFrame:
+        layout = star.DIMENSIONS[table]
+        return layout.build(self.trusted(layout.trusted_table))
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return star.sales_fact(clean.clean_lines(self.raw_lines))
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """`raw_lines`, each with its revision and the time it arrived. A refresh keeps neither."""
+        return clean.stack_channels(*(self.source.read(channel.source_table, DELIVERY_COLUMNS) for channel in CHANNELS))
+
+
+class StoredViews(Views):
+    """The tables that a refresh stored under `root`. A report on some years reads only their part of the fact."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._files = ParquetLayer(spark, root)
+
+    def exist(self) -> bool:
+        return self._files.holds(f"refined/{star.FACT}")
+
+    def raw(self, table: str) -> DataFrame:
+        return self._files.read(f"raw/{table}")
+
+    def trusted(self, table: str) -> DataFrame:
+        return self._files.read(f"trusted/{table}")
+
+    def dimension(self, table: str) -> DataFrame:
+        return self._files.read(f"refined/{table}")
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return star.with_dates(self._files.read(f"refined/{star.FACT}"))
+
+
+def views_at(spark: SparkSession, folder: str) -> Views:
+    """The stored tables if `folder` is a refreshed warehouse, else views over the source tables in it."""
+    stored = StoredViews(spark, folder)
+    return stored if stored.exist() else SourceViews.of(spark, folder)

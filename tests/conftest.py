@@ -22,7 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone with daylight saving, so that anything that shifts wall-clock times shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

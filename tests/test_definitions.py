@@ -23,8 +23,10 @@ SHUFFLE_SENSITIVE = [
     "customer_rfm",
     "fact_upsert",
     "income_band_sales",
+    "month_close_restatement",
     "price_elasticity",
     "product_groups",
+    "repeated_line_audit",
     "reseller_scorecard",
     "sales_cube",
     "sales_quarantine",
@@ -47,9 +49,10 @@ def check(spark, name: str, source_dir: str) -> None:
 def checks(request, spark, sample_dir, odd_dir, empty_dir):
     """The selected cases, run a few at a time, since one small query leaves most cores idle."""
     folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
-    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    cases = [(case["name"], case["data"]) for case in selected]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {(case["name"], case["data"]): pool.submit(check, spark, case["name"], folders[case["data"]]) for case in cases}
+        yield {(name, data): pool.submit(check, spark, name, folders[data]) for name, data in cases}
         pool.shutdown(cancel_futures=True)
 
 

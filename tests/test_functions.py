@@ -98,7 +98,8 @@ def test_a_percentage_just_off_a_tie_is_not_taken_for_one(results):
 
 
 def test_income_bands_include_their_lower_bound(results):
-    cases = {None: None, "-1": None, "0": "Baixa", "29999.99": "Baixa", "30000": "Média", "60000": "Alta", "1e5": "Premium"}
+    banded = {"0": "Baixa", "29999.99": "Baixa", "30000": "Média", "60000": "Alta", "1e5": "Premium"}
+    cases = {None: None, "-1": None, **banded}
     assert results(labels.income_band("a"), [money.MONEY], cases) == cases
 
 

@@ -11,7 +11,7 @@ import pytest
 from starmart.channels import CHANNELS
 from starmart.definitions import definitions
 from starmart.incremental import facts
-from starmart.incremental.restatement import month_close_restatement
+from starmart.incremental.restatement import arrival_completeness, month_close_restatement
 from starmart.incremental.seasonality import QuarterlyMart
 from starmart.sources.layer import MissingTable
 from starmart.sources.schemas import DELIVERY_COLUMNS
@@ -28,23 +28,38 @@ def stopping_before_the_record():
         yield
 
 
-def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path):
+def test_an_upsert_rewrites_only_the_folders_that_it_touches(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "a table"), keys=["key"])
     with pytest.raises(MissingTable):
         table.read()
-    untouched = table.append(spark.sql("VALUES (1, 'a'), (2, 'b') AS t(key, value)").coalesce(1), "first/load").files
-    touched = table.append(spark.sql("VALUES (NULL, 'c'), (4, 'd') AS t(key, value)").coalesce(1), "second").files[1:]
+    untouched = table.append(spark.sql("VALUES (1, 'a'), (2, 'b') AS t(key, value)"), "first/load").folders
+    touched = table.append(spark.sql("VALUES (NULL, 'c'), (4, 'd') AS t(key, value)"), "second").folders[1:]
     before = table.read()
 
     commit = table.upsert(spark.sql("VALUES (NULL, 'C'), (5, 'e') AS t(key, value)"), "third")
     assert (commit.inserted, commit.updated, commit.rows) == (1, 1, 5)
     assert_same_rows(table.read().collect(), [(1, "a"), (2, "b"), (None, "C"), (4, "d"), (5, "e")])
     assert_same_rows(before.collect(), [(1, "a"), (2, "b"), (None, "c"), (4, "d")])
-    assert set(untouched) < set(commit.files)
-    assert [path.split("/data/")[-1] for path in table.obsolete_files()] == touched
+    assert set(untouched) < set(commit.folders)
+    assert [path.split("/data/")[-1] for path in table.obsolete_folders()] == touched
     assert table.loads() == ["first/load", "second", "third"]
 
 
+def test_a_changed_row_moves_to_its_new_partition_and_the_others_stay_where_they_are(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), keys=["id"], partition_by="month")
+    first = table.append(spark.range(30).selectExpr("id", "nullif(id % 3, 0) AS month"), "first")
+    second = table.upsert(spark.sql("SELECT 3L AS id, 2L AS month"), "second")
+    assert (len(first.folders), len(set(first.folders) & set(second.folders))) == (3, 2)
+    assert_same_rows(table.read().collect(), [(n, 2 if n == 3 else n % 3 or None) for n in range(30)])
+
+
+def test_an_empty_load_is_recorded_and_changes_nothing(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), keys=["id"])
+    commits = [table.upsert(spark.range(rows), f"load {n}") for n, rows in enumerate([0, 2, 0])]
+    assert [(commit.inserted, commit.rows) for commit in commits] == [(0, 0), (2, 2), (0, 2)]
+    assert (len(table.loads()), table.read().count()) == (3, 2)
+
+
 def test_a_table_refuses_a_repeated_load_and_other_columns(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.append(spark.range(2), "first")
@@ -134,3 +149,13 @@ def test_a_revision_after_the_close_moves_revenue_between_months(views_of):
         ("Internet", 2013, 1, 1, 0, 100, 0, -100),
         ("Internet", 2013, 2, 0, 1, 0, 70, 70),
     ]
+
+
+def test_completeness_grows_with_the_days_waited(views_of):
+    arrivals = [line(f"SO{day}", SalesAmount=day, LoadedAt=datetime(2013, 1, day, 23)) for day in (14, 15, 22, 29)]
+    deliveries = views_of(internet_sales=[*arrivals, line("undated", OrderDateKey=0)]).deliveries
+    assert sorted(arrival_completeness(deliveries, waits=[7, 0, 14]).collect()) == [
+        ("Internet", 0, 2, 29, 50, 36.25),
+        ("Internet", 7, 3, 51, 75, 63.75),
+        ("Internet", 14, 4, 80, 100, 100),
+    ]

@@ -85,7 +85,8 @@ def test_seasonal_factors_equal_a_fit_buyer_by_buyer(spark, request, data):
         for buyer, year, quarter, amount in select(
             source_dir,
             f"""SELECT ClienteKey, Ano, Trimestre, SalesAmount FROM lines
-                WHERE Canal = '{channel}' AND Ano BETWEEN 2010 AND 2014 AND SalesAmount > 0 AND ClienteKey IS NOT NULL""",
+                WHERE Canal = '{channel}' AND Ano BETWEEN 2010 AND 2014
+                    AND SalesAmount > 0 AND ClienteKey IS NOT NULL""",
         ):
             bought[buyer][year, quarter] += amount
             earned[year, quarter] += amount
@@ -225,7 +226,8 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark, odd_dir
 def test_category_suggestions_are_mostly_right(spark, sample_dir):
     suggestions = queries.product_category_model(spark, sample_dir)
     rows = suggestions.collect()
-    assert_same_rows([row[:2] for row in rows], select(sample_dir, "SELECT ProductKey, ProductCategoryKey FROM products"))
+    listed = select(sample_dir, "SELECT ProductKey, ProductCategoryKey FROM products")
+    assert_same_rows([row[:2] for row in rows], listed)
     hits = [known == predicted for _, known, predicted in rows if known is not None]
     assert {predicted for *_, predicted in rows} <= {known for _, known, _ in rows} - {None}
     assert np.mean(hits) >= 0.8
@@ -236,7 +238,8 @@ def test_a_products_own_category_has_no_say_in_its_suggestion(spark, odd_dir):
     products = extract.products(SourceViews.of(spark, odd_dir).source)
 
     def suggestion(category):
-        relabelled = products.withColumn("ProductCategoryKey", F.expr(f"if(ProductKey = 3, {category}, ProductKey % 3)"))
+        label = F.expr(f"if(ProductKey = 3, {category}, ProductKey % 3)")
+        relabelled = products.withColumn("ProductCategoryKey", label)
         return categories.suggest_categories(relabelled).where("ProdutoKey = 3").first().predicted_category_key
 
     assert len({suggestion(category) for category in ("0", "1", "77", "NULL")}) == 1
@@ -248,7 +251,8 @@ def test_the_only_categorised_product_has_nobody_to_learn_from(views_of):
         subcategory=[{"ProductSubcategoryKey": 1, "ProductCategoryKey": 4}],
         category=[{"ProductCategoryKey": 4}],
     )
-    assert sorted(categories.suggest_categories(extract.products(views.source)).collect()) == [(1, 4, None), (2, None, 4)]
+    suggestions = categories.suggest_categories(extract.products(views.source))
+    assert sorted(suggestions.collect()) == [(1, 4, None), (2, None, 4)]
 
 
 def test_planted_keying_errors_are_flagged_and_ordinary_oddities_are_not(views_of):
@@ -286,7 +290,8 @@ def test_few_lines_are_flagged_but_every_tenfold_amount_is(spark, large_dir):
     tenfold = select(
         large_dir,
         """SELECT Canal, SalesOrderNumber, SalesOrderLineNumber FROM deliveries
-           WHERE OrderQuantity > 0 AND SalesAmount > 0 AND SalesAmount = 10 * (UnitPrice * OrderQuantity - DiscountAmount)""",
+           WHERE OrderQuantity > 0 AND SalesAmount > 0
+               AND SalesAmount = 10 * (UnitPrice * OrderQuantity - DiscountAmount)""",
     )
     assert tenfold and set(tenfold) <= flagged
     assert len(flagged) < 0.005 * select(large_dir, "SELECT count(*) FROM lines")[0][0]

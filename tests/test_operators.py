@@ -13,6 +13,8 @@ from starmart.operators import joins, ordered
 from starmart.operators.graph import connected_components
 from starmart.operators.pairs import Baskets
 from starmart.operators.tables import literal_table, on_all_cores, with_blank_rows
+from starmart.operators.versions import mark_repeated
+from tests.builders import line
 from tests.compare import assert_same_rows
 
 
@@ -91,7 +93,9 @@ def test_stored_rows_get_the_same_numbers_however_their_files_are_split(spark, c
     assert numbers() == in_whole_files == [(n + 1, n) for n in range(20000)]
 
 
-@pytest.mark.parametrize(("setting", "limit"), [("10485760b", 10 << 20), ("64MB", 64 << 20), ("1g", 1 << 30), ("-1", -1)])
+@pytest.mark.parametrize(
+    ("setting", "limit"), [("10485760b", 10 << 20), ("64MB", 64 << 20), ("1g", 1 << 30), ("-1", -1)]
+)
 def test_the_broadcast_limit_is_the_sessions(spark, configure, setting, limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": setting})
     assert joins.broadcast_limit(spark) == limit
@@ -146,3 +150,11 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = chain.union(star).union(spark.sql("VALUES (-1, -1), (-2, -3), (-3, -2)"))
     groups = connected_components(edges).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_same_rows(groups.drop("component").collect(), [(0, 150, 151), (1000, 1399, 400), (-1, -1, 1), (-3, -2, 2)])
+
+
+def test_only_the_rows_of_a_line_that_arrived_twice_are_marked(views_of):
+    internet = [line("copied"), line("copied"), line("revised"), line("revised", RevisionNumber=2), line("revised", 2)]
+    marked = mark_repeated(views_of(internet_sales=internet, reseller_sales=[line("copied")]).deliveries)
+    single = marked.where("NOT repeated").select("Canal", "SalesOrderNumber", "SalesOrderLineNumber")
+    assert sorted(single.collect()) == [("Internet", "revised", 2), ("Reseller", "copied", 1)]
+    assert marked.where("repeated").count() == 4

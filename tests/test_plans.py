@@ -53,13 +53,25 @@ def test_year_filters_reach_the_scans(views, plan_of):
 def test_year_filters_prune_partitions_of_the_published_fact(spark, views, plan_of):
     database = SparkDatabase.temporary(spark)
     layers.publish_fact(unified_fact(views), database)
-    assert re.search(r"PartitionFilters: \[[^]]*>= 2012", plan_of(database.read(star.FACT).where(dated_within(2012))))
+    plan = plan_of(database.read(star.FACT).where(dated_within(2012, 2013)))
+    assert re.search(r"PartitionFilters: \[[^]]*IN \(2012,2013\)", plan)
 
 
 def test_numbering_the_fact_shuffles_only_the_counts_of_its_files(views, plan_of, as_if_large):
-    lines_side, offsets_side = plan_of(unified_fact(views)).split("BroadcastExchange")
-    assert "Exchange" not in lines_side
-    assert re.findall(r"ReadSchema: struct<(.*)>", offsets_side) == ["", ""]
+    channels = plan_of(unified_fact(views)).split("BroadcastHashJoin")
+    assert len(channels) == 3 and "Exchange" not in channels[0]
+    for channel in channels[1:]:
+        lines_side, offsets_side = channel.split("BroadcastExchange")
+        assert "Exchange" not in lines_side
+        assert re.findall(r"ReadSchema: struct<(.*)>", offsets_side) == ["", ""]
+
+
+@pytest.mark.parametrize("report", [queries.period_growth, queries.growth_bridge, queries.promotion_coverage])
+def test_date_checks_leave_the_generated_methods_short_enough_to_compile(spark, sample_dir, configure, capsys, report):
+    """The JVM only interprets a method of more than 8,000 bytes."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+    report(spark, sample_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
 
 
 def test_each_task_keeps_only_its_best_products_before_the_ranking_shuffle(spark, sample_dir, plan_of):

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import dataclasses
 import logging
-import uuid
 from pathlib import Path
 
 import pytest
 
-from starmart.cli import main, named_queries
-from starmart.operators import clean, marts, star
+from starmart.cli import named_queries
+from starmart.definitions import definitions
+from starmart.operators import marts, star
 from starmart.plans import layers
 from starmart.plans.refresh import RefreshFailed, Warehouse, refresh
 from starmart.sources.catalog import export_types
@@ -18,7 +18,7 @@ from starmart.sources.layer import ParquetLayer
 from starmart.sources.parquet import ParquetSource
 from starmart.views import SourceViews
 from tests.builders import odd_tables, write_sources
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 def published_rows(warehouse: Warehouse) -> dict[str, list]:
@@ -56,6 +56,15 @@ def test_the_published_star_equals_the_views_over_the_sources(spark, odd_dir, bu
     assert_same_rows(built.sales().drop("VendaKey").collect(), views.sales.collect())
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["fiscal_quarter_sales", "period_growth", "product_cost_history", "sales_wide_table", "shipping_lead_time"],
+)
+def test_a_report_on_the_stored_warehouse_equals_one_on_the_sources(spark, odd_dir, built, name):
+    root = str(Path(built.runs.path).parent)
+    assert_matches_sql(named_queries()[name](spark, root), definitions()[name], odd_dir)
+
+
 def test_a_second_refresh_changes_nothing_and_logs_its_work(spark, odd_dir, built, caplog):
     before = published_rows(built)
     with caplog.at_level(logging.INFO, "starmart"):
@@ -129,23 +138,3 @@ def test_a_bad_request_is_refused_before_anything_runs(spark):
     with pytest.raises(ValueError, match="needs a source"):
         refresh(warehouse)
     assert recorded(warehouse) == []
-
-
-def test_the_command_line_refreshes_and_reports(spark, odd_dir, tmp_path, capsys):
-    name = f"db_{uuid.uuid4().hex}"
-    where = ["--warehouse", str(tmp_path), "--database", name]
-    assert main(["refresh", *where, "--stage", "refined"]) == 1
-    assert main(["refresh", *where, "--source", odd_dir, "--years", "2012", "2012"]) == 0
-    assert spark.sql(f"SELECT DISTINCT Ano FROM {name}.dim_tempo").collect() == [(2012,)]
-    assert main(["status", *where]) == 0
-    shown = capsys.readouterr().out
-    assert all(table in shown for table in layers.REFINED_TABLES)
-
-
-def test_the_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsys):
-    assert main(["list"]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
-    assert main(["query", "no_such_query", "--source", odd_dir]) == 1
-    assert main(["query", "clean_reseller", "--source", odd_dir, "--output", str(tmp_path / "out")]) == 0
-    written = spark.read.parquet(str(tmp_path / "out"))
-    assert not written.where(f"BusinessType = '{clean.RESELLER_DEFAULTS['BusinessType']}'").isEmpty()

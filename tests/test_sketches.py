@@ -96,7 +96,8 @@ def assert_classes_within_a_point(classes, sales):
 
 
 def test_abc_classes(spark, source_dir):
-    assert_classes_within_a_point(queries.approx_abc_classes(spark, source_dir), SourceViews.of(spark, source_dir).sales)
+    classes = queries.approx_abc_classes(spark, source_dir)
+    assert_classes_within_a_point(classes, SourceViews.of(spark, source_dir).sales)
 
 
 @pytest.mark.parametrize("revenues", [[10] * 400, [9000, *[1] * 999], [500, 400, 0, -300], [5, -5], [5, -50]])

@@ -26,7 +26,8 @@ class Rig:
         self.name = name
         self.tables = odd_tables()
         self.source_dir = write_sources(folder / "source", **{**self.tables, **self.delivery(0)})
-        views, job, database = SourceViews.of(spark, self.source_dir), str(folder / "job"), SparkDatabase.temporary(spark)
+        views, job = SourceViews.of(spark, self.source_dir), str(folder / "job")
+        database, plan = SparkDatabase.temporary(spark), views.source.read("sales_target")
         feed = sales_feed(views.source, files_per_batch=1)
         self.start = {
             "stream_clean_sales": lambda **how: lines.keep_clean_sales(feed, job, **how),
@@ -34,7 +35,7 @@ class Rig:
             "stream_daily_revenue": lambda: revenue.keep_daily_revenue(feed, views.territories, job),
             "stream_order_totals": lambda: orders.keep_order_totals(feed, job),
             "stream_abc_curve": lambda: revenue.keep_abc_curve(feed, database, job),
-            "stream_target_progress": lambda: revenue.keep_target_progress(feed, views.source.read("sales_target"), job),
+            "stream_target_progress": lambda: revenue.keep_target_progress(feed, plan, job),
         }[name]
 
     def delivery(self, number):
@@ -73,7 +74,9 @@ def stop_at(owner, method: str, call: int, completed: bool):
         ("stream_abc_curve", SparkDatabase, "publish", 1, True),
     ],
 )
-def test_a_job_that_stops_inside_a_batch_loses_and_doubles_nothing(spark, tmp_path, name, owner, method, call, completed):
+def test_a_job_that_stops_inside_a_batch_loses_and_doubles_nothing(
+    spark, tmp_path, name, owner, method, call, completed
+):
     rig = Rig(spark, tmp_path, name)
     rig.check(rig.start().finish())
     rig.deliver(1)

@@ -9,6 +9,7 @@ import pytest
 from starmart.channels import INTERNET
 from starmart.functions.labels import AbcLimits
 from starmart.operators import clean, extract, marts, star
+from starmart.quality.integrity import order_conflicts
 from starmart.quality.missing import report_filled_measures, report_nulls
 from starmart.reports import abc, headline, products
 from tests.builders import line
@@ -60,6 +61,18 @@ def test_the_mean_margin_and_the_margin_of_totals_are_different_figures(six_line
     assert (internet.margin_pct, internet.order_ticket) == (pytest.approx(9500 / 450), 225)
 
 
+def test_the_waterfall_leads_from_gross_sales_to_contribution(six_lines):
+    reseller = headline.margin_waterfall(six_lines.sales).where("Canal = 'Reseller'").collect()
+    assert reseller == [("Reseller", 2013, 200, 0, 40, 160, 290, -130, 16, 4, -150, -75)]
+
+
+def test_an_order_conflicts_only_on_values_that_are_known(views_of):
+    sound = [line("sound"), line("sound", 2, CustomerKey=None, OrderDateKey=20130230)]
+    split = [line("split"), line("split", 2, CustomerKey=2, OrderDateKey=20130116)]
+    sales = views_of(internet_sales=sound + split, reseller_sales=[line("sound", SalesTerritoryKey=2)]).sales
+    assert order_conflicts(sales).collect() == [("Internet", "split", "buyer,date", 2, 200)]
+
+
 def test_filled_and_remaining_nulls_are_reported(six_lines, caplog):
     assert report_filled_measures("lines", six_lines.raw_lines) == 4
     missing = report_nulls("lines", six_lines.sales)
