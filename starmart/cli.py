@@ -30,7 +30,7 @@ from starmart.sources.parquet import ParquetSource
 from starmart.sources.versioned import VersionedTable
 from starmart.streaming import lines, orders, revenue
 from starmart.streaming.feed import sales_feed
-from starmart.views import SourceViews
+from starmart.views import SourceViews, StoredViews
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +105,13 @@ def _query(options: argparse.Namespace) -> None:
         raise ValueError(f"Unknown query {options.name!r}; `starmart list` names them all")
     if options.warehouse and not _reads_warehouse(queries[options.name]):
         raise ValueError(f"{options.name} reads the source tables; give --source")
-    result = queries[options.name](_session(options), options.warehouse or options.source)
+    spark = _session(options)
+    if options.source:
+        # Queries take the declared schemas on trust, and would read a missing column as null.
+        ParquetSource(spark, options.source).check()
+    elif not StoredViews(spark, options.warehouse).exist():
+        raise MissingTable(f"No star has been published under {options.warehouse}")
+    result = queries[options.name](spark, options.warehouse or options.source)
     if options.output:
         result.write.parquet(options.output)
     else:

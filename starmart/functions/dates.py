@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def date_from_key(key: str) -> Column:
     """The date that a `yyyyMMdd` number spells; null unless it has eight digits and the day exists.
 
-    The digits are checked by arithmetic. That is several times faster than Spark's lenient parsers,
-    which matters because nearly every job does it for every line.
+    Nearly every job does this for every line, so the digits are checked by arithmetic. Spark's lenient
+    parsers would build a text for each key and an exception for each bad one.
     """
     year, month_day, day = f"({key} div 10000)", f"({key} % 10000)", f"({key} % 100)"
     exists = f"""

@@ -6,13 +6,17 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import shuffle_partitions, side_by_side
 
-# A key on at least this share of the rows is spread over all tasks. At most 1 / HOT_SHARE keys qualify.
+# Keys are hashed into this many buckets to find the hot ones, so each task reports a bounded number of counts.
+KEY_BUCKETS = 16_384
+# A bucket with at least this share of the rows is hot. At most 1 / HOT_SHARE buckets qualify.
 HOT_SHARE = 0.002
+# A hot bucket is cut into pieces that are this many times smaller than a task's fair share of the rows.
+PIECES_PER_TASK = 4
 
 
 class Dimension(NamedTuple):
@@ -65,25 +69,38 @@ def lookup_all(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
 
 
 def salted_lookups(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Left-join each dimension by shuffle, with the rows of hot keys spread over all tasks.
+    """Left-join each dimension by shuffle, with the rows of hot keys, null among them, spread over many tasks.
 
-    One pass over the key columns finds the hot keys of every dimension, null among them. Only their
-    dimension rows are copied to every task. A row's salt is the number of the partition it comes
-    from: unlike a hash it splits identical rows, and unlike a random number it is the same when a
-    task is retried.
+    Only the dimension rows in hot buckets are copied, once for each salt. A row's salt comes from the
+    number of its partition: unlike a hash that splits identical rows, and unlike a random number it is
+    the same when a task is retried.
     """
     if not dimensions:
         return rows
-    salts = shuffle_partitions(rows.sparkSession)
-    hashes = [f"xxhash64({', '.join(f'`{key}`' for key in keys)})" for _, keys in dimensions]
-    hashed = rows.selectExpr(*(f"{key_hash} AS key_{n}" for n, key_hash in enumerate(hashes)))
-    frequent = hashed.freqItems(hashed.columns, HOT_SHARE).first()
+    buckets = [F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)) for _, keys in dimensions]
     kinds = dict(rows.dtypes)
-    for (table, keys), key_hash, hot in zip(dimensions, hashes, frequent):
-        is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+    for (table, keys), salts in zip(dimensions, _salt_counts(rows, buckets)):
         # Equal values of different types hash differently.
         table = table.withColumns({key: F.col(key).cast(kinds[key]) for key in keys})
-        copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
-        spread = rows.withColumn("_salt", F.expr(f"if({is_hot}, pmod(spark_partition_id(), {salts}), 0)"))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
         rows = spread.join(copies, [*keys, "_salt"], "left").drop("_salt")
     return rows
+
+
+def _salt_counts(rows: DataFrame, buckets: Sequence[Column]) -> list[Column]:
+    """For each way to bucket the rows, the number of salts that a row's bucket needs. One pass counts them all."""
+    counts = rows.select(F.posexplode(F.array(*buckets)).alias("way", "bucket")).groupBy("way", "bucket").count()
+    pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    hot = (
+        counts.selectExpr("*", "count / sum(count) OVER (PARTITION BY way) AS share")
+        .where(f"share >= {HOT_SHARE} AND share * {pieces} > 1")
+        .selectExpr("way", "bucket", f"ceil(share * {pieces}) AS salts")
+        .collect()
+    )
+
+    def salts(way: int, bucket: Column) -> Column:
+        entries = ", ".join(f"{row.bucket}L, {row.salts}" for row in hot if row.way == way)
+        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), bucket), F.lit(1)) if entries else F.lit(1)
+
+    return [salts(way, bucket) for way, bucket in enumerate(buckets)]

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import iso_day
+from starmart.sources.folder import Folder
 from starmart.sources.layer import MissingTable, ParquetLayer, TableReport, measured_write
 from starmart.sources.scratch import scratch_folder
 
@@ -61,8 +62,10 @@ class SparkDatabase:
     def __init__(self, spark: SparkSession, name: str, path: str):
         self.spark = spark
         self.name = name
-        self._files = ParquetLayer(spark, path)
-        location = str(path).replace("\\", "\\\\").replace("'", "\\'")
+        # The catalog would take a relative path to start from its own warehouse folder.
+        uri = Folder(spark, path).uri()
+        self._files = ParquetLayer(spark, uri)
+        location = uri.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
 
     @classmethod

@@ -26,6 +26,10 @@ class Folder:
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
 
+    def uri(self) -> str:
+        """The full address, with its file system, whether or not `path` is relative."""
+        return self._file_system.makeQualified(self._root).toString()
+
     def holds(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.schemas import Columns, conform, ddl, declared_columns
+from starmart.session import side_by_side
+from starmart.sources.folder import Folder
+from starmart.sources.schemas import SOURCE_TABLES, Columns, conform, ddl, declared_columns
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,12 @@ class ParquetSource:
             return conform(self.as_stored(table), columns, table)
         return self.spark.read.schema(ddl(columns)).parquet(self.path(table))
 
+    def check(self) -> None:
+        """Raise `MissingColumns` if any source table that is present lacks a declared column."""
+        folder = Folder(self.spark, self.folder)
+        present = [table for table in SOURCE_TABLES if folder.holds(self.file_name.format(table=table))]
+        side_by_side(self.spark, lambda table: conform(self.as_stored(table), SOURCE_TABLES[table], table), present)
+
     def stream(self, table: str, extra: Columns | None = None, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
         reader = self.spark.readStream.schema(ddl(declared_columns(table, extra)))

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 # A record is named by its number, padded to this length so that names sort in order, and by its load.
 _DIGITS = 10
+_PARTITION = "table_partition"
 # The two folders above a stored row's file: the write that made it, and the partition.
 _FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)"
 
@@ -129,20 +130,20 @@ class VersionedTable:
 
     def _partitioned(self, rows: DataFrame, is_change: bool = True) -> DataFrame:
         """Mark rows for `_store`. Changes are gathered into files of a good size; stored rows already lie together."""
-        rows = rows.withColumns({"_is_change": F.lit(is_change), "part": F.expr(self.partition_by or "0")})
-        return rows.hint("rebalance", "part") if self.partition_by and is_change else rows
+        rows = rows.withColumns({"_is_change": F.lit(is_change), _PARTITION: F.expr(self.partition_by or "0")})
+        return rows.hint("rebalance", _PARTITION) if self.partition_by and is_change else rows
 
     def _store(self, load: str, rows: DataFrame, replaced: Sequence[str] = (), updated: int = 0) -> Commit:
         if self.has_load(load):
             raise ValueError(f"The load {load!r} is already in the table")
-        schema = ddl(dict(rows.drop("_is_change", "part").dtypes))
+        schema = ddl(dict(rows.drop("_is_change", _PARTITION).dtypes))
         before = self.latest() or Commit(load, inserted=0, updated=0, rows=0, schema=schema, folders=[])
         if before.schema != schema:
             raise ValueError(f"The load {load!r} has the columns {schema}, but the table has {before.schema}")
         write = uuid.uuid4().hex
 
         def save(measured: DataFrame) -> None:
-            measured.drop("_is_change").write.parquet(f"{self._data.path}/{write}", partitionBy="part")
+            measured.drop("_is_change").write.parquet(f"{self._data.path}/{write}", partitionBy=_PARTITION)
 
         inserted = measured_write(rows, load, save, {"changes": "count_if(_is_change)"}).figures["changes"] - updated
         folders = [folder for folder in before.folders if folder not in replaced] + self._folders_of(write)

@@ -74,7 +74,7 @@ def keep_target_progress(feed: DataFrame, plan: DataFrame, folder: str, every: s
     arrival time, and each batch works out again the months that it touches, and no others.
     """
     spark = feed.sparkSession
-    ledger = VersionedTable(spark, f"{folder}/ledger", partition_by="Ano * 100 + Mes")
+    ledger = VersionedTable(spark, f"{folder}/ledger", partition_by="Ano")
     progress = VersionedTable(spark, f"{folder}/progress", keys=_MONTH_KEYS)
     targets = usable_targets(plan).groupBy(*_MONTH_KEYS).agg(as_total("sum(TargetAmount)").alias("target_revenue"))
 

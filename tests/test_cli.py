@@ -37,6 +37,7 @@ def test_a_warehouse_is_refreshed_and_reported_on(spark, odd_dir, tmp_path, caps
     name = f"db_{uuid.uuid4().hex}"
     where = ["--warehouse", str(tmp_path), "--database", name]
     assert main(["refresh", *where, "--stage", "refined"]) == 1
+    assert main(["query", "period_growth", "--warehouse", str(tmp_path)]) == 1
     assert main(["refresh", *where, "--source", odd_dir, "--years", "2012", "2012", "--abc-limits", "0", "0"]) == 0
     assert spark.sql(f"SELECT DISTINCT Ano FROM {name}.dim_tempo").collect() == [(2012,)]
     assert spark.sql(f"SELECT DISTINCT Classe_ABC FROM {name}.{marts.ABC_MART}").collect() == [("C",)]
@@ -58,6 +59,12 @@ def test_queries_are_listed_and_run(spark, odd_dir, tmp_path, capsys):
     assert not written.where(f"BusinessType = '{clean.RESELLER_DEFAULTS['BusinessType']}'").isEmpty()
 
 
+def test_a_query_refuses_a_source_that_lacks_a_column(spark, tmp_path, caplog):
+    spark.sql("SELECT 1L AS PromotionKey").write.parquet(str(tmp_path / "src_promotion.parquet"))
+    assert main(["query", "clean_promotion", "--source", str(tmp_path)]) == 1
+    assert "promotion lacks the columns PromotionAlternateKey" in caplog.text
+
+
 def test_appended_deliveries_make_the_unified_fact(spark, odd_dir, load_in_two_deliveries):
     fact = VersionedTable(spark, load_in_two_deliveries("append")).read()
     assert_matches_sql(fact.drop("VendaKey", "load"), definitions()["unified_lines"], odd_dir)

@@ -121,6 +121,15 @@ def test_a_shuffled_lookup_spreads_hot_and_null_keys(spark, skewed, as_if_large)
     assert largest_partition_share(joins.lookup(skewed, names, "key")) < 0.3
 
 
+def test_each_dimension_is_salted_by_its_own_hot_keys(spark, skewed, as_if_large):
+    names, squares = spark.range(3000).toDF("key"), spark.range(5000).selectExpr("id", "id * id AS square")
+    dimensions = [joins.Dimension(squares, ["id"]), joins.Dimension(names.selectExpr("*", "true AS named"), ["key"])]
+    found = joins.lookup_all(skewed, dimensions)
+    expected = skewed.join(squares, "id", "left").join(dimensions[1].table, "key", "left")
+    assert_same_rows(found.collect(), expected.collect())
+    assert largest_partition_share(found) < 0.3
+
+
 @pytest.mark.parametrize(("min_shared", "tile_items"), [(3, 512), (1, 4), (2, 4), (3, 4), (4, 1)])
 def test_basket_counts_equal_brute_force(spark, min_shared, tile_items):
     chance = random.Random(min_shared)

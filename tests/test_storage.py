@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import datetime
 from decimal import Decimal
@@ -101,6 +102,11 @@ def test_tables_of_an_earlier_application_are_found_and_kept(spark, tmp_path):
     assert spark.sql(f"SELECT count(*), count(part) FROM {later.full_name('numbers')}").first() == (8, 4)
 
 
+def test_a_relative_path_starts_from_the_working_folder(spark, tmp_path):
+    SparkDatabase(spark, f"db_{uuid.uuid4().hex}", os.path.relpath(tmp_path)).publish(spark.range(3), "numbers")
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
+
+
 def test_replacing_drops_old_partitions_whatever_the_session_prefers(spark, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     database = SparkDatabase.temporary(spark)
