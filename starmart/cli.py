@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
 import json
 import logging
@@ -20,6 +19,7 @@ from starmart.operators.extract import REPORTING_YEARS
 from starmart.operators.marts import ABC_MART
 from starmart.plans.refresh import STAGES, RefreshFailed, Warehouse, refresh
 from starmart.quality.inventory import inventory
+from starmart.registry import named_queries, parameters, parse_parameters, reads_warehouse
 from starmart.reports.abc import class_summary
 from starmart.reports.headline import channel_summary, sales_kpis
 from starmart.session import build_session
@@ -34,22 +34,10 @@ from starmart.views import SourceViews, StoredViews
 
 log = logging.getLogger(__name__)
 
-QUERY_PACKAGES = ("plans", "quality", "reports", "incremental", "streaming", "sketches", "models")
 LOADS = ("append", "merge", "seasonality")
 STREAMS = ("clean-sales", "distinct-lines", "order-totals", "daily-revenue", "abc-curve", "target-progress")
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of each package's `queries` module."""
-    modules = [importlib.import_module(f"starmart.{package}.queries") for package in QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit code."""
     options = _parser().parse_args(arguments)
@@ -100,32 +88,37 @@ def _status(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run one query."""
-    queries = named_queries()
-    if options.name not in queries:
+    query = named_queries().get(options.name)
+    if query is None:
         raise ValueError(f"Unknown query {options.name!r}; `starmart list` names them all")
-    if options.warehouse and not _reads_warehouse(queries[options.name]):
+    if options.warehouse and not reads_warehouse(query):
         raise ValueError(f"{options.name} reads the source tables; give --source")
-    spark = _session(options)
+    arguments, spark = parse_parameters(query, dict(options.set)), _session(options)
     if options.source:
         # Queries take the declared schemas on trust, and would read a missing column as null.
         ParquetSource(spark, options.source).check()
     elif not StoredViews(spark, options.warehouse).exist():
         raise MissingTable(f"No star has been published under {options.warehouse}")
-    result = queries[options.name](spark, options.warehouse or options.source)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    _deliver(query(spark, options.warehouse or options.source, **arguments), options.output)
 
 
-def _reads_warehouse(query: Callable) -> bool:
-    return "folder" in inspect.signature(query).parameters
+def _read(options: argparse.Namespace) -> None:
+    """Show or export a table that a load or a stream keeps, as of its latest completed load."""
+    _deliver(VersionedTable(_session(options), options.table).read(), options.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
 
 
 def _list(_options: argparse.Namespace) -> None:
-    """Name the queries. Those with a star also run on a refreshed warehouse."""
+    """Name the queries with their parameters. Those marked * also run on a refreshed warehouse."""
     for name, query in named_queries().items():
-        print(f"{name}{'*' if _reads_warehouse(query) else ''}: {inspect.getdoc(query).splitlines()[0]}")
+        defaults = "".join(f" [{parameter}={default}]" for parameter, default in parameters(query).items())
+        print(f"{name}{'*' if reads_warehouse(query) else ''}: {inspect.getdoc(query).splitlines()[0]}{defaults}")
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -164,18 +157,18 @@ def _stream(options: argparse.Namespace) -> None:
     job.query.awaitTermination()
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _assignment(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
-    parser.add_argument(
-        "--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="override a Spark setting"
-    )
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", **assignments, help="override a Spark setting")
     commands = parser.add_subparsers(required=True)
     source_help, jdbc_help = "the folder of source tables", "a JSON file with the url and other JDBC options of"
+    output_help = "a new folder to write the rows to as Parquet, instead of showing the first of them"
 
     def add_command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -204,7 +197,12 @@ def _parser() -> argparse.ArgumentParser:
     inputs = command.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--source", help=source_help)
     inputs.add_argument("--warehouse", help="the folder of a refreshed warehouse")
-    command.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
+    command.add_argument("--set", **assignments, help="change a parameter of the query")
+    command.add_argument("--output", help=output_help)
+
+    command = add_command("read", _read)
+    command.add_argument("--table", required=True, help="the folder of the stored table")
+    command.add_argument("--output", help=output_help)
 
     command = add_command("load", _load)
     command.add_argument("job", choices=LOADS)

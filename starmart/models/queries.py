@@ -1,4 +1,4 @@
-"""The models. Predictions are for the last reporting year, which is held out.
+"""The models. The `year` that one predicts is held out; it defaults to the last reporting year.
 
 A `folder` is a refreshed warehouse or a folder of source tables. A `source_dir` must be the latter,
 because the query reads something that a refresh does not keep.
@@ -20,16 +20,20 @@ log = logging.getLogger(__name__)
 FIRST_YEAR, LAST_YEAR = REPORTING_YEARS
 
 
-def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, folder: str, first_year: int = FIRST_YEAR, year: int = LAST_YEAR
+) -> DataFrame:
     """Monthly revenue forecasts by channel and territory. Logs their error next to that of repeating last year."""
-    months = checkpointed(forecast.forecast_revenue(views_at(spark, folder).sales, FIRST_YEAR, LAST_YEAR))
+    months = checkpointed(forecast.forecast_revenue(views_at(spark, folder).sales, first_year, year))
     log.info("Absolute error: forecast %.2f, repeating last year %.2f", *forecast.forecast_errors(months))
     return months
 
 
-def seasonal_factor_fit(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_factor_fit(
+    spark: SparkSession, folder: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Quarterly demand in each channel, apart from the growth of the buyer base."""
-    return demand.seasonal_factors(views_at(spark, folder).sales, FIRST_YEAR, LAST_YEAR)
+    return demand.seasonal_factors(views_at(spark, folder).sales, first_year, last_year)
 
 
 def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,25 +42,25 @@ def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.price_elasticity(views.sales, views.source.read("product"))
 
 
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """One of four learned segments for every consumer. Logs each segment's size and mean features."""
+def customer_segments(spark: SparkSession, folder: str, count: int = 4) -> DataFrame:
+    """A learned segment for every consumer. Logs each segment's size and mean features."""
     views = views_at(spark, folder)
-    segmented = segments.segment_customers(views.sales, views.raw("dim_customer"))
+    segmented = segments.segment_customers(views.sales, views.raw("dim_customer"), count)
     for profile in sorted(segments.segment_profiles(segmented).collect()):
         log.info("Segment profile: %s", profile.asDict())
     return segmented.select("ClienteKey", "revenue", "segment")
 
 
-def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, folder: str, year: int = LAST_YEAR) -> DataFrame:
     """Each earlier consumer's probability of buying again. Logs how well that predicted what happened."""
-    predictions = retention.predict_repeat_purchase(views_at(spark, folder).sales, LAST_YEAR)
-    log.info("Repeat purchases in %d: %s", LAST_YEAR, retention.prediction_quality(predictions).asDict())
+    predictions = retention.predict_repeat_purchase(views_at(spark, folder).sales, year)
+    log.info("Repeat purchases in %d: %s", year, retention.prediction_quality(predictions).asDict())
     return predictions
 
 
-def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten products for each consumer that they have not bought yet."""
-    return recommend.recommend(views_at(spark, folder).sales.where(f"Ano < {LAST_YEAR}"))
+def product_recommendations(spark: SparkSession, folder: str, year: int = LAST_YEAR, count: int = 10) -> DataFrame:
+    """Products for each consumer that they had not bought before the year began."""
+    return recommend.recommend(views_at(spark, folder).sales.where(f"Ano < {year}"), count)
 
 
 def product_category_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,15 +71,17 @@ def product_category_model(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions
 
 
-def unusual_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+def unusual_sales_lines(spark: SparkSession, folder: str, threshold: float = 5.0) -> DataFrame:
     """Order lines whose amount, margin, price or quantity is far from normal."""
     views = views_at(spark, folder)
-    return anomalies.unusual_lines(views.raw_lines, views.products)
+    return anomalies.unusual_lines(views.raw_lines, views.products, threshold)
 
 
-def revenue_insights(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_insights(
+    spark: SparkSession, folder: str, first_year: int = FIRST_YEAR + 1, last_year: int = LAST_YEAR
+) -> DataFrame:
     """For each year, the ten findings that best explain its change in revenue."""
     views = views_at(spark, folder)
     return insights.revenue_insights(
-        views.sales, views.products, views.customers, views.resellers, views.territories, FIRST_YEAR + 1, LAST_YEAR
+        views.sales, views.products, views.customers, views.resellers, views.territories, first_year, last_year
     )

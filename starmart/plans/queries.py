@@ -33,12 +33,12 @@ log = logging.getLogger(__name__)
 _REVENUE_TOTALS = dict.fromkeys([*layers.RAW_FACTS, star.FACT, marts.ABC_MART], ("revenue",))
 
 
-def _built_up_to(spark: SparkSession, source_dir: str, layer: str) -> dict[str, DataFrame]:
-    """The stored tables of `layer`, after running every stage up to it."""
+def _built_up_to(spark: SparkSession, source_dir: str, layer: str) -> Warehouse:
+    """A temporary warehouse, after running every stage up to `layer`."""
     warehouse = Warehouse.temporary(spark)
     for stage in STAGES[: STAGES.index(layer) + 1]:
         refresh(warehouse, ParquetSource(spark, source_dir), stage)
-    return warehouse.tables(layer)
+    return warehouse
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,18 +55,20 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the eight raw tables, and list them with their sizes and revenue."""
-    stored = inventory(_built_up_to(spark, source_dir, "raw"), _REVENUE_TOTALS)
+    stored = inventory(_built_up_to(spark, source_dir, "raw").tables("raw"), _REVENUE_TOTALS)
     return stored.selectExpr("table_name", "'ok' AS status", "row_count", "column_count", "revenue")
 
 
 def trusted_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the seven trusted tables, and list them with their sizes and the fact's totals."""
-    return inventory(_built_up_to(spark, source_dir, "trusted"), {star.FACT: ("revenue", "profit", "net_revenue")})
+    stored = _built_up_to(spark, source_dir, "trusted").tables("trusted")
+    return inventory(stored, {star.FACT: ("revenue", "profit", "net_revenue")})
 
 
 def refined_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the star and both marts, and list the nine tables with their sizes and the fact's totals."""
-    return inventory(_built_up_to(spark, source_dir, "refined"), {star.FACT: ("revenue", "profit")})
+    database = _built_up_to(spark, source_dir, "refined").refined
+    return inventory({table: database.read(table) for table in database.tables()}, {star.FACT: ("revenue", "profit")})
 
 
 def _landed(spark: SparkSession, source_dir: str, channel: Channel) -> DataFrame:

@@ -82,14 +82,22 @@ class Warehouse:
 
     def history(self) -> DataFrame:
         """A row for each stage of each refresh so far. Attempts are numbered from 1."""
-        stages = "array<struct<stage string, status string, seconds double, error string>>"
+        return self._recorded_stages().drop("tables")
+
+    def table_history(self) -> DataFrame:
+        """A row for each table that a refresh wrote or failed to extract, to follow sizes and times from run to run."""
+        return self._recorded_stages().selectExpr("attempt", "stage", "inline(tables)")
+
+    def _recorded_stages(self) -> DataFrame:
+        tables = "array<struct<table string, rows bigint, columns int, seconds double, error string>>"
+        stages = f"array<struct<stage string, status string, seconds double, error string, tables {tables}>>"
         runs = self.spark.read.schema(f"attempt int, ended_at timestamp, outcome string, stages {stages}")
-        recorded = [self.runs.path] if self.runs.names() else []
+        recorded = [self.runs.path] if self.runs.last("*.json") else []
         return runs.json(recorded).selectExpr("attempt", "ended_at", "outcome", "inline(stages)")
 
     def record(self, outcomes: list[StageOutcome]) -> None:
         """Add a refresh to the history."""
-        attempt = max((int(name.partition(".")[0]) for name in self.runs.names()), default=0) + 1
+        attempt = int((self.runs.last("*.json") or "0").removesuffix(".json")) + 1
         run = {
             "attempt": attempt,
             "ended_at": datetime.now(timezone.utc).isoformat(),

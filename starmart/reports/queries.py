@@ -1,4 +1,4 @@
-"""The reports, each with the warehouse's standard periods.
+"""The reports. Periods default to the reporting years.
 
 A `folder` is a refreshed warehouse or a folder of source tables. A `source_dir` must be the latter,
 because the query reads something that a refresh does not keep.
@@ -72,9 +72,11 @@ def buyer_abc_curve(spark: SparkSession, folder: str) -> DataFrame:
     return abc.buyer_curve(views_at(spark, folder).sales)
 
 
-def abc_migration(spark: SparkSession, folder: str) -> DataFrame:
+def abc_migration(
+    spark: SparkSession, folder: str, first_year: int = FIRST_YEAR + 1, last_year: int = LAST_YEAR
+) -> DataFrame:
     """How products move between ABC classes from one reporting year to the next."""
-    return abc.migration(views_at(spark, folder).sales, FIRST_YEAR + 1, LAST_YEAR)
+    return abc.migration(views_at(spark, folder).sales, first_year, last_year)
 
 
 def mom_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,14 +107,18 @@ def seasonal_index(spark: SparkSession, folder: str) -> DataFrame:
     return trends.seasonal_index(views.sales, views.products)
 
 
-def growth_bridge(spark: SparkSession, folder: str) -> DataFrame:
+def growth_bridge(
+    spark: SparkSession, folder: str, first_year: int = FIRST_YEAR + 1, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Each year's change in revenue as price, volume, new and lost products."""
-    return trends.growth_bridge(views_at(spark, folder).sales, FIRST_YEAR + 1, LAST_YEAR)
+    return trends.growth_bridge(views_at(spark, folder).sales, first_year, last_year)
 
 
-def revenue_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_drop_alerts(
+    spark: SparkSession, folder: str, first_year: int = FIRST_YEAR + 1, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Runs of months in which a territory fell well below the year before."""
-    return trends.revenue_drops(views_at(spark, folder).sales, FIRST_YEAR + 1, LAST_YEAR)
+    return trends.revenue_drops(views_at(spark, folder).sales, first_year, last_year)
 
 
 def target_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,22 +134,22 @@ def rep_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
     return targets.rep_attainment(lines, source.read("sales_target"))
 
 
-def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products with the most revenue."""
+def top_products(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+    """The products with the most revenue."""
     views = views_at(spark, folder)
-    return products.top_products(views.sales, views.products)
+    return products.top_products(views.sales, views.products, count)
 
 
-def top_products_by_territory(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products with the most revenue in each territory and year."""
+def top_products_by_territory(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+    """The products with the most revenue in each territory and year."""
     views = views_at(spark, folder)
-    return products.top_products_by_territory(views.sales, views.products)
+    return products.top_products_by_territory(views.sales, views.products, count)
 
 
-def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Current products that never sold, or not since the last reporting year began."""
+def unsold_products(spark: SparkSession, folder: str, since: date = date(LAST_YEAR, 1, 1)) -> DataFrame:
+    """Current products that never sold, or not since a given day."""
     views = views_at(spark, folder)
-    return products.unsold_products(views.sales, views.products, since=date(LAST_YEAR, 1, 1))
+    return products.unsold_products(views.sales, views.products, since)
 
 
 def product_channel_margin(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,9 +180,9 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return buyers.cohorts(views_at(spark, folder).sales)
 
 
-def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    """Recency, frequency and spend scores of every consumer at the end of the last reporting year."""
-    return buyers.rfm_scores(views_at(spark, folder).sales, as_of=date(LAST_YEAR + 1, 1, 1))
+def customer_rfm(spark: SparkSession, folder: str, as_of: date = date(LAST_YEAR + 1, 1, 1)) -> DataFrame:
+    """Recency, frequency and spend scores of every consumer as of a given day."""
+    return buyers.rfm_scores(views_at(spark, folder).sales, as_of)
 
 
 def promotion_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,11 +209,11 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     return published(dashboard.sales_cube(views.sales, views.products, views.territories), "sales_cube")
 
 
-def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def basket_pairs(spark: SparkSession, folder: str, min_orders: int = 3) -> DataFrame:
     """Products bought together in each channel, with confidence and lift."""
-    return baskets.basket_pairs(views_at(spark, folder).sales)
+    return baskets.basket_pairs(views_at(spark, folder).sales, min_orders)
 
 
-def product_groups(spark: SparkSession, folder: str) -> DataFrame:
+def product_groups(spark: SparkSession, folder: str, min_orders: int = 3, min_share_pct: int = 10) -> DataFrame:
     """Families of products that are linked by being bought together."""
-    return baskets.product_groups(views_at(spark, folder).sales)
+    return baskets.product_groups(views_at(spark, folder).sales, min_orders, min_share_pct)

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # The fact has a partition for each year. With a writer for each, its rows need no sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Spark sorts the lines to build sketches once a task meets 128 groups, which is only ten years of months.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A refresh or a stream's batch generates more classes than the 100 that Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -98,7 +98,7 @@ class SparkDatabase:
         if rows.sparkSession is not self.spark:
             # A stream writes from a session of its own, and this one would go on listing the old files.
             self.spark.catalog.refreshTable(self.full_name(table))
-        log.info("Published %s: %d rows, %d columns", self.full_name(table), report.rows, report.columns)
+        log.info("Published %s: %s", self.full_name(table), report)
         return report
 
     def read(self, table: str) -> DataFrame:

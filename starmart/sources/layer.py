@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -21,18 +22,22 @@ MIN_ROWS_PER_FILE = 50_000
 
 @dataclass(frozen=True)
 class TableReport:
-    """What became of one table: its size and any requested `figures` if it was written, else the error."""
+    """What became of one table: its size, any requested `figures` and the time of its write, or the error."""
 
     table: str
     rows: int | None = None
     columns: int | None = None
     figures: Mapping[str, object] = field(default_factory=dict)
+    seconds: float | None = None
     error: str | None = None
 
     @property
     def status(self) -> str:
         return "failed" if self.error else "ok"
 
+    def __str__(self) -> str:
+        return self.error or f"{self.rows} rows, {self.columns} columns in {self.seconds:.2f} s"
+
 
 class MissingTable(LookupError):
     """A table was never stored, or its last write did not complete."""
@@ -42,11 +47,11 @@ def measured_write(
     rows: DataFrame, table: str, write: Callable[[DataFrame], None], figures: Mapping[str, str] | None = None
 ) -> TableReport:
     """Call `write` on `rows`, and take the row count and the named SQL aggregates on the way, without a second scan."""
-    observation = Observation()
+    observation, started = Observation(), time.monotonic()
     aggregates = (F.expr(f"{aggregate} AS `{name}`") for name, aggregate in (figures or {}).items())
     write(rows.observe(observation, F.expr("count(*) AS _rows"), *aggregates))
     observed = dict(observation.get)
-    return TableReport(table, observed.pop("_rows"), len(rows.columns), observed)
+    return TableReport(table, observed.pop("_rows"), len(rows.columns), observed, time.monotonic() - started)
 
 
 def rows_per_core(rows: DataFrame) -> int | None:
@@ -99,5 +104,5 @@ class ParquetLayer:
             measured.write.options(**options).parquet(self.path(table), mode="overwrite")
 
         report = measured_write(rows, table, save, figures)
-        log.info("Stored %s: %d rows, %d columns", self.path(table), report.rows, report.columns)
+        log.info("Stored %s: %s", self.path(table), report)
         return report

@@ -6,11 +6,12 @@ import uuid
 
 import pytest
 
-from starmart.cli import main, named_queries
+from starmart.cli import main
 from starmart.definitions import definitions
 from starmart.incremental.seasonality import QuarterlyMart
 from starmart.operators import clean, marts
 from starmart.plans.layers import REFINED_TABLES
+from starmart.registry import named_queries
 from starmart.sources.versioned import VersionedTable
 from starmart.views import SourceViews
 from tests.builders import odd_tables, write_sources
@@ -59,6 +60,17 @@ def test_queries_are_listed_and_run(spark, odd_dir, tmp_path, capsys):
     assert not written.where(f"BusinessType = '{clean.RESELLER_DEFAULTS['BusinessType']}'").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("query", "setting", "rows"),
+    [("top_products", "count=3", 3), ("growth_bridge", "first_year=2014", 2), ("customer_rfm", "as_of=1000-01-01", 0)],
+)
+def test_a_parameter_reaches_its_query(spark, odd_dir, tmp_path, query, setting, rows):
+    output = str(tmp_path / "out")
+    assert main(["query", query, "--source", odd_dir, "--set", "colour=red"]) == 1
+    assert main(["query", query, "--source", odd_dir, "--set", setting, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == rows
+
+
 def test_a_query_refuses_a_source_that_lacks_a_column(spark, tmp_path, caplog):
     spark.sql("SELECT 1L AS PromotionKey").write.parquet(str(tmp_path / "src_promotion.parquet"))
     assert main(["query", "clean_promotion", "--source", str(tmp_path)]) == 1
@@ -71,9 +83,10 @@ def test_appended_deliveries_make_the_unified_fact(spark, odd_dir, load_in_two_d
     assert sorted(row.VendaKey for row in fact.collect()) == list(range(1, fact.count() + 1))
 
 
-def test_merged_deliveries_make_the_current_lines(spark, odd_dir, load_in_two_deliveries):
-    lines = VersionedTable(spark, load_in_two_deliveries("merge")).read()
-    assert_matches_sql(lines, definitions()["fact_upsert"], odd_dir)
+def test_merged_deliveries_make_the_current_lines(spark, odd_dir, tmp_path, load_in_two_deliveries):
+    output = str(tmp_path / "out")
+    assert main(["read", "--table", load_in_two_deliveries("merge"), "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), definitions()["fact_upsert"], odd_dir)
 
 
 def test_deliveries_add_up_to_the_quarterly_mart(spark, odd_dir, load_in_two_deliveries):

@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starmart.cli import named_queries
 from starmart.definitions import definitions
+from starmart.registry import named_queries
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()

@@ -8,11 +8,11 @@ from pathlib import Path
 
 import pytest
 
-from starmart.cli import named_queries
 from starmart.definitions import definitions
 from starmart.operators import marts, star
 from starmart.plans import layers
 from starmart.plans.refresh import RefreshFailed, Warehouse, refresh
+from starmart.registry import named_queries
 from starmart.sources.catalog import export_types
 from starmart.sources.layer import ParquetLayer
 from starmart.sources.parquet import ParquetSource
@@ -76,6 +76,10 @@ def test_a_second_refresh_changes_nothing_and_logs_its_work(spark, odd_dir, buil
         ("refined", "ok", 9),
     ]
     assert built.history().where("NOT (seconds > 0 AND ended_at IS NOT NULL)").isEmpty()
+    sizes = built.table_history().where("seconds > 0").groupBy("stage", "table", "rows", "columns").count().collect()
+    assert sorted(row[:4] for row in sizes) == sorted(
+        (each.stage, report.table, report.rows, report.columns) for each in outcomes for report in each.tables
+    )
     for message in ("into 8 tables; failed: none", "missing measures with 0", "dim_product: nulls left", "Unified"):
         assert message in caplog.text
 
