@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import Dimension, lookup, lookup_all
-from starmart.sources.scratch import checkpointed
+from starmart.sources.scratch import checkpointed, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,14 +16,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first of its neighbourhood in a fresh pseudo-random order. The graph shrinks by a constant factor
     whatever its shape, so even a long chain takes a logarithmic number of passes.
     """
-    edges = checkpointed(edges.select("a", "b"))
+    edges = written(edges.select("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
         merge = checkpointed(_first_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         ends = [Dimension(merge.toDF(end, f"merged_{end}"), [end]) for end in "ab"]
         left = lookup_all(edges, ends).where("merged_a != merged_b")
-        edges = checkpointed(
+        edges = written(
             left.selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b").distinct()
         )
 

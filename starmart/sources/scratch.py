@@ -48,3 +48,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def checkpointed_all(*tables: DataFrame) -> list[DataFrame]:
     """`checkpointed` for several independent tables at once."""
     return side_by_side(tables[0].sparkSession, checkpointed, tables)
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table, whose true size Spark knows. Use this inside loops.
+
+    A checkpoint keeps the size estimate of the plan behind it, and a join multiplies estimates. After
+    a dozen passes they have millions of digits, and planning the next pass takes minutes.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

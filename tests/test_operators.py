@@ -154,11 +154,13 @@ def test_huge_baskets_count_without_being_paired_up(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    chain = spark.range(150).selectExpr("id AS a", "id + 1 AS b")
+    """The chain takes some twenty passes, which only end if planning a pass does not get slower with each."""
+    chain = spark.range(2000, 302_000).selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(1001, 1400).selectExpr("id AS a", "1000L AS b")
     edges = chain.union(star).union(spark.sql("VALUES (-1, -1), (-2, -3), (-3, -2)"))
     groups = connected_components(edges).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert_same_rows(groups.drop("component").collect(), [(0, 150, 151), (1000, 1399, 400), (-1, -1, 1), (-3, -2, 2)])
+    expected = [(2000, 302_000, 300_001), (1000, 1399, 400), (-1, -1, 1), (-3, -2, 2)]
+    assert_same_rows(groups.drop("component").collect(), expected)
 
 
 def test_only_the_rows_of_a_line_that_arrived_twice_are_marked(views_of):
