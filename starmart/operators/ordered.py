@@ -16,6 +16,8 @@ from starmart.operators.joins import Dimension, salted_lookups
 from starmart.operators.tables import stack
 from starmart.sources.scratch import checkpointed, checkpointed_all
 
+# Small enough that every task gets many blocks and so an even load; large enough that a billion rows have 30,000.
+BLOCK_ROWS = 32_768
 # The offsets of this many files or partitions take some 200 MB. With more, they are joined by shuffle.
 MAX_BROADCAST_BLOCKS = 1_000_000
 
@@ -27,12 +29,13 @@ def running_totals(
 
     Each column of `also_total` gets its group's total too, as `group_<column>`.
 
-    `order` must tell all rows of a group apart, and the `by` columns must not be null. The rows are
-    range-partitioned on the whole order, so neither a huge group nor a long tie in its leading
-    column lands in one task. The ranges come from sampling; the checkpoint fixes them for both of
-    their readers.
+    `order` must tell all rows of a group apart, and the `by` columns must not be null. All groups are
+    sorted together on the whole order, so neither a huge group nor a long tie in its leading column
+    lands in one task. Spark picks a sort's ranges by sampling; the checkpoint fixes them, and with them
+    the blocks, for both of their readers.
     """
-    blocked = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()))
+    placed = checkpointed(rows.orderBy(*by, *order).withColumn("_place", F.monotonically_increasing_id()))
+    blocked = placed.selectExpr("*", f"_place div {BLOCK_ROWS} AS _block")
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     earlier = f"({group} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     sums = ["count(*) AS _rows", f"sum({amount}) AS _amount", *(f"sum({name}) AS {name}" for name in also_total)]
@@ -46,7 +49,7 @@ def running_totals(
         f"CAST(sum(_amount) OVER ({group}) AS {kind}) AS group_total",
         *(f"sum({name}) OVER ({group}) AS group_{name}" for name in also_total),
     )
-    inside = Window.partitionBy(*by, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*by, "_block").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     return (
         blocked.withColumns({"_row": F.row_number().over(inside), "_sum": F.sum(amount).over(inside)})
         .join(offsets, [*by, "_block"], "left")

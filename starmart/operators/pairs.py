@@ -38,7 +38,7 @@ class Baskets:
             marked = lookup(lines, oversized, *basket)
             contents = checkpointed(marked.where("count IS NOT NULL").select(*basket, "item").distinct())
             sizes = checkpointed(contents.groupBy(*basket).agg(F.expr("count(*) AS size")))
-            self._big = lookup(contents, sizes, *basket)
+            self._big = checkpointed(lookup(contents, sizes, *basket))
             lines = marked.where("count IS NULL")
         self._small = checkpointed(
             lines.groupBy(*basket).agg(F.expr("sort_array(collect_set(item)) AS items")).drop("basket")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import iso_day
 from starmart.sources.folder import Folder
-from starmart.sources.layer import MissingTable, ParquetLayer, TableReport, measured_write
+from starmart.sources.layer import MARK_SUCCESS, MissingTable, ParquetLayer, TableReport, measured_write
 from starmart.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ class SparkDatabase:
         mode = save_mode(if_exists)
         if if_exists != "replace" and self._register(table) and if_exists == "fail":
             raise TableExists(f"{self.full_name(table)} already exists")
-        options = {"path": self._files.path(table), "partitionOverwriteMode": "static"}
+        options = {"path": self._files.path(table), "partitionOverwriteMode": "static", **MARK_SUCCESS}
 
         def save(exported: DataFrame) -> None:
             exported.write.saveAsTable(self.full_name(table), "parquet", mode, list(partition_by) or None, **options)

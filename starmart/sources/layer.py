@@ -16,6 +16,8 @@ from starmart.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
+# Some clusters switch off the marker that tells a complete table from a partial one.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # With fewer rows than this, a file costs more to open and schedule than it gains in parallelism.
 MIN_ROWS_PER_FILE = 50_000
 
@@ -101,7 +103,7 @@ class ParquetLayer:
         options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
 
         def save(measured: DataFrame) -> None:
-            measured.write.options(**options).parquet(self.path(table), mode="overwrite")
+            measured.write.options(**MARK_SUCCESS, **options).parquet(self.path(table), mode="overwrite")
 
         report = measured_write(rows, table, save, figures)
         log.info("Stored %s: %s", self.path(table), report)

@@ -46,7 +46,9 @@ def test_only_a_table_with_few_partitions_is_spread(spark):
     assert on_all_cores(wide.coalesce(1)).rdd.getNumPartitions() == cores
 
 
-def test_running_totals_equal_one_pass_over_the_sorted_rows(spark, as_if_large):
+@pytest.mark.parametrize("block_rows", [ordered.BLOCK_ROWS, 7])
+def test_running_totals_equal_one_pass_over_the_sorted_rows(spark, as_if_large, monkeypatch, block_rows):
+    monkeypatch.setattr(ordered, "BLOCK_ROWS", block_rows)
     rows = spark.range(3000).selectExpr("id", "int(id % 10 > 0) AS g", "if(id % 3 = 0, 5, hash(id) % 50) AS amount")
     result = ordered.running_totals(rows, "amount", [F.desc("amount"), "id"], ["g"], ["id"])
 

@@ -18,7 +18,7 @@ from starmart.sources import scratch
 from starmart.sources.catalog import SparkDatabase, TableExists, export_types
 from starmart.sources.folder import Folder
 from starmart.sources.jdbc import JdbcDatabase
-from starmart.sources.layer import MissingTable, ParquetLayer, rows_per_core
+from starmart.sources.layer import MARK_SUCCESS, MissingTable, ParquetLayer, rows_per_core
 from starmart.sources.parquet import ParquetSource
 from starmart.sources.schemas import MissingColumns, conform
 
@@ -115,6 +115,14 @@ def test_replacing_drops_old_partitions_whatever_the_session_prefers(spark, conf
     assert database.read("years").collect() == [(0, 2013)]
 
 
+def test_tables_are_marked_complete_whatever_the_session_prefers(spark, configure, tmp_path):
+    layer, database = ParquetLayer(spark, str(tmp_path)), SparkDatabase.temporary(spark)
+    configure(dict.fromkeys(MARK_SUCCESS, "false"))
+    layer.write(spark.range(3), "numbers")
+    database.publish(spark.range(3), "numbers")
+    assert layer.tables() == database.tables() == ["numbers"]
+
+
 def test_a_marker_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "log"))
     folder.create_text("1.json", f"não {datetime(2013, 1, 15)}")
