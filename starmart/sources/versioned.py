@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import broadcast_if_small
 from starmart.sources.folder import Folder
 from starmart.sources.layer import MissingTable, measured_write
-from starmart.sources.schemas import ddl
+from starmart.sources.schemas import Columns, ddl
 from starmart.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -164,3 +164,8 @@ class VersionedTable:
         same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
         same_keys = " AND ".join([same_hash, *(f"{own} <=> {their}" for own, their in theirs.items())])
         return rows.join(broadcast_if_small(other.withColumnsRenamed(theirs)), F.expr(same_keys), how)
+
+
+def plus_stored(figures: Columns) -> dict[str, Column]:
+    """For rows from `VersionedTable.match`: each figure, in its given type, added to the stored one if there is any."""
+    return {name: F.expr(f"CAST({name} + coalesce(stored.{name}, 0) AS {kind})") for name, kind in figures.items()}

@@ -10,7 +10,7 @@ from starmart.incremental.facts import beats_stored, current_lines_table
 from starmart.operators.clean import clean_lines
 from starmart.operators.versions import LINE_KEYS, VERSION, current_versions
 from starmart.sources.scratch import checkpointed
-from starmart.sources.versioned import VersionedTable
+from starmart.sources.versioned import VersionedTable, plus_stored
 from starmart.streaming.feed import RunningJob, once_into, start
 
 ORDER_KEYS = ("Canal", "SalesOrderNumber")
@@ -75,6 +75,6 @@ def _added_to(orders: VersionedTable, changes: DataFrame) -> DataFrame:
     """The changed orders with their new totals."""
     if orders.latest() is None:
         return changes
-    totals = {name: F.expr(f"CAST({name} + coalesce(stored.{name}, 0) AS {kind})") for name, kind in FIGURES.items()}
+    totals = plus_stored(FIGURES)
     totals["last_loaded_at"] = F.expr("greatest(last_loaded_at, stored.last_loaded_at)")
     return orders.match(checkpointed(changes), list(totals)).withColumns(totals)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import AbcLimits
-from starmart.functions.money import as_total, total
+from starmart.functions.money import MONEY_TOTAL, as_total, total
 from starmart.operators import marts
 from starmart.operators.clean import clean_lines
 from starmart.operators.joins import broadcast_if_small
@@ -16,10 +16,11 @@ from starmart.operators.ordered import running_totals
 from starmart.reports.targets import usable_targets
 from starmart.sources.catalog import Database
 from starmart.sources.scratch import checkpointed
-from starmart.sources.versioned import VersionedTable
+from starmart.sources.versioned import VersionedTable, plus_stored
 from starmart.streaming.feed import RunningJob, once_into, start
 
 _DAY_KEYS = ("order_day", "Canal", "GrupoTerritorio")
+_DAY_FIGURES = {"line_count": "bigint", "late_lines": "bigint", "revenue": MONEY_TOTAL, "profit": MONEY_TOTAL}
 _MONTH_KEYS = ("Canal", "Ano", "Mes")
 
 
@@ -28,25 +29,30 @@ def keep_daily_revenue(
 ) -> RunningJob:
     """Keep lines, late lines, revenue and profit for each order day, channel and territory group.
 
-    Spark's state holds the totals, and each batch stores only those that it changed.
+    Each batch adds its own totals to the stored ones. A streaming aggregate would hold these few rows
+    a second time, in as many state stores as the cluster has shuffle partitions.
     """
     table = VersionedTable(feed.sparkSession, f"{folder}/daily", keys=_DAY_KEYS, partition_by="year(order_day)")
     groups = territories.selectExpr("TerritorioKey AS SalesTerritoryKey", "GrupoTerritorio")
-    totals = (
-        clean_lines(feed)
-        .where("OrderDate IS NOT NULL")
-        .withColumnRenamed("OrderDate", "order_day")
-        .join(groups, "SalesTerritoryKey", "left")
-        .groupBy(*_DAY_KEYS)
-        .agg(
+
+    def update(batch: DataFrame, load: str) -> None:
+        arrived = batch.groupBy(*_DAY_KEYS).agg(
             F.expr("count(*) AS line_count"),
             F.expr(f"count_if(datediff(date(LoadedAt), order_day) > {late_after_days}) AS late_lines"),
             total("SalesAmount").alias("revenue"),
             total("Lucro").alias("profit"),
         )
+        matched = table.match(checkpointed(arrived), list(_DAY_FIGURES))
+        table.upsert(matched.withColumns(plus_stored(_DAY_FIGURES)), load)
+
+    lines = (
+        clean_lines(feed)
+        .where("OrderDate IS NOT NULL")
+        .withColumnRenamed("OrderDate", "order_day")
+        .join(groups, "SalesTerritoryKey", "left")
+        .select(*_DAY_KEYS, "LoadedAt", "SalesAmount", "Lucro")
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(once_into(table, table.upsert))
-    return RunningJob(start(writer, folder, every), table.read)
+    return RunningJob(start(lines.writeStream.foreachBatch(once_into(table, update)), folder, every), table.read)
 
 
 def keep_abc_curve(

@@ -68,6 +68,7 @@ def stop_at(owner, method: str, call: int, completed: bool):
     [
         ("stream_distinct_lines", VersionedTable, "record", 1, False),
         ("stream_distinct_lines", VersionedTable, "record", 1, True),
+        ("stream_daily_revenue", VersionedTable, "record", 1, False),
         ("stream_daily_revenue", VersionedTable, "record", 1, True),
         ("stream_order_totals", VersionedTable, "record", 2, False),
         ("stream_target_progress", VersionedTable, "record", 2, False),
