@@ -18,6 +18,7 @@ from starmart.sources.scratch import written
 Batches = Iterator[pa.RecordBatch]
 
 PACKAGE = Path(__file__).resolve().parents[1]
+WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 # A membership filter has at most this many 64-bit words, whatever it holds, so it can always be broadcast.
 FILTER_WORDS = 1 << 20
@@ -41,6 +42,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once even if a lambda inside the body uses it for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package, which need not be installed on the executors."""
     ship_package(rows.sparkSession)

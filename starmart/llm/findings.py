@@ -10,9 +10,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.corpus import Batches, map_batches, ship_package, texts
+
+# Takes texts, and returns the list of findings of each.
+Scan = Callable[[pa.Array], pa.Array]
+
 FINDINGS = "array<struct<kind string, start int, end int, score double, certain boolean>>"
 _FINDING = [("kind", "string"), ("start", "int32"), ("end", "int32"), ("score", "float64"), ("certain", "bool")]
 
@@ -82,6 +87,27 @@ def findings_array(by_row: dict[int, list[Finding]], rows: int) -> pa.Array:
     return pa.array([by_row.get(row, []) for row in range(rows)], pa.list_(pa.struct(_FINDING)))
 
 
+def find_all(docs: DataFrame, scan: Scan) -> DataFrame:
+    """For each row: `doc_id` and its `findings`."""
+
+    def find(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["doc_id"], "findings": scan(batch["text"])})
+
+    return map_batches(texts(docs), find, f"doc_id long, findings {FINDINGS}")
+
+
+def redact_all(docs: DataFrame, scan: Scan) -> DataFrame:
+    """The same rows and columns, with the findings in `text` `redacted`."""
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("string")
+    def redact(strings: pa.Array) -> pa.Array:
+        return redacted(strings, scan(strings))
+
+    return docs.withColumn("text", redact(F.col("text").cast("string")))
+
+
 def listed(findings: Column, kinds: Sequence[str], by_kind: bool) -> Column:
     """The spans as `kind:start:end`, joined by commas: by start and then in the order of `kinds`, or the reverse."""
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import slices
 from starmart.llm.corpus import Batches, map_batches, texts
 from starmart.llm.token_counts import SLICE_BYTES, TextEncoder
-from starmart.llm.vocabulary import broadcast_tokenizer
+from starmart.llm.vocabulary import read_tokenizer
 
 POOL_TOKENS = 4 << 20
 POOL_DOCUMENTS = 100_000
@@ -115,7 +115,7 @@ def pack(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
+    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def documents(batches: Batches) -> Iterator[Document]:
         encoder = None

@@ -7,14 +7,13 @@ ordinary numbers can take too, such as national phone numbers, are reported only
 from __future__ import annotations
 
 import re
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starmart.llm.corpus import ship_package, texts
-from starmart.llm.findings import FINDINGS, Pattern, Proposal, findings_array, proposals, redacted, reported
+from starmart.llm.findings import Pattern, Proposal, find_all, findings_array, proposals, redact_all, reported
 
 THRESHOLD = 0.5
 CONTEXT_CHARS = 48
@@ -72,7 +71,7 @@ PATTERNS = (
     Pattern(
         "card",
         r"\b[2-6][0-9]{3}(?:([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|([ -]?)[0-9]{6}\2[0-9]{5})\b",
-        hint=r"[0-9]([ -]?[0-9]){15}",
+        hint=r"[0-9]([ -]?[0-9]){14}",
         accepts=_is_card,
     ),
     Pattern(
@@ -131,21 +130,9 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     A null or empty text has no findings, and a very long one is scanned whole in linear time. Null ids and
     repeated rows pass through, other columns are ignored, and an empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
-
-    @F.arrow_udf(FINDINGS)
-    def find(strings: pa.Array) -> pa.Array:
-        return scan(strings, threshold)
-
-    return texts(docs).select("doc_id", find("text").alias("findings"))
+    return find_all(docs, partial(scan, threshold=threshold))
 
 
 def redact_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The same rows and columns, with `[KIND]` in `text` in place of each finding. A null text stays null."""
-    ship_package(docs.sparkSession)
-
-    @F.arrow_udf("string")
-    def redact(strings: pa.Array) -> pa.Array:
-        return redacted(strings, scan(strings, threshold))
-
-    return docs.withColumn("text", redact(F.col("text").cast("string")))
+    return redact_all(docs, partial(scan, threshold=threshold))

@@ -14,9 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import text_or_empty
+from starmart.llm.corpus import WORD, let, text_or_empty
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
@@ -119,11 +118,6 @@ def _judged(docs: DataFrame, carried: Column) -> DataFrame:
     return measured.withColumn("failed_rules", reduce(lambda mask, bit: mask.bitwiseOR(bit), bits))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once even if a lambda inside the body uses it for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _measurements(text: Column) -> Column:
     def without(pattern: str) -> Column:
         return F.length(F.regexp_replace(text, pattern, ""))
@@ -143,7 +137,7 @@ def _measurements(text: Column) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: measure(words, lines)))
+    return let(all_words, lambda words: let(all_lines, lambda lines: measure(words, lines)))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -171,4 +165,4 @@ def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
             lambda entry, n: (key(entry) == key(F.get(ordered, n - 1))) | (key(entry) == key(F.get(ordered, n + 1))),
         )
 
-    return _let(F.sort_array(entries), twins)
+    return let(F.sort_array(entries), twins)

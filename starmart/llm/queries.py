@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import exact_dedup, packing, personal_data, quality_rules
+from starmart.llm import exact_dedup, packing, personal_data, quality_rules, secret_scans, sentence_pieces
 from starmart.llm.corpus import read_documents, stored
 from starmart.llm.findings import Pattern, listed
+from starmart.llm.near_duplicates import near_duplicate_classes
+from starmart.llm.repeated_bytes import remove_repeated_bytes
+from starmart.llm.repeated_words import remove_repeated_words
 from starmart.llm.token_counts import count_tokens
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
 
@@ -29,6 +33,36 @@ def token_counts(spark: SparkSession, folder: str, tokenizer: str = WORD_TOKENIZ
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks", "n_widenings")
 
 
+def piece_encodings(spark: SparkSession, folder: str, model: str = PIECE_MODEL) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = sentence_pieces.encode(read_documents(spark, folder), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "round_trip", "ids")
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that occur earlier in the corpus."""
+    cleaned = remove_repeated_bytes(read_documents(spark, folder))
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in each document."""
+    found = secret_scans.find_secrets(read_documents(spark, folder), secret_scans.starter_classifier())
+    return _span_report(found, secret_scans.PATTERNS, by_kind=False)
+
+
+def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier document has."""
+    cleaned = remove_repeated_words(read_documents(spark, folder))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies: those that chains of 75% similarity in five-word shingles reach."""
+    return near_duplicate_classes(read_documents(spark, folder))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of all those that have its text but for white space."""
     verdicts = exact_dedup.find_exact_copies(spark, f"{folder}/documents.parquet")

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from starmart.llm.arrays import flat_bytes, run_starts, slices
 from starmart.llm.corpus import Batches, map_batches, texts
-from starmart.llm.vocabulary import ID_LISTS, WordCache, broadcast_tokenizer
+from starmart.llm.vocabulary import ID_LISTS, WordCache, read_tokenizer
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
@@ -134,7 +134,7 @@ def count_tokens(
     is shuffled. A null or empty text has no tokens. Null ids and repeated rows pass through, other columns are
     ignored, and an empty table gives an empty result.
     """
-    definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
+    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def count(batches: Batches) -> Batches:
         encoder = None

@@ -9,22 +9,21 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 
 from starmart.llm.arrays import cut_bytes
 
 ID_LISTS = pa.list_(pa.int32())
+# Tokenizers are broadcast, so their size is checked.
 MAX_FILE_BYTES = 64 << 20
 MAX_CACHE_BYTES = 32 << 20
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+def read_tokenizer(path: str) -> bytes:
     """The bytes of a tokenizer file. A relative path is taken from the folder in `TOKENIZER_DIR`, if that is set."""
     file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
     if file.stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{file} is too large for a tokenizer")
-    return spark.sparkContext.broadcast(file.read_bytes())
+    return file.read_bytes()
 
 
 class WordCache:
