@@ -23,6 +23,8 @@ EMBEDDING, KERNEL, FILTERS = 10, 5, 32
 FRAME = 256
 FRAMES_PER_STEP = 256
 EXAMPLES_PER_STEP = 64
+# Few examples are repeated until the weights have had this many steps to settle.
+MIN_STEPS = 500
 
 
 class Snippet(NamedTuple):
@@ -99,6 +101,7 @@ class Network:
         """Adam on shuffled batches, at a rate that falls to zero."""
         sequences = [example.snippet.symbols() for example in examples]
         labels = np.array([example.is_secret for example in examples], np.float32)
+        epochs = max(epochs, MIN_STEPS * EXAMPLES_PER_STEP // len(examples))
         order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
         batches = np.array_split(order, -(-len(order) // EXAMPLES_PER_STEP))
         means, squares = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0)
