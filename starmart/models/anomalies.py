@@ -14,10 +14,14 @@ from starmart.sources.scratch import checkpointed
 
 
 class Signal(NamedTuple):
-    """A logarithm to compare lines by, and the least spread that it is assumed to have."""
+    """A logarithm to compare lines by, and the least spread that it is assumed to have.
+
+    A signal that is not `learned` is 0 on every sound line.
+    """
 
     value: str
     min_spread: float
+    learned: bool = True
 
 
 _EXPECTED_AMOUNT = "double(UnitPrice) * nullif(OrderQuantity, 0) - double(DiscountAmount)"
@@ -26,21 +30,23 @@ _EXPECTED_AMOUNT = "double(UnitPrice) * nullif(OrderQuantity, 0) - double(Discou
 # missing or zero, as with free goods. Most lines of a category may be for one unit, but a few units
 # are no error, so quantity is given room for anything short of tenfold.
 SIGNALS = {
-    "amount": Signal(f"ln(abs(double(SalesAmount))) - ln(abs({_EXPECTED_AMOUNT}))", 0.15),
+    "amount": Signal(f"ln(abs(double(SalesAmount))) - ln(abs({_EXPECTED_AMOUNT}))", 0.15, learned=False),
     "margin": Signal("ln(abs(double(SalesAmount))) - ln(abs(double(TotalProductCost)))", 0.15),
     "price": Signal("ln(UnitPrice) - ln(PrecoLista)", 0.15),
     "quantity": Signal("ln(abs(double(OrderQuantity)))", 0.45),
 }
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
+# In a category's norms, those of its channel weigh as much as this many of its own lines.
+CHANNEL_WEIGHT = 30
 
 
-def unusual_lines(raw_lines: DataFrame, products: DataFrame, threshold: float = 5, min_lines: int = 30) -> DataFrame:
+def unusual_lines(raw_lines: DataFrame, products: DataFrame, threshold: float = 5) -> DataFrame:
     """The lines with a signal `threshold` or more robust standard deviations from normal, with `reasons` and `score`.
 
     Normal is the median of the line's channel and category, and the deviation comes from their
-    interquartile range, so the errors themselves shift neither. Nothing is learned from fewer than
-    `min_lines` lines. Revenue on no units is always flagged.
+    interquartile range, so the errors themselves shift neither. The fewer lines a category has, the more
+    it leans on its channel. The amount is judged by arithmetic alone, and revenue on no units is always flagged.
     """
     catalogue = products.selectExpr("ProdutoKey AS ProductKey", "Categoria", "PrecoLista")
     lines = (
@@ -48,11 +54,10 @@ def unusual_lines(raw_lines: DataFrame, products: DataFrame, threshold: float =
         .selectExpr("*", "concat_ws('/', Canal, Categoria) AS peers")
         .withColumns({name: F.expr(signal.value) for name, signal in SIGNALS.items()})
     )
-    norms = checkpointed(lines.groupBy("peers").agg(*(_quartiles(name, min_lines) for name in SIGNALS)))
-    scores = {name: _deviations(name, signal.min_spread) for name, signal in SIGNALS.items()}
+    scores = {name: _deviations(name, signal) for name, signal in SIGNALS.items()}
     scores["no_units"] = F.expr(f"if(OrderQuantity = 0 AND SalesAmount != 0, double({threshold}), NULL)")
     reasons = ", ".join(f"if({name} >= {threshold}, '{name}', NULL)" for name in scores)
-    scored = lookup(lines, norms, "peers").withColumns(scores)
+    scored = lookup(lines, _norms(lines), "peers").withColumns(scores)
     return scored.selectExpr(
         *LINE_KEYS,
         "ProductKey AS ProdutoKey",
@@ -67,12 +72,24 @@ def unusual_lines(raw_lines: DataFrame, products: DataFrame, threshold: float =
     ).where(f"score >= {threshold}")
 
 
-def _quartiles(signal: str, min_lines: int) -> Column:
+def _norms(lines: DataFrame) -> DataFrame:
+    """For each group of `peers`, the quartiles of each learned signal, shrunk towards those of the channel."""
+    learned = [name for name, signal in SIGNALS.items() if signal.learned]
     # With two decimals a signal has a few thousand possible values, which bounds the exact percentiles' memory.
-    quartiles = f"percentile(rint({signal} * 100) / 100, array(0.25, 0.5, 0.75))"
-    return F.expr(f"if(count({signal}) >= {min_lines}, {quartiles}, NULL) AS usual_{signal}")
+    summary = "struct(count({0}) AS n, percentile(rint({0} * 100) / 100, array(0.25, 0.5, 0.75)) AS quartiles) AS {0}"
+    levels = lines.groupingSets([["Canal", "peers"], ["Canal"]], "Canal", "peers")
+    seen = checkpointed(levels.agg(*(F.expr(summary.format(name)) for name in learned)))
+    shrunk = (
+        f"zip_with(own.{name}.quartiles, channel.{name}.quartiles,"
+        f" (near, far) -> far + (near - far) * own.{name}.n / (own.{name}.n + {CHANNEL_WEIGHT})) AS usual_{name}"
+        for name in learned
+    )
+    channels = seen.where("peers IS NULL").alias("channel")
+    return seen.where("peers IS NOT NULL").alias("own").join(channels, "Canal").selectExpr("own.peers", *shrunk)
 
 
-def _deviations(signal: str, min_spread: float) -> Column:
-    low, median, high = (f"usual_{signal}[{n}]" for n in range(3))
-    return F.expr(f"abs({signal} - {median}) / greatest(({high} - {low}) / {_NORMAL_IQR}, {min_spread})")
+def _deviations(name: str, signal: Signal) -> Column:
+    if not signal.learned:
+        return F.abs(name) / signal.min_spread
+    low, median, high = (f"usual_{name}[{n}]" for n in range(3))
+    return F.expr(f"abs({name} - {median}) / greatest(({high} - {low}) / {_NORMAL_IQR}, {signal.min_spread})")

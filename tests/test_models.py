@@ -285,6 +285,21 @@ def test_planted_keying_errors_are_flagged_and_ordinary_oddities_are_not(views_o
     }
 
 
+@pytest.mark.parametrize("lines", [1, 29, 30])
+def test_a_thousandfold_amount_is_flagged_in_a_group_of_any_size(views_of, lines):
+    sound = [line(f"SO{n}", OrderQuantity=2, UnitPrice=50) for n in range(lines - 1)]
+    views = views_of(internet_sales=[*sound, line("keyed", OrderQuantity=2, UnitPrice=50, SalesAmount=100_000)])
+    assert [row.SalesOrderNumber for row in anomalies.unusual_lines(views.raw_lines, views.products).collect()] == ["keyed"]
+
+
+def test_the_only_line_of_a_category_is_judged_by_its_channel(views_of):
+    sound = [line(f"SO{n}", UnitPrice=100) for n in range(10)]
+    keyed = line("keyed", ProductKey=9, OrderQuantity=100, UnitPrice=1)
+    views = views_of(product=[{"ProductKey": 1}], internet_sales=[*sound, keyed])
+    flagged = anomalies.unusual_lines(views.raw_lines, views.products)
+    assert flagged.select("SalesOrderNumber", "reasons").collect() == [("keyed", "quantity")]
+
+
 def test_few_lines_are_flagged_but_every_tenfold_amount_is(spark, large_dir):
     flagged = {row[:3] for row in queries.unusual_sales_lines(spark, large_dir).collect()}
     tenfold = select(
