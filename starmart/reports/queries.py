@@ -89,10 +89,10 @@ def period_growth(spark: SparkSession, folder: str, base_year: int = 2011, end_y
     return trends.period_growth(views_at(spark, folder).sales, base_year, end_year)
 
 
-def fiscal_quarter_sales(spark: SparkSession, folder: str) -> DataFrame:
+def fiscal_quarter_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales of each channel by fiscal quarter, with the fiscal year to date and growth on the year before."""
-    views = views_at(spark, folder)
-    return trends.fiscal_quarters(views.sales, views.trusted("dim_date"))
+    views = SourceViews.of(spark, source_dir)
+    return trends.fiscal_quarters(views.sales, views.source.read("date"))
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH quarters AS (
     SELECT Canal, FiscalYear, FiscalQuarter, count(*) AS line_count,
         sum(SalesAmount)::DECIMAL(29, 4) AS revenue, sum(Lucro)::DECIMAL(29, 4) AS profit
-    FROM lines JOIN calendar ON DateKey = OrderDateKey
+    FROM lines JOIN src_date ON DateKey = OrderDateKey
     WHERE FiscalYear IS NOT NULL AND FiscalQuarter IS NOT NULL GROUP BY ALL
 )
 SELECT q.*,

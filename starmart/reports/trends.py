@@ -45,8 +45,8 @@ def period_growth(sales: DataFrame, base_year: int, end_year: int) -> DataFrame:
 def fiscal_quarters(sales: DataFrame, days: DataFrame) -> DataFrame:
     """Each channel's lines, revenue and profit by fiscal quarter, with the fiscal year to date and growth.
 
-    `days` is the trusted calendar, which has the fiscal periods that the star leaves out. Lines on other
-    days do not count. Growth is on the same quarter of the fiscal year before.
+    `days` is the source's whole calendar: the warehouse keeps only some calendar years, which would cut fiscal
+    years in two. A line counts if its day has a fiscal period. Growth is on the same quarter of the year before.
     """
     periods = days.selectExpr("DateKey AS TempoKey", "FiscalYear", "FiscalQuarter").dropna()
     quarters = (
