@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.channels import CHANNEL_NAMES, INTERNET, RESELLER
+from starmart.channels import CHANNEL_NAMES, CHANNELS, INTERNET, RESELLER
 from starmart.functions.labels import AbcLimits
 from starmart.operators import clean, extract, marts, star
 from starmart.operators.tables import literal_table
 from starmart.quality.missing import log_nulls, missing_counts, report_filled_measures
-from starmart.reports.abc import log_class_shares
+from starmart.reports.abc import CLASS_FIGURES, log_class_figures
 from starmart.session import all_at_once, side_by_side
 from starmart.sources.catalog import Database
-from starmart.sources.layer import ParquetLayer, TableReport, rows_per_core
-from starmart.sources.schemas import Source
-from starmart.sources.scratch import checkpointed
+from starmart.sources.layer import ParquetLayer, StagedTable, TableReport, rows_per_core
+from starmart.sources.schemas import MEASURES, Source
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,9 @@ RAW_TABLES = tuple(extract.EXTRACTS)
 TRUSTED_TABLES = (star.FACT, *clean.DIMENSION_CLEANERS)
 REFINED_TABLES = (*star.DIMENSIONS, star.CHANNEL_DIMENSION, star.FACT, marts.ABC_MART, marts.SEASONALITY_MART)
 
+# The columns of the fact that cleaning never leaves null.
+_FILLED = ("VendaKey", "Canal", *MEASURES, "Lucro", "Margem_Pct", "Ticket_Medio", "Receita_Liquida")
+
 
 def describe(error: Exception) -> str:
     """An error on one line, for a report."""
@@ -42,12 +46,16 @@ def manifest(spark: SparkSession, reports: list[TableReport]) -> DataFrame:
 def build_raw(
     source: Source, raw: ParquetLayer, extracts: Mapping[str, Callable[[Source], DataFrame]] = extract.EXTRACTS
 ) -> list[TableReport]:
-    """Land every extract. One that fails is reported as failed, and does not hold up the others."""
+    """Land every extract. One that fails is reported as failed, and does not hold up the others.
+
+    Its old table stays, but belongs to an earlier run, so the next stage refuses the layer.
+    """
+    run = uuid.uuid4().hex
 
     def land(table: str) -> TableReport:
         try:
             rows = extracts[table](source)
-            return raw.write(rows, table, rows_per_file=rows_per_core(rows) if table in RAW_FACTS else None)
+            return raw.write(rows, table, run=run, rows_per_file=rows_per_core(rows) if table in RAW_FACTS else None)
         except Exception as error:
             log.error("Could not extract %s: %s", table, describe(error))
             return TableReport(table, error=describe(error))
@@ -64,22 +72,38 @@ def build_raw(
     return reports
 
 
-def store_cleaned(
-    cleaned: DataFrame, table: str, trusted: ParquetLayer, figures: Mapping[str, str] | None = None
-) -> TableReport:
-    """Store a trusted table, and log the nulls that are left in it. They are among the report's figures too."""
-    missing = missing_counts(cleaned)
-    report = trusted.write(cleaned, table, {**missing, **(figures or {})})
-    log_nulls(table, report.rows, {column: report.figures[column] for column in missing})
+def store_cleaned(cleaned: DataFrame, table: str, trusted: ParquetLayer, run: str | None = None) -> TableReport:
+    """Store a trusted dimension, and log the nulls that are left in it. They are the report's figures too."""
+    report = trusted.write(cleaned, table, missing_counts(cleaned), run=run)
+    log_nulls(table, report.rows, report.figures)
     return report
 
 
-def store_unified_fact(internet: DataFrame, reseller: DataFrame, trusted: ParquetLayer) -> TableReport:
-    """Number, clean and store both channels, which must be whole Parquet tables. The lines are not shuffled."""
+def store_unified_fact(
+    internet: DataFrame, reseller: DataFrame, trusted: ParquetLayer, run: str | None = None
+) -> TableReport:
+    """Number, clean and store both channels, which must be whole Parquet tables. The lines are not shuffled.
+
+    The report's figures are each channel's lines, and its nulls as `<channel>.<column>`. Both are logged.
+    """
     fact = clean.unified_fact(clean.number_channels(internet, reseller, whole_files=True))
-    report = store_cleaned(fact, star.FACT, trusted, {name: f"count_if(Canal = '{name}')" for name in CHANNEL_NAMES})
-    log.info("Unified %d lines: %s", report.rows, ", ".join(f"{report.figures[name]} {name}" for name in CHANNEL_NAMES))
-    return report
+    counts = {name: f"count_if(Canal = '{name}')" for name in CHANNEL_NAMES}
+    for channel in CHANNELS:
+        for column in (name for name in fact.columns if name not in _FILLED):
+            own_name = channel.buyer_column if column == "ClienteKey" else column
+            counts[f"{channel.name}.{own_name}"] = f"count_if({column} IS NULL AND Canal = '{channel.name}')"
+    report, without_rep = all_at_once(
+        trusted.spark,
+        partial(trusted.write, fact, star.FACT, counts, run=run),
+        reseller.where("EmployeeKey IS NULL").count,
+    )
+    figures = {**report.figures, f"{RESELLER.name}.EmployeeKey": without_rep}
+    for channel in CHANNELS:
+        prefix = f"{channel.name}."
+        nulls = {name.removeprefix(prefix): count for name, count in figures.items() if name.startswith(prefix)}
+        log_nulls(channel.raw_table, figures[channel.name], nulls)
+    log.info("Unified %d lines: %s", report.rows, ", ".join(f"{figures[name]} {name}" for name in CHANNEL_NAMES))
+    return replace(report, figures=figures)
 
 
 def build_trusted(
@@ -87,15 +111,15 @@ def build_trusted(
     trusted: ParquetLayer,
     cleaners: Mapping[str, Callable[[DataFrame], DataFrame]] = clean.DIMENSION_CLEANERS,
 ) -> list[TableReport]:
-    """Store the unified fact and the cleaned dimensions. Nothing is written unless every raw table is there."""
-    tables = raw.read_all([*RAW_FACTS, *cleaners])
+    """Store the unified fact and the cleaned dimensions. Nothing is written unless one run landed every raw table."""
+    tables, run = raw.read_all([*RAW_FACTS, *cleaners]), uuid.uuid4().hex
 
     def store_dimension(table: str) -> TableReport:
-        return store_cleaned(cleaners[table](tables[table]), table, trusted)
+        return store_cleaned(cleaners[table](tables[table]), table, trusted, run)
 
     *reports, _ = all_at_once(
         raw.spark,
-        partial(store_unified_fact, tables[INTERNET.raw_table], tables[RESELLER.raw_table], trusted),
+        partial(store_unified_fact, tables[INTERNET.raw_table], tables[RESELLER.raw_table], trusted, run),
         *(partial(store_dimension, table) for table in cleaners),
         partial(report_filled_measures, RESELLER.raw_table, tables[RESELLER.raw_table]),
     )
@@ -104,35 +128,49 @@ def build_trusted(
 
 def publish_fact(trusted_fact: DataFrame, database: Database) -> TableReport:
     """Publish the star's fact, partitioned by year, and log its control totals."""
-    totals = {"revenue": "coalesce(sum(Receita), 0)", "profit": "coalesce(sum(Lucro), 0)"}
-    report = database.publish(star.sales_fact(trusted_fact), star.FACT, partition_by=["Ano"], figures=totals)
-    log.info("%s holds %d lines with revenue %s and profit %s", star.FACT, report.rows, *report.figures.values())
-    return report
+    return _commit_fact(_stage_fact(star.sales_fact(trusted_fact), database))
 
 
 def build_refined(trusted: ParquetLayer, database: Database, limits: AbcLimits = AbcLimits()) -> list[TableReport]:
     """Publish the dimensions, then the fact, then the marts, so that no table is ahead of those it points to.
 
-    The marts are worked out while the star is being written, and only their publishing waits for it.
+    All nine are written at once beforehand. If any write fails, none of the published tables changes.
     """
     spark = trusted.spark
     tables = trusted.read_all([star.FACT, *(layout.trusted_table for layout in star.DIMENSIONS.values())])
-    dimensions = {name: layout.build(tables[layout.trusted_table]) for name, layout in star.DIMENSIONS.items()}
-    dimensions[star.CHANNEL_DIMENSION] = star.channel_dimension(spark)
     sales = star.sales_fact(tables[star.FACT])
 
-    def publish_all(group: Mapping[str, DataFrame]) -> list[TableReport]:
-        return side_by_side(spark, lambda table: database.publish(group[table], table), group)
+    def dimension(name: str) -> DataFrame:
+        return star.DIMENSIONS[name].build(tables[star.DIMENSIONS[name].trusted_table])
 
-    star_reports, curve, quarters = all_at_once(
-        spark,
-        lambda: [*publish_all(dimensions), publish_fact(tables[star.FACT], database)],
-        lambda: checkpointed(marts.abc_curve(sales, dimensions["dim_produto"], limits)),
-        lambda: checkpointed(marts.seasonality(sales)),
-    )
-    mart_reports, _ = all_at_once(
+    def stage_curve() -> StagedTable:
+        rows = marts.abc_curve(sales, dimension("dim_produto"), limits)
+        return database.stage(rows, marts.ABC_MART, figures=CLASS_FIGURES)
+
+    def stage_dimension(name: str) -> StagedTable:
+        return database.stage(dimension(name), name)
+
+    curve, fact, quarters, *dimensions = all_at_once(
         spark,
-        partial(publish_all, {marts.ABC_MART: curve, marts.SEASONALITY_MART: quarters}),
-        partial(log_class_shares, curve),
+        stage_curve,
+        partial(_stage_fact, sales, database),
+        lambda: database.stage(marts.seasonality(sales), marts.SEASONALITY_MART),
+        *(partial(stage_dimension, name) for name in star.DIMENSIONS),
+        lambda: database.stage(star.channel_dimension(spark), star.CHANNEL_DIMENSION),
     )
-    return star_reports + mart_reports
+    reports = [*side_by_side(spark, StagedTable.commit, dimensions), _commit_fact(fact)]
+    reports += side_by_side(spark, StagedTable.commit, [curve, quarters])
+    log_class_figures(curve.report.figures)
+    return reports
+
+
+def _stage_fact(sales: DataFrame, database: Database) -> StagedTable:
+    totals = {"revenue": "coalesce(sum(Receita), 0)", "profit": "coalesce(sum(Lucro), 0)"}
+    return database.stage(sales, star.FACT, partition_by=["Ano"], figures=totals)
+
+
+def _commit_fact(fact: StagedTable) -> TableReport:
+    report = fact.commit()
+    totals = report.figures["revenue"], report.figures["profit"]
+    log.info("%s holds %d lines with revenue %s and profit %s", star.FACT, report.rows, *totals)
+    return report

@@ -19,7 +19,7 @@ from starmart.plans.database import dashboard_totals, load_dashboard_sales
 from starmart.plans.refresh import STAGES, Warehouse, refresh
 from starmart.quality.inventory import inventory
 from starmart.quality.missing import report_filled_measures, report_nulls
-from starmart.reports.abc import log_class_shares
+from starmart.reports.abc import CLASS_FIGURES, log_class_figures
 from starmart.session import all_at_once, side_by_side
 from starmart.sources.catalog import SparkDatabase, TableExists, published
 from starmart.sources.jdbc import JdbcDatabase
@@ -192,10 +192,10 @@ def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def abc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the ABC class of every sold product, log each class's share, and read the mart back."""
-    views = SourceViews.of(spark, source_dir)
-    curve = published(marts.abc_curve(views.sales, views.products), marts.ABC_MART)
-    log_class_shares(curve)
-    return curve
+    views, database = SourceViews.of(spark, source_dir), SparkDatabase.temporary(spark)
+    report = database.publish(marts.abc_curve(views.sales, views.products), marts.ABC_MART, figures=CLASS_FIGURES)
+    log_class_figures(report.figures)
+    return database.read(marts.ABC_MART)
 
 
 def seasonality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from functools import partial
@@ -113,18 +113,19 @@ def refresh(
     stage: str | None = None,
     years: tuple[int, int] = extract.REPORTING_YEARS,
     limits: AbcLimits = AbcLimits(),
+    extracts: Mapping[str, Callable[[Source], DataFrame]] | None = None,
 ) -> list[StageOutcome]:
     """Run the raw, trusted and refined stages in order, or only the named one. Only the raw stage needs a `source`.
 
     Every run goes into the warehouse's history. The first stage that fails ends the run with
     `RefreshFailed`. One failed extract fails the raw stage, as the next stage would otherwise mix
-    new tables with a stale one.
+    new tables with a stale one. `extracts` replace the usual extracts of their raw tables, or add tables.
     """
     if stage not in (None, *STAGES):
         raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(STAGES)}")
     if source is None and stage in (None, "raw"):
         raise ValueError("The raw stage needs a source")
-    extracts = {**extract.EXTRACTS, "dim_date": partial(extract.calendar, years=years)}
+    extracts = {**extract.EXTRACTS, "dim_date": partial(extract.calendar, years=years), **(extracts or {})}
     jobs = {
         "raw": partial(layers.build_raw, source, warehouse.raw, extracts),
         "trusted": partial(layers.build_trusted, warehouse.raw, warehouse.trusted),

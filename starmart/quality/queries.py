@@ -56,7 +56,7 @@ def star_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the raw lines into accepted and quarantined tables, and list the quarantined ones with their reasons."""
-    source = ParquetSource(spark, source_dir, verify=False)
+    source = ParquetSource(spark, source_dir)
     lines = stack(
         source.as_stored(channel.source_table).selectExpr(f"'{channel.name}' AS Canal", "*") for channel in CHANNELS
     )

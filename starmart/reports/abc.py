@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from starmart.operators.marts import classify, revenue_by
 
 log = logging.getLogger(__name__)
 
+CLASS_FIGURES = {
+    **{f"products_{name}": f"count_if(Classe_ABC = '{name}')" for name in "ABC"},
+    **{f"revenue_{name}": f"coalesce(sum(if(Classe_ABC = '{name}', Receita, NULL)), 0)" for name in "ABC"},
+}
+
 
 def class_summary(curve: DataFrame) -> DataFrame:
     """Products, revenue and mean cumulative share for each class of an ABC curve, in class order."""
@@ -38,9 +44,13 @@ def class_shares(curve: DataFrame) -> DataFrame:
     )
 
 
-def log_class_shares(curve: DataFrame) -> None:
-    for row in sorted(class_shares(curve).drop("product_share_pct").collect()):
-        log.info("Class %s: %d products, revenue %.2f (%s%%)", *row)
+def log_class_figures(figures: Mapping[str, object]) -> None:
+    """Log each class's products, revenue and share, from the `CLASS_FIGURES` taken while a curve was written."""
+    whole = sum(figures[f"revenue_{name}"] for name in "ABC")
+    for name in "ABC":
+        revenue = figures[f"revenue_{name}"]
+        share = f"{revenue / whole:.2%}" if whole else "no share"
+        log.info("Class %s: %d products, revenue %.2f (%s)", name, figures[f"products_{name}"], revenue, share)
 
 
 def buyer_curve(sales: DataFrame, limits: AbcLimits = AbcLimits()) -> DataFrame:

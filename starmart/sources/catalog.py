@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import iso_day
 from starmart.sources.folder import Folder
-from starmart.sources.layer import MARK_SUCCESS, MissingTable, ParquetLayer, TableReport, measured_write
+from starmart.sources.layer import Edition, MissingTable, ParquetLayer, StagedTable, TableReport, measured_write
 from starmart.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,11 @@ class Database(Protocol):
     ) -> TableReport:
         """Store `rows`, with dates as text. `if_exists` is `replace`, `append` or `fail`."""
 
+    def stage(
+        self, rows: DataFrame, table: str, partition_by: Sequence[str] = (), figures: Mapping[str, str] | None = None
+    ) -> StagedTable:
+        """Do the slow part of replacing a table, and leave the table as it is until the switch."""
+
     def read(self, table: str) -> DataFrame:
         """A published table."""
 
@@ -53,7 +58,7 @@ def export_types(rows: DataFrame) -> DataFrame:
 
 
 class SparkDatabase:
-    """A database in Spark's catalog whose tables are Parquet folders under `path`.
+    """A database in Spark's catalog whose tables are those of a `ParquetLayer` under `path`.
 
     The files are what counts: a table that an earlier application published is registered again on
     first use, so this also works without a metastore.
@@ -65,8 +70,8 @@ class SparkDatabase:
         # The catalog would take a relative path to start from its own warehouse folder.
         uri = Folder(spark, path).uri()
         self._files = ParquetLayer(spark, uri)
-        location = uri.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+        self._registered: dict[str, Edition] = {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_quoted(uri)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> SparkDatabase:
@@ -87,20 +92,33 @@ class SparkDatabase:
     ) -> TableReport:
         """Store `rows`, with dates as text. `if_exists` is `replace`, `append` or `fail`."""
         mode = save_mode(if_exists)
-        if if_exists != "replace" and self._register(table) and if_exists == "fail":
+        if if_exists == "replace" or not self._register(table):
+            return self.stage(rows, table, partition_by, figures).commit()
+        if if_exists == "fail":
             raise TableExists(f"{self.full_name(table)} already exists")
-        options = {"path": self._files.path(table), "partitionOverwriteMode": "static", **MARK_SUCCESS}
 
-        def save(exported: DataFrame) -> None:
-            exported.write.saveAsTable(self.full_name(table), "parquet", mode, list(partition_by) or None, **options)
+        def append(exported: DataFrame) -> None:
+            exported.write.saveAsTable(self.full_name(table), "parquet", mode, list(partition_by) or None)
 
-        report = measured_write(export_types(rows), table, save, figures)
-        if rows.sparkSession is not self.spark:
-            # A stream writes from a session of its own, and this one would go on listing the old files.
-            self.spark.catalog.refreshTable(self.full_name(table))
-        log.info("Published %s: %s", self.full_name(table), report)
+        report = measured_write(export_types(rows), table, append, figures)
+        # A stream writes from a session of its own, and this one would go on listing the old files.
+        self.spark.catalog.refreshTable(self.full_name(table))
+        log.info("Appended to %s: %s", self.full_name(table), report)
         return report
 
+    def stage(
+        self, rows: DataFrame, table: str, partition_by: Sequence[str] = (), figures: Mapping[str, str] | None = None
+    ) -> StagedTable:
+        """Write `rows`, with dates as text, to a new folder. The switch points the table's name at it."""
+        staged = self._files.stage(export_types(rows), table, figures, partition_by=partition_by)
+
+        def switch() -> None:
+            staged.switch()
+            self._register(table)
+            log.info("Published %s: %s", self.full_name(table), staged.report)
+
+        return StagedTable(staged.report, switch)
+
     def read(self, table: str) -> DataFrame:
         """A published table. Partition columns come last."""
         if not self._register(table):
@@ -112,15 +130,32 @@ class SparkDatabase:
         return [table for table in self._files.tables() if self._register(table)]
 
     def _register(self, table: str) -> bool:
-        """Make sure that the catalog knows a stored table. False if there is none."""
-        if not self._files.holds(table):
-            return False
-        catalog, name = self.spark.catalog, self.full_name(table)
-        if not catalog.tableExists(name):
-            catalog.createTable(name, self._files.path(table), "parquet")
-            if any(column.isPartition for column in catalog.listColumns(name)):
-                catalog.recoverPartitions(name)
-        return True
+        """Make sure that the catalog knows a stored table's latest edition. False if there is none."""
+        edition = self._files.edition(table)
+        if edition and edition != self._registered.get(table):
+            self._point_at(table, edition)
+            self._registered[table] = edition
+        return edition is not None
+
+    def _point_at(self, table: str, edition: Edition) -> None:
+        """Move the table in one step if its columns allow. Otherwise a finished entry takes the old one's name."""
+        name, sql = self.full_name(table), self.spark.sql
+        location = _quoted(self._files.path(f"{table}/{edition.folder}"))
+        before = self._registered.get(table)
+        if before and before.schema == edition.schema and not before.partition_by + edition.partition_by:
+            sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            return
+        entry = self.full_name(f"next_{uuid.uuid4().hex}")
+        partitions = f"PARTITIONED BY (`{'`, `'.join(edition.partition_by)}`)" if edition.partition_by else ""
+        sql(f"CREATE TABLE {entry} ({edition.schema}) USING parquet {partitions} LOCATION {location}")
+        if partitions:
+            sql(f"ALTER TABLE {entry} RECOVER PARTITIONS")
+        sql(f"DROP TABLE IF EXISTS {name}")
+        sql(f"ALTER TABLE {entry} RENAME TO {name}")
+
+
+def _quoted(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
 
 def published(rows: DataFrame, table: str) -> DataFrame:

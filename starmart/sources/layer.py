@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import side_by_side
 from starmart.sources.folder import Folder
+from starmart.sources.schemas import ddl
 
 log = logging.getLogger(__name__)
 
-# Some clusters switch off the marker that tells a complete table from a partial one.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # With fewer rows than this, a file costs more to open and schedule than it gains in parallelism.
 MIN_ROWS_PER_FILE = 50_000
 
@@ -41,8 +42,30 @@ class TableReport:
         return self.error or f"{self.rows} rows, {self.columns} columns in {self.seconds:.2f} s"
 
 
+@dataclass(frozen=True)
+class StagedTable:
+    """A table that is written in full, but that readers do not see until `switch` is called."""
+
+    report: TableReport
+    switch: Callable[[], None]
+
+    def commit(self) -> TableReport:
+        self.switch()
+        return self.report
+
+
+@dataclass(frozen=True)
+class Edition:
+    """One complete write of a table: its folder, its columns as they are read, and the run that it was part of."""
+
+    folder: str
+    schema: str
+    partition_by: list[str]
+    run: str | None
+
+
 class MissingTable(LookupError):
-    """A table was never stored, or its last write did not complete."""
+    """No write of a table has completed, or none in the same run as the tables that go with it."""
 
 
 def measured_write(
@@ -71,8 +94,9 @@ def rows_per_core(rows: DataFrame) -> int | None:
 class ParquetLayer:
     """A folder with one Parquet table in each subfolder.
 
-    A table exists once Spark has marked its write as successful, so what a failed write leaves
-    behind is never mistaken for data.
+    Each write goes to a new folder, and then a small record under `_editions` makes it the table. So a write that
+    fails, or is still running, leaves the old table readable. There must be one writer at a time. Nothing is ever
+    deleted; `obsolete_folders` says what may go.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -82,29 +106,69 @@ class ParquetLayer:
     def path(self, table: str) -> str:
         return f"{self._folder.path}/{table}"
 
+    def edition(self, table: str) -> Edition | None:
+        """The table's latest edition, if it has any."""
+        name = self._last_record(table)
+        return Edition(**json.loads(self._folder.read_text(f"{table}/_editions/{name}"))) if name else None
+
     def holds(self, table: str) -> bool:
-        return self._folder.holds(f"{table}/_SUCCESS")
+        return self._last_record(table) is not None
 
     def tables(self) -> list[str]:
         return [table for table in self._folder.names() if self.holds(table)]
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that were replaced or never completed. Ask only while nothing is being written."""
+        current = {(table, self.edition(table).folder) for table in self.tables()}
+        stored = [(table, folder) for table in self._folder.names() for folder in self._folder.names(table)]
+        return [self.path(f"{table}/{folder}") for table, folder in stored if (table, folder) not in current]
+
     def read(self, table: str) -> DataFrame:
-        if not self.holds(table):
-            raise MissingTable(f"No complete table at {self.path(table)}")
-        return self.spark.read.parquet(self.path(table))
+        """The table as it stands. Later writes do not change the returned DataFrame."""
+        return self.read_all([table])[table]
 
     def read_all(self, tables: Sequence[str]) -> dict[str, DataFrame]:
-        return dict(zip(tables, side_by_side(self.spark, self.read, tables)))
-
-    def write(
-        self, rows: DataFrame, table: str, figures: Mapping[str, str] | None = None, rows_per_file: int | None = None
-    ) -> TableReport:
-        """Store `rows` in place of any earlier table of that name. See `measured_write` for `figures`."""
+        """Tables that one run wrote together. If it replaced only some of them, they are refused."""
+        editions = {table: self.edition(table) for table in tables}
+        if missing := [self.path(table) for table, edition in editions.items() if edition is None]:
+            raise MissingTable(f"No complete table at {', '.join(missing)}")
+        if len({edition.run for edition in editions.values()}) > 1:
+            raise MissingTable(f"The tables under {self._folder.path} are from different runs; build that layer again")
+        return {
+            table: self.spark.read.schema(edition.schema).parquet(self.path(f"{table}/{edition.folder}"))
+            for table, edition in editions.items()
+        }
+
+    def stage(
+        self,
+        rows: DataFrame,
+        table: str,
+        figures: Mapping[str, str] | None = None,
+        rows_per_file: int | None = None,
+        partition_by: Sequence[str] = (),
+        run: str | None = None,
+    ) -> StagedTable:
+        """Write `rows` as the table's next edition. See `measured_write` for `figures`."""
+        kinds = dict(rows.dtypes)
+        as_read = [*(name for name in kinds if name not in partition_by), *partition_by]
+        edition = Edition(uuid.uuid4().hex, ddl({name: kinds[name] for name in as_read}), list(partition_by), run)
         options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
 
         def save(measured: DataFrame) -> None:
-            measured.write.options(**MARK_SUCCESS, **options).parquet(self.path(table), mode="overwrite")
+            measured.write.options(**options).partitionBy(*partition_by).parquet(self.path(f"{table}/{edition.folder}"))
 
-        report = measured_write(rows, table, save, figures)
+        return StagedTable(measured_write(rows, table, save, figures), partial(self._record, table, edition))
+
+    def write(self, rows: DataFrame, table: str, figures: Mapping[str, str] | None = None, **options) -> TableReport:
+        """Store `rows` in place of any earlier table of that name. The options are those of `stage`."""
+        report = self.stage(rows, table, figures, **options).commit()
         log.info("Stored %s: %s", self.path(table), report)
         return report
+
+    def _last_record(self, table: str) -> str | None:
+        return self._folder.last(f"{table}/_editions/*.json")
+
+    def _record(self, table: str, edition: Edition) -> None:
+        number = int((self._last_record(table) or "0").removesuffix(".json")) + 1
+        records = Folder(self.spark, self.path(f"{table}/_editions"))
+        records.create_text(f"{number:010d}.json", json.dumps(asdict(edition)))

@@ -4,24 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.session import side_by_side
-from starmart.sources.folder import Folder
-from starmart.sources.schemas import SOURCE_TABLES, Columns, conform, ddl, declared_columns
+from starmart.sources.schemas import Columns, conform, ddl, declared_columns
 
 
 @dataclass(frozen=True)
 class ParquetSource:
     """A folder with one Parquet file, or one folder of files, for each source table.
 
-    With `verify`, the stored schema is read first and a missing column is an error. Without it the
-    declared schema is taken on trust, which saves a Spark job for each table.
+    Reading a table that lacks a declared column raises `MissingColumns`. Spark would read it as null.
     """
 
     spark: SparkSession
     folder: str
-    verify: bool = True
     file_name: str = "src_{table}.parquet"
 
     def path(self, table: str) -> str:
@@ -33,21 +30,19 @@ class ParquetSource:
 
     def read(self, table: str, extra: Columns | None = None) -> DataFrame:
         """The table's declared columns, followed by any `extra` ones."""
-        columns = declared_columns(table, extra)
-        if self.verify:
-            return conform(self.as_stored(table), columns, table)
-        return self.spark.read.schema(ddl(columns)).parquet(self.path(table))
-
-    def check(self) -> None:
-        """Raise `MissingColumns` if any source table that is present lacks a declared column."""
-        folder = Folder(self.spark, self.folder)
-        present = [table for table in SOURCE_TABLES if folder.holds(self.file_name.format(table=table))]
-        side_by_side(self.spark, lambda table: conform(self.as_stored(table), SOURCE_TABLES[table], table), present)
+        return conform(self.as_stored(table), declared_columns(table, extra), table)
 
     def stream(self, table: str, extra: Columns | None = None, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(ddl(declared_columns(table, extra)))
+        """The table as a stream of the files that arrive in it. Until it has one, the declared columns are assumed."""
+        columns = declared_columns(table, extra)
+        try:
+            schema = self.as_stored(table).schema
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            schema = ddl(columns)
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a glob that matches one.
-        return reader.parquet(f"{self.folder}/{{{self.file_name.format(table=table)}}}")
+        return conform(reader.parquet(f"{self.folder}/{{{self.file_name.format(table=table)}}}"), columns, table)

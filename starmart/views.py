@@ -72,8 +72,8 @@ class SourceViews(Views):
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> SourceViews:
-        """Views over a folder of Parquet tables that have their declared schemas."""
-        return cls(ParquetSource(spark, source_dir, verify=False))
+        """Views over a folder of Parquet tables."""
+        return cls(ParquetSource(spark, source_dir))
 
     def raw(self, table: str) -> DataFrame:
         return extract.EXTRACTS[table](self.source)

@@ -17,7 +17,7 @@ from starmart.sources.catalog import export_types
 from starmart.sources.layer import ParquetLayer
 from starmart.sources.parquet import ParquetSource
 from starmart.views import SourceViews
-from tests.builders import odd_tables, write_sources
+from tests.builders import line, odd_tables, write_sources
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -58,7 +58,7 @@ def test_the_published_star_equals_the_views_over_the_sources(spark, odd_dir, bu
 
 @pytest.mark.parametrize(
     "name",
-    ["fiscal_quarter_sales", "period_growth", "product_cost_history", "sales_wide_table", "shipping_lead_time"],
+    ["daily_revenue_trend", "period_growth", "product_cost_history", "sales_wide_table", "shipping_lead_time"],
 )
 def test_a_report_on_the_stored_warehouse_equals_one_on_the_sources(spark, odd_dir, built, name):
     root = str(Path(built.runs.path).parent)
@@ -111,6 +111,27 @@ def test_a_failed_extract_stops_the_refresh_and_its_layer_is_not_built_on(spark,
     assert warehouse.trusted.tables() == warehouse.refined.tables() == []
 
 
+def test_a_good_and_a_failed_extraction_are_never_mixed(spark, odd_dir, broken_geography):
+    warehouse = Warehouse.temporary(spark)
+    refresh(warehouse, ParquetSource(spark, odd_dir), stage="raw")
+    with pytest.raises(RefreshFailed):
+        refresh(warehouse, broken_geography, stage="raw")
+    with pytest.raises(RefreshFailed, match="different runs"):
+        refresh(warehouse, stage="trusted")
+    assert warehouse.trusted.tables() == []
+
+
+def test_a_refresh_takes_other_extracts_and_reports_nulls_by_channel(spark, views_of, caplog):
+    reseller = [line(EmployeeKey=None), line(ResellerKey=None), line(), line()]
+    source = views_of(internet_sales=[line(ProductKey=None), line("test order")], reseller_sales=reseller).source
+    real_orders = {"fact_internet_sales": lambda source: source.read("internet_sales").where("SalesOrderNumber = 'A'")}
+    refresh(Warehouse.temporary(spark), source, extracts=real_orders)
+    assert [message for message in caplog.messages if "nulls left in" in message] == [
+        "fact_internet_sales: nulls left in ProductKey 1 (100.0%), ShipDate 1 (100.0%)",
+        "fact_reseller_sales: nulls left in ShipDate 4 (100.0%), ResellerKey 1 (25.0%), EmployeeKey 1 (25.0%)",
+    ]
+
+
 def test_a_stopped_refresh_is_finished_from_the_stored_layers(spark, odd_dir, built):
     warehouse = Warehouse.temporary(spark)
     unwritable = dataclasses.replace(warehouse, trusted=ParquetLayer(spark, "nowhere:///trusted"))

@@ -9,18 +9,23 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.errors import PySparkException
 
+from starmart.plans.queries import dim_territory
+from starmart.reports.queries import channel_summary
 from starmart.sources import scratch
 from starmart.sources.catalog import SparkDatabase, TableExists, export_types
 from starmart.sources.folder import Folder
-from starmart.sources.jdbc import JdbcDatabase
-from starmart.sources.layer import MARK_SUCCESS, MissingTable, ParquetLayer, rows_per_core
+from starmart.sources.jdbc import DatabaseError, JdbcDatabase
+from starmart.sources.layer import MissingTable, ParquetLayer, rows_per_core
 from starmart.sources.parquet import ParquetSource
 from starmart.sources.schemas import MissingColumns, conform
+from starmart.streaming.queries import stream_clean_sales
+from tests.builders import arrow_table, line
 
 
 @pytest.fixture(params=["catalog", "relational"])
@@ -34,6 +39,25 @@ def test_a_missing_source_column_is_an_error(spark, tmp_path):
         ParquetSource(spark, str(tmp_path)).read("category")
 
 
+@pytest.mark.parametrize("query", [channel_summary, stream_clean_sales])
+def test_a_query_never_reads_a_missing_measure_as_null(spark, tmp_path, query):
+    for table in ("internet_sales", "reseller_sales"):
+        pq.write_table(arrow_table(table, [line()]).drop_columns("SalesAmount"), tmp_path / f"src_{table}.parquet")
+    with pytest.raises(MissingColumns, match="lacks the columns SalesAmount"):
+        query(spark, str(tmp_path))
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    assert ParquetSource(spark, str(tmp_path)).stream("category").isStreaming
+
+
+def test_territories_keep_their_values_under_padded_column_names(spark, tmp_path):
+    table = arrow_table("territory", [{"SalesTerritoryKey": 4, "SalesTerritoryRegion": "North"}])
+    padded = table.rename_columns([f" {name}\t" for name in table.column_names])
+    pq.write_table(padded, tmp_path / "src_territory.parquet")
+    assert dim_territory(spark, str(tmp_path)).collect() == [(4, "North", None, None)]
+
+
 def test_stored_columns_take_their_declared_names_and_types(spark):
     stored = spark.sql("SELECT 'x' AS other, 1.5D AS ` price `, 7 AS KEY, double('NaN') AS cost")
     rows = conform(stored, {"Key": "bigint", "Price": "decimal(19,4)", "Cost": "decimal(19,4)"}, "offers")
@@ -68,6 +92,26 @@ def test_a_write_that_fails_half_way_leaves_no_table(spark, tmp_path):
         layer.read("numbers")
 
 
+def test_a_failed_or_later_write_leaves_a_stored_table_readable(spark, tmp_path):
+    layer = ParquetLayer(spark, str(tmp_path))
+    layer.write(spark.range(3), "numbers")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        layer.write(spark.range(9).selectExpr("if(id = 8, raise_error('broken row'), id) AS id"), "numbers")
+    first = layer.read("numbers")
+    layer.write(spark.range(5), "numbers")
+    assert (first.count(), layer.read("numbers").count(), len(layer.obsolete_folders())) == (3, 5, 2)
+
+
+def test_a_failed_replace_leaves_the_published_table_and_a_good_one_may_change_its_columns(spark, database):
+    database.publish(spark.range(3), "numbers")
+    with pytest.raises((PySparkException, Py4JJavaError, DatabaseError)):
+        database.publish(spark.range(9).selectExpr("if(id = 8, raise_error('broken row'), id) AS id"), "numbers")
+    staged = database.stage(spark.range(1).selectExpr("7 AS other"), "numbers")
+    assert sorted(database.read("numbers").collect()) == [(0,), (1,), (2,)]
+    staged.commit()
+    assert [row.asDict() for row in database.read("numbers").collect()] == [{"other": 7}]
+
+
 def test_every_kind_of_date_is_exported_as_text(spark):
     rows = spark.sql("""SELECT DATE'2013-01-15' AS `a day`, TIMESTAMP_NTZ'2013-01-15 23:30:00' AS wall,
                                TIMESTAMP'2013-01-15 23:30:00' AS zoned, date(NULL) AS unknown, 5 AS n""")
@@ -104,7 +148,7 @@ def test_tables_of_an_earlier_application_are_found_and_kept(spark, tmp_path):
 
 def test_a_relative_path_starts_from_the_working_folder(spark, tmp_path):
     SparkDatabase(spark, f"db_{uuid.uuid4().hex}", os.path.relpath(tmp_path)).publish(spark.range(3), "numbers")
-    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
+    assert ParquetLayer(spark, str(tmp_path)).read("numbers").count() == 3
 
 
 def test_replacing_drops_old_partitions_whatever_the_session_prefers(spark, configure):
@@ -117,7 +161,7 @@ def test_replacing_drops_old_partitions_whatever_the_session_prefers(spark, conf
 
 def test_tables_are_marked_complete_whatever_the_session_prefers(spark, configure, tmp_path):
     layer, database = ParquetLayer(spark, str(tmp_path)), SparkDatabase.temporary(spark)
-    configure(dict.fromkeys(MARK_SUCCESS, "false"))
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
     layer.write(spark.range(3), "numbers")
     database.publish(spark.range(3), "numbers")
     assert layer.tables() == database.tables() == ["numbers"]
