@@ -24,7 +24,7 @@ from starmart.reports.abc import class_summary
 from starmart.reports.headline import channel_summary, sales_kpis
 from starmart.session import build_session
 from starmart.sources.catalog import SparkDatabase
-from starmart.sources.jdbc import DatabaseError, JdbcDatabase, JdbcSource
+from starmart.sources.jdbc import WAREHOUSE_TABLE_NAMES, DatabaseError, JdbcDatabase, JdbcSource
 from starmart.sources.layer import MissingTable
 from starmart.sources.parquet import ParquetSource
 from starmart.sources.versioned import VersionedTable
@@ -55,26 +55,32 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
 
 
-def _connect(spark: SparkSession, settings_file: str) -> JdbcDatabase:
-    settings = json.loads(Path(settings_file).read_text(encoding="utf-8"))
+def _settings(file: str) -> dict:
+    return json.loads(Path(file).read_text(encoding="utf-8"))
+
+
+def _connect(spark: SparkSession, settings: dict) -> JdbcDatabase:
     url, connections = settings.pop("url"), settings.pop("connections", JdbcDatabase.connections)
     return JdbcDatabase(spark, url, {name: str(value) for name, value in settings.items()}, connections)
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     spark = _session(options)
-    database = _connect(spark, options.publish_jdbc) if options.publish_jdbc else options.database
+    database = _connect(spark, _settings(options.publish_jdbc)) if options.publish_jdbc else options.database
     return Warehouse.at(spark, options.warehouse, database)
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild all layers, or one."""
-    warehouse, source = _warehouse(options), None
+    warehouse, source, extracts = _warehouse(options), None, {}
     if options.source:
         source = ParquetSource(warehouse.spark, options.source)
     elif options.source_jdbc:
-        source = JdbcSource(_connect(warehouse.spark, options.source_jdbc))
-    refresh(warehouse, source, options.stage, tuple(options.years), AbcLimits(*options.abc_limits))
+        settings = _settings(options.source_jdbc)
+        names, queries = settings.pop("tables", {}), settings.pop("extracts", {})
+        source = JdbcSource(_connect(warehouse.spark, settings), {**WAREHOUSE_TABLE_NAMES, **names})
+        extracts = {table: source.custom_extract(**query) for table, query in queries.items()}
+    refresh(warehouse, source, options.stage, tuple(options.years), AbcLimits(*options.abc_limits), extracts)
 
 
 def _status(options: argparse.Namespace) -> None:
@@ -94,17 +100,15 @@ def _query(options: argparse.Namespace) -> None:
     if options.warehouse and not reads_warehouse(query):
         raise ValueError(f"{options.name} reads the source tables; give --source")
     arguments, spark = parse_parameters(query, dict(options.set)), _session(options)
-    if options.source:
-        # Queries take the declared schemas on trust, and would read a missing column as null.
-        ParquetSource(spark, options.source).check()
-    elif not StoredViews(spark, options.warehouse).exist():
+    if options.warehouse and not StoredViews(spark, options.warehouse).exist():
         raise MissingTable(f"No star has been published under {options.warehouse}")
     _deliver(query(spark, options.warehouse or options.source, **arguments), options.output)
 
 
 def _read(options: argparse.Namespace) -> None:
     """Show or export a table that a load or a stream keeps, as of its latest completed load."""
-    _deliver(VersionedTable(_session(options), options.table).read(), options.output)
+    rows = VersionedTable(_session(options), options.table).read()
+    _deliver(orders.order_totals(rows) if orders.holds_pages(rows) else rows, options.output)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote, unquote
 
@@ -20,6 +20,9 @@ from starmart.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
+# `append_compacting` merges this many folders of about the same size into one.
+FAN_IN = 16
+
 # A record is named by its number, padded to this length so that names sort in order, and by its load.
 _DIGITS = 10
 _PARTITION = "table_partition"
@@ -87,6 +90,24 @@ class VersionedTable:
         """Add `rows` as a new load."""
         return self._store(load, self._partitioned(rows))
 
+    def append_compacting(
+        self, rows: DataFrame, load: str, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> Commit:
+        """`append` for a table without partitions that takes many small loads, and must not gather their folders.
+
+        Every `FAN_IN`-th load is merged with the folders since the last merge, and passed through `compact`. Every
+        `FAN_IN`-th merge takes in the earlier merges, and so on, so a row is rewritten a logarithmic number of times.
+        """
+        number, count = self._next_number(), 0
+        while number % FAN_IN == 0:
+            number, count = number // FAN_IN, count + FAN_IN - 1
+        if not count:
+            return self.append(rows, load)
+        latest = self.latest()
+        recent = self._scan(latest.folders[-count:], latest.schema)
+        merged = self._partitioned(compact(rows.unionByName(recent)))
+        return self._store(load, merged, latest.folders[-count:], recent.count())
+
     def match(self, changes: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """Add the struct `stored` to rows that are unique by key: these `columns` of the stored row, or null.
 
@@ -124,10 +145,12 @@ class VersionedTable:
 
     def record(self, commit: Commit) -> None:
         """Complete a load. This is the single step that readers can see."""
-        number = int((self._commits.last("*.json") or "0")[:_DIGITS]) + 1
-        name = f"{number:0{_DIGITS}d}_{quote(commit.load, safe='')}.json"
+        name = f"{self._next_number():0{_DIGITS}d}_{quote(commit.load, safe='')}.json"
         self._commits.create_text(name, json.dumps(asdict(commit)))
 
+    def _next_number(self) -> int:
+        return int((self._commits.last("*.json") or "0")[:_DIGITS]) + 1
+
     def _partitioned(self, rows: DataFrame, is_change: bool = True) -> DataFrame:
         """Mark rows for `_store`. Changes are gathered into files of a good size; stored rows already lie together."""
         rows = rows.withColumns({"_is_change": F.lit(is_change), _PARTITION: F.expr(self.partition_by or "0")})

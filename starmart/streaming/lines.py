@@ -59,5 +59,5 @@ def keep_distinct_lines(feed: DataFrame, folder: str, every: str | None = None)
         .where("is_new")
         .drop("is_new")
     )
-    writer = first_seen.writeStream.outputMode("update").foreachBatch(once_into(table, table.append))
+    writer = first_seen.writeStream.outputMode("update").foreachBatch(once_into(table, table.append_compacting))
     return RunningJob(start(writer, folder, every), table.read)

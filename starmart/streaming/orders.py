@@ -2,79 +2,77 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY_TOTAL
-from starmart.incremental.facts import beats_stored, current_lines_table
 from starmart.operators.clean import clean_lines
-from starmart.operators.versions import LINE_KEYS, VERSION, current_versions
-from starmart.sources.scratch import checkpointed
-from starmart.sources.versioned import VersionedTable, plus_stored
+from starmart.operators.versions import VERSION
+from starmart.sources.versioned import VersionedTable
 from starmart.streaming.feed import RunningJob, once_into, start
 
 ORDER_KEYS = ("Canal", "SalesOrderNumber")
+# Most orders fit one page. A huge one is many pages, so it is never gathered in one place.
+PAGE_LINES = 8
 
-# The figures that are summed from an order's current lines, with the types of their sums.
+# What a current line adds to each figure of its order, and the type of the sum.
 FIGURES = {
-    "line_count": "bigint",
-    "revised_lines": "bigint",
-    "units": "bigint",
-    "revenue": MONEY_TOTAL,
-    "profit": MONEY_TOTAL,
+    "line_count": ("1", "bigint"),
+    "revised_lines": ("int(RevisionNumber > 1)", "bigint"),
+    "units": ("bigint(OrderQuantity)", "bigint"),
+    "revenue": ("SalesAmount", MONEY_TOTAL),
+    "profit": ("Lucro", MONEY_TOTAL),
 }
 
 
 def keep_order_totals(feed: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Keep each order's lines, units, revenue and profit over the current version of each line.
 
-    What each current line adds to its order is a table of its own. A batch adds to an order only the
-    difference between the versions that it brings and those that they replace, so no order is ever
-    gathered in one place. The orders are stored first: if the job stops in between, the replay still
-    finds the old lines.
+    The streaming state holds the current version of every line, by page of its order. A batch looks up only the
+    pages that it touches and stores their new totals, which supersede the old ones when the table is read. So it
+    costs what it brings, however long the history. Run this with the RocksDB state store.
     """
-    spark = feed.sparkSession
-    lines = current_lines_table(spark, f"{folder}/lines")
-    last_month = "year(last_loaded_at) * 100 + month(last_loaded_at)"
-    orders = VersionedTable(spark, f"{folder}/orders", keys=ORDER_KEYS, partition_by=last_month)
-
-    def update(batch: DataFrame, load: str) -> None:
-        offered = checkpointed(current_versions(batch, last_loaded_at=F.max("LoadedAt")))
-        matched = lines.match(offered, [*VERSION, *FIGURES]).withColumn("is_current", beats_stored())
-        if not orders.has_load(load):
-            orders.upsert(_added_to(orders, _order_changes(matched)), load)
-        lines.upsert(matched.where("is_current").drop("is_current", "last_loaded_at"), load)
-
-    writer = _line_figures(feed).writeStream.foreachBatch(once_into(lines, update))
-    return RunningJob(start(writer, folder, every), orders.read)
-
-
-def _line_figures(feed: DataFrame) -> DataFrame:
-    """What each arriving row would add to its order as the current version of its line."""
-    return clean_lines(feed).selectExpr(
-        *LINE_KEYS,
-        *VERSION,
-        "1 AS line_count",
-        "int(RevisionNumber > 1) AS revised_lines",
-        "bigint(OrderQuantity) AS units",
-        "SalesAmount AS revenue",
-        "Lucro AS profit",
-    )
+    table = VersionedTable(feed.sparkSession, f"{folder}/orders")
+    store = once_into(table, partial(table.append_compacting, compact=_latest_pages))
+    writer = _page_totals(feed).writeStream.outputMode("update").foreachBatch(store)
+    return RunningJob(start(writer, folder, every), lambda: order_totals(table.read()))
+
+
+def holds_pages(table: DataFrame) -> bool:
+    """Whether a stored table is one that `keep_order_totals` keeps."""
+    return {*ORDER_KEYS, "page", "rows_seen"} <= set(table.columns)
 
 
-def _order_changes(matched: DataFrame) -> DataFrame:
-    """What a batch changes in each order. Even a row that loses to a stored version moves `last_loaded_at`."""
-    differences = (
-        F.expr(f"CAST(sum(if(is_current, {name} - coalesce(stored.{name}, 0), 0)) AS {kind}) AS {name}")
-        for name, kind in FIGURES.items()
+def order_totals(pages: DataFrame) -> DataFrame:
+    """One row for each order, from the table that `keep_order_totals` stores."""
+    sums = (F.sum(name).cast(kind).alias(name) for name, (_, kind) in FIGURES.items())
+    return _latest_pages(pages).groupBy(*ORDER_KEYS).agg(*sums, F.expr("max(last_loaded_at) AS last_loaded_at"))
+
+
+def _page_totals(feed: DataFrame) -> DataFrame:
+    """Each page's figures, and the `rows_seen` so far. Even a row that loses to another moves `last_loaded_at`."""
+    version = ", ".join([*VERSION, *(f"{value} AS {name}" for name, (value, _) in FIGURES.items())])
+    lines = clean_lines(feed).selectExpr(
+        *ORDER_KEYS,
+        f"ceil(SalesOrderLineNumber / {PAGE_LINES}) AS page",
+        f"pmod(SalesOrderLineNumber, {PAGE_LINES}) AS slot",
+        f"struct({version}) AS version",
+    )
+    slots = range(PAGE_LINES)
+    pages = lines.groupBy(*ORDER_KEYS, "page").agg(
+        F.expr("count(*) AS rows_seen"),
+        F.expr("max(version.LoadedAt) AS last_loaded_at"),
+        *(F.expr(f"max(if(slot = {slot}, version, NULL)) AS line_{slot}") for slot in slots),
+    )
+    sums = (
+        f"CAST({' + '.join(f'coalesce(line_{slot}.{name}, 0)' for slot in slots)} AS {kind}) AS {name}"
+        for name, (_, kind) in FIGURES.items()
     )
-    return matched.groupBy(*ORDER_KEYS).agg(*differences, F.expr("max(last_loaded_at) AS last_loaded_at"))
+    return pages.selectExpr(*ORDER_KEYS, "page", "rows_seen", *sums, "last_loaded_at")
 
 
-def _added_to(orders: VersionedTable, changes: DataFrame) -> DataFrame:
-    """The changed orders with their new totals."""
-    if orders.latest() is None:
-        return changes
-    totals = plus_stored(FIGURES)
-    totals["last_loaded_at"] = F.expr("greatest(last_loaded_at, stored.last_loaded_at)")
-    return orders.match(checkpointed(changes), list(totals)).withColumns(totals)
+def _latest_pages(pages: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("rows_seen", *FIGURES, "last_loaded_at")).alias("latest")
+    return pages.groupBy(*ORDER_KEYS, "page").agg(latest).select(*ORDER_KEYS, "page", "latest.*")

@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from starmart.definitions import definitions
 from starmart.sources.catalog import SparkDatabase
+from starmart.sources.layer import ParquetLayer
 from starmart.sources.versioned import VersionedTable
 from starmart.streaming import lines, orders, revenue
 from starmart.streaming.feed import sales_feed
 from starmart.views import SourceViews
-from tests.builders import deliver, odd_tables, write_sources
+from tests.builders import deliver, line, odd_tables, write_sources
 from tests.compare import assert_matches_sql
 
 SALES_TABLES = ("internet_sales", "reseller_sales")
@@ -70,7 +71,8 @@ def stop_at(owner, method: str, call: int, completed: bool):
         ("stream_distinct_lines", VersionedTable, "record", 1, True),
         ("stream_daily_revenue", VersionedTable, "record", 1, False),
         ("stream_daily_revenue", VersionedTable, "record", 1, True),
-        ("stream_order_totals", VersionedTable, "record", 2, False),
+        ("stream_order_totals", VersionedTable, "record", 1, False),
+        ("stream_order_totals", VersionedTable, "record", 1, True),
         ("stream_target_progress", VersionedTable, "record", 2, False),
         ("stream_abc_curve", SparkDatabase, "publish", 1, True),
     ],
@@ -104,3 +106,27 @@ def test_feeding_the_same_rows_again_adds_no_distinct_lines(spark, tmp_path):
     rig = Rig(spark, tmp_path, "stream_distinct_lines")
     rig.deliver(0)
     rig.check(rig.start().finish())
+
+
+def test_the_live_curve_stays_readable_when_a_republish_fails(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "stream_abc_curve")
+    job = rig.start()
+    before = sorted(job.finish().collect())
+    rig.deliver(1)
+    with stop_at(ParquetLayer, "stage", 1, completed=True), pytest.raises(StreamingQueryException):
+        rig.start().finish()
+    assert sorted(job.read().collect()) == before
+
+
+@pytest.mark.parametrize("history", [200, 2000])
+def test_a_batch_of_order_totals_costs_the_same_after_any_history(spark, tmp_path, history):
+    source_dir = write_sources(tmp_path / "source", internet_sales=[line(f"SO{n}") for n in range(history)])
+    feed, folder = sales_feed(SourceViews.of(spark, source_dir).source), str(tmp_path / "job")
+    orders.keep_order_totals(feed, folder).finish()
+    deliver(source_dir, "internet_sales", [line("SO7", RevisionNumber=2, SalesAmount=5), line("new")])
+    with mock.patch.object(VersionedTable, "_scan", side_effect=AssertionError("The batch read stored rows")):
+        job = orders.keep_order_totals(feed, folder)
+        job.query.awaitTermination()
+    assert job.query.lastProgress.stateOperators[0].numRowsUpdated == 2
+    assert VersionedTable(spark, f"{folder}/orders").latest().inserted == 2
+    assert job.read().selectExpr("count(*)", "sum(revenue)").first() == (history + 1, 100 * history + 5)
