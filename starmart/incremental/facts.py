@@ -26,6 +26,13 @@ def load_years(deliveries: DataFrame) -> list[int]:
     return sorted(row[0] for row in deliveries.select(F.year("LoadedAt")).distinct().collect())
 
 
+def loaded_within(first_year: int | None = None, last_year: int | None = None) -> Column:
+    """Whether a row arrived in these years, as bounds by which a Parquet scan can skip files and row groups."""
+    start = "true" if first_year is None else f"LoadedAt >= TIMESTAMP_NTZ'{first_year:04d}-01-01'"
+    end = "true" if last_year is None else f"LoadedAt < TIMESTAMP_NTZ'{last_year + 1:04d}-01-01'"
+    return F.expr(f"{start} AND {end}")
+
+
 def append_load(
     fact: VersionedTable, load: str, internet: DataFrame, reseller: DataFrame, whole_files: bool = False
 ) -> Commit | None:

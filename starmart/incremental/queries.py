@@ -18,9 +18,9 @@ def fact_upsert(spark: SparkSession, source_dir: str, yearly_from: int = 2014) -
     """The current version of every line: the backlog as a first load, then one merge for each year of arrivals."""
     deliveries = SourceViews.of(spark, source_dir).deliveries
     lines = facts.current_lines_table(spark, scratch_folder(spark))
-    facts.merge_load(lines, "backlog", deliveries.where(f"year(LoadedAt) < {yearly_from}"))
-    for year in facts.load_years(deliveries.where(f"year(LoadedAt) >= {yearly_from}")):
-        facts.merge_load(lines, str(year), deliveries.where(f"year(LoadedAt) = {year}"))
+    facts.merge_load(lines, "backlog", deliveries.where(facts.loaded_within(last_year=yearly_from - 1)))
+    for year in facts.load_years(deliveries.where(facts.loaded_within(first_year=yearly_from))):
+        facts.merge_load(lines, str(year), deliveries.where(facts.loaded_within(year, year)))
     return lines.read()
 
 

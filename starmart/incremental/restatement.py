@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key
 from starmart.functions.money import as_total, percentage, total
-from starmart.operators.tables import stack
-from starmart.operators.versions import LINE_KEYS, VERSION, current_versions, mark_repeated
+from starmart.operators.versions import LINE_KEYS, VERSION, current_versions
+
+# The date key that the source writes when it does not know the day.
+PLACEHOLDER_DAY = 19000101
 
 
 def month_close_restatement(deliveries: DataFrame) -> DataFrame:
@@ -20,10 +22,9 @@ def month_close_restatement(deliveries: DataFrame) -> DataFrame:
     closes at once. Closes fall between months, so only a line's best version of each arrival month
     matters; that bounds what even the most resent line brings to the window.
     """
-    rows = mark_repeated(deliveries).select(
+    rows = deliveries.select(
         *LINE_KEYS,
         *VERSION,
-        "repeated",
         "SalesAmount",
         F.trunc(date_from_key("OrderDateKey"), "month").alias("month"),
         F.expr("trunc(date(LoadedAt), 'month') AS arrived"),
@@ -32,10 +33,8 @@ def month_close_restatement(deliveries: DataFrame) -> DataFrame:
         f"PARTITION BY {', '.join(LINE_KEYS)} ORDER BY RevisionNumber DESC, arrived DESC"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
-    contested = current_versions(rows.where("repeated"), within=["arrived"]).selectExpr(
-        "*", f"min(arrived) OVER ({better}) AS beaten"
-    )
-    versions = stack([contested, rows.where("NOT repeated")]).selectExpr(
+    monthly = current_versions(rows, within=["arrived"]).selectExpr("*", f"min(arrived) OVER ({better}) AS beaten")
+    versions = monthly.selectExpr(
         "*", "arrived <= month AND (beaten IS NULL OR beaten > month) AS closed", "beaten IS NULL AS final"
     )
     return (
@@ -52,12 +51,16 @@ def month_close_restatement(deliveries: DataFrame) -> DataFrame:
 
 
 def arrival_completeness(deliveries: DataFrame, waits: Sequence[int] = (0, 1, 3, 7, 14, 30, 60, 90, 180)) -> DataFrame:
-    """How much of a channel's rows and revenue has arrived after each of the `waits`, in days since the order.
+    """How much of a channel's lines and revenue has arrived after each of the `waits`, in days since the order.
 
-    It tells how long to keep a period open before reporting on it. Undated rows are left out.
+    It tells how long to keep a period open before reporting on it. Each line counts once, as it first arrived:
+    resends and revisions do not make it late. Lines with no date or the placeholder have no delay, and are left out.
     """
+    first = F.min(F.struct("LoadedAt", "RevisionNumber", "OrderDateKey", "SalesAmount")).alias("first")
+    arrivals = deliveries.groupBy(F.xxhash64(*LINE_KEYS), *LINE_KEYS).agg(first).select("Canal", "first.*")
     delays = (
-        deliveries.groupBy("Canal", F.datediff(F.expr("date(LoadedAt)"), date_from_key("OrderDateKey")).alias("delay"))
+        arrivals.where(f"OrderDateKey != {PLACEHOLDER_DAY}")
+        .groupBy("Canal", F.datediff(F.expr("date(LoadedAt)"), date_from_key("OrderDateKey")).alias("delay"))
         .agg(F.expr("count(*) AS lines"), total("SalesAmount").alias("revenue"))
         .where("delay IS NOT NULL")
     )

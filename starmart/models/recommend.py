@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import running_totals
-from starmart.operators.pairs import Baskets
+from starmart.operators.pairs import Baskets, merge_twins
 from starmart.operators.tables import stack
 from starmart.reports.buyers import consumer_lines
 from starmart.session import shuffle_partitions
-from starmart.sources.scratch import checkpointed, checkpointed_all
+from starmart.sources.scratch import checkpointed
 
 # How much a product's companions weigh against its plain popularity.
 COMPANION_WEIGHT = 0.3
@@ -30,6 +30,7 @@ def recommend(
 
     The lists are exact for that score without scoring every product for everyone: a product without a
     link can only make a list by popularity, so only the top of the popularity ranking has to be offered.
+    Likewise, products with exactly the same orders share their links, and only the most popular are offered.
     """
     lines = consumer_lines(history).where("ProdutoKey IS NOT NULL")
     owned = checkpointed(lines.select("ClienteKey", "ProdutoKey").distinct())
@@ -39,9 +40,10 @@ def recommend(
             "ProdutoKey", "position", (F.col("count") / consumers.agg(F.count("*")).scalar()).alias("popularity")
         )
     )
-    links = checkpointed(_links(lines, min_shared_orders, min_confidence).join(popularity, "ProdutoKey"))
+    twins, orders = merge_twins(lines.selectExpr("NumeroPedido AS basket", "ProdutoKey AS item"), min_shared_orders)
+    links = checkpointed(_links(twins, orders, min_shared_orders, min_confidence))
 
-    companions = lookup(owned.toDF("ClienteKey", "bought"), links, "bought").where("ProdutoKey IS NOT NULL")
+    companions = _companions(owned, twins.selectExpr("item AS ProdutoKey", "leader"), links, popularity, count)
     favourites = lookup(_positions(consumers), popularity, "position").where("ProdutoKey IS NOT NULL")
     # Links are added up as decimals, so that equal scores stay equal in whatever order they are summed.
     score = f"max(popularity) + {COMPANION_WEIGHT} * coalesce(double(sum(confidence)), 0)"
@@ -55,25 +57,40 @@ def recommend(
     return listed.where(f"list_position <= {count}")
 
 
-def _links(lines: DataFrame, min_shared_orders: int, min_confidence: float) -> DataFrame:
-    """From a product `bought` to a companion `ProdutoKey`, with the link's shrunk `confidence`."""
-    orders = Baskets(lines.selectExpr("NumeroPedido AS basket", "ProdutoKey AS item"))
-    pairs, counts = checkpointed_all(orders.pairs(min_shared_orders), orders.item_counts())
+def _links(twins: DataFrame, orders: Baskets, min_shared_orders: int, min_confidence: float) -> DataFrame:
+    """From the twins of a leader `bought` to those of a `leader`, with the link's shrunk `confidence`."""
+    families = checkpointed(twins.groupBy("leader", "count").agg(F.expr("count(*) AS size")))
+    between = orders.pairs(min_shared_orders).selectExpr("stack(2, a, b, b, a) AS (bought, leader)", "shared")
+    within = families.where("size > 1").selectExpr("leader AS bought", "leader", "count AS shared")
     return (
-        lookup(pairs.selectExpr("stack(2, a, b, b, a) AS (item, ProdutoKey)", "shared"), counts, "item")
+        lookup(checkpointed(stack([between, within])), families.selectExpr("leader AS bought", "count"), "bought")
         .where(f"shared >= {min_confidence} * count")
-        .selectExpr(
-            "item AS bought",
-            "ProdutoKey",
-            f"CAST(shared / (count + {SHRINKAGE_ORDERS}) AS decimal(8, 7)) AS confidence",
-        )
+        .selectExpr("bought", "leader", f"CAST(shared / (count + {SHRINKAGE_ORDERS}) AS decimal(8, 7)) AS confidence")
+    )
+
+
+def _companions(owned: DataFrame, twins: DataFrame, links: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """The linked products that can make each consumer's list, with their summed `confidence` and `popularity`."""
+    linked = twins.join(links, "leader", "left_semi").join(popularity, "ProdutoKey")
+    members = linked.selectExpr("leader", "ProdutoKey", "popularity", "position AS overall", "1 AS one")
+    ranked = checkpointed(running_totals(members, "one", ["overall"], ["leader"]))
+    holdings = lookup(owned, twins, "ProdutoKey").groupBy("ClienteKey", F.col("leader").alias("bought")).count()
+    pulls = (
+        lookup(checkpointed(holdings), links, "bought")
+        .where("leader IS NOT NULL")
+        .groupBy("ClienteKey", "leader")
+        .agg(F.expr("sum(confidence * count) AS confidence"), F.expr("sum(if(bought = leader, count, 0)) AS has"))
     )
+    sized = lookup(checkpointed(pulls), ranked.where("position = 1").select("leader", "group_total"), "leader")
+    offers = _positions(sized.selectExpr("*", f"least(has + {count}, group_total) AS depth"))
+    offered = lookup(offers, ranked.select("leader", "position", "ProdutoKey", "popularity"), "leader", "position")
+    return offered.select("ClienteKey", "ProdutoKey", "confidence", "popularity")
 
 
 def _positions(consumers: DataFrame, page: int = 1000) -> DataFrame:
-    """The positions 1 to `depth` for each consumer. A deep list is cut into pages that spread over the tasks."""
+    """The positions 1 to `depth` for each row. A deep list is cut into pages that spread over the tasks."""
     tasks = shuffle_partitions(consumers.sparkSession)
     pages = consumers.selectExpr("*", f"explode(sequence(1L, depth, {page})) AS top")
     # The number of tasks is given, or Spark would size them by the few rows that they start from.
     pages = pages.repartition(tasks, "ClienteKey", "top")
-    return pages.selectExpr("ClienteKey", f"explode(sequence(top, least(top + {page - 1}, depth))) AS position")
+    return pages.selectExpr("*", f"explode(sequence(top, least(top + {page - 1}, depth))) AS position")

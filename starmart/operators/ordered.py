@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import Dimension, salted_lookups
+from starmart.operators.joins import Dimension, broadcast_limit, salted_lookups
 from starmart.operators.tables import stack
 from starmart.sources.scratch import checkpointed, checkpointed_all
 
 # Small enough that every task gets many blocks and so an even load; large enough that a billion rows have 30,000.
 BLOCK_ROWS = 32_768
-# The offsets of this many files or partitions take some 200 MB. With more, they are joined by shuffle.
-MAX_BROADCAST_BLOCKS = 1_000_000
+# What a block's offset takes in a broadcast, besides the name of its file.
+OFFSET_BYTES = 48
 
 
 def running_totals(
@@ -90,15 +90,15 @@ def stack_numbered(tables: Sequence[DataFrame], name: str, first: int = 1, whole
         place = ["spark_partition_id() AS _block", f"monotonically_increasing_id() & {2**33 - 1} AS _place"]
     tables = [table.selectExpr("*", f"{n} AS _table", *place) for n, table in enumerate(tables)]
     if whole_files:
-        block_count = sum(len(table.inputFiles()) for table in tables)
+        offsets_bytes = sum(OFFSET_BYTES + len(file) for table in tables for file in table.inputFiles())
     else:
         tables = checkpointed_all(*tables)
-        block_count = sum(table.rdd.getNumPartitions() for table in tables)
+        offsets_bytes = OFFSET_BYTES * sum(table.rdd.getNumPartitions() for table in tables)
 
     block = ["_table", "_block"]
     sizes = stack(tables).groupBy(*block).count()
     offsets = sizes.selectExpr(*block, "sum(count) OVER (ORDER BY _table, _block) - count AS _before")
-    if block_count <= MAX_BROADCAST_BLOCKS:
+    if offsets_bytes <= broadcast_limit(offsets.sparkSession):
         rows = stack(table.join(F.broadcast(offsets), block, "left") for table in tables)
     else:
         rows = salted_lookups(stack(tables), [Dimension(offsets, block)])

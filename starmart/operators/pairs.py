@@ -21,6 +21,23 @@ from starmart.operators.tables import stack
 from starmart.sources.scratch import checkpointed
 
 
+def merge_twins(lines: DataFrame, min_baskets: int) -> tuple[DataFrame, Baskets]:
+    """Let one item stand for all its twins, the items that are in exactly the same baskets.
+
+    Returns each `item` with its `count` of baskets and its lowest twin as `leader`, and the baskets of the leaders.
+    Items in fewer than `min_baskets` baskets can be in no pair: they lead only themselves, and are left out.
+    Twins are recognised by 128 bits of hash over their baskets.
+    """
+    contents = checkpointed(lines.select("basket", "item").distinct())
+    sums = (F.expr(f"bit_xor(xxhash64({seed}, basket)) AS hash_{seed}") for seed in (1, 2))
+    items = checkpointed(contents.groupBy("item").agg(F.expr("count(*) AS count"), *sums))
+    signature = ["hash_1", "hash_2", "count"]
+    leaders = checkpointed(items.where(f"count >= {min_baskets}").groupBy(*signature).agg(F.expr("min(item) leader")))
+    members = lookup(items, leaders, *signature).selectExpr("item", "count", "coalesce(leader, item) AS leader")
+    led = lookup(contents, leaders.selectExpr("leader AS item", "true AS leads"), "item").where("leads")
+    return checkpointed(members), Baskets(checkpointed(led.select("basket", "item")))
+
+
 class Baskets:
     """The distinct items of each basket, from `lines` with a non-null `basket` and `item`.
 

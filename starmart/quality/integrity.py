@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.channels import CHANNEL_NAMES, INTERNET, RESELLER, TOTAL
 from starmart.functions.money import as_total, total
 from starmart.operators.tables import also_under_total, stack, with_blank_rows
-from starmart.operators.versions import LINE_KEYS, mark_repeated
+from starmart.operators.versions import LINE_KEYS, VERSION, current_versions
 
 FOREIGN_KEYS = ("ProdutoKey", "TerritorioKey", "ClienteKey", "TempoKey")
 
@@ -106,16 +106,15 @@ def order_conflicts(sales: DataFrame) -> DataFrame:
 
 def repeated_lines(deliveries: DataFrame) -> DataFrame:
     """The order lines that arrived more than once, and by how much loading every row overstates their revenue."""
-    candidates = mark_repeated(deliveries).where("repeated")
-    revisions = candidates.groupBy(*LINE_KEYS, "RevisionNumber").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("sum(SalesAmount) AS loaded"),
-        F.expr("max_by(SalesAmount, LoadedAt) AS latest"),
+    lines = current_versions(
+        deliveries.select(*LINE_KEYS, *VERSION, "SalesAmount"),
+        row_count=F.count("*"),
+        revision_count=F.expr("bigint(size(collect_set(RevisionNumber)))"),
+        loaded_revenue=total("SalesAmount"),
     )
-    lines = revisions.groupBy(*LINE_KEYS).agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("count(*) AS revision_count"),
-        total("loaded").alias("loaded_revenue"),
-        as_total("coalesce(max_by(latest, RevisionNumber), 0)").alias("current_revenue"),
+    return (
+        lines.where("row_count > 1")
+        .withColumn("current_revenue", as_total("coalesce(SalesAmount, 0)"))
+        .withColumn("overstated_revenue", as_total("loaded_revenue - current_revenue"))
+        .drop(*VERSION, "SalesAmount")
     )
-    return lines.where("row_count > 1").withColumn("overstated_revenue", as_total("loaded_revenue - current_revenue"))

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import Dimension, lookup, lookup_all
-from starmart.operators.pairs import Baskets
-from starmart.sources.scratch import checkpointed_all
+from starmart.operators.pairs import Baskets, merge_twins
+from starmart.sources.scratch import checkpointed, checkpointed_all
 
 
-def _pairs_with_counts(orders: Baskets, min_orders: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs with each product's orders as `orders_a` and `orders_b`, and those counts for all products."""
+def _pairs_with_counts(orders: Baskets, min_orders: int) -> DataFrame:
+    """The pairs with each product's orders as `orders_a` and `orders_b`."""
     pairs, counts = checkpointed_all(orders.pairs(min_orders), orders.item_counts())
     sides = [Dimension(counts.toDF(*orders.by, side, f"orders_{side}"), [*orders.by, side]) for side in "ab"]
-    return lookup_all(pairs, sides), counts
+    return lookup_all(pairs, sides)
 
 
 def basket_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least `min_orders` orders of a channel, with confidence and lift."""
     lines = sales.where("ProdutoKey IS NOT NULL").selectExpr("Canal", "NumeroPedido AS basket", "ProdutoKey AS item")
     orders = Baskets(lines, by=["Canal"])
-    pairs, _ = _pairs_with_counts(orders, min_orders)
+    pairs = _pairs_with_counts(orders, min_orders)
     one_row_per_channel = F.broadcast(orders.basket_counts())
     return pairs.join(one_row_per_channel, "Canal").selectExpr(
         "Canal",
@@ -42,12 +42,18 @@ def product_groups(sales: DataFrame, min_orders: int = 3, min_share_pct: int = 1
 
     Two products are linked if they share at least `min_orders` orders of either channel, and these are
     at least `min_share_pct` percent of the orders of each. A family is all that a chain of links reaches.
+
+    Products with exactly the same orders are linked with each other and with the same others, so only one of
+    them is paired up.
     """
+    if not 0 <= min_share_pct <= 100:
+        raise ValueError("min_share_pct must be from 0 to 100")
     lines = sales.where("ProdutoKey IS NOT NULL")
-    orders = Baskets(lines.selectExpr("concat(NumeroPedido, ':', CanalKey) AS basket", "ProdutoKey AS item"))
-    pairs, sold = _pairs_with_counts(orders, min_orders)
-    members = connected_components(pairs.where(f"shared * 100 >= greatest(orders_a, orders_b) * {min_share_pct}"))
-    families = members.groupBy("component").agg(F.expr("min(node) AS group_key"), F.expr("count(*) AS group_size"))
-    return sold.join(lookup(members, families, "component"), F.expr("item = node"), "left").selectExpr(
-        "item AS ProdutoKey", "coalesce(group_key, item) AS group_key", "coalesce(group_size, 1) AS group_size"
-    )
+    contents = lines.selectExpr("concat(NumeroPedido, ':', CanalKey) AS basket", "ProdutoKey AS item")
+    sold, orders = merge_twins(contents, min_orders)
+    pairs = _pairs_with_counts(orders, min_orders)
+    linked = connected_components(pairs.where(f"shared * 100 >= greatest(orders_a, orders_b) * {min_share_pct}"))
+    placed = lookup(sold, linked.toDF("leader", "component"), "leader")
+    members = checkpointed(placed.selectExpr("item", "coalesce(component, leader) AS component"))
+    families = members.groupBy("component").agg(F.expr("min(item) AS group_key"), F.expr("count(*) AS group_size"))
+    return lookup(members, families, "component").selectExpr("item AS ProdutoKey", "group_key", "group_size")

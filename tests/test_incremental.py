@@ -53,6 +53,14 @@ def test_a_changed_row_moves_to_its_new_partition_and_the_others_stay_where_they
     assert_same_rows(table.read().collect(), [(n, 2 if n == 3 else n % 3 or None) for n in range(30)])
 
 
+def test_many_small_loads_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.sources.versioned.FAN_IN", 3)
+    table = VersionedTable(spark, str(tmp_path))
+    commits = [table.append_compacting(spark.range(n, n + 2), str(n), lambda rows: rows.distinct()) for n in range(9)]
+    assert [len(commit.folders) for commit in commits] == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+    assert sorted(row.id for row in table.read().collect()) == list(range(commits[-1].rows)) == list(range(10))
+
+
 def test_an_empty_load_is_recorded_and_changes_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), keys=["id"])
     commits = [table.upsert(spark.range(rows), f"load {n}") for n, rows in enumerate([0, 2, 0])]
@@ -159,3 +167,10 @@ def test_completeness_grows_with_the_days_waited(views_of):
         ("Internet", 7, 3, 51, 75, 63.75),
         ("Internet", 14, 4, 80, 100, 100),
     ]
+
+
+def test_neither_a_resend_nor_the_placeholder_day_makes_a_line_late(views_of):
+    rows = [line(), line(LoadedAt=datetime(2013, 2, 20)), line("unknown day", OrderDateKey=19000101)]
+    assert arrival_completeness(views_of(internet_sales=rows).deliveries, [0]).collect() == [
+        ("Internet", 0, 1, 100, 100, 100)
+    ]

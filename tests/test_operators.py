@@ -9,12 +9,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.models.recommend import recommend
 from starmart.operators import joins, ordered
 from starmart.operators.graph import connected_components
-from starmart.operators.pairs import Baskets
+from starmart.operators.pairs import Baskets, merge_twins
 from starmart.operators.tables import literal_table, on_all_cores, with_blank_rows
-from starmart.operators.versions import mark_repeated
-from tests.builders import line
+from starmart.reports.baskets import product_groups
 from tests.compare import assert_same_rows
 
 
@@ -74,9 +74,9 @@ def test_quantile_cuts_are_exact(spark, as_if_large, parts):
     assert_same_rows(ordered.quantile_cuts(values.groupBy("value").count(), parts).collect(), expected)
 
 
-@pytest.mark.parametrize("broadcast_blocks", [ordered.MAX_BROADCAST_BLOCKS, 0])
-def test_rows_of_any_origin_are_numbered_without_gaps_table_after_table(spark, monkeypatch, broadcast_blocks):
-    monkeypatch.setattr(ordered, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
+@pytest.mark.parametrize("broadcast_limit", ["1m", "100b"])
+def test_rows_of_any_origin_are_numbered_without_gaps_table_after_table(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     copies = spark.range(0, 900, 1, 7).where("id % 3 > 0").selectExpr("'first' AS origin")
     shuffled = spark.range(250).repartition(5).selectExpr("'second' AS origin")
     numbered = ordered.stack_numbered([copies, copies.limit(0), shuffled], "key", first=2**33)
@@ -165,9 +165,14 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_same_rows(groups.drop("component").collect(), expected)
 
 
-def test_only_the_rows_of_a_line_that_arrived_twice_are_marked(views_of):
-    internet = [line("copied"), line("copied"), line("revised"), line("revised", RevisionNumber=2), line("revised", 2)]
-    marked = mark_repeated(views_of(internet_sales=internet, reseller_sales=[line("copied")]).deliveries)
-    single = marked.where("NOT repeated").select("Canal", "SalesOrderNumber", "SalesOrderLineNumber")
-    assert sorted(single.collect()) == [("Internet", "revised", 2), ("Reseller", "copied", 1)]
-    assert marked.where("repeated").count() == 4
+def test_products_with_the_same_huge_orders_are_never_paired_up(spark):
+    """Pairing up these three orders of 20,000 products would make 200 million pairs."""
+    huge = spark.range(60_000).selectExpr("string(id % 3) AS NumeroPedido", "id div 3 AS ProdutoKey", "0L AS ClienteKey")
+    lines = huge.union(spark.sql("VALUES ('small', 7L, 1L), ('small', 20000, 1)"))
+    sales = lines.selectExpr("*", "'Internet' AS Canal", "1L AS CanalKey", "2013 AS Ano", "DATE'2013-01-15' DataPedido")
+    _, leaders = merge_twins(lines.selectExpr("NumeroPedido AS basket", "ProdutoKey AS item"), 3)
+    assert leaders.pairs(3).collect() == [(0, 7, 3)]
+    groups = product_groups(sales).groupBy("group_key", "group_size").count()
+    assert sorted(groups.collect()) == [(0, 20_000, 20_000), (20_000, 1, 1)]
+    lists = recommend(sales, count=8).select("ClienteKey", "ProdutoKey")
+    assert sorted(lists.collect()) == [(0, 20_000), *((1, product) for product in (0, 1, 2, 3, 4, 5, 6, 8))]

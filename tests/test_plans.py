@@ -8,8 +8,11 @@ import pytest
 
 from starmart.channels import CHANNELS
 from starmart.functions.dates import dated_within
+from starmart.incremental.facts import loaded_within
+from starmart.incremental.restatement import month_close_restatement
 from starmart.operators import clean, star
 from starmart.plans import layers
+from starmart.quality.integrity import repeated_lines
 from starmart.reports import queries
 from starmart.sources.catalog import SparkDatabase
 from starmart.views import SourceViews
@@ -50,6 +53,17 @@ def test_year_filters_reach_the_scans(views, plan_of):
     assert plan_of(views.sales.where(dated_within(2012, 2013))).count("GreaterThan(OrderDateKey,20120000)") == 2
 
 
+def test_the_bounds_of_a_load_reach_the_scans(views, plan_of):
+    plan = plan_of(views.deliveries.where(loaded_within(2014, 2014)))
+    assert plan.count("GreaterThanOrEqual(LoadedAt,2014-01-01") == plan.count("LessThan(LoadedAt,2015-01-01") == 2
+
+
+@pytest.mark.parametrize("report", [month_close_restatement, repeated_lines])
+def test_versions_are_compared_in_one_scan_of_each_channel(views, plan_of, as_if_large, report):
+    plan = plan_of(report(views.deliveries))
+    assert plan.count("Scan") == 2 and "Join" not in plan
+
+
 def test_year_filters_prune_partitions_of_the_published_fact(spark, views, plan_of):
     database = SparkDatabase.temporary(spark)
     layers.publish_fact(unified_fact(views), database)
@@ -57,7 +71,10 @@ def test_year_filters_prune_partitions_of_the_published_fact(spark, views, plan_
     assert re.search(r"PartitionFilters: \[[^]]*IN \(2012,2013\)", plan)
 
 
-def test_numbering_the_fact_shuffles_only_the_counts_of_its_files(views, plan_of, as_if_large):
+def test_numbering_the_fact_shuffles_only_the_counts_of_its_files(views, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10b"})
+    assert "Broadcast" not in plan_of(unified_fact(views))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     channels = plan_of(unified_fact(views)).split("BroadcastHashJoin")
     assert len(channels) == 3 and "Exchange" not in channels[0]
     for channel in channels[1:]:
