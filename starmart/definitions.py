@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from starmart.registry import QUERY_PACKAGES
+
 PACKAGE = Path(__file__).parent
 
 
@@ -18,6 +20,6 @@ def with_common_tables(query: str) -> str:
 
 
 def definitions(root: Path = PACKAGE) -> dict[str, str]:
-    """The complete statement for each `.sql` file of the packages under `root`, by name."""
-    paths = sorted(root.glob("*/sql/*.sql"))
+    """The complete statement for each `.sql` file of the warehouse's query packages under `root`, by name."""
+    paths = sorted(path for package in QUERY_PACKAGES for path in root.glob(f"{package}/sql/*.sql"))
     return {path.stem: with_common_tables(path.read_text(encoding="utf-8")) for path in paths}
