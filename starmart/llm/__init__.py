@@ -1,5 +1,5 @@
 """Preparing a text corpus for language-model training: filters, deduplication, scans, tokens and packing.
 
-Every operator takes a table with an integer `doc_id` and a string `text`. The rest of the library does not
-depend on this package.
+Every operator takes a table with an integer `doc_id` and a string `text`. Several read it more than once, so it
+should be a stored table rather than the end of a long plan. The rest of the library does not depend on this package.
 """

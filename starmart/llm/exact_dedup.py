@@ -132,10 +132,21 @@ def find_exact_copies(spark: SparkSession, source: str) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """One row of each group of equal texts, with all its columns. The rows are written out to give them locators."""
-    source = f"{scratch_folder(docs.sparkSession)}/documents"
-    docs.write.parquet(source)
-    return _caught_up(docs.sparkSession, source).kept_rows()
+    """One row of each group of equal texts, with all its columns."""
+    return _caught_up(docs.sparkSession, _parquet_folder(docs)).kept_rows()
+
+
+def _parquet_folder(docs: DataFrame) -> str:
+    """A folder with just these rows, which gives them locators: the one that they are a plain scan of, or a new one."""
+    spark, folders = docs.sparkSession, {file.rpartition("/")[0] for file in docs.inputFiles()}
+    if len(folders) == 1:
+        folder = folders.pop()
+        for spelling in (folder, folder.removeprefix("file://")):
+            if Folder(spark, spelling).holds("") and docs.sameSemantics(spark.read.schema(docs.schema).parquet(spelling)):
+                return folder
+    folder = f"{scratch_folder(spark)}/documents"
+    docs.write.parquet(folder)
+    return folder
 
 
 def _caught_up(spark: SparkSession, source: str) -> StreamingDeduplicator:

@@ -3,6 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starmart.llm import queries
+from starmart.llm.corpus import read_documents
 from starmart.llm.exact_dedup import StreamingDeduplicator, drop_exact_copies, find_exact_copies
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_DOCS, frame, write_documents
@@ -56,6 +57,13 @@ def test_kept_rows_have_all_their_columns(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [-9007, 9003, 9005, 9006, 9008, 9009]
 
 
+def test_a_stored_table_is_streamed_where_it_lies_unless_it_is_filtered(spark, tmp_path):
+    docs = read_documents(spark, write_documents(tmp_path, [(1, "same"), (2, "same"), (3, "same")]))
+    kept = drop_exact_copies(docs)
+    assert [row.doc_id for row in kept.collect()] == [1] and set(docs.inputFiles()) <= set(kept.inputFiles())
+    assert [row.doc_id for row in drop_exact_copies(docs.where("doc_id > 1")).collect()] == [2]
+
+
 def test_an_empty_table_has_no_verdicts(spark, tmp_path):
     assert queries.exact_copies(spark, write_documents(tmp_path, [])).collect() == []
 
