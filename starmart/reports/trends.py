@@ -70,7 +70,8 @@ def fiscal_quarters(sales: DataFrame, days: DataFrame) -> DataFrame:
 def daily_trend(sales: DataFrame, calendar: DataFrame, window_days: int = 28) -> DataFrame:
     """Each channel's revenue on every calendar day, sales or not, with its year to date and a moving mean."""
     days = calendar.select("TempoKey", "Ano", F.explode(F.lit(list(CHANNEL_NAMES))).alias("Canal"))
-    sold = sales.groupBy("Canal", "TempoKey").agg(total("Receita").alias("revenue"))
+    in_calendar = F.col("TempoKey").between(*calendar.agg(F.min("TempoKey"), F.max("TempoKey")).first())
+    sold = sales.where(in_calendar).groupBy("Canal", "TempoKey").agg(total("Receita").alias("revenue"))
     series = days.join(sold, ["Canal", "TempoKey"], "left").withColumn("revenue", as_total("coalesce(revenue, 0)"))
     year_so_far = "(PARTITION BY Canal, Ano ORDER BY TempoKey)"
     recent = f"(PARTITION BY Canal ORDER BY TempoKey ROWS {window_days - 1} PRECEDING)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.money import MONEY
 
@@ -164,6 +164,8 @@ EXTRACTED_TABLES = tuple(table for table in SOURCE_TABLES if table != "sales_tar
 class Source(Protocol):
     """A source warehouse."""
 
+    spark: SparkSession
+
     def read(self, table: str, extra: Columns | None = None) -> DataFrame:
         """A table of `SOURCE_TABLES` with its declared columns, followed by any `extra` ones."""
 

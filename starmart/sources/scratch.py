@@ -20,7 +20,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without one; it gets a temporary folder."""
+    """The session's checkpoint folder. Only a local session may do without; it gets one that goes when it ends."""
     context = spark.sparkContext
     with _CHOOSING:
         in_use = context.getCheckpointDir()
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not runs_in_one_process(spark):
                 raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="starmart-")
+            folder = Folder(spark, tempfile.gettempdir()).create_temporary("starmart")
         if not in_use:
             context.setCheckpointDir(folder)
     return folder

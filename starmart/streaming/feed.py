@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.channels import CHANNELS
 from starmart.operators.clean import stack_channels
+from starmart.session import STATE_ON_DISK, configured
 from starmart.sources.parquet import ParquetSource
 from starmart.sources.schemas import DELIVERY_COLUMNS
 from starmart.sources.versioned import VersionedTable
@@ -34,10 +35,14 @@ def sales_feed(source: ParquetSource, files_per_batch: int | None = None) -> Dat
     return stack_channels(*streams)
 
 
-def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Run a batch at an interval such as `5 minutes`; without one, take what has arrived and stop."""
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    """Run a batch at an interval such as `5 minutes`; without one, take what has arrived and stop.
+
+    Any state is kept in RocksDB.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    with configured(spark, STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
 def once_into(table: VersionedTable, store: Callable[[DataFrame, str], object]) -> Callable[[DataFrame, int], None]:

@@ -40,7 +40,7 @@ IDENTITY_COLUMNS = (
 def keep_clean_sales(feed: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Clean each arriving line as the batch job does, and append it to a Parquet table. No shuffle, no state."""
     cleaned, path = clean_lines(feed).select(*CLEAN_COLUMNS), f"{folder}/sales"
-    query = start(cleaned.writeStream.format("parquet").option("path", path), folder, every)
+    query = start(feed.sparkSession, cleaned.writeStream.format("parquet").option("path", path), folder, every)
     return RunningJob(query, lambda: feed.sparkSession.read.schema(cleaned.schema).parquet(path))
 
 
@@ -49,7 +49,7 @@ def keep_distinct_lines(feed: DataFrame, folder: str, every: str | None = None)
 
     `dropDuplicates` would send every copy of a row to one task. An aggregate merges copies before the
     shuffle, and a row is new exactly if the first and the last batch to hold it are the same one.
-    The state has an entry for each distinct row, so run this with the RocksDB state store.
+    The state has an entry for each distinct row, since a resend can come at any time.
     """
     table = VersionedTable(feed.sparkSession, f"{folder}/lines")
     first_seen = (
@@ -60,4 +60,4 @@ def keep_distinct_lines(feed: DataFrame, folder: str, every: str | None = None)
         .drop("is_new")
     )
     writer = first_seen.writeStream.outputMode("update").foreachBatch(once_into(table, table.append_compacting))
-    return RunningJob(start(writer, folder, every), table.read)
+    return RunningJob(start(feed.sparkSession, writer, folder, every), table.read)

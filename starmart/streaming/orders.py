@@ -32,12 +32,12 @@ def keep_order_totals(feed: DataFrame, folder: str, every: str | None = None) ->
 
     The streaming state holds the current version of every line, by page of its order. A batch looks up only the
     pages that it touches and stores their new totals, which supersede the old ones when the table is read. So it
-    costs what it brings, however long the history. Run this with the RocksDB state store.
+    costs what it brings, however long the history.
     """
     table = VersionedTable(feed.sparkSession, f"{folder}/orders")
     store = once_into(table, partial(table.append_compacting, compact=_latest_pages))
     writer = _page_totals(feed).writeStream.outputMode("update").foreachBatch(store)
-    return RunningJob(start(writer, folder, every), lambda: order_totals(table.read()))
+    return RunningJob(start(feed.sparkSession, writer, folder, every), lambda: order_totals(table.read()))
 
 
 def holds_pages(table: DataFrame) -> bool:

@@ -49,10 +49,11 @@ def keep_daily_revenue(
         clean_lines(feed)
         .where("OrderDate IS NOT NULL")
         .withColumnRenamed("OrderDate", "order_day")
-        .join(groups, "SalesTerritoryKey", "left")
+        .join(broadcast_if_small(groups), "SalesTerritoryKey", "left")
         .select(*_DAY_KEYS, "LoadedAt", "SalesAmount", "Lucro")
     )
-    return RunningJob(start(lines.writeStream.foreachBatch(once_into(table, update)), folder, every), table.read)
+    writer = lines.writeStream.foreachBatch(once_into(table, update))
+    return RunningJob(start(feed.sparkSession, writer, folder, every), table.read)
 
 
 def keep_abc_curve(
@@ -70,7 +71,7 @@ def keep_abc_curve(
     table = f"{marts.ABC_MART}_live"
     revenue = marts.revenue_by(feed.selectExpr("ProductKey AS ProdutoKey", "SalesAmount AS Receita"))
     writer = revenue.writeStream.outputMode("complete").foreachBatch(republish)
-    return RunningJob(start(writer, folder, every), partial(database.read, table))
+    return RunningJob(start(feed.sparkSession, writer, folder, every), partial(database.read, table))
 
 
 def keep_target_progress(feed: DataFrame, plan: DataFrame, folder: str, every: str | None = None) -> RunningJob:
@@ -93,7 +94,8 @@ def keep_target_progress(feed: DataFrame, plan: DataFrame, folder: str, every: s
         progress.upsert(_progress(history, targets.where(touched)), load)
 
     dated = clean_lines(feed).where("Ano IS NOT NULL").select(*_MONTH_KEYS, "LoadedAt", "SalesAmount")
-    return RunningJob(start(dated.writeStream.foreachBatch(once_into(progress, update)), folder, every), progress.read)
+    writer = dated.writeStream.foreachBatch(once_into(progress, update))
+    return RunningJob(start(feed.sparkSession, writer, folder, every), progress.read)
 
 
 def _in_months_of(rows: DataFrame) -> str:

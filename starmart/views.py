@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.channels import CHANNELS
 from starmart.operators import clean, extract, star
+from starmart.session import side_by_side
 from starmart.sources.layer import ParquetLayer
 from starmart.sources.parquet import ParquetSource
 from starmart.sources.schemas import DELIVERY_COLUMNS, Source
@@ -17,6 +18,8 @@ from starmart.sources.schemas import DELIVERY_COLUMNS, Source
 class Views(ABC):
     """The tables of all three layers."""
 
+    spark: SparkSession
+
     @abstractmethod
     def raw(self, table: str) -> DataFrame:
         """An extract, by its name in the raw layer."""
@@ -37,7 +40,7 @@ class Views(ABC):
     @cached_property
     def raw_lines(self) -> DataFrame:
         """The order lines of both channels before cleaning."""
-        return clean.stack_channels(*(self.raw(channel.raw_table) for channel in CHANNELS))
+        return clean.stack_channels(*side_by_side(self.spark, self.raw, [channel.raw_table for channel in CHANNELS]))
 
     @cached_property
     def products(self) -> DataFrame:
@@ -68,7 +71,7 @@ class SourceViews(Views):
     """
 
     def __init__(self, source: Source):
-        self.source = source
+        self.spark, self.source = source.spark, source
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> SourceViews:
@@ -99,7 +102,7 @@ class StoredViews(Views):
     """The tables that a refresh stored under `root`. A report on some years reads only their part of the fact."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._files = ParquetLayer(spark, root)
+        self.spark, self._files = spark, ParquetLayer(spark, root)
 
     def exist(self) -> bool:
         return self._files.holds(f"refined/{star.FACT}")

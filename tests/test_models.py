@@ -289,7 +289,8 @@ def test_planted_keying_errors_are_flagged_and_ordinary_oddities_are_not(views_o
 def test_a_thousandfold_amount_is_flagged_in_a_group_of_any_size(views_of, lines):
     sound = [line(f"SO{n}", OrderQuantity=2, UnitPrice=50) for n in range(lines - 1)]
     views = views_of(internet_sales=[*sound, line("keyed", OrderQuantity=2, UnitPrice=50, SalesAmount=100_000)])
-    assert [row.SalesOrderNumber for row in anomalies.unusual_lines(views.raw_lines, views.products).collect()] == ["keyed"]
+    flagged = anomalies.unusual_lines(views.raw_lines, views.products)
+    assert [row.SalesOrderNumber for row in flagged.collect()] == ["keyed"]
 
 
 def test_the_only_line_of_a_category_is_judged_by_its_channel(views_of):

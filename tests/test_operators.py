@@ -167,8 +167,9 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 def test_products_with_the_same_huge_orders_are_never_paired_up(spark):
     """Pairing up these three orders of 20,000 products would make 200 million pairs."""
-    huge = spark.range(60_000).selectExpr("string(id % 3) AS NumeroPedido", "id div 3 AS ProdutoKey", "0L AS ClienteKey")
-    lines = huge.union(spark.sql("VALUES ('small', 7L, 1L), ('small', 20000, 1)"))
+    huge = spark.range(60_000).selectExpr("string(id % 3)", "id div 3", "0L")
+    small = spark.sql("VALUES ('small', 7L, 1L), ('small', 20000, 1)")
+    lines = huge.union(small).toDF("NumeroPedido", "ProdutoKey", "ClienteKey")
     sales = lines.selectExpr("*", "'Internet' AS Canal", "1L AS CanalKey", "2013 AS Ano", "DATE'2013-01-15' DataPedido")
     _, leaders = merge_twins(lines.selectExpr("NumeroPedido AS basket", "ProdutoKey AS item"), 3)
     assert leaders.pairs(3).collect() == [(0, 7, 3)]

@@ -53,6 +53,10 @@ def test_year_filters_reach_the_scans(views, plan_of):
     assert plan_of(views.sales.where(dated_within(2012, 2013))).count("GreaterThan(OrderDateKey,20120000)") == 2
 
 
+def test_the_daily_trend_scans_only_the_days_of_the_calendar(spark, sample_dir, plan_of):
+    assert plan_of(queries.daily_revenue_trend(spark, sample_dir)).count("LessThanOrEqual(OrderDateKey,20141231)") == 2
+
+
 def test_the_bounds_of_a_load_reach_the_scans(views, plan_of):
     plan = plan_of(views.deliveries.where(loaded_within(2014, 2014)))
     assert plan.count("GreaterThanOrEqual(LoadedAt,2014-01-01") == plan.count("LessThan(LoadedAt,2015-01-01") == 2

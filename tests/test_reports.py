@@ -59,8 +59,8 @@ def test_period_growth_ignores_the_years_between(report):
 
 def test_targets_add_up_and_months_without_sales_or_plan_stay(report):
     plan = [
-        {"TargetKey": key, "Channel": "Internet", "CalendarYear": 2013, "MonthNumberOfYear": month, "TargetAmount": goal}
-        for key, (month, goal) in enumerate([(1, 150), (1, 50), (2, 80), (3, None), (4, 0), (13, 5)])
+        {"Channel": "Internet", "CalendarYear": 2013, "MonthNumberOfYear": month, "TargetAmount": goal}
+        for month, goal in [(1, 150), (1, 50), (2, 80), (3, None), (4, 0), (13, 5)]
     ]
     rows = report(queries.target_vs_actual, sales_target=plan, internet_sales=[sold(20130101, 150), sold(20130301, 7)])
     assert sorted(rows) == [
@@ -72,8 +72,9 @@ def test_targets_add_up_and_months_without_sales_or_plan_stay(report):
 
 
 def test_unknown_territories_share_one_row_and_count_in_the_total(report):
+    place = {"SalesTerritoryCountry": "X", "SalesTerritoryGroup": "G"}
     territories = [
-        {"SalesTerritoryKey": key, "SalesTerritoryRegion": name, "SalesTerritoryCountry": "X", "SalesTerritoryGroup": "G"}
+        {"SalesTerritoryKey": key, "SalesTerritoryRegion": name, **place}
         for key, name in [(1, "North"), (2, "South"), (3, "Unsold")]
     ]
     lines = [sold(0, amount, SalesTerritoryKey=key) for key, amount in [(1, 60), (2, 20), (9, 15), (None, 5)]]

@@ -181,19 +181,19 @@ def test_scratch_folders_are_new_and_on_the_shared_storage(spark):
     assert second.startswith(scratch.shared_folder(spark).rstrip("/"))
 
 
-def session_without_checkpoint_folder(master: str, chosen: list[str]):
+def session_without_checkpoint_folder(spark, master: str, chosen: list[str]):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    return SimpleNamespace(sparkContext=context, conf={})
+    return SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
+def test_a_cluster_must_name_its_shared_folder(spark, master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(session_without_checkpoint_folder(master, []))
+        scratch.shared_folder(session_without_checkpoint_folder(spark, master, []))
 
 
-def test_a_local_session_gets_a_temporary_folder():
+def test_a_local_session_gets_a_temporary_folder(spark):
     chosen = []
-    folder = scratch.shared_folder(session_without_checkpoint_folder("local[2]", chosen))
+    folder = scratch.shared_folder(session_without_checkpoint_folder(spark, "local[2]", chosen))
     assert chosen == [folder]
     assert Path(folder).is_dir()
