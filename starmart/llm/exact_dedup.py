@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starmart.llm.corpus import configured, id_or_last, sift, stored, text_or_empty
+from starmart.llm.corpus import id_or_last, sift, stored, text_or_empty
 from starmart.operators.joins import lookup
+from starmart.session import STATE_ON_DISK, configured
 from starmart.sources.folder import Folder
 from starmart.sources.scratch import scratch_folder
 
@@ -30,15 +31,6 @@ LOCATOR = ["file", "row"]
 ARRIVALS = "doc_id long, digest string, n_chars int, file string, row long"
 KEEPERS = "digest string, keep_id long, keep_file string, keep_row long, group_size long"
 
-_STORE = "spark.sql.streaming.stateStore"
-STATE_SETTINGS = {
-    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # All stores of an executor share one budget of memory, and none reserves disk that it may never fill.
-    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STORE}.rocksdb.allowFAllocate": "false",
-}
-
 
 def sha256(content: Column) -> Column:
     return F.sha2(content, 256)
@@ -104,7 +96,7 @@ class StreamingDeduplicator:
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(availableNow=True)
-        with configured(self.spark, STATE_SETTINGS):
+        with configured(self.spark, STATE_ON_DISK):
             writer.start().awaitTermination()
 
     def _table(self, name: str, schema: str) -> DataFrame:
@@ -140,9 +132,9 @@ def _parquet_folder(docs: DataFrame) -> str:
     """A folder with just these rows, which gives them locators: the one that they are a plain scan of, or a new one."""
     spark, folders = docs.sparkSession, {file.rpartition("/")[0] for file in docs.inputFiles()}
     if len(folders) == 1:
-        folder = folders.pop()
+        folder, reader = folders.pop(), spark.read.schema(docs.schema)
         for spelling in (folder, folder.removeprefix("file://")):
-            if Folder(spark, spelling).holds("") and docs.sameSemantics(spark.read.schema(docs.schema).parquet(spelling)):
+            if Folder(spark, spelling).holds("") and docs.sameSemantics(reader.parquet(spelling)):
                 return folder
     folder = f"{scratch_folder(spark)}/documents"
     docs.write.parquet(folder)

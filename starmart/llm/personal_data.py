@@ -81,7 +81,11 @@ PATTERNS = (
         accepts=_is_iban,
     ),
     Pattern("ssn", r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])", hint=r"-[0-9]{2}-"),
-    Pattern("local_phone", r"(?<![\w.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b", hint=r"[ .-][0-9]{4}"),
+    Pattern(
+        "local_phone",
+        r"(?<![\w.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+        hint=r"[0-9]{3}[ .-][0-9]{4}",
+    ),
 )
 
 

@@ -24,7 +24,7 @@ SECRET_NAMES = (
 ).split()
 HARMLESS_NAMES = "commit sha256 md5 checksum etag id uuid request_id trace revision digest order build".split()
 HARMLESS_KEYS = "sort_key cache_key primary_key partition_key".split()
-PLACEHOLDERS = ("your_{}_here", "YOUR-{}-GOES-HERE", "${{{}}}", "<insert_{}>", "settings.{}", "os.environ.{}", "example_{}")
+PLACEHOLDERS = "your_{}_here YOUR-{}-GOES-HERE ${{{}}} <insert_{}> settings.{} os.environ.{} example_{}".split()
 ASSIGNMENTS = ('{} = "|"', "{}=|", "{}: |", '"{}": "|",', "{} = '|'", "export {}=|", "--{}=|")
 SECRET_FRAMES = ("Authorization: Bearer |", "postgres://{}:|@db.example.com/", "https://{}:|@example.org")
 KEY_BLOCK = "-----BEGIN {0}PRIVATE KEY-----\n{1}\n-----END {0}PRIVATE KEY-----"

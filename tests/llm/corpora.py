@@ -45,7 +45,7 @@ ODD_DOCS: list[Doc] = [
     (9005, prose(70, 9004)),
     (9006, prose(80, 9006)),
     (9006, prose(80, 9006)),
-    (-9007, "日本語のテキスト 😀\x00 İ é no break"),
+    (-9007, "日本語のテキスト 😀\x00 İ e\u0301 no\xa0break"),
     (9008, prose(30_000, 9008)),
     (9009, "x" * 70_000),
 ]

@@ -12,7 +12,7 @@ VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
 
 
 def test_odd_rows_and_ties_keep_exactly_one_row_of_each_group(spark, tmp_path):
-    docs = [*ODD_DOCS, (3, "a b"), (2, "ab "), (1, "ab"), (4, "a b")]
+    docs = [*ODD_DOCS, (3, "a b"), (2, "ab "), (1, "ab"), (4, "a\xa0b")]
     verdicts = find_exact_copies(spark, f"{write_documents(tmp_path / 'with space', docs)}/documents.parquet")
     expected = [
         *((doc_id, 9003, 4, doc_id == 9003) for doc_id in (9001, 9002, 9003, None)),

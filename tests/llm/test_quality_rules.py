@@ -54,7 +54,7 @@ def ledger(spark):
 
 def test_measurements_equal_a_direct_count(spark):
     draw = random.Random(1)
-    fragments = ["a", "b", "😀", "#", " ", " ", "\n", "\r\n", "\x0b", " "]
+    fragments = ["a", "b", "😀", "#", " ", " ", "\n", "\r\n", "\x0b", "\xa0"]
     docs = [*((n, "".join(draw.choices(fragments, k=n))) for n in range(200)), *ODD_DOCS, (200, "a " * 5000)]
     assert_same_rows(rule_ledger(frame(spark, docs)).select(*MEASURES).collect(), [measured(*doc) for doc in docs])
 

@@ -80,7 +80,7 @@ def test_odd_ids_decode(spark, library):
     word, broken_byte = library.encode("word"), library.piece_to_id("<0xFF>")
     rows = [(1, None), (2, [1, *word, 2]), (3, [*word, None, 99_999]), (4, [broken_byte])]
     decoded = decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), queries.PIECE_MODEL)
-    assert dict(decoded.collect()) == {1: "", 2: "word", 3: "word ⁇  ⁇ ", 4: "�"}
+    assert dict(decoded.collect()) == {1: "", 2: "word", 3: "word ⁇  ⁇ ", 4: "\ufffd"}
 
 
 def test_the_sample_gets_the_ids_of_the_library(spark, sample_dir, library):
