@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -23,6 +24,8 @@ LAST_ID = 2**63 - 1
 # A membership filter has at most this many 64-bit words, whatever it holds, so it can always be broadcast.
 FILTER_WORDS = 1 << 20
 
+_SHIPPING = threading.Lock()
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -56,14 +59,15 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 def ship_package(spark: SparkSession) -> None:
     """Send this package's code to the executors, once for each application."""
     context, name = spark.sparkContext, f"{PACKAGE.name}.zip"
-    if not PACKAGE.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
-        return
-    folder = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex)
-    folder.mkdir()
-    with zipfile.ZipFile(folder / name, "w") as archive:
-        for module in sorted(PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
-    context.addPyFile(str(folder / name))
+    with _SHIPPING:
+        if not PACKAGE.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
+            return
+        folder = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex)
+        folder.mkdir()
+        with zipfile.ZipFile(folder / name, "w") as archive:
+            for module in sorted(PACKAGE.rglob("*.py")):
+                archive.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
+        context.addPyFile(str(folder / name))
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import offsets_of
-from starmart.llm.corpus import WORD, Batches, let, map_batches
+from starmart.llm.corpus import WORD, Batches, let, map_batches, stored
 from starmart.llm.passages import (
     CROWDED_BYTES,
     SPAN_COLUMNS,
@@ -75,7 +75,9 @@ def remove_repeated_words(
 def _frequent_keys(loads: DataFrame, shard_bytes: int, shards: int) -> dict[int, int]:
     """A shard for as many of the most frequent keys as fit, with at most `shard_bytes` of passages in each."""
     room, shard_of = [shard_bytes] * shards, {}
-    for load in loads.orderBy(F.desc("n_rows"), "key").limit(BROADCAST_KEYS).collect():
+    # Collected directly, the top rows of every partition would be fetched.
+    top = stored(loads.orderBy(F.desc("n_rows"), "key").limit(BROADCAST_KEYS)).collect()
+    for load in sorted(top, key=lambda load: (-load.n_rows, load.key)):
         if room and load.n_bytes <= max(room):
             shard_of[load.key] = room.index(max(room))
             room[shard_of[load.key]] -= load.n_bytes

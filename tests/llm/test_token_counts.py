@@ -13,7 +13,8 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_DOCS, frame, prose, read_docs
 
 FRAGMENTS = [
-    *("the", "Word", "naïve", "e\u0301\u0323", "İ", "ΟΔΟΣ", "'s", "'ll", "'", "123", "!!", "|>", "😀", "日本語", "\u1100\u1161"),
+    *("the", "Word", "naïve", "e\u0301\u0323", "İ", "ΟΔΟΣ", "'s", "'ll", "'", "123", "!!", "|>"),
+    *("😀", "日本語", "\u1100\u1161"),
     *(" ", " ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "<|endoftext|>", "z" * 90, " " * 70, ".", ",", "~"),
 ]
 
