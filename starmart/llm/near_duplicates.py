@@ -11,6 +11,8 @@ If all shingles are put in one order, two similar sets must share one of their f
 Classes need far fewer pairs than there are links. Each group is first tried against one pivot for each of its
 shingles, which connects a large family of near copies in linear time. The full join then skips the pairs that are
 already connected, so it loses no link that could change a class.
+
+Aggregates are stored before they are joined, so that adaptive execution can split the partition of a hot key.
 """
 
 from __future__ import annotations
@@ -29,11 +31,12 @@ from starmart.llm.arrays import flat_bytes, run_starts, slices
 from starmart.llm.corpus import Batches, id_or_last, map_batches, sift, stored, text_or_empty, texts
 from starmart.llm.fingerprints import MARKS, marks, repeated, run_hashes, split_words, ticket, word_hashes
 from starmart.operators.graph import connected_components
-from starmart.operators.joins import Dimension, lookup, salted_lookups
+from starmart.operators.joins import Dimension, salted_lookups
 
 SLICE_BYTES = 1 << 20
-# The screen lengthens each prefix by one shingle in this many, and asks for that many more to be shared.
-SCREEN_MARGIN = 20
+# The screen lengthens each prefix by this part of the least overlap, and asks for as many shingles to be shared.
+# At a similarity of 75%, it then posts a third of each set, and lets go of those that share under a quarter.
+SCREEN_MARGIN = 8
 
 
 @dataclass(frozen=True)
@@ -90,8 +93,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     classes = _classes(docs, similarity).select("digest", "component_id")
     rows = texts(docs).select("*", _digest())
-    sizes = stored(map_batches(rows, measure, "doc_id long, digest binary, n_shingles long"))
-    labelled = lookup(sizes, classes, "digest")
+    labelled = map_batches(rows, measure, "doc_id long, digest binary, n_shingles long").join(classes, "digest", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -115,7 +117,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     members = _members(nodes, similarity).withColumn("component", F.col("node"))
     links = _verified(_open_pairs(members, similarity), nodes, similarity)
     ids = nodes.select("node", "doc_id")
-    named = salted_lookups(links, [Dimension(ids.toDF(end, f"id_{end}"), [end]) for end in "ab"])
+    named = links.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b")
     in_order = F.array_sort(F.array("id_a", "id_b"))
     return named.select(in_order[0].alias("doc_id"), in_order[1].alias("other_id"), "jaccard")
 
@@ -140,7 +142,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     labelled = stored(nodes.select("node", "doc_id", "digest", "text_hash").join(labels, "node"))
     firsts = labelled.groupBy("component").agg(F.min(F.struct(id_or_last(), "digest", "doc_id")).alias("first"))
     return stored(
-        lookup(labelled, firsts, "component").select(
+        labelled.join(stored(firsts), "component").select(
             *("digest", "text_hash", id_or_last().alias("place")),
             F.col("first.doc_id").alias("component_id"),
             (F.col("first.digest") == F.col("digest")).alias("stays"),
@@ -151,7 +153,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A `node` for each distinct text that may link with another row, with the smallest `doc_id` of its copies.
 
-    Sets that share o shingles have the first k of those among the first size - o + k of each.
+    Sets that share o shingles have the first k of those among the first size - o + k of each. So a set
+    that links has at least `needed` of its posted shingles among those that its partner posts.
     """
 
     def post(batches: Batches) -> Batches:
@@ -159,8 +162,8 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             sets = list(similarity.hashed_sets(batch["text"]))
             sizes = np.array(list(map(len, sets)))
             overlaps = similarity.least_overlap(sizes)
-            counts = sizes - overlaps + -(-overlaps // SCREEN_MARGIN)
-            needed = -(-similarity.least_overlap(overlaps) // SCREEN_MARGIN)
+            needed = -(-overlaps // SCREEN_MARGIN)
+            counts = sizes - overlaps + needed
             keys = np.concatenate([hashes[:count] for hashes, count in zip(sets, counts)])
             yield marks(keys, ticket=np.repeat(batch["ticket"].to_numpy(), counts), needed=np.repeat(needed, counts))
 
@@ -189,7 +192,7 @@ def _members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     shingles = stored(map_batches(nodes.select("node", "text"), explode, "shingle long, node long, size long"))
     counts = stored(shingles.groupBy("shingle").count().where("count > 1"))
-    counted = salted_lookups(shingles, [Dimension(counts, ["shingle"])]).where("count IS NOT NULL")
+    counted = shingles.join(counts, "shingle")
     ordered = counted.groupBy("node", "size").agg(F.expr("sort_array(collect_list(struct(count, shingle))) AS shared"))
     prefixes = ordered.withColumn("length", F.size("shared") - _least_overlap(similarity) + 1).where("length > 0")
     members = prefixes.selectExpr("node", "size", "slice(shared.shingle, 1, int(length)) AS prefix")
@@ -206,7 +209,7 @@ def _postings(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
     A posting is `indexed` if it leaves enough for a link with a set that is no smaller.
     """
-    rows = groups.select("*", F.size("prefix").alias("length")).select("*", F.posexplode("prefix").alias("n", "shingle"))
+    rows = groups.withColumn("length", F.size("prefix")).select("*", F.posexplode("prefix").alias("n", "shingle"))
     rows = rows.withColumn("rest", _least_overlap(similarity) + F.expr("length - 1 - n")).drop("prefix", "length", "n")
     return rows.withColumn("indexed", similarity.reached(F.col("rest"), F.col("size"), F.col("size")))
 
@@ -218,10 +221,11 @@ def _may_link(similarity: Similarity) -> Column:
 def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each member with its group's leader, and each leader with the most ordinary leader that shares a shingle."""
     groups = stored(members.groupBy("group", "size", "prefix").agg(F.min("node").alias("leader")))
-    inside = lookup(members.select("node", "group"), groups.select("group", "leader"), "group")
-    postings = _postings(groups.withColumn("shared", F.size("prefix") / F.col("size")), similarity)
-    pivots = postings.groupBy("shingle").agg(F.max(F.struct("shared", "leader", "size", "rest")).alias("other"))
-    across = salted_lookups(postings, [Dimension(pivots, ["shingle"])]).where(_may_link(similarity))
+    inside = members.join(groups.select("group", "leader"), "group")
+    postings = _postings(groups.withColumn("shared", F.expr("1000L * size(prefix) div size")), similarity)
+    pivot = F.max(F.struct("shared", "leader", "size", "rest")).alias("other")
+    pivots = stored(postings.where("indexed").groupBy("shingle").agg(pivot))
+    across = postings.join(pivots, "shingle").where(_may_link(similarity))
     pairs = inside.selectExpr("leader AS a", "node AS b").union(across.select("other.leader", "leader"))
     return pairs.where("a != b").distinct()
 
@@ -236,7 +240,7 @@ def _open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     contested = shares.groupBy("shingle").agg(
         F.max_by("component", "n").alias("largest"), F.expr("count(*) > 1 AND max(indexed) AS open")
     )
-    postings = salted_lookups(postings, [Dimension(stored(contested.where("open")), ["shingle"])]).where("open")
+    postings = postings.join(stored(contested.where("open")), "shingle")
     postings = stored(postings.withColumn("in_largest", F.col("component") == F.col("largest")))
     index = postings.where("indexed").select(
         "shingle",
@@ -251,9 +255,11 @@ def _open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
         "other.group AS group_a", "other.component AS component_a", "group AS group_b", "component AS component_b"
     )
     roster = members.select("node", "group", "component")
-    sides = [(end, [f"group_{end}", f"component_{end}"]) for end in "ab"]
-    rosters = [Dimension(roster.toDF(end, *keys), keys) for end, keys in sides]
-    return salted_lookups(stored(group_pairs.distinct()), rosters).select("a", "b")
+    pairs = group_pairs.distinct()
+    for end in "ab":
+        keys = [f"group_{end}", f"component_{end}"]
+        pairs = pairs.join(roster.toDF(end, *keys), keys)
+    return pairs.select("a", "b")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -272,15 +278,16 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
 
     pairs = stored(pairs)
     contents = nodes.select("node", F.col("text").cast("binary"))
-    sides = [Dimension(sift(contents.toDF(end, f"text_{end}"), pairs, F.col(end))[0], [end]) for end in "ba"]
-    return stored(map_batches(salted_lookups(pairs, sides), verify, "a long, b long, jaccard double"))
+    texts_a, texts_b = (sift(contents.toDF(end, f"text_{end}"), pairs, F.col(end))[0] for end in "ab")
+    # A pivot is an `a`. With the texts of its partners attached first, its partition shows as large as it is.
+    return stored(map_batches(pairs.join(texts_b, "b").join(texts_a, "a"), verify, "a long, b long, jaccard double"))
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Each `node`'s `component` once the components that the links connect are one."""
     if links.isEmpty():
         return labels
-    ends = [Dimension(labels.toDF(end, f"component_{end}"), [end]) for end in "ab"]
-    merges = connected_components(salted_lookups(links, ends).selectExpr("component_a AS a", "component_b AS b"))
-    relabelled = lookup(labels, merges.toDF("component", "merged"), "component")
+    ends = links.join(labels.toDF("a", "component_a"), "a").join(labels.toDF("b", "component_b"), "b")
+    merges = connected_components(ends.selectExpr("component_a AS a", "component_b AS b"))
+    relabelled = labels.join(merges.toDF("component", "merged"), "component", "left")
     return stored(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
