@@ -29,6 +29,8 @@ from starmart.llm.vocabulary import read_tokenizer
 
 POOL_TOKENS = 4 << 20
 POOL_DOCUMENTS = 100_000
+# Each task leaves some padding, so it should have at least this much input.
+MIN_TASK_BYTES = 4 << 20
 SEQUENCES_PER_BATCH = 256
 TOKEN = np.dtype("<u4")
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -133,7 +135,7 @@ def pack(
             for block in batched(sequences, SEQUENCES_PER_BATCH):
                 yield _sequence_rows(pool, block, numbers, cost)
 
-    return map_batches(texts(docs), pack_partition, SEQUENCES)
+    return map_batches(texts(_without_tiny_tasks(docs)), pack_partition, SEQUENCES)
 
 
 def pieces(sequences: DataFrame) -> DataFrame:
@@ -150,6 +152,12 @@ def pieces(sequences: DataFrame) -> DataFrame:
     )
 
 
+def _without_tiny_tasks(docs: DataFrame) -> DataFrame:
+    """Spark spreads even a small table over all cores. This merges such partitions, without a shuffle."""
+    tasks = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() // MIN_TASK_BYTES + 1
+    return docs.coalesce(tasks) if tasks < docs.sparkSession.sparkContext.defaultParallelism else docs
+
+
 def _pools(documents: Iterator[Document], pool_tokens: int) -> Iterator[list[Document]]:
     pool, size = [], 0
     for document in documents:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from starmart.llm import queries
 from starmart.llm.packing import AttentionCost, balance, pack
-from tests.llm.corpora import ODD_DOCS, frame, read_docs
+from tests.llm.corpora import ODD_DOCS, frame, prose, read_docs, write_documents
 
 COST = AttentionCost(quadratic=1 / 64)
 
@@ -64,6 +64,12 @@ def test_odd_rows_are_packed_whole_in_many_pools(spark, word_ids):
     assert placed == Counter((doc_id, *token) for doc_id, text in ODD_DOCS for token in enumerate([*word_ids(text), 2]))
 
 
+def test_many_small_files_leave_no_more_padding_than_one(spark, tmp_path):
+    for number in range(8):
+        write_documents(tmp_path, [(number, prose(20, number))], name=str(number))
+    assert queries.packed_pieces(spark, str(tmp_path)).select("sequence_id").distinct().count() == 1
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert pack(frame(spark, []), queries.WORD_TOKENIZER, end_id=2).collect() == []
 
