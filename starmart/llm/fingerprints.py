@@ -13,7 +13,10 @@ from starmart.llm.arrays import offsets_of, ranges, run_starts
 from starmart.llm.corpus import LAST_ID
 
 GOLDEN = 0x9E3779B97F4A7C15
-MARKS = "key long, salt int, ticket long"
+MARKS = "key long, salt int, weight int"
+# Keys are counted exactly up to this frequency.
+RARE = 16
+TICKET_BITS = 44
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -51,7 +54,7 @@ def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
     """A 64-bit hash of all the bytes of each word."""
     lengths = words.ends - words.starts
     counts = (lengths + 7) >> 3
-    places = np.repeat(words.starts, counts) + 8 * ranges(np.zeros_like(counts), counts)
+    places = np.repeat(words.starts, counts) + 8 * ranges(0, counts)
     left = np.repeat(words.ends, counts) - places
     chunks = eight_bytes(data)[places] & _LOW_BYTES[np.minimum(left, 8)]
     return np.add.reduceat(mix(mix(chunks) + left.view(np.uint64)), offsets_of(counts)[:-1])
@@ -81,18 +84,24 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def ticket(place: Column, text_hash: Column) -> Column:
     """A short number that leads findings back to their document. Documents that share one only get too many."""
-    return F.when(place == LAST_ID, text_hash).otherwise(place).alias("ticket")
+    return F.when(place == LAST_ID, text_hash).otherwise(place).bitwiseAND(2**TICKET_BITS - 1).alias("ticket")
 
 
 def marks(keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """Rows for `repeated`. Only a key's first two rows in a batch get salt 0, so a hot key is spread out."""
-    order, places = np.argsort(keys), np.arange(len(keys))
-    salts = np.empty(len(keys), np.int32)
-    salts[order] = np.maximum(0, places - np.maximum.accumulate(places * run_starts(keys[order])) - 1)
-    return pa.record_batch({"key": keys.view(np.int64), "salt": salts, **columns})
-
-
-def repeated(rows: DataFrame) -> DataFrame:
-    """The `marks` whose key occurs more than once, in a single shuffle."""
-    counted = rows.withColumn("company", F.count("*").over(Window.partitionBy("key", "salt")))
-    return counted.where("salt > 0 OR company > 1").drop("salt", "company")
+    """Rows for `repeated`. Of a key that is not rare even in this batch, one row says so and the others are salted."""
+    order = np.argsort(keys)
+    counts = np.diff(np.flatnonzero(run_starts(keys[order])), append=len(keys))
+    hot = counts > RARE
+    rows = order[np.repeat(hot, counts)]
+    salts, weights = np.zeros(len(keys), np.int32), np.ones(len(keys), np.int32)
+    salts[rows], weights[rows] = ranges(0, counts[hot]), RARE + 1
+    return pa.record_batch({"key": keys.view(np.int64), "salt": salts, "weight": weights, **columns})
+
+
+def repeated(rows: DataFrame, **of_key: Column) -> DataFrame:
+    """The `marks` whose key occurs more than once, in a single shuffle. Those of rare keys get the aggregates too."""
+    company = Window.partitionBy("key", "salt")
+    frequency = F.sum("weight").over(company)
+    aggregates = {name: F.when(frequency <= RARE, aggregate.over(company)) for name, aggregate in of_key.items()}
+    counted = rows.withColumns({"frequency": frequency, **aggregates})
+    return counted.where("frequency > 1").drop("salt", "weight", "frequency")

@@ -168,7 +168,7 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield marks(keys, ticket=np.repeat(batch["ticket"].to_numpy(), counts), needed=np.repeat(needed, counts))
 
     rows = texts(docs).select("*", ticket(id_or_last(), _text_hash()))
-    shared = repeated(map_batches(rows.select("ticket", "text"), post, f"{MARKS}, needed long"))
+    shared = repeated(map_batches(rows.select("ticket", "text"), post, f"{MARKS}, ticket long, needed long"))
     totals = shared.groupBy("ticket").agg((F.count("*") >= F.min("needed")).alias("suspect"))
     suspects = stored(totals.where("suspect").select("ticket"))
     screened = sift(rows, suspects, F.col("ticket"))[0].join(suspects, "ticket", "left_semi")

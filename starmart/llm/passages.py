@@ -4,7 +4,8 @@ A window's key is the least hash of the anchors, which are shorter runs, inside
 and neighbouring windows mostly do. A passage is the text under consecutive windows with one key.
 
 1. Only the keys are shuffled, to find those that occur more than once.
-2. The passages of those keys are cut out of their documents.
+2. The passages of those keys are cut out of their documents. Rare keys are renamed after one stretch of text that
+   has them, so a copied page mostly has one key, and travels as one passage instead of many that overlap.
 3. A shard gets all passages of its keys, so it can tell on its own which of its windows occur earlier.
 
 Hashes only decide what meets; shards compare the text itself. Two things keep a hot key from swelling a shard.
@@ -20,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,9 @@ from starmart.llm.arrays import flat_bytes, run_starts, slices
 from starmart.llm.corpus import Batches, attach, id_or_last, let, map_batches, sift, stored, texts
 from starmart.llm.fingerprints import (
     MARKS,
+    TICKET_BITS,
     marks,
+    mix,
     repeated,
     run_hashes,
     sliding_minimum,
@@ -42,6 +46,9 @@ WINDOWS_PER_STEP = 1 << 15
 CROWDED_BYTES = 1 << 18
 # A text that repeats itself keeps one key throughout, and is cut about this often.
 PERIODIC_WINDOWS = 128
+# A stretch is numbered by its document's ticket, followed by its own place in these bits.
+STRETCH_BYTES = 8192
+STRETCH_BITS = 63 - TICKET_BITS
 
 # A document is its `place` in the order of ids and a hash of its text, its `version`.
 SPANS = "place long, version long, start long, end long"
@@ -90,20 +97,23 @@ def shared_passages(docs: DataFrame, windows: Windows, crowded_bytes: int = CROW
 
     def mark(batches: Batches) -> Batches:
         for batch in slices(batches, SLICE_BYTES):
-            runs = _runs(*flat_bytes(batch["text"]), windows)
-            yield marks(runs.keys, ticket=batch["ticket"].to_numpy()[runs.rows])
+            data, offsets = flat_bytes(batch["text"])
+            runs = _runs(data, offsets, windows)
+            within = (runs.first_bytes - offsets[runs.rows]) // STRETCH_BYTES
+            yield marks(runs.keys, stretch=batch["ticket"].to_numpy()[runs.rows] << STRETCH_BITS | within)
 
     def cut(batches: Batches) -> Batches:
         for batch in slices(batches, SLICE_BYTES):
-            yield _cut(batch, windows, batch["keys"].flatten().to_numpy())
+            yield _cut(batch, windows, batch["keys"].flatten())
 
     def cut_singly(batches: Batches) -> Batches:
         for batch in slices(batches, 4 * SLICE_BYTES // windows.length):
             yield _cut(batch, replace(windows, anchor=windows.length))
 
     rows = _identified(docs).drop("doc_id")
-    found = repeated(map_batches(rows.select("ticket", "text"), mark, MARKS))
-    wanted = stored(found.groupBy("ticket").agg(F.collect_set("key").alias("keys")))
+    found = repeated(map_batches(rows.select("ticket", "text"), mark, f"{MARKS}, stretch long"), home=F.min("stretch"))
+    by_document = found.groupBy(F.shiftright("stretch", STRETCH_BITS).alias("ticket"))
+    wanted = stored(by_document.agg(F.collect_set(F.struct("key", "home")).alias("keys")))
     holders = sift(rows, wanted, F.col("ticket"))[0].join(wanted, "ticket")
     passages = stored(map_batches(holders.withColumn("start", F.lit(0)), cut, PASSAGES))
     split = _split(passages)
@@ -124,8 +134,11 @@ def judge_in_shards(passages: DataFrame, windows: Windows, judge: Judge, shard_b
             shard = pa.concat_batches([*held, batch.cast(held[0].schema) if held else batch])
             keys = shard["key"].to_numpy()
             complete = np.searchsorted(keys, keys[-1])
-            if complete:
-                yield judge(shard.slice(0, complete))
+            # A single window that is alone under its key has nothing to match.
+            alone = run_starts(keys) & run_starts(keys[::-1])[::-1]
+            alone &= shard["end"].to_numpy() - shard["start"].to_numpy() == windows.length
+            if not alone[:complete].all():
+                yield judge(shard.slice(0, complete).filter(~alone[:complete]))
             last_key = _settle_copies(shard.slice(complete), windows)
             yield last_key.filter(last_key["passage"].is_null()).select(SPAN_COLUMNS)
             held = [last_key.drop_null()]
@@ -213,13 +226,12 @@ def _key_changes(codes: np.ndarray, zones: np.ndarray, windows: Windows) -> tupl
     return np.concatenate(all_changes), np.concatenate(all_keys)
 
 
-def _cut(batch: pa.RecordBatch, windows: Windows, wanted: np.ndarray | None = None) -> pa.RecordBatch:
+def _cut(batch: pa.RecordBatch, windows: Windows, wanted: pa.StructArray | None = None) -> pa.RecordBatch:
     """The passages, with `wanted` keys or all, of texts that lie at `start` in their documents."""
     data, offsets = flat_bytes(batch["text"])
     runs, content = _runs(data, offsets, windows), data.tobytes()
     if wanted is not None:
-        chosen = np.isin(runs.keys, wanted)
-        runs = Runs(*(column[chosen] for column in runs))
+        runs = _wanted_runs(runs, wanted)
     passages = [content[first:last] for first, last in zip(runs.first_bytes.tolist(), runs.last_bytes.tolist())]
     if windows.of_words:
         passages = [b" ".join(passage.split()) for passage in passages]
@@ -228,6 +240,18 @@ def _cut(batch: pa.RecordBatch, windows: Windows, wanted: np.ndarray | None = No
     return _settle_copies(pa.record_batch(columns, [*SPAN_COLUMNS, "key", "passage"]), windows)
 
 
+def _wanted_runs(runs: Runs, wanted: pa.StructArray) -> Runs:
+    """The runs with a wanted `key`. If it has a `home`, that names it, and neighbours with the same home merge."""
+    entries = pc.index_in(runs.keys, wanted.field("key"))
+    chosen = np.flatnonzero(entries.is_valid())
+    homes = wanted.field("home").take(entries.drop_null()).fill_null(-1).to_numpy()
+    keys = np.where(homes < 0, runs.keys[chosen], mix(homes.view(np.uint64)).view(np.int64))
+    begins = run_starts(keys, runs.rows[chosen], chosen - np.arange(len(chosen))) | (homes < 0)
+    firsts, lasts = chosen[begins], chosen[np.roll(begins, -1)]
+    spans = runs.starts[firsts], runs.ends[lasts], runs.first_bytes[firsts], runs.last_bytes[lasts]
+    return Runs(runs.rows[firsts], keys[begins], *spans)
+
+
 def _settle_copies(passages: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
     """Blank each passage of which the batch has an earlier copy, and drop those of rows that are repeated."""
     contents = passages["passage"].dictionary_encode().indices.to_numpy()
