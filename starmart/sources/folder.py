@@ -45,6 +45,10 @@ class Folder:
         matches = self._file_system.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob."""
+        return len(self._file_system.globStatus(self._child(pattern)) or ())
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
         try:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from posixpath import dirname
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,17 +24,19 @@ log = logging.getLogger(__name__)
 
 # `append_compacting` merges this many folders of about the same size into one.
 FAN_IN = 16
+# A folder that would have more superseded files than this is written again whole, which keeps the records small.
+MAX_SUPERSEDED_FILES = 256
 
 # A record is named by its number, padded to this length so that names sort in order, and by its load.
 _DIGITS = 10
 _PARTITION = "table_partition"
-# The two folders above a stored row's file: the write that made it, and the partition.
-_FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)"
+# A stored row's file, with the two folders above it: the write that made it, and the partition.
+_FILE_OF_ROW = "substring_index(_metadata.file_path, '/', -3)"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One completed load, and the table as it stood afterwards."""
+    """One completed load, and the table as it stood afterwards: all files of its `folders` but the `superseded`."""
 
     load: str
     inserted: int
@@ -40,6 +44,7 @@ class Commit:
     rows: int
     schema: str
     folders: list[str]
+    superseded: list[str] = field(default_factory=list)
 
 
 class VersionedTable:
@@ -50,7 +55,7 @@ class VersionedTable:
     There must be one writer at a time. Nothing is ever deleted; `obsolete_folders` says what may go.
 
     `keys` identify a row for `match` and `upsert`; nulls match each other. `partition_by` is a SQL
-    expression with few values, such as the month of arrival. Only the folders that hold a changed row
+    expression with few values, such as the month of arrival. Only the files that hold a changed row
     are written again, so it should keep the rows together that are likely to change together.
     """
 
@@ -77,7 +82,7 @@ class VersionedTable:
         latest = self.latest()
         if latest is None:
             raise MissingTable(f"No load has completed under {self._commits.path}")
-        return self._scan(latest.folders, latest.schema)
+        return self._scan(latest, latest.folders).drop("_file")
 
     def obsolete_folders(self) -> list[str]:
         """The folders that were replaced or never committed. Ask only while no load is running."""
@@ -104,7 +109,7 @@ class VersionedTable:
         if not count:
             return self.append(rows, load)
         latest = self.latest()
-        recent = self._scan(latest.folders[-count:], latest.schema)
+        recent = self._scan(latest, latest.folders[-count:]).drop("_file")
         merged = self._partitioned(compact(rows.unionByName(recent)))
         return self._store(load, merged, latest.folders[-count:], recent.count())
 
@@ -117,11 +122,10 @@ class VersionedTable:
         latest = self.latest()
         if latest is None:
             kinds = dict(changes.dtypes)
-            fields = ddl({**{name: kinds[name] for name in columns}, "_folder": "string"})
+            fields = ddl({**{name: kinds[name] for name in columns}, "_file": "string"})
             return changes.selectExpr("*", f"CAST(NULL AS struct<{fields}>) AS stored")
-        stored = self._scan(latest.folders, latest.schema).selectExpr("*", f"{_FOLDER_OF_ROW} AS _folder")
-        found = self._join(stored, changes.select(*self.keys), "left_semi")
-        found = checkpointed(found.select(*self.keys, F.struct(*columns, "_folder").alias("stored")))
+        found = self._join(self._scan(latest, latest.folders), changes.select(*self.keys), "left_semi")
+        found = checkpointed(found.select(*self.keys, F.struct(*columns, "_file").alias("stored")))
         return self._join(changes, found, "left").select(*changes.columns, "stored")
 
     def upsert(self, changes: DataFrame, load: str) -> Commit:
@@ -134,14 +138,15 @@ class VersionedTable:
             return self.append(changes.drop("stored"), load)
         if "stored" not in changes.columns:
             changes = self.match(checkpointed(changes))
-        outdated = checkpointed(changes.where("stored IS NOT NULL").select(*self.keys, "stored._folder"))
-        updates_by_folder = dict(outdated.groupBy("_folder").count().collect())
-        rows = self._partitioned(changes.drop("stored"))
-        if updates_by_folder:
-            neighbours = self._scan(list(updates_by_folder), latest.schema)
-            unchanged = self._join(neighbours, outdated.select(*self.keys), "left_anti")
+        outdated = checkpointed(changes.where("stored IS NOT NULL").select(*self.keys, "stored._file"))
+        updates_by_file = dict(outdated.groupBy("_file").count().collect())
+        rows, replaced = self._partitioned(changes.drop("stored")), self._to_rewrite(latest, list(updates_by_file))
+        if replaced:
+            touched = self._scan(latest, sorted(set(map(dirname, updates_by_file))))
+            neighbours = touched.where(_among("_file", replaced) | _among("substring_index(_file, '/', 2)", replaced))
+            unchanged = self._join(neighbours.drop("_file"), outdated.select(*self.keys), "left_anti")
             rows = rows.unionByName(self._partitioned(unchanged, is_change=False))
-        return self._store(load, rows, list(updates_by_folder), sum(updates_by_folder.values()))
+        return self._store(load, rows, replaced, sum(updates_by_file.values()))
 
     def record(self, commit: Commit) -> None:
         """Complete a load. This is the single step that readers can see."""
@@ -157,6 +162,7 @@ class VersionedTable:
         return rows.hint("rebalance", _PARTITION) if self.partition_by and is_change else rows
 
     def _store(self, load: str, rows: DataFrame, replaced: Sequence[str] = (), updated: int = 0) -> Commit:
+        """Write `rows`, and record them in place of the `replaced` folders and files."""
         if self.has_load(load):
             raise ValueError(f"The load {load!r} is already in the table")
         schema = ddl(dict(rows.drop("_is_change", _PARTITION).dtypes))
@@ -170,7 +176,8 @@ class VersionedTable:
 
         inserted = measured_write(rows, load, save, {"changes": "count_if(_is_change)"}).figures["changes"] - updated
         folders = [folder for folder in before.folders if folder not in replaced] + self._folders_of(write)
-        commit = Commit(load, inserted, updated, before.rows + inserted, schema, folders)
+        superseded = [path for path in (*before.superseded, *replaced) if dirname(path) in folders]
+        commit = Commit(load, inserted, updated, before.rows + inserted, schema, folders, superseded)
         self.record(commit)
         log.info("Load %s: %d rows inserted, %d updated, %d in all", load, inserted, updated, commit.rows)
         return commit
@@ -178,8 +185,20 @@ class VersionedTable:
     def _folders_of(self, write: str) -> list[str]:
         return [f"{write}/{partition}" for partition in self._data.names(write)]
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self._data.path}/{folder}" for folder in folders))
+    def _to_rewrite(self, latest: Commit, changed: Sequence[str]) -> list[str]:
+        """The changed files, or in their place a folder that would have nothing left or too many holes."""
+        holes = Counter(map(dirname, [*latest.superseded, *changed]))
+        folders = [
+            folder
+            for folder in set(map(dirname, changed))
+            if holes[folder] > MAX_SUPERSEDED_FILES or holes[folder] == self._data.count(f"{folder}/part-*")
+        ]
+        return [*folders, *(file for file in changed if dirname(file) not in folders)]
+
+    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+        """The rows that count in some folders of a commit, each with its `_file`. Other files are not opened."""
+        rows = self.spark.read.schema(commit.schema).parquet(*(f"{self._data.path}/{folder}" for folder in folders))
+        return rows.selectExpr("*", f"{_FILE_OF_ROW} AS _file").where(~_among("_file", commit.superseded))
 
     def _join(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         """Join on the keys. Their hash comes first, because Spark sorts fastest by a number that tells rows apart."""
@@ -189,6 +208,10 @@ class VersionedTable:
         return rows.join(broadcast_if_small(other.withColumnsRenamed(theirs)), F.expr(same_keys), how)
 
 
+def _among(value: str, paths: Sequence[str]) -> Column:
+    return F.expr(f"{value} IN ({', '.join(map(repr, paths))})" if paths else "false")
+
+
 def plus_stored(figures: Columns) -> dict[str, Column]:
     """For rows from `VersionedTable.match`: each figure, in its given type, added to the stored one if there is any."""
     return {name: F.expr(f"CAST({name} + coalesce(stored.{name}, 0) AS {kind})") for name, kind in figures.items()}

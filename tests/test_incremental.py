@@ -33,7 +33,7 @@ def test_an_upsert_rewrites_only_the_folders_that_it_touches(spark, tmp_path):
     with pytest.raises(MissingTable):
         table.read()
     untouched = table.append(spark.sql("VALUES (1, 'a'), (2, 'b') AS t(key, value)"), "first/load").folders
-    touched = table.append(spark.sql("VALUES (NULL, 'c'), (4, 'd') AS t(key, value)"), "second").folders[1:]
+    touched = table.append(spark.sql("VALUES (NULL, 'c'), (4, 'd') AS t(key, value)").coalesce(1), "second").folders[1:]
     before = table.read()
 
     commit = table.upsert(spark.sql("VALUES (NULL, 'C'), (5, 'e') AS t(key, value)"), "third")
@@ -45,6 +45,21 @@ def test_an_upsert_rewrites_only_the_folders_that_it_touches(spark, tmp_path):
     assert table.loads() == ["first/load", "second", "third"]
 
 
+def test_an_upsert_rewrites_single_files_until_their_folder_has_too_many_holes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.sources.versioned.MAX_SUPERSEDED_FILES", 2)
+    table = VersionedTable(spark, str(tmp_path), keys=["id"])
+    table.append(spark.range(0, 50, 1, 5).selectExpr("id", "'old' AS value"), "first")
+    written = []
+    for key in (0, 10, 20):
+        commit = table.upsert(spark.sql(f"SELECT {key}L AS id, 'new' AS value"), str(key))
+        written.append((spark.read.parquet(f"{tmp_path}/data/{commit.folders[-1]}").count(), len(commit.superseded)))
+        # Spoilt on purpose: a superseded file must never be opened again.
+        for file in commit.superseded:
+            (tmp_path / "data" / file).write_bytes(b"not a Parquet file")
+        assert sorted(table.read().collect()) == [(n, "new" if n <= key and n % 10 == 0 else "old") for n in range(50)]
+    assert written == [(10, 1), (10, 2), (30, 0)]
+
+
 def test_a_changed_row_moves_to_its_new_partition_and_the_others_stay_where_they_are(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), keys=["id"], partition_by="month")
     first = table.append(spark.range(30).selectExpr("id", "nullif(id % 3, 0) AS month"), "first")
