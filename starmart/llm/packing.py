@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import slices
 from starmart.llm.corpus import Batches, map_batches, texts
-from starmart.llm.token_counts import SLICE_BYTES, TextEncoder
-from starmart.llm.vocabulary import read_tokenizer
+from starmart.llm.token_counts import SLICE_BYTES, SharedTokenizer
 
 POOL_TOKENS = 4 << 20
 POOL_DOCUMENTS = 100_000
@@ -117,13 +116,11 @@ def pack(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast(SharedTokenizer(tokenizer))
 
     def documents(batches: Batches) -> Iterator[Document]:
-        encoder = None
         for batch in slices(batches, SLICE_BYTES):
-            encoder = encoder or TextEncoder(definition.value)
-            ids = encoder.encode(batch["text"])
+            ids = shared.value.encoder.encode(batch["text"])
             ends = ids.offsets.to_numpy()[1:]
             tokens = np.insert(ids.values.to_numpy().astype(TOKEN), ends, end_id)
             yield from map(Document, batch["doc_id"].to_pylist(), np.split(tokens, ends + np.arange(len(ends)) + 1))

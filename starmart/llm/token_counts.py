@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +27,13 @@ from starmart.llm.vocabulary import ID_LISTS, WordCache, read_tokenizer
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-SLICE_BYTES = 4 << 20
-WORDS_PER_CALL = 4096
+SLICE_BYTES = 8 << 20
+# A call to the tokenizer costs as much as a word does, so words share calls, with this word after each of them.
+SEPARATOR = " ~"
+WORDS_PER_CALL = 512
+PUNCTUATION = ".,;:!?"
 # A tokenizer must encode this alike whole and word by word.
-PROBE = "It's one of the  1,234 tests:\n\n  naïve é words , in the end. "
+PROBE = "It's one of the  1,234 tests:\n\n  naïve e\u0301 words , in the end. "
 
 
 class Chunk(NamedTuple):
@@ -61,19 +66,24 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         # A cut changes words this far away if it runs through a special string or a contraction.
-        specials = self._tokenizer.get_added_tokens_decoder().values()
-        self._reach = 4 + max((len(token.content) for token in specials), default=0)
+        specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._reach = 4 + max(map(len, specials), default=0)
+        self._ends_word = np.zeros(256, bool)
+        self._ends_word[[ord(mark) for mark in set(PUNCTUATION).difference(*specials) if self._splits_at(mark)]] = True
+        self._separator = self._ids([SEPARATOR])[0]
         self._cache = WordCache(self._encode_words)
-        if self.encode(pa.array([PROBE]))[0].as_py() != self._chunk(PROBE, 0, len(PROBE)).ids.tolist():
+        if self.encode(pa.array([PROBE]))[0].as_py() != self._ids([PROBE])[0]:
             raise ValueError("This tokenizer's tokens reach across words")
 
     def encode(self, strings: pa.Array) -> pa.ListArray:
-        """The ids of each text. A word begins at every space that has a printable ASCII neighbour."""
+        """The ids of each text. Words begin at spaces beside printable ASCII, and at punctuation after a letter."""
         data, offsets = flat_bytes(strings)
         printable = np.pad((data > 0x20) & (data < 0x7F), 1)
         follows = printable[1:].copy()
         follows[offsets] = False
-        return self._cache.encode(data, offsets, (data == 0x20) & (printable[:-2] | follows[1:]))
+        starts_word = (data == 0x20) & (printable[:-2] | follows[1:])
+        starts_word[1:] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & self._ends_word[data[1:]]
+        return self._cache.encode(data, offsets, starts_word)
 
     def encode_in_chunks(self, text: str) -> Iterator[Part]:
         """The ids of one text of any length, part by part."""
@@ -111,18 +121,53 @@ class TextEncoder:
                 return ours[n], theirs[n]
         return None
 
+    def _ids(self, strings: Sequence[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+    def _splits_at(self, mark: str) -> bool:
+        """Whether the tokenizer begins a new word at this mark after a letter, as it would at the start of a text."""
+        together, (letter, alone) = self._chunk(f"a{mark}", 0, 2), self._ids(["a", mark])
+        return len(together.places) == 2 and together.ids.tolist() == letter + alone
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        blocks = []
-        for first in range(0, len(words), WORDS_PER_CALL):
-            block = [word.decode(errors="replace") for word in words.slice(first, WORDS_PER_CALL).to_pylist()]
-            huge = {n: word for n, word in enumerate(block) if len(word) > self.chunk_chars}
-            for n in huge:
-                block[n] = ""
-            ids = [each.ids for each in self._tokenizer.encode_batch_fast(block, add_special_tokens=False)]
-            for n, word in huge.items():
-                ids[n] = np.concatenate([part.ids for part in self.encode_in_chunks(word)])
-            blocks.append(pa.array(ids, ID_LISTS))
-        return pa.concat_arrays(blocks)
+        data, offsets = flat_bytes(words)
+        long = np.diff(offsets) > self.overlap_chars
+        spaced = (data[offsets[:-1]] == 0x20) & ~long
+        ways = [(spaced, self._encode_together), (~spaced & ~long, self._encode_each), (long, self._encode_long)]
+        blocks = [
+            encode([word.decode(errors="replace") for word in block])
+            for chosen, encode in ways
+            for block in batched(words.filter(chosen).to_pylist(), WORDS_PER_CALL)
+        ]
+        order = np.concatenate([np.flatnonzero(chosen) for chosen, _ in ways])
+        return pa.concat_arrays(blocks).take(np.argsort(order))
+
+    def _encode_each(self, words: Sequence[str]) -> pa.ListArray:
+        return pa.array(self._ids(words), ID_LISTS)
+
+    def _encode_together(self, words: Sequence[str]) -> pa.ListArray:
+        ids = np.array(self._ids([SEPARATOR.join([*words, ""])])[0], np.int32)
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        # A word may have the separator's id among its own.
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _encode_long(self, words: Sequence[str]) -> pa.ListArray:
+        ids = [np.concatenate([part.ids for part in self.encode_in_chunks(word)]) for word in words]
+        return pa.array(ids, ID_LISTS)
+
+
+class SharedTokenizer:
+    """A tokenizer file to broadcast. A worker builds its `encoder` once, so its cache serves all tasks of the job."""
+
+    def __init__(self, path: str, **sizes: int):
+        self._definition, self._sizes = read_tokenizer(path), sizes
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        return TextEncoder(self._definition, **self._sizes)
 
 
 def count_tokens(
@@ -134,13 +179,12 @@ def count_tokens(
     is shuffled. A null or empty text has no tokens. Null ids and repeated rows pass through, other columns are
     ignored, and an empty table gives an empty result.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    settings = SharedTokenizer(tokenizer, chunk_chars=chunk_chars, overlap_chars=overlap_chars)
+    shared = docs.sparkSession.sparkContext.broadcast(settings)
 
     def count(batches: Batches) -> Batches:
-        encoder = None
         for batch in slices(batches, SLICE_BYTES):
-            encoder = encoder or TextEncoder(definition.value, chunk_chars, overlap_chars)
-            strings = batch["text"]
+            encoder, strings = shared.value.encoder, batch["text"]
             huge = pc.greater(pc.utf8_length(strings), chunk_chars)
             tokens = encoder.encode(pc.if_else(huge, "", strings)).value_lengths().to_numpy().astype(np.int64)
             chunks, widenings = np.ones_like(tokens), np.zeros_like(tokens)

@@ -27,19 +27,18 @@ def read_tokenizer(path: str) -> bytes:
 
 
 class WordCache:
-    """Encodes texts word by word. `encode_words` sees only the words that are new since the cache was last full."""
+    """Encodes texts word by word. `encode_words` sees only the words that the cache does not hold."""
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._encode_words = encode_words
-        self._clear()
-
-    def _clear(self) -> None:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> pa.ListArray:
         """The ids of each text of `flat_bytes`, given the bytes before which no token can reach across."""
         if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
-            self._clear()
+            # Frequent words turn up early, so the older half is the one to keep.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         is_cut = np.append(starts_word, True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
