@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -77,7 +77,10 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def sift(rows: DataFrame, wanted: DataFrame, number: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `number` may occur in `wanted`, and those whose number does not. The rows are not shuffled."""
+    """The rows whose `number` may occur in `wanted`, and those whose number does not. The rows are not shuffled.
+
+    The more is wanted, the more others are taken for it; from some hundred million numbers on, nearly all are.
+    """
     word = F.pmod(F.shiftright(number, 6), F.lit(FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
     masks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_mask"))
@@ -86,7 +89,7 @@ def sift(rows: DataFrame, wanted: DataFrame, number: Column) -> tuple[DataFrame,
     return probed.where(present).drop("_word", "_mask"), probed.where(~present).drop("_word", "_mask")
 
 
-def attach(rows: DataFrame, findings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a stored table of findings. Most rows that have none skip the shuffle. `keys[0]` is an integer."""
-    maybe, never = sift(rows, findings, F.col(keys[0]))
-    return maybe.join(findings, list(keys), "left").unionByName(never, allowMissingColumns=True)
+def attach(rows: DataFrame, findings: DataFrame, number: str, *other_keys: str) -> DataFrame:
+    """Left-join a stored table of findings. Rows that `sift` rules out skip the shuffle."""
+    maybe, never = sift(rows, findings, F.col(number))
+    return maybe.join(findings, [number, *other_keys], "left").unionByName(never, allowMissingColumns=True)

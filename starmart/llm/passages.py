@@ -39,6 +39,7 @@ from starmart.llm.fingerprints import (
     ticket,
     word_hashes,
 )
+from starmart.operators.joins import broadcast_if_small
 
 SLICE_BYTES = 2 << 20
 WINDOWS_PER_STEP = 1 << 15
@@ -117,10 +118,11 @@ def shared_passages(docs: DataFrame, windows: Windows, crowded_bytes: int = CROW
     holders = sift(rows, wanted, F.col("ticket"))[0].join(wanted, "ticket")
     passages = stored(map_batches(holders.withColumn("start", F.lit(0)), cut, PASSAGES))
     split = _split(passages)
-    crowded = split.loads.where(F.col("n_bytes") > crowded_bytes)
+    crowded = split.loads.where(F.col("n_bytes") > crowded_bytes).select("key")
     if crowded.isEmpty():
         return split
-    given_up, kept = sift(split.to_judge, crowded, F.col("key"))
+    crowded = broadcast_if_small(crowded)
+    given_up, kept = (split.to_judge.join(crowded, "key", how) for how in ("left_semi", "left_anti"))
     singles = map_batches(given_up.withColumnRenamed("passage", "text"), cut_singly, PASSAGES)
     return _split(stored(singles).unionByName(kept).unionByName(passages.where("passage IS NULL")))
 
@@ -158,7 +160,7 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     bounds = spans.groupBy("place", "version").agg(*(F.collect_list(name).alias(name) for name in ("start", "end")))
     maximal = let(F.sort_array("start"), lambda starts: let(F.sort_array("end"), lambda ends: merged(starts, ends)))
     found = stored(bounds.select(ticket(F.col("place"), F.col("version")), "version", maximal.alias("spans")))
-    rows = attach(_identified(docs).drop("place"), found, ["ticket", "version"])
+    rows = attach(_identified(docs).drop("place"), found, "ticket", "version")
     return rows.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
 
 

@@ -1,9 +1,10 @@
-"""Exact token counts in bounded memory, by overlap resynchronisation.
+"""Exact token counts for texts of any length, by overlap resynchronisation.
 
 A tokenizer needs some hundred bytes of memory for each character, so a huge document is encoded in chunks that
 overlap. Tokens near a chunk's cut ends may be wrong. The tokenizer splits text into words in one scan from left
 to right and never merges across words, so once two scans start a word at the same character they agree from there
 on. Neighbouring chunks are spliced at such a character; if their overlap has none, it is widened until it has.
+So memory is bounded by the chunk, or by the longest single word.
 """
 
 from __future__ import annotations
