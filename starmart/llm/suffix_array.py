@@ -8,6 +8,8 @@ from starmart.llm.arrays import offsets_of, ranges, run_starts
 from starmart.llm.fingerprints import eight_bytes
 
 PENDING = -1
+# A wave costs about as much as this many single steps, however few slots it has.
+SHORTEST_WAVE = 128
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -98,7 +100,8 @@ class _Buckets:
 def _sweep(slots: np.ndarray, induces: np.ndarray, cursors: np.ndarray) -> None:
     """Pass over the slots once, and append each suffix's predecessor to its bucket.
 
-    All slots up to the next pending one are final, so they are handled together as one wave.
+    All slots up to the next pending one are final, so they are handled together as one wave. Where a text
+    repeats itself each slot fills the next, and there are no waves to speak of.
     """
     done, reach, counting = 0, 1, np.arange(len(slots))
     while done < len(slots):
@@ -106,6 +109,10 @@ def _sweep(slots: np.ndarray, induces: np.ndarray, cursors: np.ndarray) -> None:
         lowest = wave.argmin()
         if wave[lowest] == PENDING:
             wave = wave[:lowest]
+        if len(wave) < SHORTEST_WAVE:
+            _step_through(slots[done : done + SHORTEST_WAVE].data, slots.data, induces.data, cursors.data)
+            done, reach = done + SHORTEST_WAVE, 4096
+            continue
         done, reach = done + len(wave), 4 * len(wave) + 4096
         buckets = induces.take(wave)
         active = buckets.nonzero()[0]
@@ -115,3 +122,10 @@ def _sweep(slots: np.ndarray, induces: np.ndarray, cursors: np.ndarray) -> None:
         places = cursors.take(buckets) + steps - np.maximum.accumulate(steps * run_starts(buckets))
         slots[places] = wave.take(packed & 0xFFFFFFFF) - 1
         np.add.at(cursors, buckets, 1)
+
+
+def _step_through(stretch: memoryview, slots: memoryview, induces: memoryview, cursors: memoryview) -> None:
+    for suffix in stretch:
+        if bucket := induces[suffix]:
+            slots[cursors[bucket]] = suffix - 1
+            cursors[bucket] += 1

@@ -71,6 +71,11 @@ def test_induced_sorting_orders_the_suffixes(text):
     assert permuted_common_prefixes(data, suffixes)[suffixes].tolist() == common
 
 
+def test_induced_sorting_in_waves_orders_the_suffixes_of_a_long_repetitive_text():
+    text = f"{prose(700, 1)}{'ab' * 900}{edited(prose(700, 1), 9, 1)}{'c' * 500}{prose(3, 2) * 90}".encode()
+    assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda n: text[n:])
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("abc", max_size=15), max_size=5), st.text("abcd", max_size=25), st.integers(0, 5))
 def test_matching_statistics_count_only_earlier_passages(passages, query, before):
