@@ -28,9 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import flat_bytes, run_starts, slices
+from starmart.llm.components import components
 from starmart.llm.corpus import Batches, id_or_last, map_batches, sift, stored, text_or_empty, texts
 from starmart.llm.fingerprints import MARKS, marks, repeated, run_hashes, split_words, ticket, word_hashes
-from starmart.operators.graph import connected_components
 from starmart.operators.joins import Dimension, salted_lookups
 
 SLICE_BYTES = 1 << 20
@@ -134,12 +134,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each text that passes the screen: its `component_id`, and whether it is the one that `stays`."""
     nodes = _nodes(docs, similarity)
     members = _members(nodes, similarity)
-    labels = nodes.select("node", F.col("node").alias("component"))
-    labels = _merged(labels, _verified(_pivot_pairs(members, similarity), nodes, similarity))
-    pairs = _open_pairs(stored(members.join(labels, "node")), similarity)
-    labels = _merged(labels, _verified(pairs, nodes, similarity))
-
-    labelled = stored(nodes.select("node", "doc_id", "digest", "text_hash").join(labels, "node"))
+    links = _verified(_pivot_pairs(members, similarity), nodes, similarity)
+    placed = stored(members.join(_labels(nodes, links).select("node", "component"), "node"))
+    labelled = _labels(nodes, links.union(_verified(_open_pairs(placed, similarity), nodes, similarity)))
     firsts = labelled.groupBy("component").agg(F.min(F.struct(id_or_last(), "digest", "doc_id")).alias("first"))
     return stored(
         labelled.join(stored(firsts), "component").select(
@@ -283,11 +280,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
     return stored(map_batches(pairs.join(texts_b, "b").join(texts_a, "a"), verify, "a long, b long, jaccard double"))
 
 
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Each `node`'s `component` once the components that the links connect are one."""
-    if links.isEmpty():
-        return labels
-    ends = links.join(labels.toDF("a", "component_a"), "a").join(labels.toDF("b", "component_b"), "b")
-    merges = connected_components(ends.selectExpr("component_a AS a", "component_b AS b"))
-    relabelled = labels.join(merges.toDF("component", "merged"), "component", "left")
-    return stored(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
+def _labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes without their texts, each with its `component` under these links."""
+    labelled = nodes.drop("text").join(components(links), "node", "left")
+    return stored(labelled.withColumn("component", F.coalesce("component", "node")))

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from starmart.llm import near_duplicates, queries
+from starmart.llm.components import components
 from starmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_DOCS, Doc, edited, frame, prose, read_docs, words
@@ -80,6 +81,16 @@ def test_one_row_of_a_large_family_stays_after_few_comparisons(spark, monkeypatc
     assert sum(compared) < 5 * 400
 
 
+@pytest.mark.parametrize("pool_links", [10, 10_000])
+def test_components_do_not_depend_on_how_the_links_are_pooled(spark, pool_links):
+    chains = spark.range(0, 300, 1, 4).where("id % 100 != 99").selectExpr("id * 7 % 300 AS a", "(a + 7) % 300 AS b")
+    found = defaultdict(set)
+    for node, component in components(chains, pool_links).collect():
+        found[component].add(node)
+    expected = {frozenset(n * 7 % 300 for n in range(first, first + 100)) for first in (0, 100, 200)}
+    assert set(map(frozenset, found.values())) == expected
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(frame(spark, [])).collect() == []
 
