@@ -23,6 +23,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 # A membership filter has at most this many 64-bit words, whatever it holds, so it can always be broadcast.
 FILTER_WORDS = 1 << 20
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times on its way to Python, all of them outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _SHIPPING = threading.Lock()
 
@@ -52,8 +57,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package, which need not be installed on the executors."""
+
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker outlives the task, and Arrow would hold on to what the task has freed.
+        pa.default_memory_pool().release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run_task, schema)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -72,7 +83,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to shared storage, and free the shuffle files that only this step needed."""
-    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with configured(rows.sparkSession, STEP_SETTINGS):
         return written(rows)
 
 
