@@ -49,6 +49,15 @@ class Folder:
         """The number of entries that match a glob."""
         return len(self._file_system.globStatus(self._child(pattern)) or ())
 
+    def first_file(self, pattern: str) -> tuple[str, int, int] | None:
+        """The address, size and time of change of the first match of a glob, or of `path` itself if it is a file."""
+        matches = self._file_system.globStatus(self._root)
+        if matches and not matches[0].isFile():
+            matches = self._file_system.globStatus(self._child(pattern))
+        if not matches or not (status := matches[0]).isFile():
+            return None
+        return status.getPath().toString(), status.getLen(), status.getModificationTime()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
         try:

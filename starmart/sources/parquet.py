@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.folder import Folder
 from starmart.sources.schemas import Columns, conform, ddl, declared_columns
 
 
@@ -26,7 +28,10 @@ class ParquetSource:
 
     def as_stored(self, table: str) -> DataFrame:
         """Every column that the table has, declared or not."""
-        return self.spark.read.parquet(self.path(table))
+        path = self.path(table)
+        file = Folder(self.spark, path).first_file("[^_.]*")
+        reader = self.spark.read.schema(_stored_schema(self.spark, path, file)) if file else self.spark.read
+        return reader.parquet(path)
 
     def read(self, table: str, extra: Columns | None = None) -> DataFrame:
         """The table's declared columns, followed by any `extra` ones."""
@@ -46,3 +51,9 @@ class ParquetSource:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a glob that matches one.
         return conform(reader.parquet(f"{self.folder}/{{{self.file_name.format(table=table)}}}"), columns, table)
+
+
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, first_file: tuple) -> str:
+    """Spark runs a job to read a table's schema from its first file. That is repeated only if the file changes."""
+    return spark.read.parquet(path).schema.toDDL()

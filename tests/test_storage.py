@@ -47,6 +47,15 @@ def test_a_query_never_reads_a_missing_measure_as_null(spark, tmp_path, query):
         query(spark, str(tmp_path))
 
 
+def test_a_table_that_loses_a_column_is_checked_again(spark, tmp_path):
+    source, table = ParquetSource(spark, str(tmp_path)), arrow_table("category", [{"ProductCategoryKey": 1}])
+    pq.write_table(table, source.path("category"))
+    assert source.read("category").collect() == [(1, None)]
+    pq.write_table(table.drop_columns("ProductCategoryKey"), source.path("category"))
+    with pytest.raises(MissingColumns):
+        source.read("category")
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     assert ParquetSource(spark, str(tmp_path)).stream("category").isStreaming
 
