@@ -23,11 +23,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 # A membership filter has at most this many 64-bit words, whatever it holds, so it can always be broadcast.
 FILTER_WORDS = 1 << 20
-STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch is held several times on its way to Python, all of them outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch is held several times on its way to Python and back, all of them outside the heap.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 _SHIPPING = threading.Lock()
 
@@ -63,11 +61,21 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
         # The worker outlives the task, and Arrow would hold on to what the task has freed.
         pa.default_memory_pool().release_unused()
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run_task, schema)
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them small batches unless the session names another size.
+
+    The size stays set, because Spark reads it only when the caller runs the plan.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this package's code to the executors, once for each application."""
     context, name = spark.sparkContext, f"{PACKAGE.name}.zip"
     with _SHIPPING:

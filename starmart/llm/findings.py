@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import Batches, map_batches, ship_package, texts
+from starmart.llm.corpus import Batches, map_batches, prepare_workers, texts
 
 # Takes texts, and returns the list of findings of each.
 Scan = Callable[[pa.Array], pa.Array]
@@ -99,7 +99,7 @@ def find_all(docs: DataFrame, scan: Scan) -> DataFrame:
 
 def redact_all(docs: DataFrame, scan: Scan) -> DataFrame:
     """The same rows and columns, with the findings in `text` `redacted`."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("string")
     def redact(strings: pa.Array) -> pa.Array:

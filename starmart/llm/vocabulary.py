@@ -47,7 +47,10 @@ class WordCache:
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow builds a hash table of the second argument for every call, and the cache is the larger of the two.
+        wanted = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         if len(new):
             places[new] = len(self._words) + np.arange(len(new))
