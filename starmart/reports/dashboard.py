@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.functions.money import percentage, total
 from starmart.operators.joins import Dimension, lookup_all
 from starmart.operators.star import buyer_dimension
-from starmart.operators.tables import stack
 
 # The cube's attributes, each with what it adds to `total_mask` when it is totalled over.
 CUBE_ATTRIBUTES = {"Ano": 8, "Canal": 4, "Categoria": 2, "GrupoTerritorio": 1}
@@ -48,32 +47,31 @@ def sales_cube(sales: DataFrame, products: DataFrame, territories: DataFrame) ->
 
     A plain cube with a distinct count would shuffle every order 16 times. Here the sums are taken
     once for each finest cell, and orders are counted once for each set of cells that they touch.
-    Only those two small tables are then rolled up.
+    One pass over the lines gives both, and only that small table is then rolled up.
     """
     dimensions = [
         Dimension(products.select("ProdutoKey", "Categoria"), ["ProdutoKey"]),
         Dimension(territories.select("TerritorioKey", "GrupoTerritorio"), ["TerritorioKey"]),
     ]
-    lines = lookup_all(sales, dimensions)
-    cell = f"struct({', '.join(CUBE_ATTRIBUTES)})"
-    sums = (
-        lines.groupBy(*CUBE_ATTRIBUTES)
-        .agg(total("Receita").alias("revenue"), total("Lucro").alias("profit"), F.expr("count(*) AS lines"))
-        .selectExpr(f"array({cell}) AS cells", "revenue", "profit", "lines")
-    )
+    cell, order = f"struct({', '.join(CUBE_ATTRIBUTES)})", ["CanalKey", "NumeroPedido"]
+    lines = lookup_all(sales, dimensions).selectExpr("*", f"{cell} AS cell")
     # However many lines an order has, its set holds no more than the cube has cells.
-    orders = (
-        lines.groupBy("CanalKey", "NumeroPedido")
-        .agg(F.expr(f"sort_array(collect_set({cell})) AS cells"))
-        .groupBy("cells")
-        .agg(F.expr("count(*) AS orders"))
+    cells_and_orders = lines.groupingSets([list(CUBE_ATTRIBUTES), order], *CUBE_ATTRIBUTES, *order).agg(
+        F.expr("grouping(NumeroPedido) = 0 AS is_order"),
+        F.expr("sort_array(collect_set(cell)) AS cells"),
+        total("Receita").alias("revenue"),
+        total("Lucro").alias("profit"),
+        F.expr("count(*) AS lines"),
+    )
+    by_cells = cells_and_orders.groupBy("cells").agg(
+        *(F.expr(f"max({name}) FILTER (WHERE NOT is_order) AS {name}") for name in ("revenue", "profit", "lines")),
+        F.expr("count_if(is_order) AS orders"),
     )
     rolled_up = ", ".join(
         f"if(total_mask & {bit} = 0, cell.{name}, NULL) AS {name}" for name, bit in CUBE_ATTRIBUTES.items()
     )
     return (
-        stack([sums, orders])
-        .selectExpr("*", f"explode(sequence(0, {sum(CUBE_ATTRIBUTES.values())})) AS total_mask")
+        by_cells.selectExpr("*", f"explode(sequence(0, {sum(CUBE_ATTRIBUTES.values())})) AS total_mask")
         .selectExpr("*", f"inline(array_distinct(transform(cells, cell -> struct({rolled_up}))))")
         .groupBy("total_mask", *CUBE_ATTRIBUTES)
         .agg(

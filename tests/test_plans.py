@@ -13,7 +13,7 @@ from starmart.incremental.restatement import month_close_restatement
 from starmart.operators import clean, star
 from starmart.plans import layers
 from starmart.quality.integrity import repeated_lines
-from starmart.reports import queries
+from starmart.reports import dashboard, queries
 from starmart.sources.catalog import SparkDatabase
 from starmart.views import SourceViews
 
@@ -68,6 +68,11 @@ def test_versions_are_compared_in_one_scan_of_each_channel(views, plan_of, as_if
     assert plan.count("Scan") == 2 and "Join" not in plan
 
 
+def test_the_cube_reads_and_looks_up_each_line_once(views, plan_of, as_if_large):
+    plan = plan_of(dashboard.sales_cube(views.sales, views.products, views.territories))
+    assert plan.count("src_internet_sales") == plan.count("src_product") == 1
+
+
 def test_year_filters_prune_partitions_of_the_published_fact(spark, views, plan_of):
     database = SparkDatabase.temporary(spark)
     layers.publish_fact(unified_fact(views), database)
