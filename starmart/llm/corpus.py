@@ -6,6 +6,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -57,14 +58,29 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     """`mapInArrow` for a function of this package, which need not be installed on the executors."""
 
     def run_task(batches: Batches) -> Batches:
-        yield from function(batches)
-        # The worker outlives the task, and Arrow would hold on to what the task has freed.
-        pa.default_memory_pool().release_unused()
+        with task_memory():
+            yield from function(batches)
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run_task, schema)
 
 
+@contextmanager
+def task_memory() -> Iterator[None]:
+    """Let Arrow use numpy's allocator during a task, so that each can reuse what the other frees.
+
+    The worker outlives the task, so all that is free afterwards goes back to the system.
+    """
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import this package, and send them small batches unless the session names another size.
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import Batches, map_batches, prepare_workers, texts
+from starmart.llm.corpus import Batches, map_batches, prepare_workers, task_memory, texts
 
 # Takes texts, and returns the list of findings of each.
 Scan = Callable[[pa.Array], pa.Array]
@@ -102,8 +102,10 @@ def redact_all(docs: DataFrame, scan: Scan) -> DataFrame:
     prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("string")
-    def redact(strings: pa.Array) -> pa.Array:
-        return redacted(strings, scan(strings))
+    def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_memory():
+            for strings in batches:
+                yield redacted(strings, scan(strings))
 
     return docs.withColumn("text", redact(F.col("text").cast("string")))
 

@@ -63,7 +63,7 @@ class PieceModel:
         data, offsets = flat_bytes(pa.array(plain, pa.large_binary()))
         starts_word = np.ones(len(data), bool)
         starts_word[1:] = ~self.joins[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        return (cache or WordCache(self.encode_words)).encode(data, offsets, starts_word)
+        return (cache or WordCache()).encode(data, offsets, starts_word, self.encode_words)
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         words = words.cast(pa.large_string())
@@ -101,7 +101,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode_partition(batches: Batches) -> Batches:
         model = shared.value
-        cache = WordCache(model.encode_words)
+        cache = WordCache()
         for batch in slices(batches, SLICE_BYTES):
             ids = model.encode(batch["text"], cache)
             round_trip = pc.equal(model.decode(ids), batch["text"])

@@ -28,7 +28,7 @@ from starmart.llm.vocabulary import ID_LISTS, WordCache, read_tokenizer
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # A call to the tokenizer costs as much as a word does, so words share calls, with this word after each of them.
 SEPARATOR = " ~"
 WORDS_PER_CALL = 512
@@ -72,7 +72,7 @@ class TextEncoder:
         self._ends_word = np.zeros(256, bool)
         self._ends_word[[ord(mark) for mark in set(PUNCTUATION).difference(*specials) if self._splits_at(mark)]] = True
         self._separator = self._ids([SEPARATOR])[0]
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache()
         if self.encode(pa.array([PROBE]))[0].as_py() != self._ids([PROBE])[0]:
             raise ValueError("This tokenizer's tokens reach across words")
 
@@ -84,7 +84,7 @@ class TextEncoder:
         follows[offsets] = False
         starts_word = (data == 0x20) & (printable[:-2] | follows[1:])
         starts_word[1:] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & self._ends_word[data[1:]]
-        return self._cache.encode(data, offsets, starts_word)
+        return self._cache.encode(data, offsets, starts_word, self._encode_words)
 
     def encode_in_chunks(self, text: str) -> Iterator[Part]:
         """The ids of one text of any length, part by part."""

@@ -16,6 +16,9 @@ ID_LISTS = pa.list_(pa.int32())
 # Tokenizers are broadcast, so their size is checked.
 MAX_FILE_BYTES = 64 << 20
 MAX_CACHE_BYTES = 32 << 20
+MAX_CHUNKS = 256
+
+WordEncoder = Callable[[pa.Array], pa.ListArray]
 
 
 def read_tokenizer(path: str) -> bytes:
@@ -27,34 +30,41 @@ def read_tokenizer(path: str) -> bytes:
 
 
 class WordCache:
-    """Encodes texts word by word. `encode_words` sees only the words that the cache does not hold."""
+    """The ids of the words met so far. They are held in one chunk for each call, so growing copies nothing."""
+
+    def __init__(self):
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.ListArray] = []
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
-        self._encode_words = encode_words
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
+    def encode(
+        self, data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray, encode_words: WordEncoder
+    ) -> pa.ListArray:
+        """The ids of each text of `flat_bytes`, given the bytes before which no token can reach across.
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> pa.ListArray:
-        """The ids of each text of `flat_bytes`, given the bytes before which no token can reach across."""
-        if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+        `encode_words` sees only the words that the cache does not hold.
+        """
+        if sum(chunk.nbytes for chunk in self._words + self._ids) > MAX_CACHE_BYTES or len(self._words) > MAX_CHUNKS:
             # Frequent words turn up early, so the older half is the one to keep.
             half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+            del self._words[half:], self._ids[half:]
         is_cut = np.append(starts_word, True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
+        ids = self._ids_of(words.dictionary, encode_words).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+    def _ids_of(self, distinct: pa.Array, encode_words: WordEncoder) -> pa.ListArray:
         # Arrow builds a hash table of the second argument for every call, and the cache is the larger of the two.
-        wanted = pc.index_in(self._words, distinct)
+        wanted = pc.index_in(pa.chunked_array(self._words, pa.large_binary()), distinct).combine_chunks()
+        found = pa.chunked_array(self._ids, ID_LISTS).filter(wanted.is_valid()).combine_chunks()
         places = np.full(len(distinct), -1)
-        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        places[wanted.drop_null().to_numpy()] = np.arange(len(found))
         new = np.flatnonzero(places < 0)
         if len(new):
-            places[new] = len(self._words) + np.arange(len(new))
+            places[new] = len(found) + np.arange(len(new))
             words = distinct.take(new)
-            self._words = pa.concat_arrays([self._words, words])
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(words)])
-        return self._ids.take(places)
+            self._ids.append(encode_words(words))
+            self._words.append(words)
+            found = pa.concat_arrays([found, self._ids[-1]])
+        return found.take(places)
