@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import running_totals
 from starmart.operators.pairs import Baskets, merge_twins
-from starmart.operators.tables import stack
+from starmart.operators.tables import in_bounded_tasks, stack
 from starmart.reports.buyers import consumer_lines
 from starmart.session import shuffle_partitions
 from starmart.sources.scratch import checkpointed
@@ -17,6 +17,10 @@ from starmart.sources.scratch import checkpointed
 COMPANION_WEIGHT = 0.3
 # Added to a product's order count, so that a few lucky orders do not make a strong link.
 SHRINKAGE_ORDERS = 5
+# A consumer who needs more positions of a ranking than this is split over tasks. No result depends on it.
+PAGE = 1000
+# Links are added up as decimals, so that equal scores stay equal in whatever order they are summed.
+_LINK_TOTAL = "decimal(18, 7)"
 
 
 def recommend(
@@ -34,7 +38,7 @@ def recommend(
     """
     lines = consumer_lines(history).where("ProdutoKey IS NOT NULL")
     owned = checkpointed(lines.select("ClienteKey", "ProdutoKey").distinct())
-    consumers = owned.groupBy("ClienteKey").agg(F.expr(f"count(*) + {count} AS depth"))
+    consumers = checkpointed(owned.groupBy("ClienteKey").agg(F.expr(f"count(*) + {count} AS depth")))
     popularity = checkpointed(
         running_totals(owned.groupBy("ProdutoKey").count(), "count", [F.desc("count"), "ProdutoKey"]).select(
             "ProdutoKey", "position", (F.col("count") / consumers.agg(F.count("*")).scalar()).alias("popularity")
@@ -44,17 +48,40 @@ def recommend(
     links = checkpointed(_links(twins, orders, min_shared_orders, min_confidence))
 
     companions = _companions(owned, twins.selectExpr("item AS ProdutoKey", "leader"), links, popularity, count)
-    favourites = lookup(_positions(consumers), popularity, "position").where("ProdutoKey IS NOT NULL")
-    # Links are added up as decimals, so that equal scores stay equal in whatever order they are summed.
+    candidates = stack([companions, _favourites(consumers, popularity), owned.selectExpr("*", "true AS has")])
+    return _lists(candidates, consumers, count)
+
+
+def _lists(candidates: DataFrame, consumers: DataFrame, count: int) -> DataFrame:
+    """Score the candidates, and keep each consumer's best among those that no row marks with `has`.
+
+    A consumer with very many products is dealt into pieces, and only the best of each piece meet in one task.
+    """
+    deep = consumers.where(f"depth > {PAGE}").selectExpr("ClienteKey", f"int(ceil(depth / {PAGE})) AS pieces")
+    piece = "pmod(hash(ProdutoKey), coalesce(pieces, 1)) AS piece"
+    dealt = lookup(candidates, deep, "ClienteKey").selectExpr(*candidates.columns, piece)
     score = f"max(popularity) + {COMPANION_WEIGHT} * coalesce(double(sum(confidence)), 0)"
     scored = (
-        stack([companions, favourites, owned.selectExpr("*", "true AS has")])
-        .groupBy("ClienteKey", "ProdutoKey")
+        in_bounded_tasks(dealt, "ClienteKey", "piece", row_count=candidates.count())
+        .groupBy("ClienteKey", "piece", "ProdutoKey")
         .agg(F.expr(f"{score} AS score"), F.expr("count(has) = 0 AS eligible"))
     )
-    place = "row_number() OVER (PARTITION BY ClienteKey ORDER BY score DESC, ProdutoKey)"
-    listed = scored.where("eligible").selectExpr("ClienteKey", f"{place} AS list_position", "ProdutoKey", "score")
-    return listed.where(f"list_position <= {count}")
+
+    def best(rows: DataFrame, group: str) -> DataFrame:
+        place = f"row_number() OVER (PARTITION BY {group} ORDER BY score DESC, ProdutoKey)"
+        listed = rows.selectExpr("ClienteKey", f"{place} AS list_position", "ProdutoKey", "score")
+        return listed.where(f"list_position <= {count}")
+
+    finalists = best(scored.where("eligible"), "ClienteKey, piece")
+    return best(in_bounded_tasks(finalists, "ClienteKey", row_count=consumers.count() * count), "ClienteKey")
+
+
+def _favourites(consumers: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each consumer's `depth` most popular products. Most need only the first page, which can be broadcast."""
+    first_page = popularity.where(f"position <= {PAGE}")
+    shallow = lookup(_positions(consumers.where(f"depth <= {PAGE}")), first_page, "position")
+    deep = lookup(_positions(consumers.where(f"depth > {PAGE}")), popularity, "position")
+    return stack([shallow, deep]).where("ProdutoKey IS NOT NULL").select("ClienteKey", "ProdutoKey", "popularity")
 
 
 def _links(twins: DataFrame, orders: Baskets, min_shared_orders: int, min_confidence: float) -> DataFrame:
@@ -70,27 +97,43 @@ def _links(twins: DataFrame, orders: Baskets, min_shared_orders: int, min_confid
 
 
 def _companions(owned: DataFrame, twins: DataFrame, links: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """The linked products that can make each consumer's list, with their summed `confidence` and `popularity`."""
+    """The linked products that can make each consumer's list, with `popularity` and the parts of their `confidence`.
+
+    A link to a product without twins is offered as it is. Links to twins are summed before they are handed to each.
+    """
     linked = twins.join(links, "leader", "left_semi").join(popularity, "ProdutoKey")
     members = linked.selectExpr("leader", "ProdutoKey", "popularity", "position AS overall", "1 AS one")
     ranked = checkpointed(running_totals(members, "one", ["overall"], ["leader"]))
-    holdings = lookup(owned, twins, "ProdutoKey").groupBy("ClienteKey", F.col("leader").alias("bought")).count()
-    pulls = (
-        lookup(checkpointed(holdings), links, "bought")
-        .where("leader IS NOT NULL")
+    firsts = ranked.where("position = 1").select("leader", "group_total", "popularity")
+    targets = checkpointed(lookup(links, firsts, "leader"))
+    led = lookup(owned, twins.where("ProdutoKey != leader"), "ProdutoKey")
+    bought = led.selectExpr("ClienteKey", "coalesce(leader, ProdutoKey) AS bought")
+    holdings = checkpointed(
+        in_bounded_tasks(bought, *bought.columns, row_count=owned.count()).groupBy(*bought.columns).count()
+    )
+
+    def pulls(condition: str) -> DataFrame:
+        followed = lookup(holdings, targets.where(condition), "bought").where("leader IS NOT NULL")
+        return followed.withColumn("confidence", F.expr(f"CAST(confidence * count AS {_LINK_TOTAL})"))
+
+    families = checkpointed(
+        in_bounded_tasks(pulls("group_total > 1"), "ClienteKey", "leader")
         .groupBy("ClienteKey", "leader")
-        .agg(F.expr("sum(confidence * count) AS confidence"), F.expr("sum(if(bought = leader, count, 0)) AS has"))
+        .agg(
+            F.expr(f"CAST(sum(confidence) AS {_LINK_TOTAL}) AS confidence"),
+            F.expr(f"least(sum(if(bought = leader, count, 0)) + {count}, max(group_total)) AS depth"),
+        )
     )
-    sized = lookup(checkpointed(pulls), ranked.where("position = 1").select("leader", "group_total"), "leader")
-    offers = _positions(sized.selectExpr("*", f"least(has + {count}, group_total) AS depth"))
-    offered = lookup(offers, ranked.select("leader", "position", "ProdutoKey", "popularity"), "leader", "position")
-    return offered.select("ClienteKey", "ProdutoKey", "confidence", "popularity")
+    places = ranked.where("group_total > 1").select("leader", "position", "ProdutoKey", "popularity")
+    with_twins = lookup(_positions(families), places, "leader", "position")
+    without_twins = pulls("group_total = 1").withColumnRenamed("leader", "ProdutoKey")
+    return stack([with_twins, without_twins]).select("ClienteKey", "ProdutoKey", "confidence", "popularity")
 
 
-def _positions(consumers: DataFrame, page: int = 1000) -> DataFrame:
+def _positions(consumers: DataFrame) -> DataFrame:
     """The positions 1 to `depth` for each row. A deep list is cut into pages that spread over the tasks."""
     tasks = shuffle_partitions(consumers.sparkSession)
-    pages = consumers.selectExpr("*", f"explode(sequence(1L, depth, {page})) AS top")
+    pages = consumers.selectExpr("*", f"explode(sequence(1L, depth, {PAGE})) AS top")
     # The number of tasks is given, or Spark would size them by the few rows that they start from.
     pages = pages.repartition(tasks, "ClienteKey", "top")
-    return pages.selectExpr("*", f"explode(sequence(top, least(top + {page - 1}, depth))) AS position")
+    return pages.selectExpr("*", f"explode(sequence(top, least(top + {PAGE - 1}, depth))) AS position")

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.channels import TOTAL
+from starmart.session import shuffle_partitions
 from starmart.sources.schemas import Columns
 
+# A task can group or sort this many narrow rows in some tens of megabytes.
+TASK_ROWS = 500_000
+
 
 def literal_table(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]) -> DataFrame:
     """One or more constant rows as an inline table, which needs no Python worker to read."""
@@ -36,6 +41,16 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
+def in_bounded_tasks(rows: DataFrame, *keys: str, row_count: int | None = None) -> DataFrame:
+    """Shuffle by `keys` into tasks of up to about `TASK_ROWS` rows, ahead of a grouping that merges few of them.
+
+    Left alone, Spark starts such a grouping in the tasks that make the rows, however many each makes, and
+    ends it in a fixed number of tasks. The rows are counted unless their rough `row_count` is given.
+    """
+    needed = math.ceil((rows.count() if row_count is None else row_count) / TASK_ROWS)
+    return rows.repartition(max(needed, shuffle_partitions(rows.sparkSession)), *keys)
+
+
 def with_blank_rows(rows: DataFrame, **keys: Iterable) -> DataFrame:
     """Add an otherwise null row for each combination of key values, so that grouping reports on it regardless."""
     kinds = dict(rows.dtypes)

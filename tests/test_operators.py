@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.models.recommend import recommend
+from starmart.models.recommend import COMPANION_WEIGHT, SHRINKAGE_ORDERS, recommend
 from starmart.operators import joins, ordered
 from starmart.operators.graph import connected_components
 from starmart.operators.pairs import Baskets, merge_twins
@@ -177,3 +178,38 @@ def test_products_with_the_same_huge_orders_are_never_paired_up(spark):
     assert sorted(groups.collect()) == [(0, 20_000, 20_000), (20_000, 1, 1)]
     lists = recommend(sales, count=8).select("ClienteKey", "ProdutoKey")
     assert sorted(lists.collect()) == [(0, 20_000), *((1, product) for product in (0, 1, 2, 3, 4, 5, 6, 8))]
+
+
+def test_more_consumers_get_more_tasks_and_the_same_exact_lists(spark, configure, monkeypatch):
+    """Consumer 0 has several pages of products, and 100 to 102 are twins that are linked with product 1."""
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("starmart.operators.tables.TASK_ROWS", 300)
+    monkeypatch.setattr("starmart.models.recommend.PAGE", 10)
+    chance = random.Random(0)
+    baskets = [(consumer, chance.sample(range(30), 2)) for consumer in range(1, 301)]
+    baskets += [(0, range(5, 27)), *((consumer, [1, 100, 101, 102]) for consumer in (0, 1, 2))]
+    rows = [(str(order), consumer, item) for order, (consumer, items) in enumerate(baskets) for item in items]
+    lines = spark.createDataFrame(rows, "NumeroPedido string, ClienteKey bigint, ProdutoKey bigint")
+    lists = recommend(lines.selectExpr("*", "'Internet' AS Canal"), count=5)
+    found = lists.withColumn("task", F.spark_partition_id()).collect()
+
+    orders, owned = defaultdict(set), defaultdict(set)
+    for order, consumer, item in rows:
+        orders[item].add(order)
+        owned[consumer].add(item)
+    buyers = Counter(item for own in owned.values() for item in own)
+
+    def link(bought, other):
+        shared, count = len(orders[bought] & orders[other]), len(orders[bought])
+        return round(Decimal(shared) / (count + SHRINKAGE_ORDERS), 7) if shared >= 3 and shared * 20 >= count else 0
+
+    expected = []
+    for consumer, own in owned.items():
+        scores = {
+            item: buyers[item] / len(owned) + COMPANION_WEIGHT * float(sum(link(bought, item) for bought in own))
+            for item in buyers.keys() - own
+        }
+        best = sorted(scores.items(), key=lambda scored: (-scored[1], scored[0]))[:5]
+        expected += [(consumer, n + 1, *scored) for n, scored in enumerate(best)]
+    assert sorted(row[:4] for row in found) == sorted(expected)
+    assert max(Counter(row.task for row in found).values()) < 1.5 * 300
